@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what each plan of the same name returns. The tests compare the two.
 
 The statements favour being obvious over being fast. One whose first line is `-- uses: a, b` builds on the shared
-definitions `shared/a.sql` and `shared/b.sql`, which may use others in turn.
+definitions `shared/a.sql` and `shared/b.sql`, which may use others in turn. A name with a dot, like `reports.landed`,
+is one of several ways to define what stands before the dot.
 """
 
 from importlib.resources import files
@@ -27,5 +28,5 @@ def statement(name: str) -> str:
         return text
 
     body = load(f"{name}.sql")
-    definitions = ",\n".join(f"{used} AS (\n{text})" for used, text in shared.items())
+    definitions = ",\n".join(f"{used.partition('.')[0]} AS (\n{text})" for used, text in shared.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{body})" if shared else body
