@@ -1,14 +1,14 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on. The library itself gives the same results in any session."""
 
 from pyspark.sql import SparkSession
 
-# Joins of report rows rely on adaptive execution to split the partitions of a very busy station.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
