@@ -10,6 +10,7 @@ from aneroid.functions.measures import is_plausible, is_routine, is_wanted_type,
 from aneroid.functions.parsing import part
 from aneroid.functions.statistics import correlation, share, slope
 from aneroid.functions.units import MPH_PER_METRE_PER_SECOND, rounded
+from aneroid.operators.joins import join_lookup
 from aneroid.operators.runs import number_runs
 from aneroid.scratch import materialize
 from aneroid.transforms.cleaning import METRIC
@@ -94,7 +95,7 @@ def station_records(observations: DataFrame) -> DataFrame:
     reports = identified(observations)
     extremes = reports.groupBy("station").agg(*[extreme(value).alias(kind) for kind, (extreme, value) in kinds.items()])
     return (
-        reports.join(materialize(extremes), "station")
+        join_lookup(reports, materialize(extremes), ["station"])
         .withColumns({kind: F.when(value == F.col(kind), F.col(kind)) for kind, (_, value) in kinds.items()})
         .unpivot(["station", "obs_date"], list(kinds), "record_kind", "record_value")
         .where(F.col("record_value").isNotNull())
@@ -179,7 +180,11 @@ def measure_correlations(observations: DataFrame, min_pairs: int = 24) -> DataFr
         .unpivot(["station", "slp"], others, "measure", "value")
         .where(value.isNotNull())
         .groupBy("station", "measure")
-        .agg(F.count("*").alias("n_pairs"), correlation(slp, value).alias("correlation"), slope(slp, value).alias("slope"))
+        .agg(
+            F.count("*").alias("n_pairs"),
+            correlation(slp, value).alias("correlation"),
+            slope(slp, value).alias("slope"),
+        )
         .where(F.col("n_pairs") >= min_pairs)
     )
 

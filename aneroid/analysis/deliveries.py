@@ -35,21 +35,18 @@ def unloaded_files(paths: DataFrame, observations: DataFrame) -> DataFrame:
 def header_audit(lines: DataFrame) -> DataFrame:
     """Per file, the wanted columns that its header lacks and its numbers of skipped, broken and whole lines."""
     headers = station_files.read_headers(lines)
-    skipped, broken = station_files.is_skipped(), station_files.line_fault().isNotNull()
     counts = (
-        station_files.with_fields(lines, headers)
-        .select("file_path", skipped.alias("skipped"), F.when(~skipped, broken).alias("broken"))
+        station_files.split_lines(lines, headers)
         .groupBy("file_path")
         .agg(
             (F.count_if("skipped") - 1).alias("n_skipped"),
-            F.count_if("broken").alias("n_broken"),
-            F.count_if(~F.col("broken")).alias("n_records"),
+            F.count("fault").alias("n_broken"),
+            (F.count("*") - F.count_if("skipped") - F.count("fault")).alias("n_records"),
         )
     )
-    missing = [F.when(F.col(f"{column}_at") == 0, name) for column, name in station_files.HEADER_NAMES.items()]
-    return headers.select("file_path", "n_columns", F.concat_ws(",", *missing).alias("missing_columns")).join(
-        counts, "file_path"
-    )
+    missing = [F.when(F.col(f"{column}_at") < 0, name) for column, name in station_files.HEADER_NAMES.items()]
+    columns = headers.select("file_path", "n_columns", F.concat_ws(",", *missing).alias("missing_columns"))
+    return columns.join(counts, "file_path")
 
 
 def record_counts(lines: DataFrame) -> DataFrame:
@@ -59,10 +56,12 @@ def record_counts(lines: DataFrame) -> DataFrame:
         .agg(F.count_if(_mentions_wanted_type()).alias("matching_lines"))
         .withColumn("folder", folder_of(F.col("file_path")))
     )
-    totals = files.groupBy("folder").agg(F.count("*").alias("total_files"), F.sum("matching_lines").alias("total_lines"))
+    matching = F.col("matching_lines")
+    totals = files.groupBy("folder").agg(F.count("*").alias("total_files"), F.sum(matching).alias("total_lines"))
     return (
-        with_running_totals(files, "folder", ["file_path"], {"file_no": F.lit(1), "running_total": F.col("matching_lines")})
-        .join(totals, "folder")
+        with_running_totals(files, "folder", ["file_path"], {"file_no": F.lit(1), "running_total": matching})
+        # Four-digit years allow at most 10,000 rows of totals.
+        .join(F.broadcast(totals), "folder")
         .select("file_path", "file_no", "matching_lines", "running_total", "total_files", "total_lines")
     )
 

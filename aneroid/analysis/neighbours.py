@@ -1,16 +1,19 @@
 """Each station compared with the stations around it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.analysis.places import current_locations, station_positions, station_states
-from aneroid.analysis.series import along_hours, daily_pressure, hourly_changes, hourly_pressure
+from aneroid.analysis.series import daily_pressure, day_curves, hourly_changes, pressure_curves
 from aneroid.functions.clock import hour_start
 from aneroid.functions.geo import is_position
 from aneroid.functions.measures import is_plausible, is_routine
 from aneroid.functions.statistics import correlation
 from aneroid.functions.units import rounded
 from aneroid.operators.components import with_components
+from aneroid.operators.joins import fits_broadcast, join_lookup
 from aneroid.operators.proximity import links_within, nearest
 from aneroid.scratch import materialize
 
@@ -37,49 +40,51 @@ def nearest_stations(
     return nearest(stations, stations.where(F.col("n_days") >= min_days), count).withColumnRenamed("point", "station")
 
 
-def seen_from_neighbours(series: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Each row of `series` for its own station at `place` 0, and for every station that has it as a neighbour."""
-    own = F.struct(F.col("station").alias("source"), F.lit(0).alias("place"))
-    other = F.struct(F.col("neighbour").alias("source"), "place")
-    routes = neighbours.select("station", F.inline(F.when(F.col("place") == 1, F.array(own, other)).otherwise(F.array(other))))
-    return series.withColumnRenamed("station", "source").join(materialize(routes), "source")
+def pair_with_neighbours(days: DataFrame, curve: str, neighbours: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Each row of materialized `day_curves` once per neighbour that has a `curve` on that day, which becomes `theirs`.
+
+    Curves are fetched by neighbour and day, so a station that is everybody's neighbour still spreads over all tasks.
+    """
+    offered = days.select(F.col("station").alias("neighbour"), "day", F.col(curve).alias("theirs"))
+    return days.join(materialize(neighbours), ["station", *on]).join(offered, ["neighbour", "day"])
 
 
 def pressure_outliers(observations: DataFrame, locations: DataFrame, min_deviation: float = 0.20) -> DataFrame:
     """Hourly pressures that lie far from the median of at least two neighbours within `SAME_WEATHER_KM`."""
     neighbours = nearest_stations(observations, locations).where(F.col("distance_km") <= SAME_WEATHER_KM)
-    own, *others = [F.max(F.when(F.col("place") == place, F.col("slp"))) for place in range(NEIGHBOURS + 1)]
+    theirs = [F.get(F.get("theirs", i), "slot") for i in range(NEIGHBOURS)]
     n = F.col("n_neighbours")
-    median = (F.get("around", F.shiftright(n - 1, 1)) + F.get("around", F.shiftright(n, 1))) / 2
+    median = (F.get("descending", F.shiftright(n - 1, 1)) + F.get("descending", F.shiftright(n, 1))) / 2
+    obs_hour = hour_start(F.col("day") * 24 + F.col("slot"))
     return (
-        seen_from_neighbours(hourly_pressure(observations), neighbours)
-        .groupBy("station", "hour")
-        .agg(
-            own.alias("slp"),
-            F.count_if(F.col("place") > 0).cast("int").alias("n_neighbours"),
-            F.sort_array(F.array(*others), asc=False).alias("around"),
-        )
+        pair_with_neighbours(materialize(pressure_curves(observations)), "slp", neighbours)
+        .groupBy("station", "day")
+        .agg(F.first("slp").alias("own"), F.collect_list("theirs").alias("theirs"))
+        .select("station", "day", "theirs", F.posexplode("own").alias("slot", "slp"))
+        .withColumn("n_neighbours", sum(value.isNotNull().cast("int") for value in theirs))
+        .withColumn("descending", F.sort_array(F.array(*theirs), asc=False))
         .withColumns({"neighbour_slp": median, "deviation": rounded(F.col("slp") - median, 3)})
         .where((n >= 2) & (F.abs("deviation") >= min_deviation))
-        .select("station", hour_start(F.col("hour")).alias("obs_hour"), "slp", n, "neighbour_slp", "deviation")
+        .select("station", obs_hour.alias("obs_hour"), "slp", n, "neighbour_slp", "deviation")
     )
 
 
 def lead_and_lag(observations: DataFrame, locations: DataFrame, max_lag: int = 6, min_pairs: int = 24) -> DataFrame:
     """The correlation of a station's 3-hour changes with its nearest neighbour's, at each lag up to `max_lag` hours.
 
-    At a positive lag the station leads. The lags are paired inside one window, so they multiply no shuffled rows.
+    At a positive lag the station leads. Hours and lags are unfolded only on their way into the sums, so they multiply
+    no shuffled rows.
     """
-    changes = hourly_changes(observations, 3).drop("slp")
-    theirs = F.when(F.col("place") == 1, F.struct("source", "hour", "change"))
-    lag = (F.col("theirs.hour") - F.col("hour")).cast("int")
+    days = materialize(day_curves(hourly_changes(observations, 3), ["change"], margin=max_lag))
+    own, later = F.col("own"), F.col("later")
     return (
-        seen_from_neighbours(changes, nearest_stations(observations, locations, count=1))
-        .withColumn("nearby", F.collect_list(theirs).over(along_hours().rangeBetween(-max_lag, max_lag)))
-        .where(F.col("place") == 0)
-        .withColumn("theirs", F.explode("nearby"))
-        .groupBy("station", lag.alias("lag_hours"), F.col("theirs.source").alias("neighbour"))
-        .agg(F.count("*").alias("n_pairs"), correlation(F.col("change"), F.col("theirs.change")).alias("correlation"))
+        pair_with_neighbours(days, "change", nearest_stations(observations, locations, count=1))
+        .withColumn("lag_hours", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))))
+        .select("*", F.posexplode(F.slice("change", max_lag + 1, 24)).alias("slot", "own"))
+        .withColumn("later", F.get("theirs", F.col("slot") + F.col("lag_hours") + max_lag))
+        .where(own.isNotNull() & later.isNotNull())
+        .groupBy("station", "lag_hours", "neighbour")
+        .agg(F.count("*").alias("n_pairs"), correlation(own, later).alias("correlation"))
         .where(F.col("n_pairs") >= min_pairs)
     )
 
@@ -88,33 +93,33 @@ def barometer_bias(observations: DataFrame, locations: DataFrame, passes: int =
     """Each barometer's constant offset against the other stations of its state.
 
     Stations report on different days, so plain means would compare different weather. Instead each pass estimates
-    every state's daily level given the offsets, and then every offset given the levels.
+    every state's daily level given the offsets, and then every offset given the levels. While the levels fit a
+    broadcast, the station-days are shuffled once for all passes.
     """
     state_day = ["state", "obs_day"]
+
+    def levels(days: DataFrame) -> DataFrame:
+        level = F.when(F.count("*") >= 2, F.avg(F.col("slp") - F.col("bias")))
+        return days.groupBy(*state_day).agg(level.alias("level")).dropna(subset="level")
+
     daily = materialize(daily_pressure(observations).join(station_states(locations), "station"))
+    by_station = daily.repartition("station")
     corrected = daily.withColumn("bias", F.lit(0.0))
+    strategy = "broadcast" if fits_broadcast(levels(corrected)) else "merge"
+    bias = F.avg(F.col("slp") - F.col("level")).over(Window.partitionBy("station"))
     for _ in range(passes):
-        levels = (
-            corrected.groupBy(*state_day)
-            .agg(F.avg(F.col("slp") - F.col("bias")).alias("level"), F.count("*").alias("n_stations"))
-            .where(F.col("n_stations") >= 2)
-        )
-        biases = materialize(
-            daily.join(levels, state_day)
-            .groupBy("station", "state")
-            .agg(F.count("*").alias("n_days"), F.avg(F.col("slp") - F.col("level")).alias("bias"))
-        )
-        corrected = daily.join(biases.select("station", "bias"), "station")
-    return biases
+        corrected = by_station.join(levels(corrected).hint(strategy), state_day).withColumn("bias", bias)
+    return corrected.groupBy("station", "state").agg(F.count("*").alias("n_days"), F.first("bias").alias("bias"))
 
 
 def site_groups(locations: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Each station with its physical site: all stations chained to it by nearness or by a shared call sign."""
     stations = materialize(current_locations(locations, "icao", "lat", "lon"))
-    points = stations.where(is_position(F.col("lat"), F.col("lon"))).select(F.col("station").alias("point"), "lat", "lon")
+    points = stations.where(is_position(F.col("lat"), F.col("lon"))).selectExpr("station AS point", "lat", "lon")
     signed = stations.where(F.col("icao") != "")
     first_of_sign = signed.groupBy("icao").agg(F.min("station").alias("first"))
-    links = links_within(points, radius_km).union(signed.join(first_of_sign, "icao").select("station", "first"))
-    members = with_components(stations.select("station"), "station", links)
+    same_sign = join_lookup(signed, first_of_sign, ["icao"], spread_by="station").select("station", "first")
+    links = links_within(points, radius_km).union(same_sign)
+    members = materialize(with_components(stations.select("station"), "station", links))
     sites = members.groupBy("component").agg(F.min("station").alias("site_id"), F.count("*").alias("site_size"))
-    return members.join(sites, "component").select("station", "site_id", "site_size")
+    return join_lookup(members, sites, ["component"], spread_by="station").select("station", "site_id", "site_size")

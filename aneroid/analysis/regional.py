@@ -4,17 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.analysis.places import zone_offsets
-from aneroid.analysis.series import (
-    along_hours,
-    hourly_changes,
-    hourly_pressure,
-    latest_plausible,
-    per_hour,
-    pressure_change,
-    routine,
-)
+from aneroid.analysis.series import along_hours, hourly_changes, hourly_pressure, hourly_weather, pressure_change
 from aneroid.functions.clock import floor_div, hour_start
-from aneroid.functions.measures import MARKED_FALL, plausible
+from aneroid.functions.measures import MARKED_FALL
 from aneroid.functions.statistics import share
 from aneroid.operators.ordered import with_running_totals
 from aneroid.operators.selection import top_rows
@@ -59,11 +51,11 @@ def station_ranking(observations: DataFrame, station_regions: DataFrame, min_cha
     entries = stations.withColumn("contest", F.explode(contests))
     shares = entries.groupBy("contest", "fall_share").count().withColumn("falling_order", -F.col("fall_share"))
     ranks = with_running_totals(shares, "contest", ["falling_order"], {"at_or_above": F.col("count")})
-    rank, is_overall = (F.col("at_or_above") - F.col("count") + 1).cast("int"), F.col("contest.region").isNull()
+    rank, overall = (F.col("at_or_above") - F.col("count") + 1).cast("int"), F.col("contest.region").isNull()
     return (
         entries.join(ranks, ["contest", "fall_share"])
         .groupBy("station", "region", "n_changes", "fall_share", "mean_abs_change")
-        .agg(F.max(F.when(~is_overall, rank)).alias("region_rank"), F.max(F.when(is_overall, rank)).alias("overall_rank"))
+        .agg(F.max(F.when(~overall, rank)).alias("region_rank"), F.max(F.when(overall, rank)).alias("overall_rank"))
     )
 
 
@@ -109,9 +101,6 @@ def local_time_cycle(observations: DataFrame, station_regions: DataFrame, raw_zo
 
 def weather_after_change(observations: DataFrame, station_regions: DataFrame, hours_ahead: int = 6) -> DataFrame:
     """Per region and 3-hour tendency, how often it rains and how hard the wind peaks in the following hours."""
-    hourly = per_hour(
-        routine(observations), slp=latest_plausible("slp"), prp=F.max(plausible("prp")), wnd=F.max(plausible("wnd"))
-    )
     aftermath = along_hours().rangeBetween(1, hours_ahead)
     change = F.col("change")
     tendency = (
@@ -122,7 +111,8 @@ def weather_after_change(observations: DataFrame, station_regions: DataFrame, ho
         .otherwise("rising_fast")
     )
     return (
-        hourly.select(
+        hourly_weather(observations)
+        .select(
             "station",
             pressure_change(3).alias("change"),
             F.count("*").over(aftermath).alias("hours_after"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.analysis.series import identified, pressures, routine
-from aneroid.functions.clock import HOUR, MINUTE, micros
+from aneroid.functions.clock import HOUR, MINUTE, micros, time_at
 from aneroid.functions.measures import is_plausible, is_routine, is_synoptic, is_wanted_type
 from aneroid.functions.units import rounded
 from aneroid.operators.runs import number_runs
@@ -35,40 +35,44 @@ def pressure_spikes(observations: DataFrame, jump: float = 0.30, reach: int = 3
 def stuck_sensors(observations: DataFrame, min_length: int = 8 * HOUR, max_step: int = 2 * HOUR) -> DataFrame:
     """Stretches of at least `min_length` in which a thermometer or barometer repeats one value.
 
-    Runs are found within blocks of time first. Only the long ones and those near a block's edge, a number bounded by
+    Runs are found within blocks of time first. Only the long ones and those at a block's edge, a number bounded by
     the calendar, go on to be joined across blocks.
     """
     measures = ["tmp", "slp"]
-    values = (
+    instants = (
         routine(observations)
-        .groupBy("station", "obs_date")
+        .groupBy("station", micros(F.col("obs_date")).alias("at"))
         .agg(*[F.max_by(name, F.when(is_plausible(name), F.col("id"))).alias(name) for name in measures])
-        .unpivot(["station", "obs_date"], measures, "measure", "stuck_value")
-        .where(F.col("stuck_value").isNotNull())
-        .withColumns({"at": micros(F.col("obs_date")), "n_readings": F.lit(1)})
-        .withColumns({"first_date": F.col("obs_date"), "last_date": F.col("obs_date")})
     )
-    is_long = micros(F.col("last_date")) - micros(F.col("first_date")) >= min_length
-    per_block = ["station", "measure", "block"]
+    values = (
+        in_blocks(instants)
+        .repartition("block", "station")
+        .unpivot(["block", "station", "at"], measures, "measure", "stuck_value")
+        .dropna(subset="stuck_value")
+        .selectExpr("*", "at AS first_at", "at AS last_at", "1 AS n_readings")
+    )
+    is_long = F.col("last_at") - F.col("first_at") >= min_length
+    per_block = ["block", "station", "measure"]
     pieces = (
-        _join_equal_neighbours(in_blocks(values), per_block, max_step)
+        _join_equal_neighbours(values, per_block, max_step)
         .withColumn("ends_block", F.col("run") == F.max("run").over(Window.partitionBy(*per_block)))
         .where(is_long | (F.col("run") == 1) | F.col("ends_block"))
     )
+    dates = [time_at(F.col(f"{end}_at")).alias(f"{end}_date") for end in ("first", "last")]
     return (
         _join_equal_neighbours(pieces, ["station", "measure"], max_step, only_after="ends_block")
         .where(is_long)
-        .select("station", "measure", "first_date", "last_date", "stuck_value", "n_readings")
+        .select("station", "measure", *dates, "stuck_value", "n_readings")
     )
 
 
 def synoptic_agreement(observations: DataFrame, reach: int = 30 * MINUTE, tolerance: float = 0.03) -> DataFrame:
     """Per station, how far synoptic pressures lie from the routine pressure nearest in time, within `reach`."""
-    at = F.col("at")
+    at, synoptic = F.col("at"), F.when(is_synoptic(), F.col("slp"))
     instants = (
         identified(observations)
         .where(is_wanted_type() & is_plausible("slp"))
-        .groupBy("station", micros(F.col("obs_date")).alias("at"), F.when(is_synoptic(), F.col("slp")).alias("synoptic"))
+        .groupBy("station", micros(F.col("obs_date")).alias("at"), synoptic.alias("synoptic"))
         .agg(F.count("*").alias("copies"), F.max_by("slp", F.when(is_routine(), F.col("id"))).alias("routine"))
     )
     block = Window.partitionBy("station", "block")
@@ -78,9 +82,8 @@ def synoptic_agreement(observations: DataFrame, reach: int = 30 * MINUTE, tolera
         "after": F.last(candidate, ignorenulls=True).over(block.orderBy(at.desc())),
     }
     away = {side: F.abs(F.col(f"{side}.at") - at) for side in sides}
-    match = F.least(
-        *[F.when(away[side] <= reach, F.struct(away[side].alias("away"), F.col(side).alias("report"))) for side in sides]
-    )
+    offers = {side: F.struct(away[side].alias("away"), F.col(side).alias("report")) for side in sides}
+    match = F.least(*[F.when(away[side] <= reach, offer) for side, offer in offers.items()])
     copies, difference = F.col("copies"), F.col("difference")
     n_matched = F.sum(F.when(difference.isNotNull(), copies).otherwise(0))
     return (
@@ -99,10 +102,12 @@ def synoptic_agreement(observations: DataFrame, reach: int = 30 * MINUTE, tolera
     )
 
 
-def _join_equal_neighbours(pieces: DataFrame, key: list[str], max_step: int, only_after: str | None = None) -> DataFrame:
+def _join_equal_neighbours(
+    pieces: DataFrame, key: list[str], max_step: int, only_after: str | None = None
+) -> DataFrame:
     """Merge successive pieces that have one value and follow closely, if given only after a piece with that flag."""
-    ordered = Window.partitionBy(*key).orderBy("first_date")
-    step = micros(F.col("first_date")) - micros(F.lag("last_date").over(ordered))
+    ordered = Window.partitionBy(*key).orderBy("first_at")
+    step = F.col("first_at") - F.lag("last_at").over(ordered)
     continues = (F.col("stuck_value") == F.lag("stuck_value").over(ordered)) & (step <= max_step)
     if only_after:
         continues &= F.lag(only_after).over(ordered)
@@ -110,8 +115,8 @@ def _join_equal_neighbours(pieces: DataFrame, key: list[str], max_step: int, onl
         number_runs(pieces, ordered, continues)
         .groupBy(*key, "run")
         .agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
             F.min("stuck_value").alias("stuck_value"),
             F.sum("n_readings").alias("n_readings"),
         )

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aneroid.functions.clock import hour_number
-from aneroid.functions.measures import is_plausible, is_rain_in_bounds, is_routine
+from aneroid.functions.clock import floor_div, hour_number
+from aneroid.functions.measures import MAX_HOURLY_JUMP, is_plausible, is_rain_in_bounds, is_routine, plausible
 from aneroid.functions.units import rounded
 from aneroid.operators.selection import with_highest_id
 
@@ -63,6 +63,12 @@ def hourly_pressure(observations: DataFrame) -> DataFrame:
     return per_hour(pressures(observations), slp=latest_plausible("slp"))
 
 
+def hourly_weather(observations: DataFrame, **others: Column) -> DataFrame:
+    """Each hour with a routine report: its `slp` if any, its greatest plausible `prp` and `wnd`, and any `others`."""
+    peaks = {measure: F.max(plausible(measure)) for measure in ("prp", "wnd")}
+    return per_hour(routine(observations), slp=latest_plausible("slp"), **peaks, **others)
+
+
 def daily_pressure(observations: DataFrame) -> DataFrame:
     """`station`, `obs_day` and `slp`, the mean plausible routine pressure of each day that has one."""
     days = pressures(observations).groupBy("station", F.col("obs_date").cast("date").alias("obs_day"))
@@ -84,6 +90,33 @@ def pressure_change(span: int) -> Column:
     return rounded(F.col("slp") - hours_away("slp", -span))
 
 
+def is_confirmed() -> Column:
+    """In an hourly series, whether an adjacent hour bears the pressure out; null if neither has one."""
+    return F.least(F.abs(pressure_change(1)), F.abs(pressure_change(-1))) <= MAX_HOURLY_JUMP
+
+
 def hourly_changes(observations: DataFrame, span: int) -> DataFrame:
     """The rows of `hourly_pressure` that have a `change` over `span` hours, with it."""
     return hourly_pressure(observations).withColumn("change", pressure_change(span)).where(F.col("change").isNotNull())
+
+
+def day_curves(hourly: DataFrame, columns: Sequence[str], margin: int = 0) -> DataFrame:
+    """An hourly series as one row per `station` and `day`, counted from 1970, so that a join moves a day per row.
+
+    Each named column becomes an array over the day's hours and `margin` more on either side, null where an hour is
+    missing. The series should be partitioned by station already, or nearly empty arrays would be shuffled.
+    """
+    hour = F.col("hour")
+    slots = range(-margin, 24 + margin)
+    curves = [f"array({', '.join(f'max(if(slot = {slot}, {name}, null))' for slot in slots)})" for name in columns]
+    return (
+        hourly.withColumn("day", F.explode(F.sequence(floor_div(hour - margin, 24), floor_div(hour + margin, 24))))
+        .withColumn("slot", hour - F.col("day") * 24)
+        .groupBy("station", "day")
+        .agg(*[F.expr(curve).alias(name) for name, curve in zip(columns, curves)])
+    )
+
+
+def pressure_curves(observations: DataFrame) -> DataFrame:
+    """`hourly_pressure` as `day_curves`."""
+    return day_curves(hourly_pressure(observations).repartition("station"), ["slp"])

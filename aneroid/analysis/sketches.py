@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from aneroid.analysis.series import identified, pressures, readings
 from aneroid.functions.clock import hour_number
+from aneroid.operators.joins import join_lookup
 from aneroid.operators.selection import top_rows
+from aneroid.scratch import materialize
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
@@ -20,8 +22,7 @@ def pressure_quantiles(observations: DataFrame, station_regions: DataFrame) -> D
     """Estimated quantiles of routine pressure per region and year, and per region over all years."""
     estimates = F.percentile_approx("slp", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        pressures(observations)
-        .join(station_regions, "station")
+        join_lookup(pressures(observations), materialize(station_regions.select("station", "region")), ["station"])
         .withColumn("obs_year", F.year("obs_date"))
         .groupingSets([["region", "obs_year"], ["region"]], "region", "obs_year")
         .agg(F.count("*").alias("n_readings"), *[estimates[i].alias(name) for i, name in enumerate(QUANTILES)])
@@ -30,7 +31,8 @@ def pressure_quantiles(observations: DataFrame, station_regions: DataFrame) -> D
 
 def month_sketches(observations: DataFrame) -> DataFrame:
     """Per month, its row count and mergeable sketches of its distinct `stations` and `station_hours`."""
-    members = {"stations": F.xxhash64("station"), "station_hours": F.xxhash64("station", hour_number(F.col("obs_date")))}
+    hour = hour_number(F.col("obs_date"))
+    members = {"stations": F.xxhash64("station"), "station_hours": F.xxhash64("station", hour)}
     return (
         identified(observations)
         .groupBy(F.year("obs_date").alias("obs_year"), F.month("obs_date").alias("obs_month"))
@@ -63,5 +65,5 @@ def even_sample(observations: DataFrame, size: int = 50) -> DataFrame:
 
 
 def _estimate(sketch: Column) -> Column:
-    # A sketch that was never merged is estimated by a method that depends on row order; merging it with itself ends that.
+    # The estimate of a sketch that was never merged depends on row order; merging it with itself ends that.
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.analysis.places import station_positions
-from aneroid.analysis.series import along_hours, hourly_pressure, hours_away
+from aneroid.analysis.series import along_hours, hourly_pressure, is_confirmed
 from aneroid.analysis.weather_maps import LOW_PRESSURE
 from aneroid.functions.clock import hour_start
 from aneroid.functions.geo import AXES, distance_km, position_below
@@ -26,9 +26,6 @@ CENTRE_RADIUS_KM = 800.0
 HANDOVER_KM = 500.0
 HANDOVER_HOURS = 3
 
-# A pressure is believed only if the hour before or after lies within this many inHg, which a spike's do not.
-MAX_HOURLY_JUMP = 0.10
-
 
 def storm_tracks(observations: DataFrame, locations: DataFrame, min_points: int = 6) -> DataFrame:
     """One row per hour of each track of at least `min_points` hours; shorter dips are not storms.
@@ -39,7 +36,8 @@ def storm_tracks(observations: DataFrame, locations: DataFrame, min_points: int
     """
     centres = _centres(observations, locations)
     stays_deepest = F.col("hour") - F.lag("hour").over(along_hours()) == 1
-    points = materialize(number_runs(centres, along_hours(), stays_deepest).withColumn("leg", F.struct("station", "run")))
+    runs = number_runs(centres, along_hours(), stays_deepest)
+    points = materialize(runs.withColumn("leg", F.struct("station", "run")))
 
     # A track has at most one point per hour, so the calendar bounds this window.
     track = Window.partitionBy("component").orderBy("hour")
@@ -76,8 +74,8 @@ def _centres(observations: DataFrame, locations: DataFrame) -> DataFrame:
     weight = F.pow(LOW_PRESSURE + 0.01 - slp, 2)
     cells = materialize(
         hourly_pressure(observations)
-        .withColumn("jump", F.least(*[F.abs(slp - hours_away("slp", offset)) for offset in (-1, 1)]))
-        .where((slp <= LOW_PRESSURE) & (rounded(F.col("jump")) <= MAX_HOURLY_JUMP))
+        .withColumn("confirmed", is_confirmed())
+        .where((slp <= LOW_PRESSURE) & F.col("confirmed"))
         .join(with_coordinates(station_positions(locations)), "station")
         .groupBy("hour", cell(CENTRE_RADIUS_KM / 2))
         .agg(

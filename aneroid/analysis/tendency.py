@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aneroid.analysis.series import along_hours, hourly_pressure, readings
+from aneroid.analysis.series import (
+    along_hours,
+    hourly_pressure,
+    hourly_weather,
+    hours_away,
+    is_confirmed,
+    readings,
+)
 from aneroid.functions.clock import DAY, HOUR, hour_start, micros
 from aneroid.functions.units import rounded
 from aneroid.operators.runs import number_runs, smooth_exponentially
-from aneroid.operators.selection import with_highest_id
-from aneroid.operators.timeline import in_blocks, over_trailing_span
+from aneroid.operators.timeline import in_blocks, over_trailing_span, per_instant
 
 CHANGE_SPANS = (3, 6, 24)
 
@@ -18,35 +24,29 @@ def change_by_clock(observations: DataFrame) -> DataFrame:
 
     A change is null where there is no such reading.
     """
-    timed = _timed_readings(observations)
-    instants = with_highest_id(timed, ["station", "at"], "id", ["slp"]).drop("id")
-    ordered = Window.partitionBy("station", "block").orderBy("at")
-    baselines = {}
+    ordered = Window.partitionBy("block", "station").orderBy("at")
+    baselines, changes = {}, []
     for span in CHANGE_SPANS:
-        old_enough = ordered.rangeBetween(Window.unboundedPreceding, -span * HOUR)
-        is_fresh = F.col("at") - F.last("at").over(old_enough) < (span + 1) * HOUR
-        baselines[f"change_{span}h"] = F.when(is_fresh, F.last("slp").over(old_enough))
-    per_instant = (
-        in_blocks(instants, look_back=(max(CHANGE_SPANS) + 1) * HOUR)
-        .withColumns(baselines)
-        .where("at_home")
-        .select("station", "at", *baselines)
-    )
-    changes = [rounded(F.col("slp") - F.col(name)).alias(name) for name in baselines]
-    return timed.join(per_instant, ["station", "at"]).select("id", "station", "obs_date", "slp", *changes)
+        name = f"before_{span}h"
+        baselines[name] = F.max("latest").over(ordered.rangeBetween(Window.unboundedPreceding, -span * HOUR))
+        is_fresh = F.col("at") - F.col(f"{name}.at") < (span + 1) * HOUR
+        changes.append(F.when(is_fresh, rounded(F.col("slp") - F.col(f"{name}.slp"))).alias(f"change_{span}h"))
+
+    def with_baselines(rows: DataFrame) -> DataFrame:
+        return in_blocks(rows, look_back=(max(CHANGE_SPANS) + 1) * HOUR).withColumns(baselines).where("at_home")
+
+    timed = _timed_readings(observations).withColumn("latest", F.struct("at", "id", "slp"))
+    compared = per_instant(timed, "station", {"latest": F.max}, with_baselines)
+    return compared.select("id", "station", "obs_date", "slp", *changes)
 
 
 def rolling_range(observations: DataFrame) -> DataFrame:
-    """Each reading with the count, extremes and mean of its station's trailing 24 hours, and its depth below the peak."""
-    timed = _timed_readings(observations)
-    instants = timed.groupBy("station", "at").agg(
-        F.count("*").alias("n_readings"),
-        F.sum("slp").alias("sum_slp"),
-        F.min("slp").alias("min_slp"),
-        F.max("slp").alias("max_slp"),
-    )
-    trailing = over_trailing_span(instants, "station", DAY, ["n_readings", "sum_slp"], ["min_slp"], ["max_slp"])
-    return timed.join(trailing, ["station", "at"]).select(
+    """Each reading with the count, extremes and mean of its station's last 24 hours, and its depth below the peak."""
+    slp = F.col("slp")
+    totals = {"n_readings": F.sum, "sum_slp": F.sum, "min_slp": F.min, "max_slp": F.max}
+    alone = {"n_readings": F.lit(1), "sum_slp": slp, "min_slp": slp, "max_slp": slp}
+    timed = _timed_readings(observations).withColumns(alone)
+    return per_instant(timed, "station", totals, lambda rows: over_trailing_span(rows, "station", DAY, totals)).select(
         "id",
         "station",
         "obs_date",
@@ -54,7 +54,7 @@ def rolling_range(observations: DataFrame) -> DataFrame:
         "min_slp",
         "max_slp",
         (F.col("sum_slp") / F.col("n_readings")).alias("mean_slp"),
-        rounded(F.col("max_slp") - F.col("slp")).alias("below_peak"),
+        rounded(F.col("max_slp") - slp).alias("below_peak"),
     )
 
 
@@ -77,6 +77,31 @@ def fall_episodes(observations: DataFrame, min_fall: float = 0.10) -> DataFrame:
     )
 
 
+def troughs(observations: DataFrame, reach: int = 6, min_depth: float = 0.06) -> DataFrame:
+    """The hours in which a front or a low passed a station, with the wind and rain of `reach` hours either side.
+
+    Such an hour is the first with the lowest pressure of that stretch, and lies at least `min_depth` below both of its
+    ends. A lone spike is no trough.
+    """
+    slp, around = F.col("slp"), along_hours().rangeBetween(-reach, reach)
+    is_lowest = (slp < F.min(slp).over(along_hours().rangeBetween(-reach, -1))) & (slp == F.min(slp).over(around))
+    return (
+        hourly_weather(observations)
+        .select(
+            "station",
+            hour_start(F.col("hour")).alias("obs_hour"),
+            slp,
+            rounded(hours_away("slp", -reach) - slp).alias("fall"),
+            rounded(hours_away("slp", reach) - slp).alias("rise"),
+            F.max("wnd").over(around).alias("peak_wind"),
+            rounded(F.sum("prp").over(around)).alias("total_prp"),
+            (is_lowest & is_confirmed()).alias("is_bottom"),
+        )
+        .where(F.col("is_bottom") & (F.col("fall") >= min_depth) & (F.col("rise") >= min_depth))
+        .drop("is_bottom")
+    )
+
+
 def filled_hours(observations: DataFrame, max_gap: int = 6) -> DataFrame:
     """Hourly pressure, with gaps of up to `max_gap` missing hours bridged by a straight line and marked `filled`."""
     slp, step, to_next = F.col("slp"), F.col("step"), F.col("to_next")

@@ -42,6 +42,11 @@ def micros(time: Column) -> Column:
     return F.call_function("div", time - time_literal(EPOCH), F.expr("INTERVAL 1 MICROSECOND"))
 
 
+def time_at(microseconds: Column) -> Column:
+    """The time that has these `micros`."""
+    return time_literal(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * microseconds
+
+
 def day_number(time: Column) -> Column:
     """The calendar day of `time`, counted from 1970."""
     return F.unix_date(time.cast("date"))

@@ -31,6 +31,9 @@ CONVERTED_MISSING_CODES = {
 # Pressure changes in inHg that count as a marked fall over 3, 6 and 24 hours or readings.
 MARKED_FALL = {3: -0.06, 6: -0.10, 24: -0.20}
 
+# An hourly pressure is believed only if the hour before or after lies within this many inHg, which a spike's do not.
+MAX_HOURLY_JUMP = 0.10
+
 
 def is_routine() -> Column:
     """Whether a row is a routine report, sent hourly or more often."""

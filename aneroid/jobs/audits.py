@@ -19,7 +19,7 @@ def audit_missing_loads(warehouse: Warehouse, downloads: Downloads) -> DataFrame
     order = ["file_year", "station", "file_path"]
     with warehouse.change() as change:
         unloaded = deliveries.unloaded_files(downloads.paths(), change.read(OBSERVATIONS))
-        listed = change.replace(MISSING_LOADS, unloaded.orderBy(*order))
+        listed = change.replace(MISSING_LOADS, unloaded.orderBy(*order)).rows
     total = listed.count()
     log.info("%d station files are not loaded; the list is in %s", total, *change.folders(MISSING_LOADS))
     return listed.withColumn("total_missing", F.lit(total).cast("long")).orderBy(*order)
@@ -28,7 +28,8 @@ def audit_missing_loads(warehouse: Warehouse, downloads: Downloads) -> DataFrame
 def reconcile_load_counts(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
     """Compare each station file's record count with the table's rows, and log each year's totals."""
     with warehouse.change() as change:
-        counts = change.replace(LOAD_COUNTS, deliveries.load_counts(downloads.lines(), change.read(OBSERVATIONS)))
+        compared = deliveries.load_counts(downloads.lines(), change.read(OBSERVATIONS))
+        counts = change.replace(LOAD_COUNTS, compared).rows
     for year in sorted(deliveries.yearly_load_totals(counts).collect()):
         log.info(
             "%(obs_year)d: %(matching_lines)d records in %(n_files)d files, %(table_rows)d rows in the table, "
@@ -48,12 +49,12 @@ def update_month_sketches(warehouse: Warehouse, period: Period | None = None) ->
         if period:
             renewed = (F.col("obs_year") * 100 + F.col("obs_month")).isin(period.months)
             rows = change.read(MONTH_SKETCHES).where(~renewed).unionByName(rows)
-        return sketches.distinct_estimates(change.replace(MONTH_SKETCHES, rows))
+        return sketches.distinct_estimates(change.replace(MONTH_SKETCHES, rows).rows)
 
 
 def write_chart_sample(warehouse: Warehouse, size: int = 50) -> DataFrame:
     """Write an even sample of readings per station and year as CSV with a header, and return it."""
     with warehouse.change() as change:
-        sample = change.replace(CHART_SAMPLE, sketches.even_sample(change.read(OBSERVATIONS), size))
+        sample = change.replace(CHART_SAMPLE, sketches.even_sample(change.read(OBSERVATIONS), size)).rows
     log.info("the sample is in %s", *change.folders(CHART_SAMPLE))
     return sample

@@ -29,7 +29,7 @@ def backfill(warehouse: Warehouse, downloads: Downloads, run: str = "backfill")
         with warehouse.change() as change:
             if change.note(f"{run}/{year}") is None:
                 land_year(change, downloads, year)
-                change.record(f"{run}/{year}", {"rows": replace_period(change, Period(year)).count()})
+                change.record(f"{run}/{year}", {"rows": replace_period(change, Period(year)).rows.count()})
         loaded[year] = change.note(f"{run}/{year}")["rows"]
         log.info("%s: %d is loaded with %d observations", run, year, loaded[year])
     return loaded

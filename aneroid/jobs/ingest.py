@@ -25,9 +25,8 @@ def ingest_year(warehouse: Warehouse, downloads: Downloads, year: int) -> None:
 
 def land_year(change: Change, downloads: Downloads, year: int) -> None:
     """`ingest_year` as a step of a larger change."""
-    parsed = station_files.parse_lines(downloads.lines(year))
-    change.replace(RAW_OBSERVATIONS, station_files.raw_reports(parsed), [year])
-    change.replace(REJECTED_LINES, station_files.rejected_lines(parsed), [year])
+    written = change.replace(RAW_OBSERVATIONS, station_files.screen(downloads.lines(year)), [year])
+    change.replace(REJECTED_LINES, written.rejects, [year])
 
 
 def validate_raw(tables: Snapshot, years: list[int] | None = None, strict: bool = False) -> DataFrame:

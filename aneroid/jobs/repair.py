@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from aneroid.analysis.deliveries import unloaded_files
 from aneroid.functions.paths import names_one_station, station_of
-from aneroid.operators.joins import join_null_safe
-from aneroid.schemas import REPORT_COLUMNS, REPORT_KEY
+from aneroid.operators.joins import join_lookup
+from aneroid.schemas import REPORT_KEY
 from aneroid.scratch import materialize
 from aneroid.sources.downloads import Downloads
 from aneroid.transforms import cleaning, station_files, versions
@@ -28,12 +28,12 @@ def load_missing_files(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
     rules = cleaning.year_rule() | {"other_station": F.col("station") == station_of(path)}
     with warehouse.change() as change:
         missing = unloaded_files(downloads.paths().where(names_one_station(path)), change.read(OBSERVATIONS))
-        lines = materialize(downloads.lines().join(materialize(missing), "file_path", "left_semi"))
-        parsed = station_files.parse_lines(lines)
-        raw = station_files.raw_reports(parsed, "file_path")
-        append_once(change, REJECTED_LINES, station_files.rejected_lines(parsed))
-        append_once(change, REJECTED_OBSERVATIONS, cleaning.rejected(raw, rules))
-        return change.append(OBSERVATIONS, as_new_rows(OBSERVATIONS, cleaning.clean(raw, rules=rules)))
+        lines = downloads.lines_of_files(materialize(missing.select(path)))
+        raw, bad_lines = cleaning.separate(materialize(station_files.screen(lines, "file_path")))
+        written = change.append(OBSERVATIONS, as_new_rows(OBSERVATIONS, cleaning.screen(raw, rules=rules)))
+        append_once(change, REJECTED_LINES, bad_lines)
+        append_once(change, REJECTED_OBSERVATIONS, written.rejects)
+    return written.rows
 
 
 def upsert_observations(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -42,18 +42,18 @@ def upsert_observations(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     The newest version of each incoming key replaces all stored rows of that key. Returns the whole table with each
     row's `action`: inserted, updated or kept.
     """
-    incoming = materialize(cleaning.newest_versions(cleaning.clean(raw, "landed_at")).select(*REPORT_COLUMNS))
-    months = partitions_of(OBSERVATIONS, incoming)
+    reports, rejects = cleaning.separate(materialize(cleaning.screen(raw, "landed_at")))
+    keys = materialize(reports.select(*REPORT_KEY).dropna(subset="station").distinct())
+    months = partitions_of(OBSERVATIONS, keys)
     with warehouse.change() as change:
         stored = change.read(OBSERVATIONS, months)
-        stored_keys = stored.select(*REPORT_KEY).distinct().withColumn("action", F.lit("updated"))
-        winners = join_null_safe(incoming, stored_keys, REPORT_KEY, "left").fillna("inserted", "action")
-        kept = join_null_safe(stored, incoming, REPORT_KEY, "left_anti").withColumn("action", F.lit("kept"))
+        winners = versions.winners_against(reports, stored).drop("landed_at")
+        kept = join_lookup(stored, keys, REPORT_KEY, "left_anti", null_safe=True).withColumn("action", F.lit("kept"))
         untouched = change.read_without(OBSERVATIONS, months).withColumn("action", F.lit("kept"))
-        append_once(change, REJECTED_OBSERVATIONS, cleaning.rejected(raw))
+        append_once(change, REJECTED_OBSERVATIONS, rejects)
         merged = change.replace(OBSERVATIONS, kept.unionByName(as_new_rows(OBSERVATIONS, winners)), months)
     log.info("merged reports into %d months", len(months))
-    return untouched.unionByName(merged)
+    return untouched.unionByName(merged.rows)
 
 
 def dedupe_observations(warehouse: Warehouse) -> DataFrame:
@@ -62,10 +62,9 @@ def dedupe_observations(warehouse: Warehouse) -> DataFrame:
     Returns the kept rows with `n_versions` and `conflicting`.
     """
     with warehouse.change() as change:
-        before = change.read(OBSERVATIONS)
-        kept = change.replace(OBSERVATIONS, versions.last_versions(before))
-        change.append(SUPERSEDED_OBSERVATIONS, versions.superseded_versions(before, kept))
-    return kept
+        written = change.replace(OBSERVATIONS, versions.screen_repeats(change.read(OBSERVATIONS)))
+        change.append(SUPERSEDED_OBSERVATIONS, written.rejects)
+    return versions.with_conflicts(written.rows, written.rejects)
 
 
 def compact(warehouse: Warehouse, table: Table, max_folders: int = 8) -> list[int]:

@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.analysis.series import along_hours, hours_away, latest_plausible, per_hour, routine
+from aneroid.analysis.series import along_hours, hourly_weather, hours_away
 from aneroid.functions.clock import hour_start
 from aneroid.functions.measures import plausible
 from aneroid.functions.units import rounded
@@ -27,11 +27,8 @@ BELIEVABLE_CHANGE = {1: 0.06, 3: 0.15, 6: 0.30, 12: 0.50, 24: 0.80}
 
 def hourly_conditions(observations: DataFrame) -> DataFrame:
     """One row per station and hour with routine reports: the weather from which `features` are computed."""
-    return per_hour(
-        routine(observations),
-        slp=latest_plausible("slp"),
-        prp=F.max(plausible("prp")),
-        wnd=F.max(plausible("wnd")),
+    return hourly_weather(
+        observations,
         cig=F.min(plausible("cig")),
         vis=F.min(plausible("vis")),
         dew_spread=F.min(plausible("tmp") - plausible("dew")),
@@ -70,9 +67,12 @@ def predict_rain(observations: DataFrame, test_year: int, save_to: str | None =
     label, prediction = F.col("label"), F.col("prediction")
 
     rain_share = training.agg(F.coalesce(F.avg(label), F.lit(0.5))).first()[0]
-    model = fit(GeneralizedLinearRegression(family="binomial", regParam=RIDGE), training, list(inputs), save_to)
+    # Each step is a pass over the examples and squares the error, so a last step of 0.01 leaves about 0.0001.
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=0.01)
+    model = fit(logistic, training, list(inputs), save_to)
     scored = with_prediction(model, examples.where(in_year(test_year)), untrained=rain_share)
-    errors = mean_errors(f"squared error of rain in {test_year}", scored, (prediction - label) ** 2, (label - rain_share) ** 2)
+    title = f"squared error of rain in {test_year}"
+    errors = mean_errors(title, scored, (prediction - label) ** 2, (label - rain_share) ** 2)
     predictions = scored.select("station", _obs_hour(), (label > 0).alias("rained"), prediction.alias("probability"))
     return Outcome(predictions, model, *errors)
 
@@ -90,9 +90,10 @@ def forecast_pressure_change(observations: DataFrame, test_year: int, save_to: s
 
     model = fit(LinearRegression(solver="normal", regParam=RIDGE), training, list(inputs), save_to)
     scored = with_prediction(model, examples.where(in_year(test_year)), untrained=0.0)
-    errors = mean_errors(f"absolute error of pressure change in {test_year}", scored, F.abs(prediction - label), F.abs(label))
-    predictions = scored.select("station", _obs_hour(), label.alias("actual_change"), prediction.alias("predicted_change"))
-    return Outcome(predictions, model, *errors)
+    title = f"absolute error of pressure change in {test_year}"
+    errors = mean_errors(title, scored, F.abs(prediction - label), F.abs(label))
+    changes = [label.alias("actual_change"), prediction.alias("predicted_change")]
+    return Outcome(scored.select("station", _obs_hour(), *changes), model, *errors)
 
 
 def _examples(observations: DataFrame, inputs: dict[str, Column], label: Column) -> DataFrame:

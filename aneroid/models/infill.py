@@ -1,45 +1,48 @@
 """A station's pressure estimated from other stations, for the hours in which its barometer is silent."""
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aneroid.analysis.neighbours import pair_with_neighbours
 from aneroid.analysis.places import station_positions
-from aneroid.analysis.series import latest_plausible, per_hour, routine
-from aneroid.functions.clock import floor_div, hour_start
+from aneroid.analysis.series import day_curves, hourly_weather
+from aneroid.functions.clock import floor_div, hour_start, time_literal
 from aneroid.functions.measures import PLAUSIBLE
 from aneroid.functions.units import rounded
 from aneroid.models.training import RIDGE, Outcome, first_hour, fit, in_year, mean_errors, with_prediction
 from aneroid.operators.proximity import nearest
+from aneroid.periods import Period
 from aneroid.scratch import materialize
 
 NEIGHBOURS = 8
 
-# Stations come and go, so neighbours are chosen anew among those that report in each span of this many hours.
-ROSTER_HOURS = 14 * 24
+# Stations come and go, so neighbours are chosen anew among those that report in each span of this many days.
+ROSTER_DAYS = 14
 
 # The neighbours are averaged with weights of distance to the minus each of these powers; the model blends the means.
-DISTANCE_POWERS = (0, 1, 2, 4)
+DISTANCE_POWERS = {f"near_{power}": power for power in (0, 1, 2, 4)}
 MIN_DISTANCE_KM = 25.0
 
 # A station's own offset is trusted by half once it rests on this many hours.
 OFFSET_PRIOR_HOURS = 100
 
 
-def estimate_pressure(observations: DataFrame, locations: DataFrame, test_year: int, save_to: str | None = None) -> Outcome:
+def estimate_pressure(
+    observations: DataFrame, locations: DataFrame, test_year: int, save_to: str | None = None
+) -> Outcome:
     """Estimate every reporting hour of the positioned stations in `test_year` without their own pressures of that year.
 
     The estimate is the mean of all other stations in that hour, plus a learned blend of how the nearest ones depart
     from it, plus the station's usual offset. Blend and offsets are learned from the earlier years. The error is the
     mean absolute one, and the baseline is the mean of the other stations alone.
     """
-    examples = _examples(observations.where(F.year("obs_date") <= test_year), locations)
+    examples = _examples(observations.where(F.col("obs_date") < time_literal(Period(test_year).end)), locations)
     training = examples.where((F.col("hour") < first_hour(test_year)) & F.col("label").isNotNull())
-    inputs = [f"near_{power}" for power in DISTANCE_POWERS]
-    model = fit(LinearRegression(solver="normal", regParam=RIDGE), training, inputs, save_to)
+    model = fit(LinearRegression(solver="normal", regParam=RIDGE), training, list(DISTANCE_POWERS), save_to)
 
     slp, network, prediction = F.col("slp"), F.col("network"), F.col("prediction")
-    offsets = (
+    offsets = materialize(
         with_prediction(model, training, untrained=0.0)
         .groupBy("station")
         .agg((F.sum(F.col("label") - prediction) / (F.count("*") + OFFSET_PRIOR_HOURS)).alias("offset"))
@@ -47,7 +50,8 @@ def estimate_pressure(observations: DataFrame, locations: DataFrame, test_year:
     lowest, highest = (F.lit(float(bound)) for bound in PLAUSIBLE["slp"])
     estimate = F.least(F.greatest(rounded(network + prediction + F.coalesce("offset", F.lit(0.0)), 4), lowest), highest)
     scored = with_prediction(model, examples.where(in_year(test_year)), untrained=0.0).join(offsets, "station", "left")
-    errors = mean_errors(f"absolute error of pressure in {test_year}", scored, F.abs(estimate - slp), F.abs(network - slp))
+    title = f"absolute error of pressure in {test_year}"
+    errors = mean_errors(title, scored, F.abs(estimate - slp), F.abs(network - slp))
     predictions = scored.select(
         "station", hour_start(F.col("hour")).alias("obs_hour"), slp.alias("actual_slp"), estimate.alias("estimated_slp")
     )
@@ -56,35 +60,52 @@ def estimate_pressure(observations: DataFrame, locations: DataFrame, test_year:
 
 def _examples(observations: DataFrame, locations: DataFrame) -> DataFrame:
     """Per station and hour: the `network` mean of the others, and as departures from it `label` and `near_<power>`."""
-    hourly = materialize(
-        per_hour(routine(observations), slp=latest_plausible("slp"))
+    hourly = hourly_weather(observations, n_reports=F.count("*"))
+    days = materialize(
+        day_curves(hourly.repartition("station"), ["slp", "n_reports"])
         .join(station_positions(locations), "station")
-        .withColumn("roster", floor_div(F.col("hour"), ROSTER_HOURS))
+        .withColumn("roster", floor_div(F.col("day"), ROSTER_DAYS))
     )
     # Whole millionths add up exactly, so taking a station's own value out of the sum leaves no trace of it.
     own = F.rint(F.col("slp") * 1e6).cast("long")
-    totals = hourly.groupBy("hour").agg(F.sum(own).alias("total"), F.count(own).alias("n_stations"))
-    others = F.col("n_stations") - own.isNotNull().cast("int")
-    departures = {f"near_{p}": F.coalesce(F.col(f"near_{p}") - F.col("network"), F.lit(0.0)) for p in DISTANCE_POWERS}
+    totals = _reporting_hours(days).groupBy("hour").agg(F.sum(own).alias("total"), F.count(own).alias("n_stations"))
+    others, network = F.col("n_stations") - own.isNotNull().cast("int"), F.col("network")
+    departures = {name: F.coalesce(F.col(name) - network, F.lit(0.0)) for name in DISTANCE_POWERS}
     return materialize(
-        hourly.join(totals, "hour")
+        _neighbour_means(days)
+        .join(materialize(totals), "hour")
         .where(others > 0)
         .withColumn("network", F.try_divide(F.col("total") - F.coalesce(own, F.lit(0)), others) / 1e6)
-        .join(_neighbour_means(hourly), ["station", "hour"], "left")
-        .withColumns(departures | {"label": F.col("slp") - F.col("network")})
+        .withColumns(departures | {"label": F.col("slp") - network})
         .select("station", "hour", "slp", "network", "label", *departures)
     )
 
 
-def _neighbour_means(hourly: DataFrame) -> DataFrame:
-    rosters = materialize(
-        hourly.groupBy("roster", F.col("station").alias("point"), "lat", "lon").agg(F.count("slp").alias("n_pressures"))
+def _reporting_hours(days: DataFrame) -> DataFrame:
+    """Unfold station-days into their hours that have a report, each with its `slot` in the day's curves."""
+    return (
+        days.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .where(F.get("n_reports", "slot").isNotNull())
+        .withColumns({"hour": F.col("day") * 24 + F.col("slot"), "slp": F.get("slp", "slot")})
     )
-    neighbours = nearest(rosters, rosters.where(F.col("n_pressures") > 0), NEIGHBOURS, within=["roster"])
-    sources = hourly.where(F.col("slp").isNotNull()).select("roster", F.col("station").alias("neighbour"), "hour", "slp")
-    weights = {p: F.pow(F.greatest("distance_km", F.lit(MIN_DISTANCE_KM)), -p) for p in DISTANCE_POWERS}
+
+
+def _neighbour_means(days: DataFrame) -> DataFrame:
+    """Every reporting hour with its own `slp` and the weighted means of its neighbours, null if none has a pressure."""
+    has_pressure = F.bool_or(F.array_max("slp").isNotNull()).alias("has_pressure")
+    rosters = materialize(days.groupBy("roster", F.col("station").alias("point"), "lat", "lon").agg(has_pressure))
+    neighbours = nearest(rosters, rosters.where("has_pressure"), NEIGHBOURS, within=["roster"])
+    distance, theirs = F.greatest("distance_km", F.lit(MIN_DISTANCE_KM)), F.get("theirs", "slot")
+
+    def mean(weight: Column) -> Column:
+        return F.sum(theirs * weight) / F.sum(F.when(theirs.isNotNull(), weight))
+
     return (
-        sources.join(materialize(neighbours), ["roster", "neighbour"])
-        .groupBy(F.col("point").alias("station"), "hour")
-        .agg(*[(F.sum(F.col("slp") * weight) / F.sum(weight)).alias(f"near_{p}") for p, weight in weights.items()])
+        pair_with_neighbours(days, "slp", neighbours.withColumnRenamed("point", "station"), on=["roster"])
+        .withColumns({name: F.pow(distance, -power) for name, power in DISTANCE_POWERS.items()})
+        .unionByName(days, allowMissingColumns=True)
+        .repartition("station", "day")
+        .transform(_reporting_hours)
+        .groupBy("station", "day", "hour", "slp")
+        .agg(*[mean(F.col(name)).alias(name) for name in DISTANCE_POWERS])
     )

@@ -1,14 +1,15 @@
 """Descriptive models: climate types, seasonal temperature cycles and the shapes of a day's pressure."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.analysis.series import hourly_pressure, last_loaded
-from aneroid.functions.clock import DAY, floor_div, micros, time_literal
+from aneroid.analysis.series import last_loaded, pressure_curves
+from aneroid.functions.clock import DAY, micros, time_literal
 from aneroid.functions.measures import is_plausible, is_routine
 from aneroid.functions.statistics import share
 from aneroid.functions.units import rounded
@@ -42,15 +43,13 @@ def climate_types(observations: DataFrame, types: int = 4, min_rows: int = 100)
         .agg(F.count("*").alias("n_rows"), *[trait.alias(name) for name, trait in traits.items()])
         .where(F.col("n_rows") >= min_rows)
     )
-    # Without its last bits, a trait that is the same everywhere has no spread to be blown up by standardising.
-    steady = [rounded(F.col(name), 10) for name in traits]
-    moments = stations.agg(*[F.struct(F.avg(trait), F.stddev_pop(trait)) for trait in steady]).first()
-    vector = F.array(*[(trait - mean) / spread if spread else F.lit(0.0) for trait, (mean, spread) in zip(steady, moments)])
-    clustered = with_clusters(materialize(stations.withColumn("vector", vector)), "station", "vector", types)
+    vectors = materialize(stations.withColumn("vector", _standardised(stations, list(traits))))
+    clustered = with_clusters(vectors, "station", "vector", types)
 
     firsts = clustered.groupBy("cluster").agg(F.min("station").alias("first")).collect()
     in_order = F.lit([row.cluster for row in sorted(firsts, key=lambda row: row.first)]).cast("array<int>")
-    return clustered.select("station", *traits, (F.array_position(in_order, F.col("cluster")) - 1).cast("int").alias("cluster"))
+    number = F.array_position(in_order, F.col("cluster")).cast("int") - 1
+    return clustered.select("station", *traits, number.alias("cluster"))
 
 
 def seasonal_fit(observations: DataFrame, min_months: int = 4, min_hours: int = 8) -> DataFrame:
@@ -91,7 +90,7 @@ def pressure_shapes(observations: DataFrame, components: int = 3, max_step: floa
     """
     value = F.col("value")
     sums = sorted(
-        _daily_curves(observations, max_step)
+        _centred_curves(observations, max_step)
         .select("curve", F.posexplode("curve").alias("hour_of_day", "value"))
         .groupBy("hour_of_day")
         .agg(
@@ -104,23 +103,37 @@ def pressure_shapes(observations: DataFrame, components: int = 3, max_step: floa
     rows = []
     if sums and (n_curves := sums[0].n_curves) > 24:
         means = np.array([row.mean for row in sums])
-        variances, vectors = np.linalg.eigh(np.array([row.products for row in sums]) / n_curves - np.outer(means, means))
-        for component in range(1, components + 1):
-            vector = vectors[:, -component]
-            loadings = vector * np.sign(vector[np.abs(vector).argmax()])
-            variance_share = float(variances[-component] / variances.sum()) if variances.sum() > 0 else None
-            rows += [(component, hour, loading, variance_share, n_curves) for hour, loading in enumerate(loadings.tolist())]
+        covariance = np.array([row.products for row in sums]) / n_curves - np.outer(means, means)
+        rows = [(*entry, n_curves) for entry in _leading_components(covariance, components)]
     table = pa.table({name: [row[i] for row in rows] for i, name in enumerate(_SHAPES.fieldNames())})
     return observations.sparkSession.createDataFrame(table, _SHAPES)
 
 
-def _daily_curves(observations: DataFrame, max_step: float) -> DataFrame:
-    hourly = [F.max(F.when(F.pmod("hour", F.lit(24)) == hour, F.col("slp"))) for hour in range(24)]
-    steps = F.zip_with(F.slice("slps", 1, 23), F.slice("slps", 2, 23), lambda before, after: F.abs(after - before))
+def _standardised(rows: DataFrame, names: list[str]) -> Column:
+    """The named columns as an array, each scaled to mean 0 and variance 1 over `rows`, or 0 if it is constant."""
+    # Without its last bits, a column that is the same everywhere has no spread to be blown up.
+    columns = [rounded(F.col(name), 10) for name in names]
+    moments = rows.agg(*[F.struct(F.avg(column), F.stddev_pop(column)) for column in columns]).first()
+    scaled = [(column - mean) / spread if spread else F.lit(0.0) for column, (mean, spread) in zip(columns, moments)]
+    return F.array(*scaled)
+
+
+def _leading_components(covariance: np.ndarray, count: int) -> Iterator[tuple[int, int, float, float | None]]:
+    """Component, hour, loading and share of the variance. Each component's largest loading is positive."""
+    variances, vectors = np.linalg.eigh(covariance)
+    for component in range(1, count + 1):
+        vector = vectors[:, -component]
+        loadings = vector * np.sign(vector[np.abs(vector).argmax()])
+        variance_share = float(variances[-component] / variances.sum()) if variances.sum() > 0 else None
+        for hour, loading in enumerate(loadings.tolist()):
+            yield component, hour, loading, variance_share
+
+
+def _centred_curves(observations: DataFrame, max_step: float) -> DataFrame:
+    steps = F.zip_with(F.slice("slp", 1, 23), F.slice("slp", 2, 23), lambda before, after: F.abs(after - before))
     return (
-        hourly_pressure(observations)
-        .groupBy("station", floor_div(F.col("hour"), 24))
-        .agg(F.count("*").alias("n_hours"), F.avg("slp").alias("mean"), F.array(*hourly).alias("slps"))
-        .where((F.col("n_hours") == 24) & (rounded(F.array_max(steps)) <= max_step))
-        .select(F.transform("slps", lambda slp: slp - F.col("mean")).alias("curve"))
+        pressure_curves(observations)
+        .where(F.forall(steps, lambda step: rounded(step) <= max_step))
+        .withColumn("mean", F.aggregate("slp", F.lit(0.0), lambda total, slp: total + slp) / 24)
+        .select(F.array(*[F.expr(f"slp[{hour}] - mean") for hour in range(24)]).alias("curve"))
     )

@@ -41,7 +41,9 @@ def in_year(year: int) -> Column:
     return F.col("hour").between(first_hour(year), first_hour(year + 1) - 1)
 
 
-def fit(estimator: Estimator, examples: DataFrame, features: Sequence[str], save_to: str | None) -> PipelineModel | None:
+def fit(
+    estimator: Estimator, examples: DataFrame, features: Sequence[str], save_to: str | None
+) -> PipelineModel | None:
     """Fit to the examples' `label`, and save the pipeline in the new folder `save_to` if one is given."""
     if examples.isEmpty():
         log.warning("there are no training examples, so the baseline stands in for the model")
@@ -61,7 +63,9 @@ def with_prediction(model: PipelineModel | None, rows: DataFrame, untrained: flo
     return model.transform(rows).withColumn("prediction", rounded(F.col("prediction"), 6))
 
 
-def mean_errors(title: str, scored: DataFrame, error: Column, baseline_error: Column) -> tuple[float | None, float | None]:
+def mean_errors(
+    title: str, scored: DataFrame, error: Column, baseline_error: Column
+) -> tuple[float | None, float | None]:
     """Average both errors over the scored rows, and log them side by side."""
     errors = tuple(scored.agg(F.avg(error), F.avg(baseline_error)).first())
     log.info("%s: %s for the model, %s for the baseline", title, *errors)

@@ -1,7 +1,7 @@
-"""Join helpers.
+"""Joins of single reports or lines, of which one station, file or repeated key may hold any share.
 
-Most joins in the library carry no hint. Spark then broadcasts a side only if its size is below
-`spark.sql.autoBroadcastJoinThreshold`, and otherwise shuffles and splits the partitions of busy keys adaptively.
+Joins of hourly or daily series need none of this, since the calendar bounds each station's rows. They carry no hint,
+so Spark broadcasts a side only below `spark.sql.autoBroadcastJoinThreshold`.
 """
 
 from collections.abc import Sequence
@@ -10,26 +10,97 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from aneroid.operators.skew import SAMPLES_PER_SLICE, sample_if_skewed
+
 BROADCAST_BYTES_SETTING = "spark.aneroid.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+
+MAX_LISTED_KEYS = 1000
 
 _BYTES_PER_FIELD = 16
 
+# Salts are hashed to tasks, so many small ones spread more evenly than one per slice would.
+_SALTS_PER_SLICE = 16
+
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Measure a flat lookup table, and mark it for a broadcast if it fits the limit, else for a shuffle.
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str = "id",
+    null_safe: bool = False,
+) -> DataFrame:
+    """An inner, left, semi or anti join of `rows` with a flat `lookup` that has few rows per key.
 
-    This is for tables of repetitive text, whose compressed size on disk says little about their size in memory.
+    The lookup is measured and broadcast if it fits. Beyond that both sides are shuffled, with hot keys salted by the
+    column `spread_by`. Since the lookup is read twice, materialize it first if it is costly to compute.
     """
+    if fits_broadcast(lookup):
+        return _join(rows, F.broadcast(lookup), key, how, null_safe)
+    sample = sample_if_skewed(rows, key)
+    if sample is None:
+        return _join(rows, lookup.hint("merge"), key, how, null_safe)
+    return join_salted(rows, lookup, key, sample, how, spread_by=spread_by, null_safe=null_safe)
+
+
+def with_key_in(rows: DataFrame, keys: DataFrame, *, spread_by: str = "id") -> DataFrame:
+    """The rows whose key is in `keys`, one column of distinct values that is named like theirs.
+
+    A short list becomes a filter, by which the scan skips whole files and pages. A longer one is joined.
+    """
+    (key,) = keys.columns
+    listed = short_list(keys)
+    if listed is None:
+        return join_lookup(rows, keys, [key], "left_semi", spread_by=spread_by)
+    return rows.where(F.col(key).isin(listed))
+
+
+def short_list(keys: DataFrame) -> list | None:
+    """All values of a single column if they are few enough for a filter, else None."""
+    first = keys.take(MAX_LISTED_KEYS + 1)
+    return [value for (value,) in first] if len(first) <= MAX_LISTED_KEYS else None
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure a flat table against the limit. For repetitive text, its size on disk would say little."""
     limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     texts = [field.name for field in lookup.schema if isinstance(field.dataType, StringType)]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(lookup.columns)
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return lookup.hint("broadcast" if size <= limit else "merge")
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    sample: DataFrame,
+    how: str = "inner",
+    *,
+    spread_by: str = "id",
+    null_safe: bool = False,
+) -> DataFrame:
+    """A shuffle join that deals each hot key's rows over many salts, and copies its lookup rows to each.
+
+    `sample` comes from `sample_if_skewed`, so at most `MAX_SLICES` keys are hot and broadcast. The salt is a hash of
+    `spread_by` rather than a random number, so a retried task deals its rows the same way.
+    """
+    slices = sample.groupBy(*key).agg(F.floor(F.count("*") / SAMPLES_PER_SLICE).alias("_slices"))
+    hot = F.broadcast(slices.where("_slices >= 2").select(*key, (F.col("_slices") * _SALTS_PER_SLICE).alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = join_null_safe(rows, hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = join_null_safe(lookup, hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = _join(dealt.drop("_salts"), copied.drop("_salts").hint("merge"), [*key, "_salt"], how, null_safe)
+    return joined.drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on `key` in which null equals null. The key columns are those of `left`."""
     renamed = {name: f"_right_{name}" for name in key}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+    return join_null_safe(left, right, key, how) if null_safe else left.join(right, list(key), how)

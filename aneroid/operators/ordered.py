@@ -1,11 +1,10 @@
 """Lags and running totals along a key's ordered rows, without giving the whole key to one task.
 
-A window partitioned by station sorts all rows of the busiest station in a single task. Here a sample of the rows
-chooses cut points in the order of each large key, and the window runs per slice between two cuts. The cuts follow
-the data rather than the calendar, so they also divide a flood of rows that share one instant. They only spread the
-work: any choice of cuts gives the same result.
+A window partitioned by station sorts all rows of the busiest station in a single task. Here a sample chooses cut
+points in the order of each hot key, and the window runs per slice between two cuts. The cuts follow the data rather
+than the calendar, so they also divide a flood of rows that share one instant. Any choice of cuts gives the same result.
 
-The input is read three times and must be deterministic; materialize it first if it is costly to compute.
+The input is read more than once and must be deterministic; materialize it first if it is costly to compute.
 """
 
 from collections.abc import Sequence
@@ -13,38 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE_SETTING = "spark.aneroid.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 500_000
-
-# The sample has at most 1,024 x 1,000 rows and every 32nd becomes a cut, so fewer than 2**15 cuts are broadcast
-# whatever the size of the input. Past that point slices grow evenly.
-_STRATA = 1024
-_SAMPLES_PER_STRATUM = 1000
-_SAMPLES_PER_SLICE = 32
-_CUT_BITS = 15
+from aneroid.operators.skew import SAMPLES_PER_SLICE, sample_if_skewed, slice_count
+from aneroid.scratch import materialize
 
 
 def with_lags(rows: DataFrame, key: str, order: Sequence[str], value: str, lags: dict[str, int]) -> DataFrame:
     """Add, for each name and distance in `lags`, the `value` so many rows earlier in the key's order, or null.
 
-    `order` names columns that sort ascending with nulls first, and should tell all rows of a key apart.
+    `order` names columns that sort ascending with nulls first, and should tell all rows of a key apart. The rows are
+    shuffled once, and those of a key that is not hot end up where `repartition(key)` would put them.
     """
-    reach = max(lags.values())
-    cuts = _cut_points(rows, key, order, min_rows=reach)
-    backwards = Window.partitionBy(key, "_slice").orderBy(*[F.desc(name) for name in order])
-    lead_in = (
-        _number_slices(rows.join(cuts, key), order)
-        .withColumn("_from_end", F.row_number().over(backwards))
-        .where(F.col("_from_end") <= reach)
-        .withColumn("_slice", F.col("_slice") + 1)
-    )
-    forwards = Window.partitionBy(key, "_slice").orderBy(*order)
+    ordered = Window.partitionBy(key, "_slice").orderBy(*order)
     return (
-        _number_slices(rows.join(cuts, key, "left"), order)
-        .unionByName(lead_in, allowMissingColumns=True)
-        .withColumns({name: F.lag(value, distance).over(forwards) for name, distance in lags.items()})
-        .where(F.col("_from_end").isNull())
-        .drop("_slice", "_from_end")
+        _in_overlapping_slices(rows, key, order, overlap=max(lags.values()))
+        .withColumns({name: F.lag(value, distance).over(ordered) for name, distance in lags.items()})
+        .where("_slices_ahead = 0")
+        .drop("_slice", "_slices_ahead")
     )
 
 
@@ -53,50 +36,63 @@ def with_running_totals(rows: DataFrame, key: str, order: Sequence[str], amounts
 
     Rows that tie in `order` get the same total, which includes them all.
     """
-    sliced = _number_slices(rows.join(_cut_points(rows, key, order), key, "left"), order).withColumns(amounts)
-    slices_so_far = Window.partitionBy(key).orderBy("_slice")
-    carried = (
-        sliced.groupBy(key, "_slice")
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .withColumns({name: F.sum(name).over(slices_so_far) for name in amounts})
-        .withColumns({"_slice": F.col("_slice") + 1, "_own": F.lit(False)})
-    )
-    so_far = Window.partitionBy(key, "_slice").orderBy("_own", *order)
+
+    def summed(summands: DataFrame, partition: Sequence[str], ordering: Sequence[str]) -> DataFrame:
+        so_far = Window.partitionBy(*partition).orderBy(*ordering)
+        return summands.withColumns({name: F.sum(name).over(so_far) for name in amounts})
+
+    sample = sample_if_skewed(rows, [key], order)
+    if sample is None:
+        return summed(rows.withColumns(amounts), [key], order)
+
+    cuts = materialize(_bounds(sample, key, order, SAMPLES_PER_SLICE, [0]))
+    sliced = _count_bounds_passed(rows, cuts, key, order).withColumns(amounts)
+    slice_totals = sliced.groupBy(key, "_passed").agg(*[F.sum(name).alias(name) for name in amounts])
+    carried = summed(slice_totals, [key], ["_passed"]).withColumn("_passed", F.col("_passed") + 1)
+    opened = sliced.withColumn("_own", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    return summed(opened, [key, "_passed"], ["_own", *order]).where("_own").drop("_passed", "_own")
+
+
+def _in_overlapping_slices(rows: DataFrame, key: str, order: Sequence[str], overlap: int) -> DataFrame:
+    """Add `_slice`, null for a key that stays whole, and copy at least `overlap` rows before each cut across it.
+
+    Sampled rows are real rows, so starting that many samples before a cut is certain to reach back far enough.
+    Copies have `_slices_ahead` 1.
+    """
+    sample = sample_if_skewed(rows, [key], order)
+    if sample is None:
+        return rows.selectExpr("*", "int(null) AS _slice", "0 AS _slices_ahead")
+    spacing = max(SAMPLES_PER_SLICE, 2 * overlap)
+    # The bounds alternate between the start of an overlap and its cut.
     return (
-        sliced.withColumn("_own", F.lit(True))
-        .unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(so_far) for name in amounts})
-        .where("_own")
-        .drop("_slice", "_own")
+        _count_bounds_passed(rows, _bounds(sample, key, order, spacing, [spacing - overlap, 0]), key, order)
+        .withColumn("_slices_ahead", F.expr("explode(if(_passed % 2 = 1, array(0, 1), array(0)))"))
+        .withColumn("_slice", F.expr("nullif(int(_passed div 2) + _slices_ahead, 0)"))
+        .drop("_passed")
     )
 
 
-def _cut_points(rows: DataFrame, key: str, order: Sequence[str], min_rows: int = 1) -> DataFrame:
-    """The sorted `_cuts` of each key that needs any, with at least `min_rows` rows from one cut to the next."""
-    rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-    spacing = max(_SAMPLES_PER_SLICE, min_rows)
-    stratum = Window.partitionBy(F.pmod(F.xxhash64("_draw"), F.lit(_STRATA))).orderBy("_draw", key, "_cut")
-    sample = (
-        rows.select(key, F.struct(*order).alias("_cut"), F.xxhash64(key, *order).alias("_draw"))
-        .where(F.col(key).isNotNull() & (F.pmod("_draw", F.lit(max(1, rows_per_slice // spacing))) == 0))
-        .withColumn("_drawn", F.row_number().over(stratum))
-        .where(F.col("_drawn") <= _SAMPLES_PER_STRATUM)
-    )
-    return F.broadcast(
-        sample.withColumn("_place", F.dense_rank().over(Window.partitionBy(key).orderBy("_cut")))
-        .where(F.col("_place") % spacing == 0)
+def _bounds(sample: DataFrame, key: str, order: Sequence[str], spacing: int, places: list[int]) -> DataFrame:
+    """Per key that has any, the sorted `_bounds`: the samples at these `places` within every `spacing` of them."""
+    place = F.dense_rank().over(Window.partitionBy(key).orderBy(*order))
+    return (
+        sample.select(key, F.struct(*order).alias("_bound"), place.alias("_place"))
+        .where((F.col("_place") % spacing).isin(places))
+        .dropDuplicates([key, "_place"])
         .groupBy(key)
-        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list("_bound")).alias("_bounds"))
     )
 
 
-def _number_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Replace `_cuts` by `_slice`, the number of cuts at or before the row.
+def _count_bounds_passed(rows: DataFrame, bounds: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add `_passed`, the number of the key's bounds at or before the row.
 
-    The binary search is unrolled because a higher-order function would end code generation, and Spark would then
-    copy the array into every row.
+    The limit on the sample allows four bounds per slice at the very most, whatever the size of the input, so they
+    are broadcast. The binary search is unrolled because a higher-order function would end code generation, and Spark
+    would then copy the array into every row.
     """
-    rows = rows.withColumns({"_position": F.struct(*order), "_slice": F.lit(0)})
-    for step in (2**bit for bit in reversed(range(_CUT_BITS))):
-        rows = rows.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) <= _position, {step}, 0)"))
-    return rows.drop("_cuts", "_position")
+    rows = rows.join(F.broadcast(bounds), key, "left").withColumns({"_row": F.struct(*order), "_passed": F.lit(0)})
+    for bit in reversed(range((4 * slice_count(rows.sparkSession)).bit_length())):
+        step = f"if(get(_bounds, _passed + {2**bit - 1}) <= _row, {2**bit}, 0)"
+        rows = rows.withColumn("_passed", F.expr(f"_passed + {step}"))
+    return rows.drop("_bounds", "_row")

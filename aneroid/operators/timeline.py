@@ -1,18 +1,22 @@
 """Windows over a stretch of time around each row, computed in blocks so that no key's history is one task.
 
-Rows carry their time as `at`, in microseconds. Callers first aggregate rows that share a key and an instant, so the
-clock bounds the size of a block, however often a report was repeated.
+Rows carry their time as `at`, in microseconds. Once the rows that share a key and an instant are merged, the clock
+bounds the size of a block, however often a report was repeated. Callers merge them first or use `per_instant`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.functions.clock import DAY, floor_div
+from aneroid.operators.joins import join_salted
+from aneroid.operators.skew import sample_if_skewed
 
 BLOCK = 16 * DAY
 
+Aggregate = Callable[[Column], Column]
+
 
 def in_blocks(rows: DataFrame, look_back: int = 0, look_ahead: int = 0) -> DataFrame:
     """Give each row to its own `block`, and a copy to each other block whose rows can see it.
@@ -24,32 +28,43 @@ def in_blocks(rows: DataFrame, look_back: int = 0, look_ahead: int = 0) -> DataF
     return rows.withColumn("block", F.explode(seen_from)).withColumn("at_home", F.col("block") == floor_div(at, BLOCK))
 
 
-def over_trailing_span(
-    rows: DataFrame, key: str, span: int, sums: Sequence[str], minima: Sequence[str], maxima: Sequence[str]
+def per_instant(
+    rows: DataFrame, key: str, merge: dict[str, Aggregate], windows: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Replace the named columns by their sum, minimum or maximum over the key's rows in `(at - span, at]`.
+    """Apply `windows`, whose results depend only on a row's key and instant, to rows that each have an `id`.
+
+    `windows` may read the key, `at` and the columns named in `merge`. Normally it runs on the rows themselves, at the
+    price of one shuffle. If some block is too full for that, the rows of each instant are first merged by the given
+    aggregates, and the results are dealt back to them.
+    """
+    sample = sample_if_skewed(in_blocks(rows), [key, "block"], ["at"])
+    if sample is None:
+        return windows(rows)
+    instants = rows.groupBy(key, "at").agg(*[aggregate(F.col(name)).alias(name) for name, aggregate in merge.items()])
+    return join_salted(rows.drop(*merge), windows(instants), [key, "at"], sample)
+
+
+def over_trailing_span(rows: DataFrame, key: str, span: int, aggregates: dict[str, Aggregate]) -> DataFrame:
+    """Replace each named column by its `F.sum`, `F.min` or `F.max` over the key's rows in `(at - span, at]`.
 
     Spark evaluates a sliding frame afresh for every row, which is quadratic in the reporting rate. With time cut into
     blocks one span long, a row's window is the start of its own block plus the end of the block before. Both are
     growing frames, which Spark evaluates in one pass.
     """
     at, own = F.col("at"), F.col("_blocks_later") == 0
-    block = Window.partitionBy(key, "_block")
+    block = Window.partitionBy("_block", key)
     start_of_own = block.orderBy("_offset")
     end_of_previous = block.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
+    combine = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
-    def halves(aggregate, name: str) -> tuple[Column, Column]:
-        value = F.col(name)
-        return aggregate(F.when(own, value)).over(start_of_own), aggregate(F.when(~own, value)).over(end_of_previous)
+    def over_both(aggregate: Aggregate, value: Column) -> Column:
+        start = aggregate(F.when(own, value)).over(start_of_own)
+        return combine[aggregate](start, aggregate(F.when(~own, value)).over(end_of_previous))
 
     return (
         rows.withColumn("_blocks_later", F.explode(F.lit([0, 1])))
         .withColumns({"_block": floor_div(at, span) + F.col("_blocks_later"), "_offset": F.pmod(at, F.lit(span))})
-        .withColumns(
-            {name: sum(F.coalesce(half, F.lit(0)) for half in halves(F.sum, name)) for name in sums}
-            | {name: F.least(*halves(F.min, name)) for name in minima}
-            | {name: F.greatest(*halves(F.max, name)) for name in maxima}
-        )
+        .withColumns({name: over_both(aggregate, F.col(name)) for name, aggregate in aggregates.items()})
         .where(own)
         .drop("_blocks_later", "_block", "_offset")
     )

@@ -16,6 +16,12 @@ class Period:
         if self.month is not None and not 1 <= self.month <= 12:
             raise ValueError(f"month must be 1 to 12, not {self.month}")
 
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """The period written like `2024` or `2024-09`."""
+        year, dash, month = text.partition("-")
+        return cls(int(year), int(month) if dash else None)
+
     def __str__(self) -> str:
         return f"{self.year:04d}" if self.month is None else f"{self.year:04d}-{self.month:02d}"
 

@@ -54,7 +54,9 @@ def refresh_year(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> D
     return warehouse.read(OBSERVATIONS).select(*REPORT_COLUMNS)
 
 
-def refresh_month(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, month: int = CURRENT_MONTH) -> DataFrame:
+def refresh_month(
+    spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, month: int = CURRENT_MONTH
+) -> DataFrame:
     """Reload one month from the raw layer and return the whole observations table."""
     warehouse = Inputs(spark, data_dir).trial_warehouse(RAW_OBSERVATIONS, OBSERVATIONS)
     refresh.refresh(warehouse, Period(year, month))

@@ -21,6 +21,11 @@ def pressure_fall_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tendency.fall_episodes(Inputs(spark, data_dir).observations)
 
 
+def pressure_troughs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a front or a low passed a station, with the wind and rain that it brought."""
+    return tendency.troughs(Inputs(spark, data_dir).observations)
+
+
 def hourly_pressure_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pressure per station and hour, with short gaps bridged."""
     return tendency.filled_hours(Inputs(spark, data_dir).observations)

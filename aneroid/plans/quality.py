@@ -33,6 +33,11 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_value_profile(Inputs(spark, data_dir).observations)
 
 
+def quality_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values that the source marks as suspect or wrong enter the analyses, per year and measure."""
+    return coverage.quality_code_profile(Inputs(spark, data_dir).raw)
+
+
 def readings_outside_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations dated outside their station's service periods."""
     inputs = Inputs(spark, data_dir)

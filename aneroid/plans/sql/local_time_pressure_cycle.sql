@@ -3,7 +3,8 @@ WITH zoned AS (
     SELECT station, region, slp, obs_hour + to_hours(utc_offset) AS local_time
     FROM hourly
     JOIN places USING (station)
-    JOIN (SELECT abbreviation, min(utc_offset) AS utc_offset FROM zones GROUP BY ALL) ON abbreviation = tz_abbreviation),
+    JOIN (SELECT abbreviation, min(utc_offset) AS utc_offset FROM zones GROUP BY ALL)
+        ON abbreviation = tz_abbreviation),
 departures AS (
     SELECT *, slp - avg(slp) OVER local_day AS departure
     FROM zoned

@@ -11,5 +11,6 @@ rains AS (
     FROM (SELECT *, count(*) FILTER (apart > 6) OVER (PARTITION BY station ORDER BY obs_hour) AS run FROM wet)
     GROUP BY station, run)
 SELECT *,
-    (SELECT min(slp) FROM pressures p WHERE p.station = r.station AND obs_hour BETWEEN start_hour AND end_hour) AS min_slp
+    (SELECT min(slp) FROM pressures p
+        WHERE p.station = r.station AND obs_hour BETWEEN start_hour AND end_hour) AS min_slp
 FROM rains r

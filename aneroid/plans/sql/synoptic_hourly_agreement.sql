@@ -1,5 +1,6 @@
 -- uses: pressures
-SELECT station, count(*) AS n_synoptic, count(difference) AS n_matched, count(*) FILTER (difference > 0.03) AS n_disagree,
+SELECT station, count(*) AS n_synoptic, count(difference) AS n_matched,
+    count(*) FILTER (difference > 0.03) AS n_disagree,
     avg(difference) AS mean_abs_diff, max(difference) AS max_abs_diff
 FROM (
     SELECT s.station, abs(round(s.slp - r.slp, 2)) AS difference

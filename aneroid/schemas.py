@@ -29,6 +29,10 @@ STATION_LABELS = ("usaf", "wban", "station_name", "ctry", "state", "icao")
 REGION_COLUMNS = ("state", "region", "sub_region", "tz_abbreviation")
 PRESSURE_DIFFS = ("slp_3hr_diff", "slp_6hr_diff", "slp_24hr_diff")
 
+# Screening keeps good and bad rows together, so that a load reads its input once. This column is null for a good row.
+# For a bad one it is a struct of the row as delivered and the reason.
+REJECTED = "rejected"
+
 
 class SchemaMismatch(ValueError):
     """Stored files lack a declared column or hold it with another type."""

@@ -1,44 +1,51 @@
 """Working storage that outlives any executor, kept in the shared folder named by `spark.checkpoint.dir`."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aneroid.sources.filesystem import Folder
+from aneroid.sources.filesystem import TemporaryFolder
 
-
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the application's own process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one is given a temporary folder."""
+    """The session's checkpoint folder. Only a session on one machine that has none is given a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not runs_on_one_machine(spark):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="aneroid-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder in shared storage that lasts until the application ends."""
-    folder = Folder(spark, shared_folder(spark)).child(f"aneroid-{purpose}-{uuid.uuid4().hex}")
-    folder.make_temporary()
+    """Make a new, empty folder in shared storage. It lasts to the end of the `scratch_scope` or the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), f"aneroid-{purpose}")
+    if scope := _open_scope.get():
+        scope.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, so that a long-running job does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors. It also gives the optimizer the true size of
     the rows, by which it chooses between a broadcast and a shuffle.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,15 +1,22 @@
 """A relational database reached through JDBC."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aneroid.scratch import runs_on_one_machine, scratch_folder
+from aneroid.scratch import scratch_folder
 
 SETTINGS_PREFIX = "spark.aneroid.database."
 
+# Unless configured otherwise, a large cluster opens no more connections at once than a database usually accepts.
+_WRITE_DEFAULTS = {"batchsize": "10000", "numPartitions": "32"}
+
+# The embedded engine, Derby, stores only finite numbers. There these stand for the others, and are read back as them.
+_DERBY_STAND_INS = {math.inf: 1.7e308, -math.inf: -1.7e308, math.nan: 1.79e308}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -33,7 +40,7 @@ class Database:
     @classmethod
     def for_trial(cls, spark: SparkSession) -> "Database":
         """A new database of the embedded engine that ships with Spark. Only this process can see it."""
-        if not runs_on_one_machine(spark):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
         folder = scratch_folder(spark, "database").removeprefix("file:")
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
@@ -42,11 +49,22 @@ class Database:
     def read(self, table: str, slices: Sequence[str] | None = None) -> DataFrame:
         """A table or a named subquery. With `slices`, disjoint SQL conditions, one task reads each."""
         options = {**self.options, "preferTimestampNTZ": "true", "fetchsize": "10000"}
-        return self.spark.read.jdbc(self.url, table, predicates=list(slices) if slices else None, properties=options)
+        rows = self.spark.read.jdbc(self.url, table, predicates=list(slices) if slices else None, properties=options)
+        return rows.replace(list(_DERBY_STAND_INS.values()), list(_DERBY_STAND_INS), self._finite_only(rows))
+
+    def value(self, aggregate: str, table: str) -> int:
+        """A whole-number aggregate over a table, computed by the database; 0 instead of null."""
+        return int(self.read(f'(SELECT {aggregate} AS "figure" FROM {table}) figures').first()[0] or 0)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Create the table if absent and add rows from many tasks at once. A retried task may write its rows twice."""
+        storable = rows.replace(_DERBY_STAND_INS, subset=self._finite_only(rows))
+        storable.write.jdbc(self.url, table, "append", {**_WRITE_DEFAULTS, **self.options})
 
-    def write_new(self, table: str, rows: DataFrame) -> None:
-        """Create a table and fill it from all tasks at once, in batches. A retried task may write its rows twice."""
-        rows.write.jdbc(self.url, table, "errorifexists", {"batchsize": "10000", **self.options})
+    def rename(self, table: str, new_name: str) -> None:
+        """Rename a table within its schema."""
+        statement = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        self.transact(statement.format(table, new_name.rpartition(".")[2]))
 
     def has_table(self, table: str) -> bool:
         """Whether the table exists."""
@@ -65,12 +83,20 @@ class Database:
                 connection.rollback()
                 raise
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _finite_only(self, rows: DataFrame) -> list[str]:
+        return [name for name, kind in rows.dtypes if kind == "double" and self._is_derby]
+
     @property
     def _jdbc(self):
         return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
 
     def _settings(self, table: str):
-        return self._jdbc.JdbcOptionsInWrite(self.url, table, self.spark._jvm.PythonUtils.toScalaMap(dict(self.options)))
+        options = self.spark._jvm.PythonUtils.toScalaMap(dict(self.options))
+        return self._jdbc.JdbcOptionsInWrite(self.url, table, options)
 
     @contextmanager
     def _connection(self) -> Iterator:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aneroid.functions.paths import is_year_file, year_of
+from aneroid.operators.joins import short_list, with_key_in
 from aneroid.sources.filesystem import Folder
 from aneroid.sources.streams import file_stream, parquet_stream
 from aneroid.warehouse.tables import STATION_FILE_LINES
@@ -33,10 +34,15 @@ class Downloads(ABC):
     def lines_of_batch(self, batch: DataFrame) -> DataFrame:
         """The lines in one batch of `watch`."""
 
+    def lines_of_files(self, paths: DataFrame) -> DataFrame:
+        """The lines of the files with these distinct `file_path` values. Of a few files, no others are read."""
+        return with_key_in(self.lines(), paths, spread_by="line_no")
+
     def years(self) -> list[int]:
         """The four-digit folders that directly hold a CSV file."""
         path = F.col("file_path")
-        return sorted(row[0] for row in self.paths().where(is_year_file(path)).select(year_of(path)).distinct().collect())
+        years = self.paths().where(is_year_file(path)).select(year_of(path)).distinct()
+        return sorted(year for (year,) in years.collect())
 
 
 class CsvFolder(Downloads):
@@ -54,9 +60,14 @@ class CsvFolder(Downloads):
         return files.select(self._relative(F.col("path")).alias("file_path"))
 
     def lines(self, year: int | None = None) -> DataFrame:
-        pattern = _year_files(year)
-        paths = [f"{self._folder.path}/{pattern}"] if self._folder.holds_match(pattern) else []
-        return self.lines_of_batch(self._located(self._spark.read.text(paths)))
+        return self.lines_of_batch(self._text(year))
+
+    def lines_of_files(self, paths: DataFrame) -> DataFrame:
+        # A filter cannot reach the scan past the numbering of lines, so the files are chosen before it.
+        listed = short_list(paths)
+        if listed is None:
+            return super().lines_of_files(paths)
+        return self.lines_of_batch(self._text().where(F.col("file_path").isin(listed)))
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         return self._located(file_stream(self._spark, files_per_batch).text(f"{self._folder.path}/{_year_files()}"))
@@ -66,6 +77,11 @@ class CsvFolder(Downloads):
         line_no = F.struct("split_start", F.monotonically_increasing_id().alias("row"))
         return batch.select("file_path", line_no.alias("line_no"), "line_text")
 
+    def _text(self, year: int | None = None) -> DataFrame:
+        pattern = _year_files(year)
+        paths = [f"{self._folder.path}/{pattern}"] if self._folder.holds_match(pattern) else []
+        return self._located(self._spark.read.text(paths))
+
     def _located(self, text: DataFrame) -> DataFrame:
         # The path comes percent-encoded, but with plus signs that stand for themselves.
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
@@ -103,5 +119,10 @@ class LineTable(Downloads):
         return self._spark.read.schema(STATION_FILE_LINES.schema).parquet(self._path)
 
 
+def open_downloads(spark: SparkSession, path: str) -> Downloads:
+    """A table of lines if the path ends in `.parquet`, else a folder of real files."""
+    return LineTable(spark, path) if path.rstrip("/").endswith(".parquet") else CsvFolder(spark, path)
+
+
 def _year_files(year: int | None = None) -> str:
     return ("[0-9]" * 4 if year is None else f"{year:04d}") + "/*.csv"

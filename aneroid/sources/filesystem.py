@@ -56,9 +56,16 @@ class Folder:
         self._files.delete(draft, False)
         return False
 
-    def make_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._location):
-            raise FileExistsError(self.path)
+
+class TemporaryFolder(Folder):
+    """A folder that is made here under a new name, and removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and its content now."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

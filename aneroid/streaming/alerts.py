@@ -36,10 +36,10 @@ def pressure_alerts(raw: DataFrame, warehouse: Warehouse, every: str | None = No
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        reports = pressures(clean(batch, "landed_at")).select(*TOO_LATE_FOR_ALERTS.columns)
+        reports = materialize(pressures(clean(batch, "landed_at")).select(*TOO_LATE_FOR_ALERTS.columns))
         change.append(TOO_LATE_FOR_ALERTS, reports.where(~is_timely()))
         has_history = change.has(TIMELY_PRESSURES)
-        news = change.append(TIMELY_PRESSURES, _last_of_each_hour(reports.where(is_timely())).drop("hour"))
+        news = change.append(TIMELY_PRESSURES, _last_of_each_hour(reports.where(is_timely())).drop("hour")).rows
         if has_history:
             _revise_alerts(change, news)
         else:

@@ -7,12 +7,12 @@ store, each batch is checked against the stored months that it touches.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aneroid.operators.joins import join_null_safe
-from aneroid.schemas import REPORT_COLUMNS, REPORT_KEY
+from aneroid.operators.joins import join_lookup, join_null_safe
+from aneroid.schemas import REPORT_KEY
 from aneroid.scratch import materialize
 from aneroid.sources.downloads import Downloads
 from aneroid.streaming.runner import start_stream
-from aneroid.transforms import cleaning, station_files
+from aneroid.transforms import cleaning, station_files, versions
 from aneroid.warehouse import Change, Warehouse
 from aneroid.warehouse.edits import as_new_rows, partitions_of
 from aneroid.warehouse.tables import (
@@ -30,9 +30,8 @@ def ingest_files(
     """Append the records of each station file to the raw layer when the file appears, and quarantine its bad lines."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        parsed = station_files.parse_lines(downloads.lines_of_batch(batch))
-        change.append(RAW_OBSERVATIONS, station_files.raw_reports(parsed))
-        change.append(REJECTED_LINES, station_files.rejected_lines(parsed))
+        written = change.append(RAW_OBSERVATIONS, station_files.screen(downloads.lines_of_batch(batch)))
+        change.append(REJECTED_LINES, written.rejects)
 
     return start_stream("ingest_files", downloads.watch(files_per_batch), warehouse, apply, every)
 
@@ -41,15 +40,9 @@ def append_distinct(raw: DataFrame, warehouse: Warehouse, every: str | None = No
     """Clean a stream of raw reports and append each distinct one to the observations table once."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        reports = cleaning.clean(batch).distinct()
-        if change.has(OBSERVATIONS):
-            reports = materialize(reports)
-            stored = change.read(OBSERVATIONS, partitions_of(OBSERVATIONS, reports)).select(*REPORT_COLUMNS)
-            # In this direction a small batch is broadcast, and the stored months are scanned but not shuffled.
-            known = join_null_safe(stored, reports, REPORT_COLUMNS, "left_semi").distinct()
-            reports = join_null_safe(reports, known, REPORT_COLUMNS, "left_anti")
-        change.append(OBSERVATIONS, as_new_rows(OBSERVATIONS, reports))
-        change.append(REJECTED_OBSERVATIONS, cleaning.rejected(batch))
+        reports = _clean_and_quarantine(change, batch)
+        new = versions.unseen(reports, _stored_at_same_times(change, reports))
+        change.append(OBSERVATIONS, as_new_rows(OBSERVATIONS, new))
 
     return start_stream("append_distinct", raw, warehouse, apply, every)
 
@@ -58,15 +51,29 @@ def keep_newest(raw: DataFrame, warehouse: Warehouse, every: str | None = None)
     """Keep `newest_observations` at the last-landed version of every report, in whatever order versions are read."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        newest, months = cleaning.newest_versions(cleaning.clean(batch, "landed_at")), None
+        newest, months = versions.newest_versions(_clean_and_quarantine(change, batch, "landed_at")), None
         if change.has(NEWEST_OBSERVATIONS):
             incoming = materialize(newest)
             months = partitions_of(NEWEST_OBSERVATIONS, incoming)
             stored = change.read(NEWEST_OBSERVATIONS, months)
             rivals = join_null_safe(stored, incoming, REPORT_KEY, "left_semi")
             unrivalled = join_null_safe(stored, incoming, REPORT_KEY, "left_anti")
-            newest = cleaning.newest_versions(rivals.unionByName(incoming)).unionByName(unrivalled)
+            newest = versions.newest_versions(rivals.unionByName(incoming)).unionByName(unrivalled)
         change.replace(NEWEST_OBSERVATIONS, newest, months)
-        change.append(REJECTED_OBSERVATIONS, cleaning.rejected(batch))
 
     return start_stream("keep_newest", raw, warehouse, apply, every)
+
+
+def _clean_and_quarantine(change: Change, batch: DataFrame, *also: str) -> DataFrame:
+    reports, rejects = cleaning.separate(materialize(cleaning.screen(batch, *also)))
+    change.append(REJECTED_OBSERVATIONS, rejects)
+    return reports
+
+
+def _stored_at_same_times(change: Change, reports: DataFrame) -> DataFrame:
+    """The observations that share a station and a time with a report. For a small batch they are not shuffled."""
+    if not change.has(OBSERVATIONS):
+        return reports.limit(0)
+    instants = materialize(reports.select("station", "obs_date").distinct())
+    stored = change.read(OBSERVATIONS, partitions_of(OBSERVATIONS, instants))
+    return join_lookup(stored, instants, instants.columns, "left_semi", null_safe=True)

@@ -84,7 +84,7 @@ def region_hours(
         )
         placed = hourly.join(station_regions, "station").withColumn("obs_hour", hour_start(F.col("hour")))
         has_history = change.has(STATION_HOUR_TOTALS)
-        totals = change.append(STATION_HOUR_TOTALS, placed.select(*STATION_HOUR_TOTALS.columns))
+        totals = change.append(STATION_HOUR_TOTALS, placed.select(*STATION_HOUR_TOTALS.columns)).rows
         if has_history:
             months = partitions_of(STATION_HOUR_TOTALS, totals)
             totals = change.read(STATION_HOUR_TOTALS, months).join(totals.select(*key).distinct(), key, "left_semi")

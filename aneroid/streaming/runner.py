@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from aneroid.scratch import scratch_scope
 from aneroid.warehouse import Change, Warehouse
 
 
@@ -23,7 +24,7 @@ def start_stream(
     """
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        with warehouse.change() as change:
+        with scratch_scope(), warehouse.change() as change:
             last = change.note(f"stream/{name}")
             if last is None or number > last:
                 apply(change, batch)

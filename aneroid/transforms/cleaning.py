@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from aneroid.functions import units
 from aneroid.functions.measures import is_wanted_type
 from aneroid.functions.parsing import decimal, first_failure, has_decimal_part, part, report_time
-from aneroid.operators.selection import greatest
-from aneroid.schemas import RAW_COLUMNS, REPORT_KEY
+from aneroid.schemas import RAW_COLUMNS, REJECTED
 
 
 class Converted(NamedTuple):
-    """Where a warehouse measure lies in the raw report, and how it is converted."""
+    """In which parts of a raw field a warehouse measure and its quality code lie, and how it is converted."""
 
     field: str
     part: int
+    quality_part: int
     convert: Callable[[Column], Column]
 
 
@@ -33,13 +33,13 @@ class Metric(NamedTuple):
 
 
 CONVERTED = {
-    "wnd": Converted("wnd", 4, units.miles_per_hour),
-    "cig": Converted("cig", 1, units.miles),
-    "vis": Converted("vis", 1, units.miles),
-    "tmp": Converted("tmp", 1, units.fahrenheit),
-    "dew": Converted("dew", 1, units.fahrenheit),
-    "slp": Converted("slp", 1, units.inches_of_mercury),
-    "prp": Converted("aa1", 2, units.inches),
+    "wnd": Converted("wnd", 4, 5, units.miles_per_hour),
+    "cig": Converted("cig", 1, 2, units.miles),
+    "vis": Converted("vis", 1, 2, units.miles),
+    "tmp": Converted("tmp", 1, 2, units.fahrenheit),
+    "dew": Converted("dew", 1, 2, units.fahrenheit),
+    "slp": Converted("slp", 1, 2, units.inches_of_mercury),
+    "prp": Converted("aa1", 2, 4, units.inches),
 }
 
 METRIC = {
@@ -54,11 +54,11 @@ METRIC = {
     "prp_mm": Metric("aa1", 2, 10, 9999),
 }
 
-# Quality codes by which the source marks a value as suspect or wrong.
-DOUBTFUL_QUALITY = ("2", "3", "6", "7")
+# The codes by which the source grades a value.
+QUALITY_CODES = {"good": ["1", "5"], "suspect": ["2", "6"], "wrong": ["3", "7"]}
+DOUBTFUL_QUALITY = QUALITY_CODES["suspect"] + QUALITY_CODES["wrong"]
 
-# Of several versions of a report the last to land wins; the values only break ties.
-VERSION_PRECEDENCE = ("landed_at", "slp", "tmp", "dew", "wnd", "cig", "vis", "prp")
+OTHER_YEAR = "other_year"
 
 
 def raw_time() -> Column:
@@ -66,64 +66,61 @@ def raw_time() -> Column:
     return report_time(F.col("obs_date"))
 
 
-def field_checks() -> dict[str, Column]:
-    """What a raw report must pass to be cleaned, by the name of the field. Only precipitation may be left out."""
-    checks = {"obs_date": raw_time().isNotNull()}
-    checks |= {source.field: has_decimal_part(F.col(source.field), source.part) for source in CONVERTED.values()}
-    checks["aa1"] = ~_reports_precipitation() | checks["aa1"]
-    return checks
+def quality_code(measure: str) -> Column:
+    """The code by which a raw report grades the named measure, or null if it gives none."""
+    return part(F.col(CONVERTED[measure].field), CONVERTED[measure].quality_part)
 
 
 def year_rule() -> dict[str, Column]:
     """The rule for loads by period: a report must be dated in the year of its file, or a rerun would load it again."""
-    return {"other_year": F.year(raw_time()) == F.col("file_year")}
+    return {OTHER_YEAR: F.year("time") == F.col("file_year")}
 
 
-def clean(raw: DataFrame, *also: str, rules: dict[str, Column] | None = None) -> DataFrame:
+def clean(raw: DataFrame, *also: str) -> DataFrame:
     """The well-formed reports of the wanted types in warehouse units, with the raw columns named in `also`.
 
-    `rules` are further conditions on the raw row. Quality codes are ignored, and missing-value codes are converted
-    like data; the analyses screen them out by range.
+    Quality codes are ignored, and missing-value codes are converted like data; the analyses screen them out by range.
     """
-    measures = {
-        name: source.convert(part(F.col(source.field), source.part).try_cast("double"))
-        for name, source in CONVERTED.items()
-    }
-    measures["prp"] = F.when(_reports_precipitation(), measures["prp"]).otherwise(0.0)
-    return raw.where(reduce(and_, [is_wanted_type(), *(rules or {}).values(), *field_checks().values()])).select(
-        "station",
-        F.col("obs_date").try_cast("timestamp_ntz").alias("obs_date"),
-        "source",
-        "report_type",
-        *[value.alias(name) for name, value in measures.items()],
-        *also,
-    )
+    well_formed = raw.where(reduce(and_, _field_checks(raw_time()).values(), is_wanted_type()))
+    return well_formed.select(*_observation(F.col("obs_date").try_cast("timestamp_ntz")), *also)
 
 
-def rejected(raw: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
-    """The reports of the wanted types that `clean` leaves out, with the first failing field or rule as `reason`."""
-    reason = first_failure(field_checks() | (rules or {}))
+def rejected(raw: DataFrame) -> DataFrame:
+    """The reports of the wanted types that `clean` leaves out, with the first failing field as `reason`."""
+    reason = first_failure(_field_checks(raw_time()))
     return raw.where(is_wanted_type() & reason.isNotNull()).select(*RAW_COLUMNS, "file_year", reason.alias("reason"))
 
 
-def newest_versions(reports: DataFrame) -> DataFrame:
-    """Of cleaned reports with `landed_at`, the winning version of each natural key that has a station."""
-    return greatest(reports.where(F.col("station").isNotNull()), REPORT_KEY, VERSION_PRECEDENCE)
+def screen(raw: DataFrame, *also: str, rules: dict[str, Column] | None = None) -> DataFrame:
+    """`clean` and `rejected` in one pass: a report that fails has its row of the latter in the column `rejected`.
+
+    `rules` are further conditions on the raw row and its parsed `time`, each under the reason for failing it.
+    """
+    as_delivered = F.when(F.col("reason").isNotNull(), F.struct(*RAW_COLUMNS, "file_year", "reason"))
+    judged = _judge(raw.where(is_wanted_type()), rules or {})
+    return judged.select(*_observation(F.col("time")), *also, as_delivered.alias(REJECTED))
+
+
+def separate(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The good rows and the rejects of screened reports or lines, which should be materialized."""
+    is_good = F.col(REJECTED).isNull()
+    return screened.where(is_good).drop(REJECTED), screened.where(~is_good).select(f"{REJECTED}.*")
 
 
 def load_outcomes(raw: DataFrame) -> DataFrame:
     """Count per file year where its raw rows would go in a load, and say whether a strict load would succeed."""
-    checks = {
-        "n_other_type": is_wanted_type(),
-        "n_malformed": reduce(and_, field_checks().values()),
-        "n_out_of_year": year_rule()["other_year"],
-    }
-    outcome = F.coalesce(first_failure(checks), F.lit("n_loadable"))
-    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in [*checks, "n_loadable"]]
+    wanted, reason = F.col("wanted"), F.col("reason")
     return (
-        raw.select("file_year", outcome.alias("outcome"))
+        _judge(raw, year_rule())
+        .withColumn("wanted", is_wanted_type().eqNullSafe(True))
         .groupBy("file_year")
-        .agg(F.count("*").alias("n_rows"), *counts)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(~wanted).alias("n_other_type"),
+            F.count_if(wanted & (reason != OTHER_YEAR)).alias("n_malformed"),
+            F.count_if(wanted & (reason == OTHER_YEAR)).alias("n_out_of_year"),
+            F.count_if(wanted & reason.isNull()).alias("n_loadable"),
+        )
         .withColumn("strict_ok", F.col("n_malformed") == 0)
     )
 
@@ -131,15 +128,37 @@ def load_outcomes(raw: DataFrame) -> DataFrame:
 def unpack_metric(raw: DataFrame) -> DataFrame:
     """Decode reports of every type into unrounded metric values. A missing or unreadable value alone is null."""
     numbers = raw.withColumns({name: decimal(part(F.col(m.field), m.part)) for name, m in METRIC.items()})
-    qualities = F.array(*[part(F.col(field), 2) for field in ("tmp", "dew", "slp")])
+    suspect = reduce(or_, [quality_code(measure).isin(DOUBTFUL_QUALITY) for measure in ("tmp", "dew", "slp")])
     return numbers.select(
         "station",
         "obs_date",
         "report_type",
         *[F.when(F.col(name) != m.missing, F.col(name) / m.divisor).alias(name) for name, m in METRIC.items()],
-        F.arrays_overlap(qualities, F.lit(list(DOUBTFUL_QUALITY))).eqNullSafe(True).alias("suspect"),
+        suspect.eqNullSafe(True).alias("suspect"),
     )
 
 
+def _judge(raw: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Add the report's `time` and the `reason` for rejecting it, if there is one."""
+    return raw.withColumn("time", raw_time()).withColumn("reason", first_failure(_field_checks(F.col("time")) | rules))
+
+
+def _field_checks(time: Column) -> dict[str, Column]:
+    """What a raw report must pass to be cleaned, by the name of the field. Only precipitation may be left out."""
+    checks = {source.field: has_decimal_part(F.col(source.field), source.part) for source in CONVERTED.values()}
+    return {"obs_date": time.isNotNull()} | checks | {"aa1": ~_reports_precipitation() | checks["aa1"]}
+
+
+def _observation(time: Column) -> list[Column | str]:
+    """The columns of an observation, from a raw report that passes `_field_checks`."""
+    measures = {
+        name: source.convert(part(F.col(source.field), source.part).try_cast("double"))
+        for name, source in CONVERTED.items()
+    }
+    measures["prp"] = F.when(_reports_precipitation(), measures["prp"]).otherwise(0.0)
+    key = ["station", time.alias("obs_date"), "source", "report_type"]
+    return key + [value.alias(name) for name, value in measures.items()]
+
+
 def _reports_precipitation() -> Column:
-    return F.col("aa1").isNotNull() & F.col("aa1").contains(",")
+    return F.expr("aa1 IS NOT NULL AND contains(aa1, ',')")

@@ -8,49 +8,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aneroid.functions.clock import utc_now
-from aneroid.functions.csv_lines import has_unclosed_quote, split_fields, unquote
+from aneroid.functions.csv_lines import field_at, field_count, has_unclosed_quote, index_of, split_fields
 from aneroid.functions.parsing import first_failure
 from aneroid.functions.paths import year_of
-from aneroid.operators.joins import broadcast_if_small
-from aneroid.schemas import RAW_COLUMNS
+from aneroid.operators.joins import join_lookup
+from aneroid.schemas import RAW_COLUMNS, REJECTED
 from aneroid.scratch import materialize
 
 HEADER_NAMES = {column: "DATE" if column == "obs_date" else column.upper() for column in RAW_COLUMNS}
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its `header`, `n_columns`, and per raw column its place from 1 as `<column>_at`, 0 if absent."""
+    """One row per file: its `header`, `n_columns`, and each raw column's index as `<column>_at`, -1 if absent."""
     names = F.col("names")
-    headers = (
+    return materialize(
         lines.groupBy("file_path")
         .agg(F.min_by("line_text", "line_no").alias("header"))
-        .withColumn("names", F.transform(split_fields(F.col("header")), unquote))
-        .select(
-            "file_path",
-            "header",
-            F.size(names).alias("n_columns"),
-            *[F.array_position(names, name).cast("int").alias(f"{column}_at") for column, name in HEADER_NAMES.items()],
-        )
+        .withColumn("names", split_fields(F.col("header")))
+        .withColumns({f"{column}_at": index_of(names, name) for column, name in HEADER_NAMES.items()})
+        .withColumn("n_columns", field_count(names) + has_unclosed_quote(names).cast("int"))
+        .drop("names")
     )
-    return materialize(headers)
-
-
-def with_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every line with its `fields` and its file's row of `headers`."""
-    # Through a generator the line is split once; as a plain column it would be split again by every filter.
-    fields = F.explode(F.array(split_fields(F.col("line_text"))))
-    return lines.drop("line_no").join(broadcast_if_small(headers), "file_path").withColumn("fields", fields)
 
 
-def is_skipped() -> Column:
-    """Whether a row of `with_fields` holds no record: it is empty, the header or a copy of the header."""
-    return (F.col("line_text") == "") | (F.col("line_text") == F.col("header"))
+def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every line with its file's row of `headers` and its own `fields`.
 
-
-def line_fault() -> Column:
-    """Why a row of `with_fields` is no whole record, or null if it is one."""
-    return first_failure(
-        {"unclosed_quote": ~has_unclosed_quote(F.col("line_text")), "field_count": F.size("fields") == F.col("n_columns")}
+    A line is `skipped` if it is empty, the header or a copy of the header. Any other line has a `fault` unless it is a
+    whole record.
+    """
+    line, fields = F.col("line_text"), F.col("fields")
+    skipped = line.isin("", F.col("header"))
+    checks = {"unclosed_quote": ~has_unclosed_quote(fields), "field_count": field_count(fields) == F.col("n_columns")}
+    return (
+        join_lookup(lines, headers, ["file_path"], spread_by="line_no")
+        # Through a generator the line is split once; as a plain column it would be split again by every filter.
+        .withColumn("fields", F.explode(F.array(split_fields(line))))
+        .withColumns({"skipped": skipped, "fault": F.when(~skipped, first_failure(checks))})
     )
 
 
@@ -60,27 +54,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Skipped lines are neither records nor unusable. A file whose header lacks STATION or DATE, such as an error page,
     is unusable in every line including the first.
     """
-    lacks_key_columns = (F.col("station_at") == 0) | (F.col("obs_date_at") == 0)
-    reason = F.when(lacks_key_columns, "header").when(~is_skipped(), line_fault())
-    return with_fields(lines, read_headers(lines)).select(
-        "file_path",
-        "line_text",
-        year_of(F.col("file_path")).alias("file_year"),
-        (~is_skipped() & reason.isNull()).alias("is_record"),
-        reason.alias("reason"),
-        *[_value(F.get("fields", F.col(f"{column}_at") - 1)).alias(column) for column in RAW_COLUMNS],
+    fields = F.col("fields")
+    return (
+        split_lines(lines, read_headers(lines))
+        .withColumn("reason", F.expr("if(least(station_at, obs_date_at) < 0, 'header', fault)"))
+        .withColumns(
+            {"file_year": year_of(F.col("file_path")), "is_record": F.expr("NOT skipped AND reason IS NULL")}
+            | {column: _unless_empty(field_at(fields, F.col(f"{column}_at"))) for column in RAW_COLUMNS}
+        )
+        .select("file_path", "line_text", "file_year", "is_record", "reason", *RAW_COLUMNS)
     )
 
 
-def raw_reports(parsed: DataFrame, *also: str) -> DataFrame:
-    """The records of `parse_lines` as rows of the raw layer, landed now."""
-    return parsed.where("is_record").select(*RAW_COLUMNS, "file_year", utc_now().alias("landed_at"), *also)
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The unusable rows of `parse_lines`, as delivered."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_path", "line_text", "file_year", "reason")
+def screen(lines: DataFrame, *also: str) -> DataFrame:
+    """The records as rows of the raw layer, landed now, and the unusable lines as delivered under `rejected`."""
+    unusable = F.col("reason").isNotNull()
+    as_delivered = F.when(unusable, F.struct("file_path", "line_text", "file_year", "reason"))
+    return (
+        parse_lines(lines)
+        .where(F.col("is_record") | unusable)
+        .select(*RAW_COLUMNS, "file_year", utc_now().alias("landed_at"), *also, as_delivered.alias(REJECTED))
+    )
 
 
-def _value(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), unquote(field))
+def _unless_empty(text: Column) -> Column:
+    return F.nullif(text, F.lit(""))

@@ -7,36 +7,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aneroid.functions.units import rounded
-from aneroid.operators.joins import join_null_safe
-from aneroid.schemas import MEASURES, REPORT_COLUMNS, REPORT_KEY
+from aneroid.operators.joins import join_lookup
+from aneroid.operators.selection import greatest
+from aneroid.schemas import MEASURES, REJECTED, REPORT_COLUMNS, REPORT_KEY
+from aneroid.scratch import materialize
 
+# Of several versions of a report the last to land wins; the values only break ties.
+VERSION_PRECEDENCE = ("landed_at", "slp", "tmp", "dew", "wnd", "cig", "vis", "prp")
 
-def last_versions(observations: DataFrame) -> DataFrame:
-    """The row with the highest id per natural key, with its `n_versions` and whether their values are `conflicting`.
 
-    A row without a station or a time cannot be matched with another and stays as it is.
-    """
-    alone = F.when(F.col("station").isNull() | F.col("obs_date").isNull(), F.col("id"))
-    differs = [
-        ~F.min(measure).eqNullSafe(F.max(measure)) | F.count(measure).between(1, F.count("*") - 1)
-        for measure in MEASURES
-    ]
+def newest_versions(reports: DataFrame) -> DataFrame:
+    """Of cleaned reports with `landed_at`, the winning version of each natural key that has a station."""
+    return greatest(reports.where(F.col("station").isNotNull()), REPORT_KEY, VERSION_PRECEDENCE)
+
+
+def winners_against(reports: DataFrame, stored: DataFrame) -> DataFrame:
+    """`newest_versions` with the `action` that each would be: updated if its key is in `stored`, else inserted."""
+    version = F.col("version")
     return (
-        observations.groupBy(*REPORT_KEY, alone.alias("alone"))
-        .agg(
-            F.max("id").alias("id"),
-            *[F.max_by(name, "id").alias(name) for name in (*MEASURES, "loaded_at")],
-            F.count("*").alias("n_versions"),
-            reduce(or_, differs).alias("conflicting"),
-        )
-        .select("id", *REPORT_COLUMNS, "loaded_at", "n_versions", "conflicting")
+        reports.select(*REPORT_KEY, F.struct(*VERSION_PRECEDENCE).alias("version"))
+        .unionByName(stored.select(*REPORT_KEY), allowMissingColumns=True)
+        .where(F.col("station").isNotNull())
+        .groupBy(*REPORT_KEY)
+        .agg(F.max(version).alias("version"), F.bool_or(version.isNull()).alias("is_stored"))
+        .where(version.isNotNull())
+        .select(*REPORT_KEY, "version.*", F.when(F.col("is_stored"), "updated").otherwise("inserted").alias("action"))
+    )
+
+
+def unseen(reports: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each distinct report that equals no stored row. Unlike `subtract`, this merges copies before it shuffles."""
+    return _count_on_both_sides(stored, reports).where("old = 0").select(*REPORT_COLUMNS)
+
+
+def screen_repeats(observations: DataFrame) -> DataFrame:
+    """Reject all but the row with the highest id of each natural key, naming that id as `superseded_by`.
+
+    Every row also gets its key's `n_versions`. A row without a station or a time cannot be matched with another.
+    Only keys are shuffled here, and normally only the few repeated ones are broadcast.
+    """
+    repeated = (
+        observations.dropna(subset=["station", "obs_date"])
+        .groupBy(*REPORT_KEY)
+        .agg(F.max("id").alias("superseded_by"), F.count("*").alias("n_versions"))
+        .where("n_versions > 1")
+    )
+    superseded = F.when(F.col("id") != F.col("superseded_by"), F.struct(*observations.columns, "superseded_by"))
+    return join_lookup(observations, materialize(repeated), REPORT_KEY, "left", null_safe=True).select(
+        *observations.columns, F.coalesce("n_versions", F.lit(1)).alias("n_versions"), superseded.alias(REJECTED)
     )
 
 
-def superseded_versions(observations: DataFrame, kept: DataFrame) -> DataFrame:
-    """The observations that `last_versions` left out of `kept`, each with the id of the row that replaces it."""
-    winners = kept.where(F.col("n_versions") > 1).select(*REPORT_KEY, F.col("id").alias("superseded_by"))
-    return join_null_safe(observations, winners, REPORT_KEY).where(F.col("id") != F.col("superseded_by"))
+def with_conflicts(kept: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Add `conflicting` to the rows that `screen_repeats` kept: whether their versions differed in any measure."""
+    differs = [F.expr(f"NOT min({name}) <=> max({name}) OR count({name}) NOT IN (0, count(*))") for name in MEASURES]
+    conflicts = (
+        kept.where("n_versions > 1")
+        .select("id", *MEASURES)
+        .union(superseded.select("superseded_by", *MEASURES))
+        .groupBy("id")
+        .agg(reduce(or_, differs).alias("conflicting"))
+        .where("conflicting")
+    )
+    return kept.join(materialize(conflicts), "id", "left").fillna(False, "conflicting")
 
 
 def compare_by_month(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -44,12 +77,17 @@ def compare_by_month(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Rows are compared by value, and repeats pair off one to one.
     """
-    values = [*REPORT_KEY, *[rounded(F.col(measure)).alias(measure) for measure in MEASURES]]
-    both = old.select(*values, F.lit(False).alias("is_new")).union(new.select(*values, F.lit(True).alias("is_new")))
+    to_two_decimals = {measure: rounded(F.col(measure)) for measure in MEASURES}
     return (
-        both.groupBy(*REPORT_COLUMNS)
-        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+        _count_on_both_sides(old.withColumns(to_two_decimals), new.withColumns(to_two_decimals))
         .groupBy("station", F.month("obs_date").alias("obs_month"))
         .agg(F.sum("old").alias("n_old"), F.sum("new").alias("n_new"), F.sum(F.least("old", "new")).alias("n_same"))
         .withColumns({"n_removed": F.col("n_old") - F.col("n_same"), "n_added": F.col("n_new") - F.col("n_same")})
     )
+
+
+def _count_on_both_sides(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct report with the number of its copies in `old` and in `new`."""
+    both = old.selectExpr(*REPORT_COLUMNS, "false AS is_new").union(new.selectExpr(*REPORT_COLUMNS, "true"))
+    is_new = F.col("is_new")
+    return both.groupBy(*REPORT_COLUMNS).agg(F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new"))

@@ -1,6 +1,6 @@
-"""The warehouse: declared tables in one folder, changed all at once or not at all."""
+"""The warehouse: declared Parquet tables in one folder, changed all at once or not at all."""
 
-from aneroid.warehouse.store import Change, ConcurrentChange, Snapshot, Warehouse
-from aneroid.warehouse.tables import Table
+from aneroid.warehouse.layout import Table
+from aneroid.warehouse.store import Change, ConcurrentChange, Snapshot, Warehouse, Written
 
-__all__ = ["Change", "ConcurrentChange", "Snapshot", "Table", "Warehouse"]
+__all__ = ["Change", "ConcurrentChange", "Snapshot", "Table", "Warehouse", "Written"]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from aneroid.functions.clock import utc_now
 from aneroid.operators.joins import join_null_safe
 from aneroid.scratch import materialize
+from aneroid.warehouse.layout import Table
 from aneroid.warehouse.store import Change
-from aneroid.warehouse.tables import Table
 
 
 def as_new_rows(table: Table, rows: DataFrame) -> DataFrame:

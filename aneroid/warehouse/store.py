@@ -10,25 +10,50 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aneroid.schemas import check_schema
+from aneroid.schemas import REJECTED, check_schema
 from aneroid.sources.delimited import read_delimited, write_delimited
 from aneroid.sources.filesystem import Folder
-from aneroid.warehouse.tables import Table
+from aneroid.warehouse.layout import Table
 
 _COMMITS = "_commits"
 _ONLY_PARTITION = 0
+_REJECTS_PARTITION = -1
 
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the same table in the meantime. Nothing was committed; run the job again."""
 
 
+@dataclass
+class Written:
+    """What one write left on disk: the folder of each partition, and the columns, also those beyond the declared."""
+
+    spark: SparkSession
+    table: Table
+    schema: StructType
+    folders: dict[int, str]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows that went into the table."""
+        folders = [folder for number, folder in self.folders.items() if number != _REJECTS_PARTITION]
+        return _read(self.spark, self.table, folders, self.schema).drop(REJECTED)
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        """The content of the `rejected` column of the rows that had one, and so stayed out of the table."""
+        folders = [folder for number, folder in self.folders.items() if number == _REJECTS_PARTITION]
+        return _read(self.spark, self.table, folders, self.schema).select(f"{REJECTED}.*")
+
+
 class Snapshot:
     """The tables and the jobs' progress notes as one commit left them."""
 
@@ -61,16 +86,16 @@ class Snapshot:
         """The table's rows, or those of some partitions. A table that was never written is empty."""
         if partitions is None:
             return self.read_without(table, [])
-        rows = self._read_folders(table, self.folders(table, partitions), table.schema)
+        rows = _read(self.spark, table, self.folders(table, partitions), table.schema)
         if adopted := self._entry(table).get("adopted"):
-            wanted = table.partitioning.number().isin(sorted(set(partitions) - set(adopted["replaced"])))
+            wanted = table.partitioning.holds(sorted(set(partitions) - set(adopted["replaced"])))
             rows = self._read_adopted(table).where(wanted).unionByName(rows)
         return rows
 
     def read_without(self, table: Table, partitions: Collection[int]) -> DataFrame:
         """The table's rows outside the given partitions."""
         others = set(self.partitions(table)) - set(partitions)
-        rows = self._read_folders(table, self.folders(table, others), table.schema)
+        rows = _read(self.spark, table, self.folders(table, others), table.schema)
         if adopted := self._entry(table).get("adopted"):
             older = self._read_adopted(table)
             if hidden := sorted({*partitions, *adopted["replaced"]}):
@@ -88,24 +113,15 @@ class Snapshot:
         return self.entries.get(f"table/{table.name}", {"folders": []})
 
     def _read_adopted(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self._entry(table)["adopted"]["path"]).select(*table.columns)
-
-    def _read_folders(self, table: Table, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        if table.separator:
-            return read_delimited(self.spark, folders, schema, table.separator)
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        path = self._entry(table)["adopted"]["path"]
+        return self.spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 class Change(Snapshot):
     """A change in the making. It reads its own writes; nobody else sees them before the commit."""
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None) -> DataFrame:
-        """Make `rows` the content of the table or of the given partitions, emptying those that get no row.
-
-        Returns the rows as written, including any columns beyond the declared ones.
-        """
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None) -> Written:
+        """Make `rows` the content of the table or of the given partitions, emptying those that get no row."""
         written, folders = self._write(table, rows)
         if partitions is not None and (strays := sorted({number for number, _ in folders} - set(partitions))):
             raise ValueError(f"rows for {table.name} lie in partitions {strays}, which are not being replaced")
@@ -113,8 +129,8 @@ class Change(Snapshot):
         self._update(table, folders=self._entry(table)["folders"] + folders)
         return written
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table and return them as written."""
+    def append(self, table: Table, rows: DataFrame) -> Written:
+        """Add `rows` to the table."""
         written, folders = self._write(table, rows)
         self._update(table, folders=self._entry(table)["folders"] + folders)
         return written
@@ -148,8 +164,8 @@ class Change(Snapshot):
     def _update(self, table: Table, **fields: Any) -> None:
         self.entries[f"table/{table.name}"] = self._entry(table) | fields
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[list]]:
-        """Write into a new folder. Return the rows read from there, and pairs of partition and relative folder."""
+    def _write(self, table: Table, rows: DataFrame) -> tuple[Written, list[list]]:
+        """Write into a new folder. Also return the table's new pairs of partition and relative folder."""
         check_schema(rows.schema, table.schema, f"rows for {table.name}")
         rows = rows.select(*table.columns, *[name for name in rows.columns if name not in table.columns])
         name = f"{table.name}/{uuid.uuid4().hex}"
@@ -162,19 +178,20 @@ class Change(Snapshot):
             new_id = F.monotonically_increasing_id() + (last_id + 1)
             arranged = arranged.withColumn(table.serial, F.coalesce(table.serial, new_id))
 
-        folders = [[_ONLY_PARTITION, name]]
+        folders = {_ONLY_PARTITION: name}
         if table.separator:
             write_delimited(arranged, target.path, table.separator)
         elif table.partitioning:
             arranged.write.partitionBy(table.partitioning.label).parquet(target.path)
-            folders = [[int(part.partition("=")[2]), f"{name}/{part}"] for part in target.subfolders()]
+            folders = {int(part.partition("=")[2]): f"{name}/{part}" for part in target.subfolders()}
         else:
             arranged.write.parquet(target.path)
 
-        written = self._read_folders(table, [target.path], rows.schema)
+        paths = {number: f"{self.root.path}/{folder}" for number, folder in folders.items()}
+        written = Written(self.spark, table, rows.schema, paths)
         if table.serial:
-            self._update(table, last_id=max(last_id, _highest(written, table.serial)))
-        return written, folders
+            self._update(table, last_id=max(last_id, _highest(written.rows, table.serial)))
+        return written, [[number, folder] for number, folder in folders.items() if number != _REJECTS_PARTITION]
 
     def _last_id(self, table: Table) -> int:
         entry = self._entry(table)
@@ -247,6 +264,14 @@ def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
 
 
+def _read(spark: SparkSession, table: Table, folders: list[str], schema: StructType) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    if table.separator:
+        return read_delimited(spark, folders, schema, table.separator)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+
 def _highest(rows: DataFrame, column: str) -> int:
     return rows.agg(F.max(column)).first()[0] or 0
 
@@ -255,6 +280,10 @@ def _arrange(table: Table, rows: DataFrame) -> DataFrame:
     """Lay rows out for writing. Rebalancing gives files of even size, splitting a large partition over many tasks."""
     if not table.partitioning:
         return rows
-    label = table.partitioning.label
-    rows = rows.withColumn(label, table.partitioning.number())
-    return rows.hint("rebalance", label).sortWithinPartitions(label, *table.order) if table.order else rows
+    label, number = table.partitioning.label, table.partitioning.number()
+    if REJECTED in rows.columns:
+        number = F.when(F.col(REJECTED).isNull(), number).otherwise(_REJECTS_PARTITION)
+    rows = rows.withColumn(label, number)
+    if table.partitioning.rebalance:
+        rows = rows.hint("rebalance", label)
+    return rows.sortWithinPartitions(label, *table.order)

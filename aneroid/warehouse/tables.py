@@ -1,14 +1,7 @@
 """Every table with its columns and its layout on disk."""
 
-import zlib
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from aneroid.functions.clock import year_month
 from aneroid.schemas import (
     BYTES,
     DOUBLE,
@@ -24,52 +17,7 @@ from aneroid.schemas import (
     TIME,
     schema,
 )
-
-STATION_BUCKETS = 32
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """How a table is divided into parts that can be read and replaced alone: by a whole number for each row."""
-
-    label: str
-    number: Callable[[], Column]
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table's declaration.
-
-    `order` sorts the rows within each file, so that readers can skip by Parquet statistics. `serial` names a column
-    whose nulls are given new, higher ids on writing. With a `separator` the files are delimited text with a header
-    instead of Parquet.
-    """
-
-    name: str
-    schema: StructType
-    partitioning: Partitioning | None = None
-    order: tuple[str, ...] = ()
-    serial: str | None = None
-    separator: str | None = None
-
-    @property
-    def columns(self) -> list[str]:
-        """The column names in their declared order."""
-        return self.schema.fieldNames()
-
-
-def by_month_of(column: str) -> Partitioning:
-    """One partition per month, like 202409, and partition 0 for rows without a time."""
-    return Partitioning("year_month", lambda: year_month(F.col(column)))
-
-
-def bucket_of(station: str) -> int:
-    """The partition that holds this station in a table partitioned `BY_STATION`."""
-    return zlib.crc32(station.encode()) % STATION_BUCKETS
-
-
-BY_FILE_YEAR = Partitioning("year", lambda: F.col("file_year"))
-BY_STATION = Partitioning("station_bucket", lambda: F.crc32(F.col("station").cast("binary")) % STATION_BUCKETS)
+from aneroid.warehouse.layout import BY_FILE_YEAR, BY_STATION, Table, by_month_of, by_year_of
 
 _ALONG_STATION = ("station", "obs_date")
 _REPORT = (("station", TEXT), ("obs_date", TIME), (("source", "report_type"), TEXT), (MEASURES, DOUBLE))
@@ -212,7 +160,7 @@ REGION_HOURS = Table(
         (("n_readings", "n_stations"), LONG),
         (("min_slp", "max_slp", "mean_slp"), DOUBLE),
     ),
-    Partitioning("year", lambda: F.year("obs_hour")),
+    by_year_of("obs_hour"),
     ("region", "obs_hour"),
 )
 TIMELY_PRESSURES = Table(
@@ -245,7 +193,7 @@ LATEST_CONDITIONS = Table(
 STATION_SESSIONS = Table(
     "station_sessions",
     schema(("station", TEXT), (("session_start", "session_end"), TIME), ("n_reports", LONG)),
-    Partitioning("end_year", lambda: F.year("session_end")),
+    by_year_of("session_end"),
     ("station", "session_start"),
 )
 LATE_PERIODS = Table(
@@ -261,6 +209,13 @@ LATE_PERIODS = Table(
 BY_NAME: Mapping[str, Table] = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}
 
 
+def named(name: str) -> Table:
+    """The table of that name."""
+    if name not in BY_NAME:
+        raise ValueError(f"there is no table {name}")
+    return BY_NAME[name]
+
+
 def export_of(year: int) -> Table:
     """A year's export: one folder of Parquet files, which has the columns even if the year has no rows."""
     return Table(f"exports/{year:04d}", OBSERVATIONS.schema)
