@@ -8,7 +8,7 @@ date line and on top of each other.
 import random
 from datetime import datetime, timedelta
 
-from tests.support import HEADER, at, csv_line, observation, raw_report
+from tests.support import HEADER, LISTED_STATION, at, csv_line, observation, raw_report
 
 BUSY = "00000000001"
 POSITIONS = {
@@ -32,6 +32,7 @@ BAD_TIMES = [None, "", "2024-02-30T01:00:00", "2024-09-03T24:00:00", "2024-09-03
 BAD_TIMES += ["2024-09-03T01:00:00\n", "2024-09-03 01:00:00", "24-09-03T01:00:00", "2024-09-03T01:00:00Z", "2024-09-03"]
 BAD_TIMES += ["0000-01-01T00:00:00", "2024-09-03T01:00:00.5", "２０２４-09-03T01:00:00"]
 ODD_NUMBERS = ["", " ", "NaN", "5d", "1e3", ".5", "5.", "+", "--1", "1 2", "\t12", "12\n", "١٢", " +12 ", "-0", "012.3"]
+STRAY_PATHS = ["2024/a.old.csv", "2024/a.csv.bak", "2024/a.CSV", "2024/old/a.csv", "temp/a.csv", "2024_old/a.csv", "a"]
 
 
 def awkward_tables() -> dict[str, list]:
@@ -68,6 +69,14 @@ def awkward_tables() -> dict[str, list]:
     }
 
 
+def awkward_files() -> dict[str, list[str]]:
+    """The table of station file lines as each file's lines, by its path."""
+    files: dict[str, list[str]] = {}
+    for path, _, line in sorted(awkward_tables()["station_file_lines"]):
+        files.setdefault(path, []).append(line)
+    return files
+
+
 def _times(chance: random.Random, station: str | None) -> list[datetime]:
     steps = [20, 60, 60] if station == BUSY else [0, 30, 120, 121, 240, 420, 480] + [60] * 90
     times = []
@@ -109,12 +118,13 @@ def _raw_reports(chance: random.Random) -> list[dict]:
         tenths = 10100
         for time in _times(chance, station):
             tenths += chance.randrange(-12, 11)
+            direction = chance.choice([0, 22, 23, 337, 338, 360, 361, 999])
             row = raw_report(
                 f"{time.year}-{time.month}-{time.day}T{time.hour}:{time.minute}:{time.second}",
                 station=station,
                 source=chance.choice(["7", "7", None]),
                 slp=f"{tenths:05d},{chance.choice('1237')}",
-                wnd=f"{chance.choice([0, 22, 23, 337, 338, 360, 361, 999]):03d},1,N,{chance.choice([0, 22, 23, 112, 9999])}",
+                wnd=f"{direction:03d},1,N,{chance.choice([0, 22, 23, 112, 9999])}",
                 aa1=chance.choice([None, "", "01", "01,0003,9,5", "99,9999,9,9"]),
                 file_year=chance.choice([max(time.year, 2023)] * 30 + [2023, 2024]),
                 landed_at=time.replace(microsecond=0) + timedelta(minutes=chance.choice([10] * 20 + [360, 361, 3000])),
@@ -147,7 +157,7 @@ def _file_lines(chance: random.Random, raw: list[dict]) -> list[tuple]:
     ]
     files["2024/header only.csv"] = [HEADER]
     files["2022/error+page.csv"] = ["<html>", "FM-15 feed is down", "</html>"]
-    for stray in ["2024/a.old.csv", "2024/a.csv.bak", "2024/a.CSV", "2024/old/a.csv", "temp/a.csv", "2024_old/a.csv", "a"]:
+    for stray in STRAY_PATHS:
         files[stray] = [HEADER, good]
     lines = [(path, 5 + 2 * number, line) for path, content in files.items() for number, line in enumerate(content)]
     chance.shuffle(lines)
@@ -155,14 +165,13 @@ def _file_lines(chance: random.Random, raw: list[dict]) -> list[tuple]:
 
 
 def _station_list() -> list[dict]:
-    listed = {"usaf": "000000", "wban": "00001", "station_name": "ONE", "ctry": "XU", "state": "AA", "icao": ""}
-    listed |= {"lat": "+40.000", "lon": "-100.000", "elev_m": "+1375.0", "begin_date": "20000229", "end_date": "20241002"}
     changes = [{}, {}, {"station_name": None}, {"wban": "0002", "station_name": ' A "B",\r\nC\\ '}, {"wban": "003"}]
     changes += [{"wban": "00009", "state": "BB"}, {"usaf": None, "wban": None}, {"wban": "00004", "state": ""}]
     changes += [{"usaf": f"9{i:05d}", "elev_m": f"{metres:+.1f}"} for i, metres in enumerate(range(-875, 9000, 250))]
-    changes += [{"usaf": "888888", field: number} for field in ("lat", "lon", "elev_m") for number in [*ODD_NUMBERS, None]]
+    for field in ("lat", "lon", "elev_m"):
+        changes += [{"usaf": "888888", field: number} for number in [*ODD_NUMBERS, None]]
     changes += [{"end_date": date} for date in (None, "", "2024", "20230229", "20241301", " 20240101", "202401011")]
-    return [listed | change for change in changes] + [{}]
+    return [LISTED_STATION | change for change in changes] + [{}]
 
 
 def _locations() -> list[dict]:

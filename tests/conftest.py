@@ -2,15 +2,18 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from aneroid.session import build_session
+from aneroid.sources.filesystem import Folder
 from aneroid.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_inputs
+from tests.support import AS_FOR_LARGE_DATA, Stopped, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +67,39 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_for_large_data(setting: Callable[[str, object], None]) -> None:
+    """Broadcast nothing by choice, split hot keys, and keep small shuffle partitions apart."""
+    for name, value in AS_FOR_LARGE_DATA.items():
+        setting(name, value)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture
+def stopped_before_commit() -> Callable[..., AbstractContextManager]:
+    """A context in which the job stops at its worst moment: with all data written, just before its n-th commit."""
+    return lambda number=1: _stopped_at_commit(number, takes_effect=False)
+
+
+@pytest.fixture
+def stopped_after_commit() -> Callable[[], AbstractContextManager]:
+    """A context in which the job stops right after its first commit, before it learns that the commit succeeded."""
+    return lambda: _stopped_at_commit(1, takes_effect=True)
+
+
+@contextmanager
+def _stopped_at_commit(number: int, takes_effect: bool) -> Iterator[None]:
+    publish, commits = Folder.publish_text, count(1)
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> bool:
+        if next(commits) < number:
+            return publish(folder, name, text)
+        if takes_effect:
+            publish(folder, name, text)
+        raise Stopped("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Folder, "publish_text", publish_or_stop)
+        yield

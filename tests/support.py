@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -9,11 +11,15 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from aneroid.operators.joins import BROADCAST_BYTES_SETTING
+from aneroid.operators.skew import MIN_SLICE_ROWS_SETTING
 from aneroid.plans import sql
-from aneroid.warehouse import Table, tables
+from aneroid.schemas import RAW_COLUMNS
+from aneroid.warehouse import Table, Warehouse, tables
 
 INPUT_TABLES = (
     tables.OBSERVATIONS,
@@ -29,6 +35,22 @@ INPUT_TABLES = (
 
 HEADER = "STATION,DATE,SOURCE,REPORT_TYPE,WND,CIG,VIS,TMP,DEW,SLP,AA1"
 
+LISTED_STATION = {
+    **{"usaf": "000000", "wban": "00001", "station_name": "ONE", "ctry": "XU", "state": "AA", "icao": ""},
+    **{"lat": "+40.000", "lon": "-100.000", "elev_m": "+1375.0", "begin_date": "20000229", "end_date": "20241002"},
+}
+
+# Settings under which a few thousand rows take the paths that very large tables take.
+AS_FOR_LARGE_DATA = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_BYTES_SETTING: "0",
+    MIN_SLICE_ROWS_SETTING: "64",
+}
+
+
+class Stopped(Exception):
+    """Stands for whatever ends a job early."""
+
 
 def at(text: str) -> datetime:
     """A time from ISO text."""
@@ -69,7 +91,7 @@ def observation(number: int, obs_date: datetime | str | None, **changes) -> dict
 
 def csv_line(report: dict) -> str:
     """A raw report as a line under `HEADER`."""
-    return ",".join("" if report[name] is None else f'"{report[name]}"' for name in tables.RAW_OBSERVATIONS.columns[:11])
+    return ",".join("" if report[name] is None else f'"{report[name]}"' for name in RAW_COLUMNS)
 
 
 def arrow_table(schema: StructType, rows: Iterable[dict | Sequence]) -> pa.Table:
@@ -98,10 +120,37 @@ def write_inputs(folder: Path, **rows: Iterable[dict | Sequence]) -> str:
     return str(folder)
 
 
-def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+def write_files(folder: Path, files: dict[str, list[str]]) -> str:
+    """Write text files, given as their lines by relative path."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def store(warehouse: Warehouse, table: Table, rows: Iterable[dict | Sequence]) -> None:
+    """Make the rows the whole content of a warehouse table."""
+    with warehouse.change() as change:
+        change.replace(table, frame(warehouse.spark, table, rows))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the result's rows that come out of its busiest task."""
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result, or some of its columns, as sorted tuples."""
-    table = (result.select(*columns) if columns else result).toArrow()
-    return in_order(zip(*[column.to_pylist() for column in table.columns]))
+    table = _fetched(result)
+    return in_order(zip(*[table[name].to_pylist() for name in columns or range(table.num_columns)]))
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
@@ -129,6 +178,26 @@ def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) ->
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
 
+def distance_km(a: Sequence[float], b: Sequence[float]) -> float:
+    """The great-circle distance between two pairs of lat and lon, by way of the chord."""
+
+    def direction(lat: float, lon: float) -> tuple[float, float, float]:
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    chord = math.dist(direction(*map(math.radians, a)), direction(*map(math.radians, b)))
+    return 2 * 6371 * math.asin(min(1.0, chord / 2))
+
+
+def connected_sets(nodes: Iterable[int], links: Iterable[Sequence[int]]) -> list[list[int]]:
+    """The nodes grouped by chains of links, sorted."""
+    groups = {node: {node} for node in nodes}
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            merged = groups[a] | groups[b]
+            groups |= dict.fromkeys(merged, merged)
+    return sorted(sorted(group) for node, group in groups.items() if node == min(group))
+
+
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each input table."""
     connection = duckdb.connect()
@@ -137,9 +206,14 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
     """Compare a result's columns and rows with those of a plan's SQL statement over the tables in the folder."""
     connection = duck(data_dir)
     expected = connection.execute(sql.statement(name)).fetchall()
-    assert result.columns == [column[0] for column in connection.description]
-    assert_same_rows(rows_of(result), expected)
+    found = _fetched(result)
+    assert found.column_names == [column[0] for column in connection.description]
+    assert_same_rows(rows_of(found), expected)
+
+
+def _fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()

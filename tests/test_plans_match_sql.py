@@ -1,28 +1,47 @@
-"""Every plan whose result SQL can state returns exactly what that SQL returns."""
+"""Every plan whose result SQL can state returns exactly what that SQL returns, and every plan copes with no rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from aneroid.operators.joins import BROADCAST_BYTES_SETTING
-from aneroid.operators.ordered import ROWS_PER_SLICE_SETTING
 from aneroid.plans import sql
 from aneroid.plans.catalog import PLANS
-from tests.support import assert_matches_sql, write_inputs
+from tests.support import AS_FOR_LARGE_DATA, assert_matches_sql, write_inputs
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_sample_tables(spark, samples, name):
-    data_dir = str(samples / "sf0.01")
-    assert_matches_sql(PLANS[name](spark, data_dir), name, data_dir)
+@pytest.fixture(scope="module")
+def folders(samples, awkward_dir, tmp_path_factory):
+    """The folders of input tables, by a short name."""
+    empty_dir = write_inputs(tmp_path_factory.mktemp("empty"))
+    return {"sample": str(samples / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The future result of each selected case. Plans this small mostly wait for the planner, so several run at once.
+
+    The awkward tables run with the strategies for large data: nothing is broadcast, and hot keys are split.
+    """
+
+    def run(tables, name):
+        session = spark.newSession()
+        for setting, value in AS_FOR_LARGE_DATA.items() if tables == "awkward" else ():
+            session.conf.set(setting, value)
+        return PLANS[name](session, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_awkward_tables_with_the_strategies_for_large_data(spark, setting, awkward_dir, name):
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    setting(BROADCAST_BYTES_SETTING, 0)
-    setting(ROWS_PER_SLICE_SETTING, 64)
-    assert_matches_sql(PLANS[name](spark, awkward_dir), name, awkward_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_plan_returns_what_its_sql_returns(results, folders, tables, name):
+    assert_matches_sql(results[tables, name].result(), name, folders[tables])
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert PLANS[name](spark, write_inputs(tmp_path)).collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+def test_empty_tables_give_no_rows(results, tables, name):
+    assert results[tables, name].result().num_rows == 0
