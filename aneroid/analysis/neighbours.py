@@ -44,8 +44,9 @@ def pair_with_neighbours(days: DataFrame, curve: str, neighbours: DataFrame, on:
     """Each row of materialized `day_curves` once per neighbour that has a `curve` on that day, which becomes `theirs`.
 
     Curves are fetched by neighbour and day, so a station that is everybody's neighbour still spreads over all tasks.
+    They are never broadcast, being many times larger in memory than on disk.
     """
-    offered = days.select(F.col("station").alias("neighbour"), "day", F.col(curve).alias("theirs"))
+    offered = days.select(F.col("station").alias("neighbour"), "day", F.col(curve).alias("theirs")).hint("merge")
     return days.join(materialize(neighbours), ["station", *on]).join(offered, ["neighbour", "day"])
 
 

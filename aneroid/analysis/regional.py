@@ -90,7 +90,7 @@ def local_time_cycle(observations: DataFrame, station_regions: DataFrame, raw_zo
     day = Window.partitionBy("station", "local_day")
     return (
         hourly_pressure(observations)
-        .join(zoned, "station")
+        .join(materialize(zoned), "station")
         .withColumns({"local_day": floor_div(local, 24), "local_hour": F.pmod(local, F.lit(24)).cast("int")})
         .withColumns({"n_hours": F.count("*").over(day), "departure": F.col("slp") - F.avg("slp").over(day)})
         .where(F.col("n_hours") == 24)

@@ -17,16 +17,24 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The complete statement for a plan, over views named like the input tables."""
+    return with_shared(_read(f"{name}.sql"))
+
+
+def with_shared(query: str) -> str:
+    """The query behind the shared definitions that it uses."""
     shared: dict[str, str] = {}
 
-    def load(path: str) -> str:
-        text = files(__name__).joinpath(path).read_text(encoding="utf-8")
+    def gather(text: str) -> str:
         if text.startswith(_USES):
             for used in text.partition("\n")[0].removeprefix(_USES).replace(",", " ").split():
                 if used not in shared:
-                    shared[used] = load(f"shared/{used}.sql")
+                    shared[used] = gather(_read(f"shared/{used}.sql"))
         return text
 
-    body = load(f"{name}.sql")
+    gather(query)
     definitions = ",\n".join(f"{used.partition('.')[0]} AS (\n{text})" for used, text in shared.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{body})" if shared else body
+    return f"WITH {definitions}\nSELECT * FROM (\n{query})" if shared else query
+
+
+def _read(path: str) -> str:
+    return files(__name__).joinpath(path).read_text(encoding="utf-8")

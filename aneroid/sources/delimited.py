@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
 
 # Spark reads a quoted empty field as null unless some other text is declared to mean null.
 _NULL_MARK = "\0null\0"
@@ -12,12 +18,12 @@ _NULL_MARK = "\0null\0"
 
 def read_delimited(spark: SparkSession, paths: str | list[str], schema: StructType, separator: str = ",") -> DataFrame:
     """Read files with a header line, binding fields by position. An empty field is null, and `""` is empty text."""
-    return spark.read.csv(paths, schema, sep=separator, multiLine=True, nullValue=_NULL_MARK, **_DIALECT)
+    return spark.read.options(**_DIALECT).csv(paths, schema, sep=separator, multiLine=True, nullValue=_NULL_MARK)
 
 
 def write_delimited(rows: DataFrame, folder: str, separator: str = ",") -> None:
     """Write rows into a new folder of files with a header line."""
-    rows.write.csv(folder, sep=separator, **_DIALECT)
+    rows.write.options(**_DIALECT).csv(folder, sep=separator)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -77,12 +77,13 @@ def region_hours(
     the region-hours that it touches are computed again from all such totals.
     """
     key = ["region", "obs_hour"]
+    regions = materialize(station_regions.select("station", "region"))
 
     def apply(change: Change, batch: DataFrame) -> None:
         hourly = per_hour(
             readings(batch), n_readings=F.count("*"), min_slp=F.min("slp"), max_slp=F.max("slp"), sum_slp=F.sum("slp")
         )
-        placed = hourly.join(station_regions, "station").withColumn("obs_hour", hour_start(F.col("hour")))
+        placed = hourly.join(regions, "station").withColumn("obs_hour", hour_start(F.col("hour")))
         has_history = change.has(STATION_HOUR_TOTALS)
         totals = change.append(STATION_HOUR_TOTALS, placed.select(*STATION_HOUR_TOTALS.columns)).rows
         if has_history:

@@ -46,6 +46,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request: pytest.FixtureRequest, samples: Path, awkward_dir: str) -> str:
+    """In turn, the sample tables and the awkward ones."""
+    return str(samples / "sf0.01") if request.param == "sample" else awkward_dir
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""

@@ -206,6 +206,11 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def shared_sql(query: str, data_dir: str | Path) -> list[tuple]:
+    """The sorted rows of a DuckDB query that may use the definitions shared by the plans' statements."""
+    return in_order(duck(data_dir).execute(sql.with_shared(query)).fetchall())
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
     """Compare a result's columns and rows with those of a plan's SQL statement over the tables in the folder."""
     connection = duck(data_dir)
