@@ -5,14 +5,14 @@ the low stations around it, weighted by their depth, so it moves smoothly betwee
 stays deepest the centre is on one leg of its track; legs are chained where one ends and another begins nearby.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aneroid.analysis.places import station_positions
 from aneroid.analysis.series import along_hours, hourly_pressure, is_confirmed
 from aneroid.analysis.weather_maps import LOW_PRESSURE
 from aneroid.functions.clock import hour_start
-from aneroid.functions.geo import AXES, distance_km, position_below
+from aneroid.functions.geo import AXES, distance_km, east_and_north, position_below
 from aneroid.functions.units import rounded
 from aneroid.operators.components import with_components
 from aneroid.operators.proximity import cell, cells_in_reach, with_coordinates
@@ -26,46 +26,71 @@ CENTRE_RADIUS_KM = 800.0
 HANDOVER_KM = 500.0
 HANDOVER_HOURS = 3
 
+SMOOTHING_HOURS = 6
 
-def storm_tracks(observations: DataFrame, locations: DataFrame, min_points: int = 6) -> DataFrame:
-    """One row per hour of each track of at least `min_points` hours; shorter dips are not storms.
 
-    `track_id` names the track by its first hour and station. `station` and `slp` are those of the deepest station.
-    `speed_kmh` and `deepening`, the fall in inHg per hour, compare with the track's previous point and are null for
-    its first. `path_km` is the distance covered so far.
+def storm_tracks(
+    observations: DataFrame, locations: DataFrame, min_points: int = 6, min_stations: int = 2
+) -> DataFrame:
+    """One row per hour of each track that lasts `min_points` hours and is at some time seen by `min_stations`.
+
+    A shorter dip is no storm, and a low at one station alone may be a faulty barometer. `track_id` names the track by
+    its first hour and station. `station` and `slp` are those of the deepest of the `n_stations` low stations.
+    `heading` is in degrees clockwise from north, `deepening` is the fall in inHg per hour, and `path_km` is the
+    distance covered so far.
     """
-    centres = _centres(observations, locations)
     stays_deepest = F.col("hour") - F.lag("hour").over(along_hours()) == 1
-    runs = number_runs(centres, along_hours(), stays_deepest)
+    runs = number_runs(_centres(observations, locations), along_hours(), stays_deepest)
     points = materialize(runs.withColumn("leg", F.struct("station", "run")))
 
     # A track has at most one point per hour, so the calendar bounds this window.
     track = Window.partitionBy("component").orderBy("hour")
     whole_track = track.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    elapsed = F.col("hour") - F.lag("hour").over(track)
     step_km = distance_km(F.lag("lat").over(track), F.lag("lon").over(track), F.col("lat"), F.col("lon"))
     return (
-        with_components(points, "leg", _handovers(points))
-        .withColumns({"obs_hour": hour_start(F.col("hour")), "step_km": step_km})
+        _with_motion(with_components(points, "leg", _handovers(points)), track)
+        .withColumns(
+            {
+                "obs_hour": hour_start(F.col("hour")),
+                "step_km": F.coalesce(step_km, F.lit(0.0)),
+                "n_points": F.count("*").over(whole_track),
+                "most_stations": F.max("n_stations").over(whole_track),
+            }
+        )
+        .where((F.col("n_points") >= min_points) & (F.col("most_stations") >= min_stations))
         .select(
             F.first(F.concat_ws(" ", F.col("obs_hour").cast("string"), "station")).over(track).alias("track_id"),
             F.row_number().over(track).alias("point_no"),
-            F.count("*").over(whole_track).alias("n_points"),
-            "obs_hour",
-            "station",
-            "lat",
-            "lon",
-            "slp",
-            (F.col("step_km") / elapsed).alias("speed_kmh"),
-            (rounded(F.lag("slp").over(track) - F.col("slp")) / elapsed).alias("deepening"),
-            F.coalesce(F.sum("step_km").over(track), F.lit(0.0)).alias("path_km"),
+            *["n_points", "obs_hour", "lat", "lon", "station", "slp", "n_stations"],
+            *["speed_kmh", "heading", "deepening"],
+            rounded(F.sum("step_km").over(track), 1).alias("path_km"),
         )
-        .where(F.col("n_points") >= min_points)
+    )
+
+
+def _with_motion(points: DataFrame, track: WindowSpec) -> DataFrame:
+    """Smooth `lat` and `lon`, and add `speed_kmh`, `heading` and `deepening`, which are null for a lone point.
+
+    In a sparse network a centre lingers at one station and then leaps to the next. So all five are read off straight
+    lines fitted through the track's points within `SMOOTHING_HOURS`, which unlike means do not lag at a track's ends.
+    """
+    nearby = track.rangeBetween(-SMOOTHING_HOURS, SMOOTHING_HOURS)
+    fits = {f"{name}_rate": F.regr_slope(name, "hour").over(nearby) for name in (*AXES, "slp")}
+    fits |= {f"{name}_mean": F.avg(name).over(nearby) for name in (*AXES, "hour")}
+    fitted = [F.expr(f"{axis}_mean + coalesce({axis}_rate, 0) * (hour - hour_mean)") for axis in AXES]
+    east, north = east_and_north([F.col(f"{axis}_rate") for axis in AXES], F.col("lat"), F.col("lon"))
+    speed = rounded(F.hypot(east, north), 1)
+    heading = F.when(speed > 0, F.pmod(rounded(F.degrees(F.atan2(east, north)), 0), F.lit(360)))
+    return (
+        with_coordinates(points)
+        .withColumns(fits)
+        .withColumns({name: rounded(degrees, 4) for name, degrees in position_below(*fitted).items()})
+        .withColumns({"speed_kmh": speed, "heading": heading, "deepening": rounded(-F.col("slp_rate"), 4)})
     )
 
 
 def _centres(observations: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each hour's centres with `station`, `slp`, `lat` and `lon`.
+    """Each hour's centres with `station`, `slp`, `lat`, `lon` and the `n_stations` in the low around them.
 
     Stations are first reduced to the deepest of each cell of a coarse grid, so the comparisons in one hour are bounded
     by the size of the globe and not by the number of stations.
@@ -81,8 +106,9 @@ def _centres(observations: DataFrame, locations: DataFrame) -> DataFrame:
         .agg(
             F.min(F.struct("slp", "station", "lat", "lon")).alias("deepest"),
             F.struct(*[F.sum(weight * F.col(axis)).alias(axis) for axis in AXES]).alias("pull"),
+            F.count("*").alias("n_stations"),
         )
-        .select("hour", "deepest.*", "pull")
+        .select("hour", "deepest.*", "pull", "n_stations")
     )
     position = position_below(*[F.sum(f"other.pull.{axis}") for axis in AXES])
     return (
@@ -90,6 +116,7 @@ def _centres(observations: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy("hour", "station", "slp")
         .agg(
             F.min(F.struct("other.slp", "other.station"))["station"].alias("deepest_around"),
+            F.sum("other.n_stations").alias("n_stations"),
             *[rounded(degrees, 4).alias(name) for name, degrees in position.items()],
         )
         .where(F.col("station") == F.col("deepest_around"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aneroid.analysis import deliveries
 from aneroid.analysis.places import station_regions
-from aneroid.jobs import audits, backfill, dimensions, impact, ingest, publish, refresh, repair
+from aneroid.jobs import audits, backfill, dimensions, impact, ingest, publish, refresh, repair, summaries
 from aneroid.periods import Period
 from aneroid.plans.catalog import PLANS
 from aneroid.sources.database import SETTINGS_PREFIX, Database
@@ -163,13 +163,13 @@ def update_changes(warehouse: Warehouse, since: Period | None = None) -> None:
 @command
 def update_sketches(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """Renew the monthly distinct-count sketches, all of them or those of a reloaded period."""
-    return audits.update_month_sketches(warehouse, period)
+    return summaries.update_month_sketches(warehouse, period)
 
 
 @command
 def sample_readings(warehouse: Warehouse, size: int = 50) -> DataFrame:
     """Write a repeatable sample of readings per station and year as CSV."""
-    return audits.write_chart_sample(warehouse, size)
+    return summaries.write_chart_sample(warehouse, size)
 
 
 @command
@@ -230,9 +230,18 @@ def publish_table(warehouse: Warehouse, table: Table) -> None:
 
 
 @command
-def watch_downloads(warehouse: Warehouse, downloads: Downloads, every: str | None = None) -> None:
-    """Append station files to the raw layer as they appear: once, or with --every '5 minutes' for good."""
-    loading.ingest_files(downloads, warehouse, every).awaitTermination()
+def watch_downloads(
+    warehouse: Warehouse,
+    downloads: Downloads,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    load: bool = False,
+) -> None:
+    """Append new station files to the raw layer, and with --load to the observations too.
+
+    Like all watch commands, it ends once it has caught up unless given an interval such as --every '5 minutes'.
+    """
+    loading.ingest_files(downloads, warehouse, every, files_per_batch, load).awaitTermination()
 
 
 @command

@@ -22,9 +22,12 @@ def time_literal(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def utc_now() -> Column:
-    """The present UTC time as a constant, so that retried tasks stamp rows alike."""
-    return time_literal(datetime.now(UTC).replace(tzinfo=None).isoformat())
+def load_time() -> Column:
+    """The present UTC time, to be selected as a column. It is fixed here, so that retried tasks stamp rows alike.
+
+    A plain constant would be written into the generated code, which every year and batch would then compile anew.
+    """
+    return F.explode(F.array(time_literal(datetime.now(UTC).replace(tzinfo=None).isoformat())))
 
 
 def floor_div(number: Column, divisor: int) -> Column:

@@ -1,6 +1,7 @@
 """Geometry on a spherical Earth. Angles are degrees."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,3 +41,11 @@ def cartesian_km(lat: Column, lon: Column) -> dict[str, Column]:
 def position_below(x: Column, y: Column, z: Column) -> dict[str, Column]:
     """The lat and lon in the direction of a point given by `cartesian_km` or by any positive sum of such points."""
     return {"lat": F.degrees(F.atan2(z, F.hypot(x, y))), "lon": F.degrees(F.atan2(y, x))}
+
+
+def east_and_north(vector: Sequence[Column], lat: Column, lon: Column) -> tuple[Column, Column]:
+    """The parts of a vector in x, y and z that point east and north at a position."""
+    x, y, z = vector
+    lat, lon = F.radians(lat), F.radians(lon)
+    from_axis = x * F.cos(lon) + y * F.sin(lon)
+    return y * F.cos(lon) - x * F.sin(lon), z * F.cos(lat) - from_axis * F.sin(lat)

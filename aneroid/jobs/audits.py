@@ -1,15 +1,14 @@
-"""Audits and summaries that are kept in the warehouse, with their headline figures in the log."""
+"""Audits that are kept in the warehouse, with their headline figures in the log."""
 
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.analysis import deliveries, sketches
-from aneroid.periods import Period
+from aneroid.analysis import deliveries
 from aneroid.sources.downloads import Downloads
 from aneroid.warehouse import Warehouse
-from aneroid.warehouse.tables import CHART_SAMPLE, LOAD_COUNTS, MISSING_LOADS, MONTH_SKETCHES, OBSERVATIONS
+from aneroid.warehouse.tables import LOAD_COUNTS, MISSING_LOADS, OBSERVATIONS
 
 log = logging.getLogger(__name__)
 
@@ -37,24 +36,3 @@ def reconcile_load_counts(warehouse: Warehouse, downloads: Downloads) -> DataFra
             year.asDict(),
         )
     return counts
-
-
-def update_month_sketches(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
-    """Store the distinct-count sketches of all months, or renew those of a refreshed period only.
-
-    Returns the estimates per month, year and overall, derived from the stored sketches.
-    """
-    with warehouse.change() as change:
-        rows = sketches.month_sketches(change.read(OBSERVATIONS, period.months if period else None))
-        if period:
-            renewed = (F.col("obs_year") * 100 + F.col("obs_month")).isin(period.months)
-            rows = change.read(MONTH_SKETCHES).where(~renewed).unionByName(rows)
-        return sketches.distinct_estimates(change.replace(MONTH_SKETCHES, rows).rows)
-
-
-def write_chart_sample(warehouse: Warehouse, size: int = 50) -> DataFrame:
-    """Write an even sample of readings per station and year as CSV with a header, and return it."""
-    with warehouse.change() as change:
-        sample = change.replace(CHART_SAMPLE, sketches.even_sample(change.read(OBSERVATIONS), size)).rows
-    log.info("the sample is in %s", *change.folders(CHART_SAMPLE))
-    return sample

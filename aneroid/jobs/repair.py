@@ -59,12 +59,17 @@ def upsert_observations(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 def dedupe_observations(warehouse: Warehouse) -> DataFrame:
     """Keep only the last loaded row of each natural key, and move the others to `superseded_observations`.
 
-    Returns the kept rows with `n_versions` and `conflicting`.
+    Only months that hold repeats are rewritten. Returns the whole table with `n_versions` and `conflicting`.
     """
     with warehouse.change() as change:
-        written = change.replace(OBSERVATIONS, versions.screen_repeats(change.read(OBSERVATIONS)))
+        repeated = materialize(versions.repeated_reports(change.read(OBSERVATIONS)))
+        months = partitions_of(OBSERVATIONS, repeated)
+        untouched = change.read_without(OBSERVATIONS, months).withColumn("n_versions", F.lit(1))
+        screened = versions.screen_repeats(change.read(OBSERVATIONS, months), repeated)
+        written = change.replace(OBSERVATIONS, screened, months)
         change.append(SUPERSEDED_OBSERVATIONS, written.rejects)
-    return versions.with_conflicts(written.rows, written.rejects)
+    log.info("removed repeats from %d months", len(months))
+    return versions.with_conflicts(untouched.unionByName(written.rows), written.rejects)
 
 
 def compact(warehouse: Warehouse, table: Table, max_folders: int = 8) -> list[int]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from aneroid.operators.skew import SAMPLES_PER_SLICE, sample_if_skewed
+from aneroid.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.aneroid.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -87,7 +88,8 @@ def join_salted(
     `spread_by` rather than a random number, so a retried task deals its rows the same way.
     """
     slices = sample.groupBy(*key).agg(F.floor(F.count("*") / SAMPLES_PER_SLICE).alias("_slices"))
-    hot = F.broadcast(slices.where("_slices >= 2").select(*key, (F.col("_slices") * _SALTS_PER_SLICE).alias("_salts")))
+    hot = slices.where("_slices >= 2").select(*key, (F.col("_slices") * _SALTS_PER_SLICE).alias("_salts"))
+    hot = F.broadcast(materialize(hot))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = join_null_safe(rows, hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = join_null_safe(lookup, hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

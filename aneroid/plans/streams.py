@@ -16,6 +16,14 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.RAW_OBSERVATIONS).select(*RAW_COLUMNS, "file_year")
 
 
+def stream_files_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take station files as they appear through the raw layer into the observations table, in one commit per batch."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.trial_warehouse()
+    loading.ingest_files(inputs.downloads, warehouse, load=True).awaitTermination()
+    return warehouse.read(tables.OBSERVATIONS).select(*REPORT_COLUMNS)
+
+
 def stream_clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw reports as they land, and append each distinct one once."""
     inputs = Inputs(spark, data_dir)

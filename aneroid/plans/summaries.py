@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aneroid.analysis import sketches
-from aneroid.jobs import audits
+from aneroid.jobs import summaries
 from aneroid.plans.inputs import Inputs
 from aneroid.warehouse.tables import OBSERVATIONS
 
@@ -16,9 +16,9 @@ def approx_pressure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per month, and estimate distinct stations and station-hours from the stored sketches."""
-    return audits.update_month_sketches(Inputs(spark, data_dir).trial_warehouse(OBSERVATIONS))
+    return summaries.update_month_sketches(Inputs(spark, data_dir).trial_warehouse(OBSERVATIONS))
 
 
 def sample_for_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a repeatable sample of 50 readings per station and year as CSV, and return it."""
-    return audits.write_chart_sample(Inputs(spark, data_dir).trial_warehouse(OBSERVATIONS))
+    return summaries.write_chart_sample(Inputs(spark, data_dir).trial_warehouse(OBSERVATIONS))

@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let every year, batch and pass of a job reuse the code that was compiled for the first.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

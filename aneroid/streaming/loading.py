@@ -25,26 +25,30 @@ from aneroid.warehouse.tables import (
 
 
 def ingest_files(
-    downloads: Downloads, warehouse: Warehouse, every: str | None = None, files_per_batch: int | None = None
+    downloads: Downloads,
+    warehouse: Warehouse,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    load: bool = False,
 ) -> StreamingQuery:
-    """Append the records of each station file to the raw layer when the file appears, and quarantine its bad lines."""
+    """Append the records of each station file to the raw layer when the file appears, and quarantine its bad lines.
+
+    With `load`, the same commit also does what `append_distinct` does with them. A path is taken once, so a file that
+    is downloaded again needs `jobs.ingest.ingest_year` instead.
+    """
 
     def apply(change: Change, batch: DataFrame) -> None:
         written = change.append(RAW_OBSERVATIONS, station_files.screen(downloads.lines_of_batch(batch)))
         change.append(REJECTED_LINES, written.rejects)
+        if load:
+            _append_unseen(change, written.rows)
 
     return start_stream("ingest_files", downloads.watch(files_per_batch), warehouse, apply, every)
 
 
 def append_distinct(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Clean a stream of raw reports and append each distinct one to the observations table once."""
-
-    def apply(change: Change, batch: DataFrame) -> None:
-        reports = _clean_and_quarantine(change, batch)
-        new = versions.unseen(reports, _stored_at_same_times(change, reports))
-        change.append(OBSERVATIONS, as_new_rows(OBSERVATIONS, new))
-
-    return start_stream("append_distinct", raw, warehouse, apply, every)
+    return start_stream("append_distinct", raw, warehouse, _append_unseen, every)
 
 
 def keep_newest(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -64,6 +68,12 @@ def keep_newest(raw: DataFrame, warehouse: Warehouse, every: str | None = None)
     return start_stream("keep_newest", raw, warehouse, apply, every)
 
 
+def _append_unseen(change: Change, raw: DataFrame) -> None:
+    reports = _clean_and_quarantine(change, raw)
+    unseen = versions.unseen(reports, _stored_at_same_times(change, reports))
+    change.append(OBSERVATIONS, as_new_rows(OBSERVATIONS, unseen))
+
+
 def _clean_and_quarantine(change: Change, batch: DataFrame, *also: str) -> DataFrame:
     reports, rejects = cleaning.separate(materialize(cleaning.screen(batch, *also)))
     change.append(REJECTED_OBSERVATIONS, rejects)

@@ -1,12 +1,17 @@
 """Running a stream into the warehouse exactly once."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.scratch import scratch_scope
-from aneroid.warehouse import Change, Warehouse
+from aneroid.warehouse import Change, ConcurrentChange, Warehouse
+
+log = logging.getLogger(__name__)
+
+_RETRIES_AFTER_CONFLICT = 3
 
 
 def start_stream(
@@ -19,11 +24,12 @@ def start_stream(
     """Apply each batch of `stream` as one change of the warehouse.
 
     The batch's number is committed together with its rows, so a batch that Spark replays after a stop changes
-    nothing. The stream runs at an interval such as `every="1 minute"`, or by default takes what has arrived and ends.
-    Its checkpoint lies in the warehouse under its `name`.
+    nothing. A batch that collides with another job is applied again. The stream runs at an interval such as
+    `every="1 minute"`, or by default takes what has arrived and ends. Its checkpoint lies in the warehouse under its
+    `name`.
     """
 
-    def commit_batch(batch: DataFrame, number: int) -> None:
+    def commit(batch: DataFrame, number: int) -> None:
         with scratch_scope(), warehouse.change() as change:
             last = change.note(f"stream/{name}")
             if last is None or number > last:
@@ -35,9 +41,17 @@ def start_stream(
             else:
                 raise RuntimeError(f"the checkpoint of {name} is at batch {number}, behind the warehouse's {last}")
 
+    def commit_patiently(batch: DataFrame, number: int) -> None:
+        for _ in range(_RETRIES_AFTER_CONFLICT):
+            try:
+                return commit(batch, number)
+            except ConcurrentChange as conflict:
+                log.warning("%s applies batch %d again; %s", name, number, conflict)
+        return commit(batch, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(commit_batch)
+        stream.writeStream.foreachBatch(commit_patiently)
         .outputMode("update")
         .option("checkpointLocation", f"{warehouse.root.path}/_streams/{name}")
         .trigger(**trigger)

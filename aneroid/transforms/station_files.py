@@ -7,7 +7,7 @@ position and would swap values silently, so here every line is read by the heade
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.functions.clock import utc_now
+from aneroid.functions.clock import load_time
 from aneroid.functions.csv_lines import field_at, field_count, has_unclosed_quote, index_of, split_fields
 from aneroid.functions.parsing import first_failure
 from aneroid.functions.paths import year_of
@@ -73,7 +73,7 @@ def screen(lines: DataFrame, *also: str) -> DataFrame:
     return (
         parse_lines(lines)
         .where(F.col("is_record") | unusable)
-        .select(*RAW_COLUMNS, "file_year", utc_now().alias("landed_at"), *also, as_delivered.alias(REJECTED))
+        .select(*RAW_COLUMNS, "file_year", load_time().alias("landed_at"), *also, as_delivered.alias(REJECTED))
     )
 
 

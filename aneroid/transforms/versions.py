@@ -40,20 +40,23 @@ def unseen(reports: DataFrame, stored: DataFrame) -> DataFrame:
     return _count_on_both_sides(stored, reports).where("old = 0").select(*REPORT_COLUMNS)
 
 
-def screen_repeats(observations: DataFrame) -> DataFrame:
-    """Reject all but the row with the highest id of each natural key, naming that id as `superseded_by`.
+def repeated_reports(observations: DataFrame) -> DataFrame:
+    """The natural keys that have several rows, with their `n_versions` and their highest id as `superseded_by`.
 
-    Every row also gets its key's `n_versions`. A row without a station or a time cannot be matched with another.
-    Only keys are shuffled here, and normally only the few repeated ones are broadcast.
+    A row without a station or a time cannot be matched with another.
     """
-    repeated = (
+    return (
         observations.dropna(subset=["station", "obs_date"])
         .groupBy(*REPORT_KEY)
         .agg(F.max("id").alias("superseded_by"), F.count("*").alias("n_versions"))
         .where("n_versions > 1")
     )
+
+
+def screen_repeats(observations: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Give every row its key's `n_versions`, and reject those that `repeated_reports` shows to be superseded."""
     superseded = F.when(F.col("id") != F.col("superseded_by"), F.struct(*observations.columns, "superseded_by"))
-    return join_lookup(observations, materialize(repeated), REPORT_KEY, "left", null_safe=True).select(
+    return join_lookup(observations, repeated, REPORT_KEY, "left", null_safe=True).select(
         *observations.columns, F.coalesce("n_versions", F.lit(1)).alias("n_versions"), superseded.alias(REJECTED)
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.functions.clock import utc_now
+from aneroid.functions.clock import load_time
 from aneroid.operators.joins import join_null_safe
 from aneroid.scratch import materialize
 from aneroid.warehouse.layout import Table
@@ -14,7 +14,7 @@ from aneroid.warehouse.store import Change
 
 def as_new_rows(table: Table, rows: DataFrame) -> DataFrame:
     """Stamp rows with the load time, and leave their id open for the warehouse to assign."""
-    return rows.withColumns({table.serial: F.lit(None).cast("long"), "loaded_at": utc_now()})
+    return rows.withColumns({table.serial: F.lit(None).cast("long"), "loaded_at": load_time()})
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list[int] | None:

@@ -35,9 +35,9 @@ ODD_NUMBERS = ["", " ", "NaN", "5d", "1e3", ".5", "5.", "+", "--1", "1 2", "\t12
 STRAY_PATHS = ["2024/a.old.csv", "2024/a.csv.bak", "2024/a.CSV", "2024/old/a.csv", "temp/a.csv", "2024_old/a.csv", "a"]
 
 
-def awkward_tables() -> dict[str, list]:
+def awkward_tables(seed: int = 7) -> dict[str, list]:
     """Rows for every input table, by its name."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     raw = _raw_reports(chance)
     return {
         "observations": _observations(chance),

@@ -18,12 +18,13 @@ from tests.support import AS_FOR_LARGE_DATA, Stopped, write_inputs
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session. Its time zone has daylight saving, so any time that passes through the zone fails a test."""
+    """A local session that retries a failed task. Its zone has daylight saving, to expose any shifted time."""
     session = build_session(
         "aneroid-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.ui.showConsoleProgress": "false",

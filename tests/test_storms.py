@@ -44,17 +44,25 @@ def tracks_of(result):
 
 def test_two_lows_give_two_tracks_with_their_path_speed_and_deepening(spark):
     observations, locations = weather(lows=[-40, 50])
-    result = storm_tracks(frame(spark, OBSERVATIONS, observations), frame(spark, LOCATIONS, locations), min_points=1)
+    given = frame(spark, OBSERVATIONS, observations), frame(spark, LOCATIONS, locations)
+    result = storm_tracks(*given, min_points=1, min_stations=1)
     tracks = sorted(tracks_of(result), key=lambda track: track.lat.mean())
 
     assert [len(track) for track in tracks] == [HOURS, HOURS]
     for track, lat in zip(tracks, [-40, 50]):
         misses = [distance_km(position, centre(lat, hour)) for hour, position in enumerate(zip(track.lat, track.lon))]
         assert max(misses) < 60
-        assert track.speed_kmh.mean() == pytest.approx(distance_km(centre(lat, 0), centre(lat, 1)), rel=0.15)
+        assert track.speed_kmh.to_numpy() == pytest.approx(distance_km(centre(lat, 0), centre(lat, 1)), rel=0.15)
+        assert track.heading.to_numpy() == pytest.approx(90, abs=3)
         assert track.deepening.mean() == pytest.approx(0.01, abs=0.002)
 
 
+def test_a_barometer_that_reads_low_alone_is_no_storm(spark):
+    readings = [observation(hour, START + timedelta(hours=hour), station="0", slp=29.0) for hour in range(HOURS)]
+    locations = frame(spark, LOCATIONS, [{"location_id": 0, "station": "0", "lat": 40.0, "lon": 5.0}])
+    assert storm_tracks(frame(spark, OBSERVATIONS, readings), locations).isEmpty()
+
+
 def test_tracks_run_forwards_through_lows_and_share_no_point(spark, data_dir):
     tracks = tracks_of(spatial.storm_tracks(spark, data_dir))
     points = [point for track in tracks for point in zip(track.station, track.obs_hour)]

@@ -10,9 +10,10 @@ from aneroid.scratch import shared_folder
 from aneroid.sources.downloads import CsvFolder
 from aneroid.sources.streams import parquet_stream
 from aneroid.streaming import alerts, loading, monitors
+from aneroid.streaming.runner import start_stream
 from aneroid.warehouse import tables
 from tests.awkward import awkward_files, awkward_tables
-from tests.support import assert_matches_sql, at, observation, raw_report, rows_of, write_files, write_parquet
+from tests.support import assert_matches_sql, at, observation, raw_report, rows_of, store, write_files, write_parquet
 
 RAW, CLEAN = tables.RAW_OBSERVATIONS, tables.OBSERVATIONS
 
@@ -79,13 +80,14 @@ def test_station_files_are_taken_once_as_they_appear(spark, warehouse, tmp_path,
 
     def download_and_run(some_files):
         downloads = CsvFolder(spark, write_files(tmp_path / "downloads", dict(some_files)))
-        loading.ingest_files(downloads, warehouse).awaitTermination()
+        loading.ingest_files(downloads, warehouse, load=True).awaitTermination()
 
     download_and_run(files[0::3])
     with stopped_before_commit():
         download_and_run(files[1::3])
     download_and_run(files[2::3])
     assert_matches_sql(warehouse.read(RAW).select(*RAW_COLUMNS, "file_year"), "stream_ingest_files", awkward_dir)
+    assert_matches_sql(warehouse.read(CLEAN).select(*REPORT_COLUMNS), "stream_files_to_observations", awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -101,6 +103,19 @@ def test_a_batch_replayed_after_its_commit_counts_once(feed, warehouse, stopped_
     assert rows_of(warehouse.read(result), "n_reports") == [(2,)]
 
 
+def test_a_batch_that_collides_with_another_job_is_applied_again(feed, warehouse):
+    def append_while_another_job_commits(change, batch):
+        change.append(CLEAN, batch)
+        if not warehouse.exists():
+            store(warehouse, CLEAN, [observation(1, "2024-08-01")])
+
+    def job(rows, target):
+        return start_stream("copy", rows, target, append_while_another_job_commits)
+
+    feed(job, CLEAN, [observation(2, "2024-09-01")])
+    assert rows_of(warehouse.read(CLEAN), "id") == [(1,), (2,)]
+
+
 def test_a_late_report_joins_two_sessions_across_a_year_end(feed, warehouse):
     feed(monitors.station_sessions, CLEAN, [observation(1, "2023-12-31 22:00"), observation(2, "2024-01-01 02:00")])
     assert warehouse.read(tables.STATION_SESSIONS).count() == 2

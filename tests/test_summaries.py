@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from aneroid.analysis.sketches import even_sample
-from aneroid.jobs.audits import update_month_sketches
+from aneroid.jobs.summaries import update_month_sketches
 from aneroid.periods import Period
 from aneroid.plans import summaries
 from aneroid.plans.inputs import Inputs

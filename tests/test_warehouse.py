@@ -3,10 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from aneroid.jobs.repair import compact
-from aneroid.schemas import SchemaMismatch
-from aneroid.warehouse import ConcurrentChange, Warehouse
+from aneroid.schemas import LONG, SchemaMismatch, schema
+from aneroid.warehouse import ConcurrentChange, Table, Warehouse
 from aneroid.warehouse.tables import OBSERVATIONS, REGIONS, WATCHED_STATIONS
 from tests.support import Stopped, frame, observation, rows_of, store, write_parquet
 
@@ -72,6 +73,20 @@ def test_a_failed_change_leaves_no_trace_in_any_table(spark, warehouse):
     assert not after.has(WATCHED_STATIONS) and after.note("progress") is None
 
 
+def test_tasks_that_die_halfway_and_are_retried_write_each_row_once(spark, warehouse):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor is lost")
+
+    table = Table("numbered", schema((("id", "value"), LONG)), serial="id")
+    rows = spark.range(0, 30_000, numPartitions=2).selectExpr("bigint(null) AS id", "id AS value")
+    with warehouse.change() as change:
+        change.append(table, rows.mapInArrow(die_on_first_attempt, table.schema))
+    counts = warehouse.read(table).selectExpr("count(*)", "count(DISTINCT id)", "count(DISTINCT value)")
+    assert rows_of(counts) == [(30_000, 30_000, 30_000)]
+
+
 def test_jobs_may_overlap_unless_they_change_the_same_table(spark, warehouse):
     with warehouse.change() as change:
         change.replace(WATCHED_STATIONS, frame(spark, WATCHED_STATIONS, [("first",)]))
