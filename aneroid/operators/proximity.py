@@ -1,94 +1,89 @@
 """Exact searches for near points on the sphere that never compare all pairs.
 
-Points are rows of `point` (a unique id), `lat` and `lon`.
+Points are rows of `point` (a unique id), `lat` and `lon`. They are read several times and should be materialized.
 """
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.functions.geo import AXES, cartesian_km, distance_km
+from aneroid.operators.joins import join_lookup
 from aneroid.operators.selection import top_rows
 from aneroid.scratch import materialize
 
-# Edge lengths of nested cubic cells, from the eight octants of the globe down to half a metre.
-_EDGES_KM = tuple(8192 / 4**level for level in range(13))
-_OCTANTS = [(x, y, z) for x in (-1, 0) for y in (-1, 0) for z in (-1, 0)]
-_POINTS_PER_LEAF = 48
+# Edge lengths of nested cubic cells, down to half a metre. A cell of infinite edge holds everything.
+_EDGES_KM = tuple(2048 / 4**level for level in range(12))
+
+# Origins search together in cells this many times finer than those of the targets, which blurs distances only a little.
+_FINER = 4
+
+# A search stops descending once it is left with this few targets, and measures the distance to each.
+FEW_TARGETS = 128
 
 # Distances tie when they agree to the metre, so a cell this much too far away may still hold a winner.
 _TIE_KM = 0.002
 
 
-def nearest(origins: DataFrame, targets: DataFrame, count: int, within: Sequence[str] = ()) -> DataFrame:
+def nearest(
+    origins: DataFrame, targets: DataFrame, count: int, within: Sequence[str] = (), spread_km: float = math.inf
+) -> DataFrame:
     """The `count` nearest targets of each origin, at any distance, other than the origin itself.
 
     Only targets that agree with the origin in the `within` columns qualify. Distances are compared in whole metres,
     and ties go to the smaller id. The result has the `within` columns, `point`, `place`, `neighbour` and
-    `distance_km`.
+    `distance_km`. If each group's targets lie within about `spread_km`, saying so saves time.
 
-    Each origin descends through ever finer cells of targets. At every level the cells' counts and extents bound the
-    distance of its last neighbour, and cells beyond that bound are not opened. An origin far from a dense cluster
+    Origins descend through ever finer cells of targets. At every level the cells' counts and extents bound the
+    distance of the last neighbour, and cells beyond that bound are not opened. An origin far from a dense cluster
     thus opens only the cluster's near edge.
     """
     # One more than asked for, since the origin may be among the targets. Of the targets at one position only that
     # many can ever place.
-    needed = count + 1
-    targets = top_rows(targets, [*within, "lat", "lon"], ["point"], needed).select(*within, "point", "lat", "lon")
-    targets = materialize(with_coordinates(targets))
-    edges = _edges_down_to_leaves(targets, within)
-
-    octants = F.array(*[_cell_id([F.lit(sign).cast("long") for sign in octant]) for octant in _OCTANTS])
-    frontier = with_coordinates(origins.select(*within, "point", "lat", "lon")).withColumn("cell", F.explode(octants))
-    for edge, inner_edge in zip(edges, edges[1:]):
-        inner_cells = targets.groupBy(*within, cell(edge).alias("cell"), cell(inner_edge).alias("inner")).agg(
-            F.count("*").alias("n_points"), *_extent()
-        )
-        frontier = (
-            _within_reach(frontier.join(inner_cells, [*within, "cell"]), [*within, "point"], needed)
-            .withColumn("cell", F.col("inner"))
-            .select(*frontier.columns)
-        )
-
-    leaves = targets.select(*within, cell(edges[-1]).alias("cell"), F.struct("point", "lat", "lon").alias("target"))
-    distance = distance_km(F.col("lat"), F.col("lon"), F.col("target.lat"), F.col("target.lon"))
+    needed, columns = count + 1, [*within, "point", "lat", "lon"]
+    targets = top_rows(targets, [*within, "lat", "lon"], ["point"], needed)
+    targets = materialize(with_coordinates(targets.select(*columns)))
+    origins = with_coordinates(origins.select(*columns))
+    levels = _descend(origins, targets, within, needed, [edge for edge in _EDGES_KM if edge < spread_km])
     pairs = (
-        frontier.join(leaves, [*within, "cell"])
-        .select(*within, "point", F.col("target.point").alias("neighbour"), distance.alias("distance_km"))
+        _pair_points(origins, targets, within, levels)
         .where(F.col("point") != F.col("neighbour"))
+        .withColumn("distance_km", distance_km(*map(F.col, ["lat", "lon", "their_lat", "their_lon"])))
     )
-    order = [F.floor(F.col("distance_km") * 1000 + 0.5), "neighbour"]
-    placed = top_rows(pairs, [*within, "point"], order, count)
+    placed = top_rows(pairs, ["point", *within], [F.floor(F.col("distance_km") * 1000 + 0.5), "neighbour"], count)
     return placed.select(*within, "point", "place", "neighbour", "distance_km")
 
 
 def links_within(points: DataFrame, radius_km: float) -> DataFrame:
     """Links that connect the same points as all pairs at most `radius_km` apart do, but linear in number.
 
-    Points share a cell only if they are certainly in range, so each links just to its cell's first point. It also
-    links to the nearest point of each cell around it, if that is in range. The radius should be small against the
-    globe.
+    Points share a cell only if they are certainly in range of each other. So a point needs just one link to each cell
+    around it: to any point of a cell that is wholly in range, else to the nearest if that is. The radius should be
+    small against the globe.
     """
-    edge = 0.99 * radius_km / math.sqrt(3)
+    edge = 0.98 * radius_km / math.sqrt(3)
     area_edge = 4 * edge
-    points = materialize(with_coordinates(points).withColumn("own_cell", cell(edge)))
+    points = with_coordinates(points).withColumn("own_cell", cell(edge))
     cells = points.groupBy(cell(area_edge).alias("area"), F.col("own_cell").alias("near_cell")).agg(
-        F.min("point").alias("first_point"), *_extent()
+        F.min("point").alias("first_point"), *_extent("other")
     )
     in_reach = materialize(
         points.withColumn("area", F.explode(cells_in_reach(area_edge, radius_km)))
         .join(cells, "area")
+        .withColumns({f"own_{end}_{axis}": F.col(axis) for end in ("min", "max") for axis in AXES})
         .where((F.col("own_cell") <= F.col("near_cell")) & (_nearest_km() <= radius_km + _TIE_KM))
-        .select("point", "lat", "lon", "own_cell", "near_cell", "first_point")
+        .select("point", "lat", "lon", "near_cell", "first_point", (_farthest_km() < 0.99 * radius_km).alias("wholly"))
     )
-    at_home = F.col("own_cell") == F.col("near_cell")
-    across = nearest(in_reach.where(~at_home), points.withColumnRenamed("own_cell", "near_cell"), 1, ["near_cell"])
+    targets = points.withColumnRenamed("own_cell", "near_cell")
     return (
-        across.where(F.col("distance_km") <= radius_km)
+        nearest(in_reach.where("NOT wholly"), targets, 1, within=["near_cell"], spread_km=edge / 2)
+        .where(F.col("distance_km") <= radius_km)
         .select("point", "neighbour")
-        .union(in_reach.where(at_home).select("point", "first_point"))
+        .union(in_reach.where("wholly").select("point", "first_point"))
     )
 
 
@@ -97,63 +92,89 @@ def with_coordinates(points: DataFrame) -> DataFrame:
     return points.withColumns(cartesian_km(F.col("lat"), F.col("lon")))
 
 
-def cell(edge_km: float | Column) -> Column:
-    """The cubic cell with this edge length that holds the row's point."""
-    return _cell_id([F.floor(F.col(axis) / edge_km) for axis in AXES])
+def cell(edge_km: float | str, shift_km: Sequence[float] = (0, 0, 0)) -> Column:
+    """The cubic cell that holds the row's point, or the point shifted along each axis. The edge is a number or SQL."""
+    edge = edge_km if isinstance(edge_km, str) else f"double('{edge_km}')"
+    indexes = [f"floor(({axis} + {shift}D) / ({edge})) AS {axis}" for axis, shift in zip(AXES, shift_km)]
+    return F.expr(f"struct({', '.join(indexes)})")
 
 
 def cells_in_reach(edge_km: float, radius_km: float) -> Column:
     """The up to eight cells that hold everything within the radius of the row's point."""
     if edge_km < 2 * radius_km:
         raise ValueError("cells must be at least twice as wide as the radius")
-    corners = [
-        _cell_id([F.floor((F.col(axis) + (2 * sign + 1) * radius_km) / edge_km) for axis, sign in zip(AXES, octant)])
-        for octant in _OCTANTS
-    ]
-    return F.array_distinct(F.array(*corners))
-
-
-def _cell_id(indexes: Sequence[Column]) -> Column:
-    return F.struct(*[index.alias(axis) for axis, index in zip(AXES, indexes)])
-
-
-def _edges_down_to_leaves(targets: DataFrame, within: Sequence[str]) -> Sequence[float]:
-    """The cell sizes down to the first at which no cell holds more targets than may be compared directly."""
-    finest_crowded = (
-        targets.select("*", F.posexplode(F.lit(list(_EDGES_KM))).alias("level", "edge"))
-        .groupBy(*within, "level", cell(F.col("edge")))
-        .count()
-        .where(F.col("count") > _POINTS_PER_LEAF)
-        .agg(F.max("level"))
-        .first()[0]
+    return F.array_distinct(F.array(*[cell(edge_km, shift) for shift in product((-radius_km, radius_km), repeat=3)]))
+
+
+def _descend(
+    origins: DataFrame, targets: DataFrame, within: Sequence[str], needed: int, edges: Sequence[float]
+) -> dict[float, DataFrame]:
+    """By cell size, the searches that end there: pairs of an `own` cell and an `other` that may hold its neighbours."""
+    edge, levels = math.inf, {}
+    whole = [cell(edge).alias(side) for side in ("own", "other")]
+    pairs = targets.groupBy(*within, *whole).agg((F.count("*") <= FEW_TARGETS).alias("done"))
+    for inner in edges:
+        unfinished = pairs.where("NOT done")
+        if unfinished.isEmpty():
+            break
+        levels[edge] = pairs.where("done")
+        own_parts = _inner_cells(origins, "own", within, edge / _FINER, inner / _FINER)
+        other_parts = _inner_cells(targets, "other", within, edge, inner)
+        opened = unfinished.join(other_parts, [*within, "other"]).repartition(*within, "own")
+        edge, pairs = inner, materialize(_within_reach(opened.join(own_parts, [*within, "own"]), within, needed))
+    return levels | {edge: pairs}
+
+
+def _pair_points(
+    origins: DataFrame, targets: DataFrame, within: Sequence[str], levels: dict[float, DataFrame]
+) -> DataFrame:
+    """Each origin with every target in the cells at which its search ended."""
+    cell_pairs = reduce(lambda a, b: a.union(b), [rows.withColumn("edge", F.lit(km)) for km, rows in levels.items()])
+    edges = F.explode(F.lit(list(levels)))
+    seeking = origins.withColumn("edge", edges).withColumn("own", cell(f"edge / {_FINER}"))
+    offered = (
+        targets.withColumn("edge", edges)
+        .withColumn("other", cell("edge"))
+        .selectExpr(*within, "edge", "other", "point AS neighbour", "lat AS their_lat", "lon AS their_lon")
+    )
+    routed = join_lookup(seeking, cell_pairs, [*within, "edge", "own"], spread_by="point")
+    return join_lookup(routed, offered, [*within, "edge", "other"], spread_by="point")
+
+
+def _inner_cells(points: DataFrame, side: str, within: Sequence[str], edge: float, inner: float) -> DataFrame:
+    """The occupied cells of size `inner`, each with its count, its extent and the cell of size `edge` around it."""
+    cells = points.groupBy(*within, cell(edge).alias(side), cell(inner).alias(f"{side}_inner"))
+    return cells.agg(F.count("*").alias(f"{side}_count"), *_extent(side))
+
+
+def _within_reach(candidates: DataFrame, within: Sequence[str], needed: int) -> DataFrame:
+    """Of pairs of inner cells, keep those that begin inside the smallest radius known to hold `needed` targets."""
+    outwards = Window.partitionBy(*within, "own", "own_inner").orderBy("farthest")
+    all_cells = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        candidates.withColumns({"nearest": _nearest_km(), "farthest": _farthest_km()})
+        .withColumn("enough", F.sum("other_count").over(outwards) >= needed)
+        .withColumn("reach", F.min(F.when(F.col("enough"), F.col("farthest"))).over(all_cells))
+        .where(F.col("reach").isNull() | (F.col("nearest") <= F.col("reach") + _TIE_KM))
+        .withColumn("done", F.sum("other_count").over(all_cells) <= FEW_TARGETS)
+        .selectExpr(*within, "own_inner AS own", "other_inner AS other", "done")
     )
-    return _EDGES_KM[: 1 if finest_crowded is None else finest_crowded + 2]
 
 
-def _extent() -> list[Column]:
+def _extent(side: str) -> list[Column]:
     """Aggregates for the box around a cell's points."""
-    return [F.min(axis).alias(f"min_{axis}") for axis in AXES] + [F.max(axis).alias(f"max_{axis}") for axis in AXES]
+    return [F.expr(f"{end}({axis}) AS {side}_{end}_{axis}") for end in ("min", "max") for axis in AXES]
 
 
 def _nearest_km() -> Column:
-    """The straight line from the row's point to the nearest spot of the box."""
-    gaps = [F.greatest(F.col(f"min_{a}") - F.col(a), F.col(a) - F.col(f"max_{a}"), F.lit(0.0)) for a in AXES]
-    return F.sqrt(sum(gap * gap for gap in gaps))
+    """The shortest straight line between the own box and the other."""
+    return _length([f"greatest(other_min_{a} - own_max_{a}, own_min_{a} - other_max_{a}, 0)" for a in AXES])
 
 
 def _farthest_km() -> Column:
-    """The straight line from the row's point to the farthest corner of the box."""
-    spans = [F.greatest(F.col(a) - F.col(f"min_{a}"), F.col(f"max_{a}") - F.col(a)) for a in AXES]
-    return F.sqrt(sum(span * span for span in spans))
+    """The longest straight line between the own box and the other."""
+    return _length([f"greatest(other_max_{a} - own_min_{a}, own_max_{a} - other_min_{a})" for a in AXES])
 
 
-def _within_reach(candidates: DataFrame, origin: Sequence[str], needed: int) -> DataFrame:
-    """Keep the cells that begin inside the smallest radius known to hold `needed` targets."""
-    outwards = Window.partitionBy(*origin).orderBy("farthest")
-    all_cells = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        candidates.withColumns({"nearest": _nearest_km(), "farthest": _farthest_km()})
-        .withColumn("enough", F.sum("n_points").over(outwards) >= needed)
-        .withColumn("reach", F.min(F.when(F.col("enough"), F.col("farthest"))).over(all_cells))
-        .where(F.col("reach").isNull() | (F.col("nearest") <= F.col("reach") + _TIE_KM))
-    )
+def _length(sides: Sequence[str]) -> Column:
+    return F.sqrt(F.expr(" + ".join(f"pow({side}, 2)" for side in sides)))

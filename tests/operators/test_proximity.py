@@ -4,12 +4,20 @@ import math
 import random
 from itertools import combinations
 
+import pytest
+
+from aneroid.operators import proximity
 from aneroid.operators.proximity import links_within, nearest
 from tests.support import assert_same_rows, connected_sets, distance_km, frame, rows_of
 
 COLUMNS = "point int, lat double, lon double"
 
 
+@pytest.fixture(params=[proximity.FEW_TARGETS, 2], ids=["stopping early", "descending fully"])
+def depth(request, monkeypatch):
+    monkeypatch.setattr(proximity, "FEW_TARGETS", request.param)
+
+
 def scattered_points():
     """Points all over the globe, in a dense cluster, on one spot, around a pole and along the date line."""
     chance = random.Random(11)
@@ -28,7 +36,7 @@ def nearest_by_all_pairs(origins, targets, count):
         yield from ((point, place, other, km) for place, (km, other) in enumerate(others[:count], 1))
 
 
-def test_the_nearest_are_found_at_any_distance(spark):
+def test_the_nearest_are_found_at_any_distance(spark, depth):
     points = scattered_points()
     targets = points[::2]
     found = nearest(frame(spark, COLUMNS, points), frame(spark, COLUMNS, targets), 5)
@@ -48,7 +56,7 @@ def test_targets_of_another_group_do_not_count(spark):
     assert rows_of(nearest(given, given, 1, within=["week"]), "point", "neighbour") == [(1, 3), (3, 1)]
 
 
-def test_few_links_connect_what_all_close_pairs_connect(spark):
+def test_few_links_connect_what_all_close_pairs_connect(spark, depth):
     points = scattered_points()
     close_pairs = [(a[0], b[0]) for a, b in combinations(points, 2) if distance_km(a[1:], b[1:]) <= 1]
     links = rows_of(links_within(frame(spark, COLUMNS, points), 1.0))
