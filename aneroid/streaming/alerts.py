@@ -11,7 +11,7 @@ from aneroid.scratch import materialize
 from aneroid.streaming.runner import start_stream
 from aneroid.transforms.cleaning import clean
 from aneroid.warehouse import Change, Warehouse
-from aneroid.warehouse.edits import partitions_of
+from aneroid.warehouse.edits import partitions_of, read_during
 from aneroid.warehouse.tables import PRESSURE_ALERTS, TIMELY_PRESSURES, TOO_LATE_FOR_ALERTS
 
 # A report that lands more than this many hours after it was made is late.
@@ -30,7 +30,7 @@ def is_timely() -> Column:
 def pressure_alerts(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `pressure_alerts` at one row per spell of fast-falling pressure. Late reports are set aside.
 
-    An alert is written by the first batch that shows the fall. Each batch judges anew the station-days that its
+    An alert is written by the first batch that shows the fall. Each batch judges anew the station-hours that its
     reports can affect, so a later report may still move or withdraw an alert, and the outcome does not depend on how
     reports were batched.
     """
@@ -56,35 +56,29 @@ def spell_starts(reports: DataFrame) -> DataFrame:
         .where(F.col("change_3h") <= MARKED_FALL[_CHANGE_HOURS])
         .withColumn("fall_before", hours_away("change_3h", -1))
         .where(F.col("fall_before").isNull())
-        .select("station", hour_start(F.col("hour")).alias("obs_hour"), "slp", "change_3h")
+        .select(*PRESSURE_ALERTS.columns)
     )
 
 
 def _last_of_each_hour(reports: DataFrame) -> DataFrame:
     """Each station's latest report in each clock hour, the one with the lowest pressure if tied."""
-    return per_hour(reports, obs_date=F.max("obs_date"), slp=F.max_by("slp", F.struct("obs_date", -F.col("slp"))))
+    latest = per_hour(reports, obs_date=F.max("obs_date"), slp=F.max_by("slp", F.struct("obs_date", -F.col("slp"))))
+    return latest.withColumn("obs_hour", hour_start(F.col("hour")))
 
 
 def _revise_alerts(change: Change, news: DataFrame) -> None:
-    """Replace the alerts of the station-days that can look back on one of the new reports."""
-    day = ["station", "day"]
-    affected = materialize(_days_at(news, [0, _LOOK_BACK_HOURS]))
-    context = materialize(_days_at(affected, [-_LOOK_BACK_HOURS, 0]))
-    history = change.read(TIMELY_PRESSURES, partitions_of(TIMELY_PRESSURES, context))
-    fresh = spell_starts(_with_day(history, "obs_date").join(context, day, "left_semi"))
+    """Replace the alerts of the station-hours that can look back on one of the new pressures."""
+    key = ["station", "obs_hour"]
+    affected = materialize(_hours_around(news, 0, _LOOK_BACK_HOURS).distinct())
+    context = _hours_around(news, -_LOOK_BACK_HOURS, _LOOK_BACK_HOURS)
+    revised = spell_starts(read_during(change, TIMELY_PRESSURES, context, "obs_hour")).join(affected, key, "left_semi")
 
-    months = partitions_of(TIMELY_PRESSURES, affected)
-    kept = _with_day(change.read(PRESSURE_ALERTS, months), "obs_hour").join(affected, day, "left_anti")
-    revised = _with_day(fresh, "obs_hour").join(affected, day, "left_semi")
-    change.replace(PRESSURE_ALERTS, kept.unionByName(revised).drop("day"), months)
+    months = partitions_of(PRESSURE_ALERTS, affected)
+    kept = change.read(PRESSURE_ALERTS, months).join(affected, key, "left_anti")
+    change.replace(PRESSURE_ALERTS, kept.unionByName(revised), months)
 
 
-def _days_at(rows: DataFrame, offsets: list[int]) -> DataFrame:
-    """The distinct station-days at these numbers of hours from the rows' times, with their midnight as `obs_date`."""
-    days = F.array(*[(F.col("obs_date") + hours(offset)).cast("date") for offset in offsets])
-    distinct = rows.select("station", F.explode(days).alias("day")).distinct()
-    return distinct.withColumn("obs_date", F.col("day").cast("timestamp_ntz"))
-
-
-def _with_day(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("day", F.col(time).cast("date"))
+def _hours_around(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """Each row's `station` with every `obs_hour` from `first` to `last` hours after its own."""
+    steps = rows.withColumn("step", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    return steps.select("station", (F.col("obs_hour") + hours(F.col("step"))).alias("obs_hour"))

@@ -1,7 +1,7 @@
 """Streams that load the warehouse: files into the raw layer, and raw reports into observations.
 
 Reports may be any amount late, so no watermark could ever release state. Instead of keeping all history in a state
-store, each batch is checked against the stored months that it touches.
+store, each batch is checked against the stored rows of the times that it covers.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from aneroid.sources.downloads import Downloads
 from aneroid.streaming.runner import start_stream
 from aneroid.transforms import cleaning, station_files, versions
 from aneroid.warehouse import Change, Warehouse
-from aneroid.warehouse.edits import as_new_rows, partitions_of
+from aneroid.warehouse.edits import as_new_rows, read_during, upsert
 from aneroid.warehouse.tables import (
     NEWEST_OBSERVATIONS,
     OBSERVATIONS,
@@ -55,15 +55,13 @@ def keep_newest(raw: DataFrame, warehouse: Warehouse, every: str | None = None)
     """Keep `newest_observations` at the last-landed version of every report, in whatever order versions are read."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        newest, months = versions.newest_versions(_clean_and_quarantine(change, batch, "landed_at")), None
+        newest = versions.newest_versions(_clean_and_quarantine(change, batch, "landed_at"))
         if change.has(NEWEST_OBSERVATIONS):
             incoming = materialize(newest)
-            months = partitions_of(NEWEST_OBSERVATIONS, incoming)
-            stored = change.read(NEWEST_OBSERVATIONS, months)
-            rivals = join_null_safe(stored, incoming, REPORT_KEY, "left_semi")
-            unrivalled = join_null_safe(stored, incoming, REPORT_KEY, "left_anti")
-            newest = versions.newest_versions(rivals.unionByName(incoming)).unionByName(unrivalled)
-        change.replace(NEWEST_OBSERVATIONS, newest, months)
+            stored = read_during(change, NEWEST_OBSERVATIONS, incoming)
+            rivals = materialize(join_null_safe(stored, incoming, REPORT_KEY, "left_semi"))
+            newest = versions.newest_versions(rivals.unionByName(incoming)).select(*rivals.columns).subtract(rivals)
+        upsert(change, NEWEST_OBSERVATIONS, newest, REPORT_KEY)
 
     return start_stream("keep_newest", raw, warehouse, apply, every)
 
@@ -85,5 +83,5 @@ def _stored_at_same_times(change: Change, reports: DataFrame) -> DataFrame:
     if not change.has(OBSERVATIONS):
         return reports.limit(0)
     instants = materialize(reports.select("station", "obs_date").distinct())
-    stored = change.read(OBSERVATIONS, partitions_of(OBSERVATIONS, instants))
+    stored = read_during(change, OBSERVATIONS, instants)
     return join_lookup(stored, instants, instants.columns, "left_semi", null_safe=True)

@@ -17,7 +17,7 @@ from aneroid.streaming.alerts import is_timely
 from aneroid.streaming.runner import start_stream
 from aneroid.transforms.cleaning import raw_time
 from aneroid.warehouse import Change, Table, Warehouse
-from aneroid.warehouse.edits import partitions_of, upsert
+from aneroid.warehouse.edits import read_during, upsert
 from aneroid.warehouse.tables import (
     LATE_PERIODS,
     LATEST_CONDITIONS,
@@ -87,8 +87,8 @@ def region_hours(
         has_history = change.has(STATION_HOUR_TOTALS)
         totals = change.append(STATION_HOUR_TOTALS, placed.select(*STATION_HOUR_TOTALS.columns)).rows
         if has_history:
-            months = partitions_of(STATION_HOUR_TOTALS, totals)
-            totals = change.read(STATION_HOUR_TOTALS, months).join(totals.select(*key).distinct(), key, "left_semi")
+            touched = totals.select(*key).distinct()
+            totals = read_during(change, STATION_HOUR_TOTALS, totals, "obs_hour").join(touched, key, "left_semi")
         figures = totals.groupBy(*key).agg(
             F.sum("n_readings").alias("n_readings"),
             F.count_distinct("station").alias("n_stations"),

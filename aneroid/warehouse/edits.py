@@ -1,4 +1,4 @@
-"""Row-level edits of tables that rewrite only the partitions concerned."""
+"""Row-level edits of tables that read and rewrite only the parts concerned."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from aneroid.functions.clock import load_time
 from aneroid.operators.joins import join_null_safe
 from aneroid.scratch import materialize
 from aneroid.warehouse.layout import Table
-from aneroid.warehouse.store import Change
+from aneroid.warehouse.store import Change, Snapshot
 
 
 def as_new_rows(table: Table, rows: DataFrame) -> DataFrame:
@@ -21,18 +21,32 @@ def partitions_of(table: Table, rows: DataFrame) -> list[int] | None:
     """The partitions that `rows` fall into, at most one per calendar month; None for an undivided table."""
     if not table.partitioning:
         return None
-    return sorted(row[0] for row in rows.select(table.partitioning.number()).distinct().collect())
+    return sorted(number for (number,) in rows.select(table.partitioning.number()).distinct().collect())
+
+
+def read_during(tables: Snapshot, table: Table, rows: DataFrame, time: str = "obs_date") -> DataFrame:
+    """In each partition that dated `rows` fall into, the stored rows from their earliest `time` to their latest.
+
+    The scan skips all other files by their statistics, so a batch of recent reports does not read the whole month.
+    """
+    bounds = [F.min(time).cast("string"), F.max(time).cast("string")]
+    spans = rows.groupBy(table.partitioning.number()).agg(*bounds).collect()
+    during = [f"{time} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'" for _, first, last in spans]
+    return tables.read(table, [number for number, *_ in spans]).where(" OR ".join(during) or "false")
 
 
 def upsert(change: Change, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Put `rows` in the place of all stored rows with their keys. The key must determine the partition."""
-    if not change.has(table):
-        change.replace(table, rows)
-        return
-    rows = materialize(rows)
-    partitions = partitions_of(table, rows)
-    kept = join_null_safe(change.read(table, partitions), rows, key, "left_anti")
-    change.replace(table, kept.unionByName(rows), partitions)
+    """Put `rows` in the place of the stored rows with their keys, which are unique and determine the partition.
+
+    Only a partition in which a stored row gives way is rewritten; to the others the rows are appended.
+    """
+    if change.has(table):
+        rows = materialize(rows)
+        displaced = join_null_safe(change.read(table, partitions_of(table, rows)), rows, key, "left_semi")
+        partitions = partitions_of(table, displaced)
+        rows = join_null_safe(change.read(table, partitions), rows, key, "left_anti").unionByName(rows)
+        change.clear(table, partitions)
+    change.append(table, rows)
 
 
 def append_once(change: Change, table: Table, rows: DataFrame) -> None:

@@ -165,9 +165,9 @@ REGION_HOURS = Table(
 )
 TIMELY_PRESSURES = Table(
     "timely_pressures",
-    schema(("station", TEXT), ("obs_date", TIME), ("slp", DOUBLE)),
-    by_month_of("obs_date"),
-    _ALONG_STATION,
+    schema(("station", TEXT), (("obs_hour", "obs_date"), TIME), ("slp", DOUBLE)),
+    by_month_of("obs_hour"),
+    ("obs_hour",),
 )
 PRESSURE_ALERTS = Table(
     "pressure_alerts",

@@ -116,6 +116,18 @@ def test_a_batch_that_collides_with_another_job_is_applied_again(feed, warehouse
     assert rows_of(warehouse.read(CLEAN), "id") == [(1,), (2,)]
 
 
+def test_a_month_is_rewritten_only_for_a_version_that_wins(feed, warehouse):
+    def folders_after(*reports):
+        feed(loading.keep_newest, RAW, reports)
+        return set(warehouse.snapshot().folders(tables.NEWEST_OBSERVATIONS))
+
+    first = folders_after(raw_report())
+    older = raw_report(slp="10200", landed_at=at("2024-09-03 02:00"))
+    assert first < folders_after(raw_report(), older, raw_report("2024-09-04T00:00:00"))
+    assert first.isdisjoint(folders_after(raw_report(slp="10000", landed_at=at("2024-09-05"))))
+    assert rows_of(warehouse.read(tables.NEWEST_OBSERVATIONS), "slp") == [(29.53,), (29.98,)]
+
+
 def test_a_late_report_joins_two_sessions_across_a_year_end(feed, warehouse):
     feed(monitors.station_sessions, CLEAN, [observation(1, "2023-12-31 22:00"), observation(2, "2024-01-01 02:00")])
     assert warehouse.read(tables.STATION_SESSIONS).count() == 2
