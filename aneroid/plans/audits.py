@@ -9,33 +9,51 @@ from aneroid.warehouse.tables import OBSERVATIONS
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every downloaded path, with its year and station unless it is ignored."""
+    """Every downloaded path, with its year and station unless it is ignored.
+
+    No file is opened, so this is the quickest way to see what was delivered.
+    """
     return deliveries.manifest(Inputs(spark, data_dir).downloads.paths())
 
 
 def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing columns and broken lines per station file."""
+    """Missing columns and broken lines per station file.
+
+    An absent column is ingested as nulls without complaint, so this is where a change of format shows.
+    """
     return deliveries.header_audit(Inputs(spark, data_dir).downloads.lines())
 
 
 def audit_record_counts(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
-    """The FM-12 and FM-15 lines in each station file of a year, with running and grand totals."""
+    """The FM-12 and FM-15 lines in each station file of a year, with running and grand totals.
+
+    Lines are matched as plain text, which makes the count independent of the parser that it checks.
+    """
     return deliveries.record_counts(Inputs(spark, data_dir).downloads.lines(year))
 
 
 def loaded_station_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which stations the observations table holds for which years, in that order, and how much of them."""
+    """Which stations the observations table holds for which years, in that order, and how much of them.
+
+    Rows without a station or a time form groups of their own, so the counts add up to the table.
+    """
     return coverage.loaded_station_years(Inputs(spark, data_dir).observations).orderBy("obs_year", "station")
 
 
 def audit_missing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station files whose year and station have no row in the observations table."""
+    """The station files whose year and station have no row in the observations table.
+
+    Such a file was downloaded after its year's last load, or held nothing usable.
+    """
     inputs = Inputs(spark, data_dir)
     return audits.audit_missing_loads(inputs.trial_warehouse(OBSERVATIONS), inputs.downloads)
 
 
 def reconcile_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered records against stored rows, per station and year."""
+    """Delivered records against stored rows, per station and year.
+
+    `status` is match, mismatch, not_loaded or no_file. Each year's totals go to the log.
+    """
     inputs = Inputs(spark, data_dir)
     return audits.reconcile_load_counts(inputs.trial_warehouse(OBSERVATIONS), inputs.downloads)
 

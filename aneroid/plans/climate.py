@@ -7,36 +7,57 @@ from aneroid.plans.inputs import Inputs
 
 
 def daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per station and day."""
+    """Temperature, pressure, wind, precipitation and degree days per station and day.
+
+    Only the last loaded version of each report and only plausible values count.
+    """
     return climate.daily_summary(Inputs(spark, data_dir).observations)
 
 
 def monthly_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly temperatures against each station's normal and against the year before."""
+    """Monthly temperatures against each station's normal and against the year before.
+
+    Every day weighs the same, however many reports it has.
+    """
     return climate.temperature_anomalies(Inputs(spark, data_dir).observations)
 
 
 def station_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's all-time extremes and when they occurred."""
+    """Each station's all-time extremes and when they occurred.
+
+    Values outside the plausible ranges, such as missing-value codes, set no record.
+    """
     return climate.station_records(Inputs(spark, data_dir).observations)
 
 
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wet hours grouped into events."""
+    """Wet hours grouped into events.
+
+    Wet hours at most six hours apart belong together. An event's lowest pressure ties it to the low that brought it.
+    """
     return climate.rain_events(Inputs(spark, data_dir).observations)
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's wind by compass sector and speed class."""
+    """Each station's wind by compass sector and speed class.
+
+    Calm and variable winds are sectors of their own, and a station's shares add up to 1.
+    """
     return climate.wind_rose(Inputs(spark, data_dir).raw)
 
 
 def low_visibility_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours of fog, poor visibility and low cloud per state and calendar month."""
+    """Hours of fog, poor visibility and low cloud per state and calendar month.
+
+    Each station-hour counts once, with its worst report, so stations that report often weigh no more.
+    """
     inputs = Inputs(spark, data_dir)
     return climate.low_visibility(inputs.observations, inputs.locations)
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the other measures follow pressure at each station."""
+    """How closely the other measures follow pressure at each station.
+
+    `slope` is the change of the measure per inHg. At least 24 pairs are needed.
+    """
     return climate.measure_correlations(Inputs(spark, data_dir).observations)

@@ -12,7 +12,10 @@ from aneroid.warehouse.tables import OBSERVATIONS, RAW_OBSERVATIONS, REJECTED_OB
 
 
 def ingest_year(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
-    """Land a year's station files, each read by its own header, and return the raw year as written."""
+    """Land a year's station files, each read by its own header, and return the raw year as written.
+
+    Values stay text, so that the year can be cleaned again later without the files. Unusable lines are quarantined.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.trial_warehouse()
     ingest.ingest_year(warehouse, inputs.downloads, year)
@@ -20,35 +23,54 @@ def ingest_year(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) ->
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw reports of all years, unpacked and converted to imperial units."""
+    """The raw reports of all years, unpacked and converted to imperial units.
+
+    This is the cleaning that every load applies. Only well-formed FM-12 and FM-15 reports pass, and repeats stay.
+    """
     return cleaning.clean(Inputs(spark, data_dir).raw)
 
 
 def unpack_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw reports of every type in metric units, with missing-value codes as nulls."""
+    """The raw reports of every type in metric units, with missing-value codes as nulls.
+
+    For work that needs what cleaning discards: other report types, the wind's direction and unrounded values.
+    """
     return cleaning.unpack_metric(Inputs(spark, data_dir).raw)
 
 
 def rejected_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the raw reports that cannot be cleaned, by file year, and return them with their reasons."""
+    """Quarantine the raw reports that cannot be cleaned, by file year, and return them with their reasons.
+
+    The reason names the first field that cannot be read, which shows what to take up with the source.
+    """
     warehouse = Inputs(spark, data_dir).trial_warehouse(RAW_OBSERVATIONS)
     refresh.quarantine_malformed(warehouse)
     return warehouse.read(REJECTED_OBSERVATIONS)
 
 
 def validate_raw_years(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Check the raw layer's schema and count where each year's rows would go. `strict` fails on malformed rows."""
+    """Check the raw layer's schema and count where each year's rows would go. `strict` fails on malformed rows.
+
+    A refresh replaces a year even by nothing, so this is the check to run before one.
+    """
     return ingest.validate_raw(Inputs(spark, data_dir).trial_warehouse(RAW_OBSERVATIONS).snapshot(), strict=strict)
 
 
 def preview_year_refresh(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
-    """What reloading a year would keep, remove and add, per station and month."""
+    """What reloading a year would keep, remove and add, per station and month.
+
+    Nothing is changed. Many removed rows point to a download that was cut short.
+    """
     warehouse = Inputs(spark, data_dir).trial_warehouse(RAW_OBSERVATIONS, OBSERVATIONS)
     return refresh.preview_refresh(warehouse.snapshot(), Period(year))
 
 
 def refresh_year(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
-    """Reload one year from the raw layer and return the whole observations table."""
+    """Reload one year from the raw layer and return the whole observations table.
+
+    The source revises past reports, and replacing the whole year takes the revisions in. Other years and undated rows
+    stay as they are.
+    """
     warehouse = Inputs(spark, data_dir).trial_warehouse(RAW_OBSERVATIONS, OBSERVATIONS)
     refresh.refresh(warehouse, Period(year))
     return warehouse.read(OBSERVATIONS).select(*REPORT_COLUMNS)
@@ -57,28 +79,40 @@ def refresh_year(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> D
 def refresh_month(
     spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, month: int = CURRENT_MONTH
 ) -> DataFrame:
-    """Reload one month from the raw layer and return the whole observations table."""
+    """Reload one month from the raw layer and return the whole observations table.
+
+    This is the routine update. It writes that month only.
+    """
     warehouse = Inputs(spark, data_dir).trial_warehouse(RAW_OBSERVATIONS, OBSERVATIONS)
     refresh.refresh(warehouse, Period(year, month))
     return warehouse.read(OBSERVATIONS).select(*REPORT_COLUMNS)
 
 
 def process_current_year(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
-    """Reload a year, export it from the table, and return the export."""
+    """Reload a year, export it from the table, and return the export.
+
+    The export is read from the table, so it shows exactly what was loaded.
+    """
     warehouse = Inputs(spark, data_dir).trial_warehouse(RAW_OBSERVATIONS, OBSERVATIONS)
     refresh.process_year(warehouse, year)
     return warehouse.read(export_of(year)).select(*REPORT_COLUMNS)
 
 
 def export_year(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
-    """Export a year of the observations table as it stands, and return the export."""
+    """Export a year of the observations table as it stands, and return the export.
+
+    The export is a plain Parquet folder for tools that know nothing of the warehouse.
+    """
     warehouse = Inputs(spark, data_dir).trial_warehouse(OBSERVATIONS)
     refresh.export_year(warehouse, year)
     return warehouse.read(export_of(year))
 
 
 def backfill_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest and reload every downloaded year, and return the whole observations table."""
+    """Ingest and reload every downloaded year, and return the whole observations table.
+
+    Each finished year is recorded with its row count, so a restart does not load it again.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.trial_warehouse(OBSERVATIONS)
     backfill.backfill(warehouse, inputs.downloads)
@@ -86,20 +120,29 @@ def backfill_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only the station files that have no observations yet, and return the appended rows."""
+    """Load only the station files that have no observations yet, and return the appended rows.
+
+    This mends what `audit_missing_loads` finds, without touching a stored row.
+    """
     inputs = Inputs(spark, data_dir)
     return repair.load_missing_files(inputs.trial_warehouse(OBSERVATIONS), inputs.downloads).select(*REPORT_COLUMNS)
 
 
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the raw layer into the observations table by natural key, and return the table with each row's action."""
+    """Merge the raw layer into the observations table by natural key, and return the table with each row's action.
+
+    Unlike a refresh, it keeps the stored reports that the delivery does not mention.
+    """
     inputs = Inputs(spark, data_dir)
     merged = repair.upsert_observations(inputs.trial_warehouse(OBSERVATIONS), inputs.raw)
     return merged.select(*REPORT_COLUMNS, "action")
 
 
 def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the observations table with the last loaded version of each report, and return it."""
+    """Rewrite the observations table with the last loaded version of each report, and return it.
+
+    Repeats distort every change that is counted in readings. The removed rows go to `superseded_observations`.
+    """
     return repair.dedupe_observations(Inputs(spark, data_dir).trial_warehouse(OBSERVATIONS)).drop("loaded_at")
 
 

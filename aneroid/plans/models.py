@@ -8,36 +8,54 @@ from aneroid.scratch import scratch_folder
 
 
 def predict_rain(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, save_to: str | None = None) -> DataFrame:
-    """Train and save a model, and give the probability of rain within three hours for each station-hour of the year."""
+    """Train and save a model, and give the probability of rain within three hours for each station-hour of the year.
+
+    How far it beats the usual share of rain shows how much pressure and present weather foretell.
+    """
     return forecasts.predict_rain(Inputs(spark, data_dir).observations, year, _folder(spark, save_to)).predictions
 
 
 def forecast_pressure_change(
     spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, save_to: str | None = None
 ) -> DataFrame:
-    """Train and save a model, and forecast the 6-hour pressure change for each station-hour of the year."""
+    """Train and save a model, and forecast the 6-hour pressure change for each station-hour of the year.
+
+    It uses only the station's own reports up to the end of that hour.
+    """
     observations = Inputs(spark, data_dir).observations
     return forecasts.forecast_pressure_change(observations, year, _folder(spark, save_to)).predictions
 
 
 def estimate_missing_pressure(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
-    """Estimate each station's hourly pressure in the year from the other stations."""
+    """Estimate each station's hourly pressure in the year from the other stations.
+
+    The estimate can stand in for a silent barometer. Where there is an actual value, it shows the error.
+    """
     inputs = Inputs(spark, data_dir)
     return infill.estimate_pressure(inputs.observations, inputs.locations, year).predictions
 
 
 def cluster_station_climates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations grouped into four climate types."""
+    """Stations grouped into four climate types.
+
+    Stations of one type are fair to compare, even if they lie in different regions.
+    """
     return profiles.climate_types(Inputs(spark, data_dir).observations)
 
 
 def seasonal_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's yearly and daily temperature cycle."""
+    """Each station's yearly and daily temperature cycle.
+
+    Amplitudes compare the seasonality of places even where their records cover different days.
+    """
     return profiles.seasonal_fit(Inputs(spark, data_dir).observations)
 
 
 def daily_pressure_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three main shapes of a day's pressure curve."""
+    """The three main shapes of a day's pressure curve.
+
+    They are the principal components of all complete station-days, with the share of variance that each explains.
+    """
     return profiles.pressure_shapes(Inputs(spark, data_dir).observations)
 
 

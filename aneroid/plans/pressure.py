@@ -7,66 +7,102 @@ from aneroid.plans.inputs import Inputs
 
 
 def pressure_change_by_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading's pressure change over true 3, 6 and 24 hours."""
+    """Each reading's pressure change over true 3, 6 and 24 hours.
+
+    Unlike changes counted in readings, these can be compared between stations that report at different rates.
+    """
     return tendency.change_by_clock(Inputs(spark, data_dir).observations)
 
 
 def rolling_pressure_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading with the lowest, highest and mean pressure of its station's trailing 24 hours."""
+    """Each reading with the lowest, highest and mean pressure of its station's trailing 24 hours.
+
+    `below_peak` shows how far pressure has come down, whenever in that day the fall began.
+    """
     return tendency.rolling_range(Inputs(spark, data_dir).observations)
 
 
 def pressure_fall_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unbroken spells of falling pressure, with their length and depth."""
+    """Unbroken spells of falling pressure, with their length and depth.
+
+    A spell ends when pressure rises or an hour is missing, and counts if it fell by at least 0.10 inHg.
+    """
     return tendency.fall_episodes(Inputs(spark, data_dir).observations)
 
 
 def pressure_troughs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a front or a low passed a station, with the wind and rain that it brought."""
+    """The hours in which a front or a low passed a station, with the wind and rain that it brought.
+
+    One row per passage makes these the events by which to study the impact of pressure changes.
+    """
     return tendency.troughs(Inputs(spark, data_dir).observations)
 
 
 def hourly_pressure_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One pressure per station and hour, with short gaps bridged."""
+    """One pressure per station and hour, with short gaps bridged.
+
+    Up to six missing hours are interpolated and marked `filled`; longer outages stay empty.
+    """
     return tendency.filled_hours(Inputs(spark, data_dir).observations)
 
 
 def smoothed_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly pressure smoothed exponentially, restarting after outages."""
+    """Hourly pressure smoothed exponentially, restarting after outages.
+
+    Each hour counts for a fifth, which takes out the steps of the instrument's resolution.
+    """
     return tendency.smoothed_hours(Inputs(spark, data_dir).observations)
 
 
 def largest_pressure_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten steepest 24-hour drops of each region and year."""
+    """The ten steepest 24-hour drops of each region and year.
+
+    A station enters once per day, so that the hours of one storm do not fill the list.
+    """
     inputs = Inputs(spark, data_dir)
     return regional.largest_drops(inputs.observations, inputs.station_regions)
 
 
 def station_pressure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations ranked by how often their pressure falls fast."""
+    """Stations ranked by how often their pressure falls fast.
+
+    Fast is at least 0.06 inHg in three hours. Stations with fewer than 24 such comparisons are not ranked.
+    """
     inputs = Inputs(spark, data_dir)
     return regional.station_ranking(inputs.observations, inputs.station_regions)
 
 
 def pressure_change_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of the 24-hour change per region and calendar month."""
+    """Exact percentiles of the 24-hour change per region and calendar month.
+
+    They tell whether a given drop is usual for the place and the season.
+    """
     inputs = Inputs(spark, data_dir)
     return regional.change_percentiles(inputs.observations, inputs.station_regions)
 
 
 def local_time_pressure_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's daily pressure tide by local hour."""
+    """Each region's daily pressure tide by local hour.
+
+    The tide recurs every day without any weather behind it, so it is the background to small changes.
+    """
     inputs = Inputs(spark, data_dir)
     return regional.local_time_cycle(inputs.observations, inputs.station_regions, inputs.raw_zones)
 
 
 def weather_after_pressure_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rain and wind that follow falling, steady and rising pressure."""
+    """The rain and wind that follow falling, steady and rising pressure.
+
+    Hours are classed by their 3-hour change, and the next six hours are their aftermath.
+    """
     inputs = Inputs(spark, data_dir)
     return regional.weather_after_change(inputs.observations, inputs.station_regions)
 
 
 def widespread_pressure_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which pressure fell sharply across most of a region."""
+    """The hours in which pressure fell sharply across most of a region.
+
+    A fall that at least half of the stations share is weather rather than a faulty instrument.
+    """
     inputs = Inputs(spark, data_dir)
     return regional.widespread_drops(inputs.observations, inputs.station_regions)

@@ -7,53 +7,83 @@ from aneroid.plans.inputs import Inputs
 
 
 def baro_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many observations each step of the pressure analysis removes, per station."""
+    """How many observations each step of the pressure analysis removes, per station.
+
+    This answers why a station is missing from the impact table, or has few rows in it.
+    """
     inputs = Inputs(spark, data_dir)
     return coverage.filter_funnel(inputs.observations, inputs.locations, inputs.regions)
 
 
 def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated and dangling keys that would multiply or drop readings."""
+    """Repeated and dangling keys that would multiply or drop readings.
+
+    No table enforces its keys. Sound tables give no rows.
+    """
     inputs = Inputs(spark, data_dir)
     return coverage.key_problems(inputs.observations, inputs.locations, inputs.regions, inputs.raw_zones)
 
 
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of hours with a report, per station and month."""
+    """The share of hours with a report, per station and month.
+
+    Months without any report are listed too, from a station's first month to its last.
+    """
     return coverage.completeness(Inputs(spark, data_dir).observations)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station outages of more than two hours."""
+    """Station outages of more than two hours.
+
+    Synoptic reports inside a gap show that the station was up and only its routine reports are missing.
+    """
     return coverage.reporting_gaps(Inputs(spark, data_dir).observations)
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls and converted missing-value codes per year, report type and measure."""
+    """Nulls and converted missing-value codes per year, report type and measure.
+
+    The codes look like data, so any mean that does not screen them out is wrong.
+    """
     return coverage.missing_value_profile(Inputs(spark, data_dir).observations)
 
 
 def quality_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many values that the source marks as suspect or wrong enter the analyses, per year and measure."""
+    """How many values that the source marks as suspect or wrong enter the analyses, per year and measure.
+
+    Cleaning ignores these grades. The counts show what that costs.
+    """
     return coverage.quality_code_profile(Inputs(spark, data_dir).raw)
 
 
 def readings_outside_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations dated outside their station's service periods."""
+    """Observations dated outside their station's service periods.
+
+    Either the station list is out of date, or the id has been given to another station.
+    """
     inputs = Inputs(spark, data_dir)
     return coverage.outside_service(inputs.observations, inputs.locations)
 
 
 def pressure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single pressures that jump away and straight back."""
+    """Single pressures that jump away and straight back.
+
+    Such a value is plausible by itself, and would pass for a storm in the pressure changes.
+    """
     return sensors.pressure_spikes(Inputs(spark, data_dir).observations)
 
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which an instrument repeats one value for hours."""
+    """Stretches in which an instrument repeats one value for hours.
+
+    Eight hours of exactly one temperature or pressure are more likely a fault than calm weather.
+    """
     return sensors.stuck_sensors(Inputs(spark, data_dir).observations)
 
 
 def synoptic_hourly_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each station's two kinds of report agree on pressure."""
+    """Whether each station's two kinds of report agree on pressure.
+
+    Each synoptic report is compared with the routine report nearest in time, within half an hour.
+    """
     return sensors.synoptic_agreement(Inputs(spark, data_dir).observations)

@@ -7,47 +7,71 @@ from aneroid.plans.inputs import Inputs
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five nearest established stations of each reporting station."""
+    """The five nearest established stations of each reporting station.
+
+    Established means having pressures on at least seven days. The search is exact at any distance.
+    """
     inputs = Inputs(spark, data_dir)
     return neighbours.nearest_stations(inputs.observations, inputs.locations)
 
 
 def neighbour_pressure_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly pressures that disagree with the surrounding stations."""
+    """Hourly pressures that disagree with the surrounding stations.
+
+    This finds errors that last too long to show as spikes: 0.20 inHg or more from the neighbours' median.
+    """
     inputs = Inputs(spark, data_dir)
     return neighbours.pressure_outliers(inputs.observations, inputs.locations)
 
 
 def pressure_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how many hours a station's pressure changes lead or trail its nearest neighbour's."""
+    """By how many hours a station's pressure changes lead or trail its nearest neighbour's.
+
+    The lag with the highest correlation is the time that weather takes from one to the other.
+    """
     inputs = Inputs(spark, data_dir)
     return neighbours.lead_and_lag(inputs.observations, inputs.locations)
 
 
 def barometer_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each barometer's constant offset against the other stations of its state."""
+    """Each barometer's constant offset against the other stations of its state.
+
+    An offset cancels out of a station's own changes, but distorts maps and comparisons of places.
+    """
     inputs = Inputs(spark, data_dir)
     return neighbours.barometer_bias(inputs.observations, inputs.locations)
 
 
 def station_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station ids that belong to one physical site."""
+    """The station ids that belong to one physical site.
+
+    Stations change their ids over the years. Those within a kilometre or with one call sign are chained together.
+    """
     return neighbours.site_groups(Inputs(spark, data_dir).locations)
 
 
 def daily_pressure_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily pressure on a one-degree grid."""
+    """Daily pressure on a one-degree grid.
+
+    A grid point needs a station within 150 km, and nearer stations weigh more.
+    """
     inputs = Inputs(spark, data_dir)
     return weather_maps.pressure_grid(inputs.observations, inputs.locations)
 
 
 def low_pressure_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Low-pressure days at neighbouring stations joined into weather systems."""
+    """Low-pressure days at neighbouring stations joined into weather systems.
+
+    One row per system gives its duration, its extent in stations and its depth.
+    """
     inputs = Inputs(spark, data_dir)
     return weather_maps.low_pressure_systems(inputs.observations, inputs.locations)
 
 
 def storm_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The centres of low-pressure systems hour by hour, with their path, speed and deepening."""
+    """The centres of low-pressure systems hour by hour, with their path, speed and deepening.
+
+    Where `low_pressure_systems` tells which area a low covered, this tells how it moved.
+    """
     inputs = Inputs(spark, data_dir)
     return storms.storm_tracks(inputs.observations, inputs.locations)

@@ -9,7 +9,10 @@ from aneroid.warehouse import tables
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append station files to the raw layer as they appear."""
+    """Append station files to the raw layer as they appear.
+
+    Each file is read by its own header and taken exactly once.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.trial_warehouse()
     loading.ingest_files(inputs.downloads, warehouse).awaitTermination()
@@ -17,7 +20,10 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_files_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take station files as they appear through the raw layer into the observations table, in one commit per batch."""
+    """Take station files as they appear through the raw layer into the observations table, in one commit per batch.
+
+    A new station's file is thus loaded without waiting for the next refresh.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.trial_warehouse()
     loading.ingest_files(inputs.downloads, warehouse, load=True).awaitTermination()
@@ -25,7 +31,10 @@ def stream_files_to_observations(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean raw reports as they land, and append each distinct one once."""
+    """Clean raw reports as they land, and append each distinct one once.
+
+    A report that is sent again adds nothing, however late it comes; a correction adds a row.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.trial_warehouse()
     loading.append_distinct(inputs.stream(tables.RAW_OBSERVATIONS), warehouse).awaitTermination()
@@ -33,7 +42,10 @@ def stream_clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the newest version of every report while corrections arrive."""
+    """Keep the newest version of every report while corrections arrive.
+
+    The version that landed last wins, in whatever order the versions are read.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.trial_warehouse()
     loading.keep_newest(inputs.stream(tables.RAW_OBSERVATIONS), warehouse).awaitTermination()
@@ -41,7 +53,10 @@ def stream_upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_pressure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when a station's pressure starts to fall fast."""
+    """Raise an alert when a station's pressure starts to fall fast.
+
+    There is one alert per spell. Reports that land more than six hours late are no news and are set aside.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.trial_warehouse()
     alerts.pressure_alerts(inputs.stream(tables.RAW_OBSERVATIONS), warehouse).awaitTermination()
@@ -49,7 +64,10 @@ def stream_pressure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch for months that late reports have made stale."""
+    """Watch for months that late reports have made stale.
+
+    `needs_refresh` is true once a report lands a day or more after the end of its month.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.trial_warehouse()
     monitors.late_periods(inputs.stream(tables.RAW_OBSERVATIONS), warehouse).awaitTermination()
@@ -57,7 +75,10 @@ def stream_late_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_region_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep live hourly pressure figures per region."""
+    """Keep live hourly pressure figures per region.
+
+    A late reading still counts in the hour in which it was made.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.trial_warehouse()
     monitors.region_hours(inputs.stream(tables.OBSERVATIONS), inputs.station_regions, warehouse).awaitTermination()
@@ -65,7 +86,10 @@ def stream_region_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each station's latest report time, pressure and temperature."""
+    """Keep each station's latest report time, pressure and temperature.
+
+    A late report with an older time never displaces a newer one.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.trial_warehouse()
     monitors.latest_conditions(inputs.stream(tables.OBSERVATIONS), warehouse).awaitTermination()
@@ -73,7 +97,10 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_station_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each station's unbroken reporting sessions."""
+    """Keep each station's unbroken reporting sessions.
+
+    Four hours of silence end a session, and a late report that closes such a gap joins two.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.trial_warehouse()
     monitors.station_sessions(inputs.stream(tables.OBSERVATIONS), warehouse).awaitTermination()

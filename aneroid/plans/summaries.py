@@ -9,16 +9,25 @@ from aneroid.warehouse.tables import OBSERVATIONS
 
 
 def approx_pressure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated pressure quantiles per region and year, and over all years."""
+    """Estimated pressure quantiles per region and year, and over all years.
+
+    Only small summaries are shuffled, and each estimate's rank is right to one part in a thousand.
+    """
     inputs = Inputs(spark, data_dir)
     return sketches.pressure_quantiles(inputs.observations, inputs.station_regions)
 
 
 def approx_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per month, and estimate distinct stations and station-hours from the stored sketches."""
+    """Store a sketch per month, and estimate distinct stations and station-hours from the stored sketches.
+
+    Sketches can be merged, so after a refresh only that month has to be read again.
+    """
     return summaries.update_month_sketches(Inputs(spark, data_dir).trial_warehouse(OBSERVATIONS))
 
 
 def sample_for_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a repeatable sample of 50 readings per station and year as CSV, and return it."""
+    """Write a repeatable sample of 50 readings per station and year as CSV, and return it.
+
+    Busy stations weigh no more than others, and the same table always gives the same sample.
+    """
     return summaries.write_chart_sample(Inputs(spark, data_dir).trial_warehouse(OBSERVATIONS))

@@ -1,13 +1,17 @@
 """Every plan whose result SQL can state returns exactly what that SQL returns, and every plan copes with no rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from aneroid.plans import sql
 from aneroid.plans.catalog import PLANS
 from tests.support import AS_FOR_LARGE_DATA, assert_matches_sql, write_inputs
 
+RESULTS_PAGE = Path(__file__).parents[1] / "docs" / "results.md"
+
 
 @pytest.fixture(scope="module")
 def folders(samples, awkward_dir, tmp_path_factory):
@@ -45,3 +49,11 @@ def test_plan_returns_what_its_sql_returns(results, folders, tables, name):
 @pytest.mark.parametrize("tables", ["empty"])
 def test_empty_tables_give_no_rows(results, tables, name):
     assert results[tables, name].result().num_rows == 0
+
+
+@pytest.mark.parametrize("name", PLANS)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_columns_and_types_are_as_documented(results, tables, name):
+    schema = from_arrow_schema(results[tables, name].result().schema, prefer_timestamp_ntz=True)
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    assert f"| `{name}` | {columns} |" in RESULTS_PAGE.read_text(encoding="utf-8").splitlines()
