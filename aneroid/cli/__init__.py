@@ -10,10 +10,12 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from aneroid.cli import commands
+from aneroid.jobs.ingest import MalformedReports
 from aneroid.periods import Period
+from aneroid.schemas import SchemaMismatch
 from aneroid.session import build_session
 from aneroid.sources.downloads import Downloads, open_downloads
-from aneroid.warehouse import Table, Warehouse, tables
+from aneroid.warehouse import ConcurrentChange, Table, Warehouse, tables
 
 log = logging.getLogger(__name__)
 
@@ -23,29 +25,23 @@ _OPENED = {Warehouse: Warehouse, Downloads: open_downloads, SparkSession: lambda
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and print or save the rows that it returns."""
+    """Run one command. A failure that the user can mend ends with a message instead of a traceback."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("aneroid").setLevel(logging.INFO)
-    spark = build_session(f"aneroid {arguments.command}", dict(pair.split("=", 1) for pair in arguments.conf))
-
+    spark = build_session(f"aneroid {arguments.command}", dict(arguments.conf))
     start = time.monotonic()
-    values = {}
-    for name, parameter in inspect.signature(arguments.function).parameters.items():
-        given, opener = getattr(arguments, name, None), _OPENED.get(parameter.annotation)
-        values[name] = opener(spark, given) if opener else given
-    result = arguments.function(**values)
-    if result is not None and arguments.output:
-        result.write.parquet(arguments.output)
-    elif result is not None:
-        result.show(arguments.rows, truncate=False)
+    try:
+        _run(spark, arguments)
+    except (ConcurrentChange, FileNotFoundError, MalformedReports, SchemaMismatch) as error:
+        raise SystemExit(f"{arguments.command} failed: {error}") from error
     log.info("%s took %.1f seconds", arguments.command, time.monotonic() - start)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="aneroid", description="Load, audit and analyse hourly weather reports.")
-    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for function in commands.ALL:
         text = inspect.getdoc(function)
@@ -70,3 +66,25 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
     if signature.return_annotation is DataFrame:
         parser.add_argument("--output", help="write the whole result as Parquet into this new folder")
         parser.add_argument("--rows", type=int, default=20, help="without --output, how many rows to print")
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text} is not NAME=VALUE")
+    return name, value
+
+
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Call the command's function, and print or save the rows that it returns."""
+    values = {}
+    for name, parameter in inspect.signature(arguments.function).parameters.items():
+        given, opener = getattr(arguments, name, None), _OPENED.get(parameter.annotation)
+        values[name] = opener(spark, given) if opener else given
+    result = arguments.function(**values)
+    if result is None:
+        return
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(arguments.rows, truncate=False)

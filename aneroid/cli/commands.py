@@ -63,6 +63,8 @@ def adopt(warehouse: Warehouse, table: Table, path: str) -> None:
 @command
 def ingest_year(warehouse: Warehouse, downloads: Downloads, year: int) -> None:
     """Land one year's station files in the raw layer."""
+    if year not in downloads.years():
+        raise SystemExit(f"the downloads hold no station file of {year}")
     ingest.ingest_year(warehouse, downloads, year)
 
 

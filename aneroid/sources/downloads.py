@@ -3,6 +3,7 @@
 Both forms give lines as `file_path` (relative), `line_no` and `line_text`. A file's lowest `line_no` is its header.
 """
 
+import fnmatch
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,11 @@ from aneroid.sources.filesystem import Folder
 from aneroid.sources.streams import file_stream, parquet_stream
 from aneroid.warehouse.tables import STATION_FILE_LINES
 
+_YEAR_FOLDERS = "[0-9]" * 4
+
+# Listing folders is far cheaper than expanding a pattern into their files. Recursion turns off partition discovery.
+_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+
 
 class Downloads(ABC):
     """A download folder."""
@@ -54,6 +60,8 @@ class CsvFolder(Downloads):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
+        if not self._folder.exists():
+            raise FileNotFoundError(f"there is no download folder {self._folder.path}")
 
     def paths(self) -> DataFrame:
         files = self._spark.read.load(self._folder.path, "binaryFile", recursiveFileLookup=True)
@@ -70,7 +78,8 @@ class CsvFolder(Downloads):
         return self.lines_of_batch(self._text().where(F.col("file_path").isin(listed)))
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
-        return self._located(file_stream(self._spark, files_per_batch).text(f"{self._folder.path}/{_year_files()}"))
+        reader = file_stream(self._spark, files_per_batch)
+        return self._located(reader.text(f"{self._folder.path}/{_YEAR_FOLDERS}", **_CSV_FILES))
 
     def lines_of_batch(self, batch: DataFrame) -> DataFrame:
         # A split is read in order by one task, so its offset and a rising number order the lines without a shuffle.
@@ -78,9 +87,8 @@ class CsvFolder(Downloads):
         return batch.select("file_path", line_no.alias("line_no"), "line_text")
 
     def _text(self, year: int | None = None) -> DataFrame:
-        pattern = _year_files(year)
-        paths = [f"{self._folder.path}/{pattern}"] if self._folder.holds_match(pattern) else []
-        return self._located(self._spark.read.text(paths))
+        names = fnmatch.filter(self._folder.subfolders(), _YEAR_FOLDERS if year is None else f"{year:04d}")
+        return self._located(self._spark.read.text([f"{self._folder.path}/{name}" for name in names], **_CSV_FILES))
 
     def _located(self, text: DataFrame) -> DataFrame:
         # The path comes percent-encoded, but with plus signs that stand for themselves.
@@ -122,7 +130,3 @@ class LineTable(Downloads):
 def open_downloads(spark: SparkSession, path: str) -> Downloads:
     """A table of lines if the path ends in `.parquet`, else a folder of real files."""
     return LineTable(spark, path) if path.rstrip("/").endswith(".parquet") else CsvFolder(spark, path)
-
-
-def _year_files(year: int | None = None) -> str:
-    return ("[0-9]" * 4 if year is None else f"{year:04d}") + "/*.csv"

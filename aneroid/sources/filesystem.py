@@ -20,17 +20,17 @@ class Folder:
         """The folder of that name inside this one."""
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._location)
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name exists here."""
         return self._files.exists(self._new_path(self._location, name))
 
-    def holds_match(self, pattern: str) -> bool:
-        """Whether anything here matches a glob pattern."""
-        return bool(self._files.globStatus(self._new_path(self._location, pattern)))
-
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside, sorted."""
-        if not self._files.exists(self._location):
+        if not self.exists():
             return []
         entries = self._files.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())

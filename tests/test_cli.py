@@ -52,15 +52,20 @@ def test_every_plan_is_listed(aneroid, capsys):
 @pytest.mark.parametrize(
     "words",
     [
-        ["refresh-period", "somewhere", "2024-13"],
-        ["compact", "somewhere", "no_such_table"],
-        ["run", "no_such_plan", "somewhere"],
-        ["run", "wind_rose", "somewhere", "--year", "2024"],
-        ["publish-period", "somewhere", "2024"],
+        ["refresh-period", "{warehouse}", "2024-13"],
+        ["refresh-period", "{warehouse}", "2024"],
+        ["ingest-year", "{warehouse}", "no_such_folder", "2024"],
+        ["ingest-year", "{warehouse}", "{empty}", "2024"],
+        ["--conf", "no_value", "plans"],
+        ["compact", "{warehouse}", "no_such_table"],
+        ["run", "no_such_plan", "{warehouse}"],
+        ["run", "wind_rose", "{warehouse}", "--year", "2024"],
+        ["publish-period", "{warehouse}", "2024"],
     ],
     ids=" ".join,
 )
-def test_mistakes_end_with_a_message_instead_of_a_traceback(aneroid, words):
+def test_mistakes_end_with_a_message_instead_of_a_traceback(aneroid, tmp_path, words):
     with pytest.raises(SystemExit) as ending:
-        aneroid(*words)
+        aneroid(*[word.format(empty=tmp_path, warehouse=tmp_path / "warehouse") for word in words])
     assert ending.value.code
+    assert list(tmp_path.iterdir()) == []
