@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     start = time.monotonic()
     try:
         _run(spark, arguments)
-    except (ConcurrentChange, FileNotFoundError, MalformedReports, SchemaMismatch) as error:
+    except (ConcurrentChange, FileExistsError, FileNotFoundError, MalformedReports, SchemaMismatch) as error:
         raise SystemExit(f"{arguments.command} failed: {error}") from error
     log.info("%s took %.1f seconds", arguments.command, time.monotonic() - start)
 

@@ -1,10 +1,11 @@
-"""A relational database reached through JDBC."""
+"""A relational database reached through JDBC. Its jar must be on Spark's class path."""
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from aneroid.scratch import scratch_folder
@@ -62,14 +63,16 @@ class Database:
         storable.write.jdbc(self.url, table, "append", {**_WRITE_DEFAULTS, **self.options})
 
     def rename(self, table: str, new_name: str) -> None:
-        """Rename a table within its schema."""
+        """Rename a table."""
         statement = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
-        self.transact(statement.format(table, new_name.rpartition(".")[2]))
+        self.transact(statement.format(table, new_name))
 
     def has_table(self, table: str) -> bool:
-        """Whether the table exists."""
+        """Whether the connection's schema has a table of this unquoted name."""
         with self._connection() as connection:
-            return self._jdbc.JdbcUtils.tableExists(connection, self._settings(table))
+            catalog = connection.getMetaData()
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            return catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None).next()
 
     def transact(self, *statements: str) -> None:
         """Run the statements as one transaction."""
@@ -90,20 +93,11 @@ class Database:
     def _finite_only(self, rows: DataFrame) -> list[str]:
         return [name for name, kind in rows.dtypes if kind == "double" and self._is_derby]
 
-    @property
-    def _jdbc(self):
-        return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
-
-    def _settings(self, table: str):
-        options = self.spark._jvm.PythonUtils.toScalaMap(dict(self.options))
-        return self._jdbc.JdbcOptionsInWrite(self.url, table, options)
-
     @contextmanager
-    def _connection(self) -> Iterator:
-        # Spark's own connection factory also finds JDBC jars that were added with --jars or --packages.
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        connection = dialect.createConnectionFactory(self._settings("none")).apply(-1)
-        try:
+    def _connection(self) -> Iterator[JavaObject]:
+        """A plain JDBC connection, for the statements that DataFrames cannot issue."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             yield connection
-        finally:
-            connection.close()

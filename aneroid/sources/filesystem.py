@@ -20,6 +20,10 @@ class Folder:
         """The folder of that name inside this one."""
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def resolve(self, path: str) -> str:
+        """A relative path as a full one inside this folder. A path that has a scheme is full already."""
+        return path if ":" in path else f"{self.path}/{path}"
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._files.exists(self._location)

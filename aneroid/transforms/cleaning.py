@@ -82,7 +82,7 @@ def clean(raw: DataFrame, *also: str) -> DataFrame:
     Quality codes are ignored, and missing-value codes are converted like data; the analyses screen them out by range.
     """
     well_formed = raw.where(reduce(and_, _field_checks(raw_time()).values(), is_wanted_type()))
-    return well_formed.select(*_observation(F.col("obs_date").try_cast("timestamp_ntz")), *also)
+    return well_formed.select(*_observation(F.col("obs_date").try_cast("timestamp_ntz"), F.lit(True)), *also)
 
 
 def rejected(raw: DataFrame) -> DataFrame:
@@ -96,9 +96,10 @@ def screen(raw: DataFrame, *also: str, rules: dict[str, Column] | None = None) -
 
     `rules` are further conditions on the raw row and its parsed `time`, each under the reason for failing it.
     """
-    as_delivered = F.when(F.col("reason").isNotNull(), F.struct(*RAW_COLUMNS, "file_year", "reason"))
+    passes = F.col("reason").isNull()
+    as_delivered = F.when(~passes, F.struct(*RAW_COLUMNS, "file_year", "reason"))
     judged = _judge(raw.where(is_wanted_type()), rules or {})
-    return judged.select(*_observation(F.col("time")), *also, as_delivered.alias(REJECTED))
+    return judged.select(*_observation(F.col("time"), passes), *also, as_delivered.alias(REJECTED))
 
 
 def separate(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -149,15 +150,15 @@ def _field_checks(time: Column) -> dict[str, Column]:
     return {"obs_date": time.isNotNull()} | checks | {"aa1": ~_reports_precipitation() | checks["aa1"]}
 
 
-def _observation(time: Column) -> list[Column | str]:
-    """The columns of an observation, from a raw report that passes `_field_checks`."""
+def _observation(time: Column, is_well_formed: Column) -> list[Column | str]:
+    """The columns of an observation. The measures of a malformed report are not tried, since a failing cast is slow."""
     measures = {
         name: source.convert(part(F.col(source.field), source.part).try_cast("double"))
         for name, source in CONVERTED.items()
     }
     measures["prp"] = F.when(_reports_precipitation(), measures["prp"]).otherwise(0.0)
     key = ["station", time.alias("obs_date"), "source", "report_type"]
-    return key + [value.alias(name) for name, value in measures.items()]
+    return key + [F.when(is_well_formed, value).alias(name) for name, value in measures.items()]
 
 
 def _reports_precipitation() -> Column:

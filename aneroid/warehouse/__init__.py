@@ -1,6 +1,8 @@
 """The warehouse: declared Parquet tables in one folder, changed all at once or not at all."""
 
+from aneroid.warehouse.commits import ConcurrentChange
+from aneroid.warehouse.files import Written
 from aneroid.warehouse.layout import Table
-from aneroid.warehouse.store import Change, ConcurrentChange, Snapshot, Warehouse, Written
+from aneroid.warehouse.store import Change, Snapshot, Warehouse
 
 __all__ = ["Change", "ConcurrentChange", "Snapshot", "Table", "Warehouse", "Written"]

@@ -5,59 +5,40 @@ into a new folder, and a change takes effect when one small file appears in `_co
 of every table. Readers see all of a change or none of it, and nothing is ever deleted.
 """
 
-import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from aneroid.schemas import REJECTED, check_schema
-from aneroid.sources.delimited import read_delimited, write_delimited
+from aneroid.schemas import check_schema
 from aneroid.sources.filesystem import Folder
+from aneroid.warehouse.commits import Entries, commit, last_commit
+from aneroid.warehouse.files import Written, read_folders, write_rows
 from aneroid.warehouse.layout import Table
 
-_COMMITS = "_commits"
-_ONLY_PARTITION = 0
-_REJECTS_PARTITION = -1
 
+@dataclass(frozen=True)
+class Stored:
+    """Where a table's rows are.
 
-class ConcurrentChange(RuntimeError):
-    """Another job changed the same table in the meantime. Nothing was committed; run the job again."""
+    `folders` maps folders to their partitions; a warehouse's own are relative, so that it can be moved. `adopted` is
+    Parquet data that the table started from, and it no longer counts in the `replaced` partitions.
+    """
 
-
-@dataclass
-class Written:
-    """What one write left on disk: the folder of each partition, and the columns, also those beyond the declared."""
-
-    spark: SparkSession
-    table: Table
-    schema: StructType
-    folders: dict[int, str]
-
-    @cached_property
-    def rows(self) -> DataFrame:
-        """The rows that went into the table."""
-        folders = [folder for number, folder in self.folders.items() if number != _REJECTS_PARTITION]
-        return _read(self.spark, self.table, folders, self.schema).drop(REJECTED)
-
-    @cached_property
-    def rejects(self) -> DataFrame:
-        """The content of the `rejected` column of the rows that had one, and so stayed out of the table."""
-        folders = [folder for number, folder in self.folders.items() if number == _REJECTS_PARTITION]
-        return _read(self.spark, self.table, folders, self.schema).select(f"{REJECTED}.*")
+    folders: dict[str, int] = field(default_factory=dict)
+    adopted: str | None = None
+    replaced: list[int] = field(default_factory=list)
+    last_id: int | None = None
 
 
 class Snapshot:
     """The tables and the jobs' progress notes as one commit left them."""
 
-    def __init__(self, spark: SparkSession, root: Folder, entries: dict[str, Any]) -> None:
+    def __init__(self, spark: SparkSession, root: Folder, entries: Entries) -> None:
         self.spark = spark
         self.root = root
         self.entries = entries
@@ -66,55 +47,52 @@ class Snapshot:
         """Whether the table was ever written or adopted."""
         return f"table/{table.name}" in self.entries
 
+    def stored(self, table: Table) -> Stored:
+        """Where the table's rows are."""
+        return Stored(**self.entries.get(f"table/{table.name}", {}))
+
     def note(self, name: str) -> Any:
         """What a job recorded under this name, or None."""
         return self.entries.get(f"note/{name}")
 
     def partitions(self, table: Table) -> list[int]:
-        """The partitions for which the warehouse holds files of its own."""
-        return sorted({partition for partition, _ in self._entry(table)["folders"]})
+        """The partitions that have folders. Adopted data may hold rows of others."""
+        return sorted(set(self.stored(table).folders.values()))
 
     def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
-        """The warehouse's own folders that hold the table or some of its partitions, for readers other than Spark."""
-        return [
-            folder if ":" in folder else f"{self.root.path}/{folder}"
-            for partition, folder in self._entry(table)["folders"]
-            if partitions is None or partition in partitions
-        ]
+        """The full paths of the folders that hold the table or some of its partitions."""
+        listed = self.stored(table).folders.items()
+        return [self.root.resolve(folder) for folder, number in listed if partitions is None or number in partitions]
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. A table that was never written is empty."""
         if partitions is None:
             return self.read_without(table, [])
-        rows = _read(self.spark, table, self.folders(table, partitions), table.schema)
-        if adopted := self._entry(table).get("adopted"):
-            wanted = table.partitioning.holds(sorted(set(partitions) - set(adopted["replaced"])))
-            rows = self._read_adopted(table).where(wanted).unionByName(rows)
-        return rows
+        stored = self.stored(table)
+        rows = read_folders(self.spark, table, self.folders(table, partitions), table.schema)
+        if not stored.adopted:
+            return rows
+        wanted = table.partitioning.holds(sorted(set(partitions) - set(stored.replaced)))
+        return self._read_adopted(table).where(wanted).unionByName(rows)
 
     def read_without(self, table: Table, partitions: Collection[int]) -> DataFrame:
         """The table's rows outside the given partitions."""
-        others = set(self.partitions(table)) - set(partitions)
-        rows = _read(self.spark, table, self.folders(table, others), table.schema)
-        if adopted := self._entry(table).get("adopted"):
-            older = self._read_adopted(table)
-            if hidden := sorted({*partitions, *adopted["replaced"]}):
-                older = older.where(~table.partitioning.number().isin(hidden))
-            rows = older.unionByName(rows)
-        return rows
+        stored, others = self.stored(table), set(self.partitions(table)) - set(partitions)
+        rows = read_folders(self.spark, table, self.folders(table, others), table.schema)
+        if not stored.adopted:
+            return rows
+        older = self._read_adopted(table)
+        if hidden := sorted({*partitions, *stored.replaced}):
+            older = older.where(~table.partitioning.number().isin(hidden))
+        return older.unionByName(rows)
 
     def check_files(self, table: Table, partitions: Collection[int] | None = None) -> None:
         """Raise `SchemaMismatch` if the table's Parquet files do not have the declared columns and types."""
-        adopted = self._entry(table).get("adopted")
-        for path in self.folders(table, partitions) + ([adopted["path"]] if adopted else []):
+        for path in filter(None, [self.stored(table).adopted, *self.folders(table, partitions)]):
             check_schema(self.spark.read.parquet(path, mergeSchema=True).schema, table.schema, path)
 
-    def _entry(self, table: Table) -> dict[str, Any]:
-        return self.entries.get(f"table/{table.name}", {"folders": []})
-
     def _read_adopted(self, table: Table) -> DataFrame:
-        path = self._entry(table)["adopted"]["path"]
-        return self.spark.read.schema(table.schema).parquet(path).select(*table.columns)
+        return self.spark.read.schema(table.schema).parquet(self.stored(table).adopted).select(*table.columns)
 
 
 class Change(Snapshot):
@@ -122,82 +100,64 @@ class Change(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None) -> Written:
         """Make `rows` the content of the table or of the given partitions, emptying those that get no row."""
-        written, folders = self._write(table, rows)
-        if partitions is not None and (strays := sorted({number for number, _ in folders} - set(partitions))):
+        written = self._write(table, rows)
+        if partitions is not None and (strays := sorted(set(written.folders.values()) - set(partitions))):
             raise ValueError(f"rows for {table.name} lie in partitions {strays}, which are not being replaced")
         self.clear(table, partitions)
-        self._update(table, folders=self._entry(table)["folders"] + folders)
+        self._add(table, written)
         return written
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add `rows` to the table."""
-        written, folders = self._write(table, rows)
-        self._update(table, folders=self._entry(table)["folders"] + folders)
+        written = self._write(table, rows)
+        self._add(table, written)
         return written
 
     def clear(self, table: Table, partitions: Collection[int] | None = None) -> None:
         """Take all rows, or those of the given partitions, out of the table. Their files stay where they are."""
         if partitions is None:
-            self._update(table, folders=[], adopted=None)
+            self._update(table, folders={}, adopted=None, replaced=[])
             return
-        entry = self._entry(table)
-        self._update(table, folders=[[number, path] for number, path in entry["folders"] if number not in partitions])
-        if adopted := entry.get("adopted"):
-            self._update(table, adopted=adopted | {"replaced": sorted({*adopted["replaced"], *partitions})})
+        stored = self.stored(table)
+        kept = {folder: number for folder, number in stored.folders.items() if number not in partitions}
+        self._update(table, folders=kept, replaced=sorted({*stored.replaced, *partitions}) if stored.adopted else [])
 
     def adopt(self, table: Table, path: str) -> None:
         """Start a table from existing Parquet data without copying it. That data is only ever read."""
         if self.has(table):
-            raise ValueError(f"the warehouse already has a table {table.name}")
-        self._update(table, adopted={"path": Folder(self.spark, path).path, "replaced": []})
+            raise FileExistsError(f"the warehouse already has a table {table.name}")
+        self._update(table, adopted=Folder(self.spark, path).path)
 
     def borrow(self, table: Table, lender: Snapshot) -> None:
         """Start a table from its state in another warehouse without copying it. The lender's files are only read."""
-        folders = [[number, path] for number in lender.partitions(table) for path in lender.folders(table, [number])]
         if lender.has(table):
-            self._update(table, **lender._entry(table) | {"folders": folders})
+            theirs = lender.stored(table)
+            folders = {lender.root.resolve(folder): number for folder, number in theirs.folders.items()}
+            self._update(table, **asdict(theirs) | {"folders": folders})
 
     def record(self, name: str, value: Any) -> None:
         """Keep a small JSON value, such as a job's progress, in the same commit as the data."""
         self.entries[f"note/{name}"] = value
 
     def _update(self, table: Table, **fields: Any) -> None:
-        self.entries[f"table/{table.name}"] = self._entry(table) | fields
+        self.entries[f"table/{table.name}"] = asdict(self.stored(table)) | fields
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[Written, list[list]]:
-        """Write into a new folder. Also return the table's new pairs of partition and relative folder."""
-        check_schema(rows.schema, table.schema, f"rows for {table.name}")
-        rows = rows.select(*table.columns, *[name for name in rows.columns if name not in table.columns])
-        name = f"{table.name}/{uuid.uuid4().hex}"
-        target = self.root.child(name)
+    def _add(self, table: Table, written: Written) -> None:
+        added = {path.removeprefix(f"{self.root.path}/"): number for path, number in written.folders.items()}
+        self._update(table, folders=self.stored(table).folders | added)
 
-        arranged = _arrange(table, rows)
-        if table.serial:
-            # Numbered in the writing tasks, after the last shuffle, so that a retried task cannot repeat an id.
-            last_id = self._last_id(table)
-            new_id = F.monotonically_increasing_id() + (last_id + 1)
-            arranged = arranged.withColumn(table.serial, F.coalesce(table.serial, new_id))
-
-        folders = {_ONLY_PARTITION: name}
-        if table.separator:
-            write_delimited(arranged, target.path, table.separator)
-        elif table.partitioning:
-            arranged.write.partitionBy(table.partitioning.label).parquet(target.path)
-            folders = {int(part.partition("=")[2]): f"{name}/{part}" for part in target.subfolders()}
-        else:
-            arranged.write.parquet(target.path)
-
-        paths = {number: f"{self.root.path}/{folder}" for number, folder in folders.items()}
-        written = Written(self.spark, table, rows.schema, paths)
+    def _write(self, table: Table, rows: DataFrame) -> Written:
+        last_id = self._last_id(table)
+        written = write_rows(table, rows, self.root.child(f"{table.name}/{uuid.uuid4().hex}"), last_id)
         if table.serial:
             self._update(table, last_id=max(last_id, _highest(written.rows, table.serial)))
-        return written, [[number, folder] for number, folder in folders.items() if number != _REJECTS_PARTITION]
+        return written
 
     def _last_id(self, table: Table) -> int:
-        entry = self._entry(table)
-        if "last_id" in entry:
-            return entry["last_id"]
-        return _highest(self.read(table), table.serial) if entry.get("adopted") else 0
+        stored = self.stored(table)
+        if table.serial and stored.adopted and stored.last_id is None:
+            return _highest(self._read_adopted(table), table.serial)
+        return stored.last_id or 0
 
 
 class Warehouse:
@@ -206,15 +166,15 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.root = Folder(spark, path)
-        self._commits = self.root.child(_COMMITS)
+        self._commits = self.root.child("_commits")
 
     def exists(self) -> bool:
         """Whether anything was ever committed here."""
-        return self._commits.holds(_commit_name(1))
+        return last_commit(self._commits)[0] > 0
 
     def snapshot(self) -> Snapshot:
         """The current state. It stays readable whatever is committed later."""
-        return Snapshot(self.spark, self.root, self._latest()[1])
+        return Snapshot(self.spark, self.root, last_commit(self._commits)[1])
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of a table, or of some of its partitions."""
@@ -226,64 +186,18 @@ class Warehouse:
 
         Jobs that change different tables can run side by side. If two change the same, the later one fails.
         """
-        before = self._latest()[1]
+        before = self.snapshot().entries
         change = Change(self.spark, self.root, dict(before))
         yield change
-        changed = {key: value for key, value in change.entries.items() if value != before.get(key)}
-        while changed:
-            version, current = self._latest()
-            if clashes := sorted(key for key in changed if current.get(key) != before.get(key)):
-                raise ConcurrentChange(f"changed by another job: {', '.join(clashes)}")
-            if self._commits.publish_text(_commit_name(version + 1), json.dumps(current | changed)):
-                return
-            if not self._commits.holds(_commit_name(version + 1)):
-                raise OSError(f"cannot write a commit in {self._commits.path}")
+        commit(self._commits, before, change.entries)
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders that were superseded or never committed. They may be removed while no job runs."""
-        used = set(self.snapshot().folders(table))
-        home = self.root.child(table.name)
-        writes = [home.child(name) for name in home.subfolders()]
-        paths = [path for w in writes for path in [f"{w.path}/{part}" for part in w.subfolders()] or [w.path]]
-        return [path for path in paths if path not in used]
-
-    def _latest(self) -> tuple[int, dict[str, Any]]:
-        """The last commit. Commits are numbered without gaps, so a search finds it without listing them all."""
-
-        def is_free(version: int) -> bool:
-            return not self._commits.holds(_commit_name(version))
-
-        beyond = 1
-        while not is_free(beyond):
-            beyond *= 2
-        version = bisect_left(range(1, beyond), True, key=is_free)
-        return version, json.loads(self._commits.read_text(_commit_name(version))) if version else {}
-
-
-def _commit_name(version: int) -> str:
-    return f"{version:012d}.json"
-
-
-def _read(spark: SparkSession, table: Table, folders: list[str], schema: StructType) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], schema).limit(0)
-    if table.separator:
-        return read_delimited(spark, folders, schema, table.separator)
-    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        home, paths = self.root.child(table.name), []
+        for write in map(home.child, home.subfolders()):
+            paths += [write.resolve(name) for name in write.subfolders()] or [write.path]
+        return sorted(set(paths) - set(self.snapshot().folders(table)))
 
 
 def _highest(rows: DataFrame, column: str) -> int:
     return rows.agg(F.max(column)).first()[0] or 0
-
-
-def _arrange(table: Table, rows: DataFrame) -> DataFrame:
-    """Lay rows out for writing. Rebalancing gives files of even size, splitting a large partition over many tasks."""
-    if not table.partitioning:
-        return rows
-    label, number = table.partitioning.label, table.partitioning.number()
-    if REJECTED in rows.columns:
-        number = F.when(F.col(REJECTED).isNull(), number).otherwise(_REJECTS_PARTITION)
-    rows = rows.withColumn(label, number)
-    if table.partitioning.rebalance:
-        rows = rows.hint("rebalance", label)
-    return rows.sortWithinPartitions(label, *table.order)

@@ -1,5 +1,6 @@
 """Changes to the warehouse take effect whole or not at all, and never harm what is there."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -60,6 +61,13 @@ def test_replacing_changes_no_existing_file_and_old_snapshots_stay_readable(fill
     assert files == {path: path.read_bytes() for path in files}
 
 
+def test_a_copy_of_the_folder_is_a_warehouse_of_its_own(spark, warehouse, tmp_path):
+    store(warehouse, OBSERVATIONS, ROWS)
+    copy = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "elsewhere"))).read(OBSERVATIONS)
+    assert ids(copy) == [1, 2, 3]
+    assert all("/elsewhere/" in path for path in copy.inputFiles())
+
+
 def test_a_failed_change_leaves_no_trace_in_any_table(spark, warehouse):
     store(warehouse, OBSERVATIONS, ROWS)
     with pytest.raises(Stopped), warehouse.change() as change:
