@@ -8,7 +8,7 @@ from aneroid.analysis.series import along_hours, identified, last_loaded, per_ho
 from aneroid.functions.clock import hour_start
 from aneroid.functions.measures import is_plausible, is_routine, is_wanted_type, plausible
 from aneroid.functions.parsing import part
-from aneroid.functions.statistics import correlation, share, slope
+from aneroid.functions.statistics import correlation, slope
 from aneroid.functions.units import MPH_PER_METRE_PER_SECOND, rounded
 from aneroid.operators.joins import join_lookup
 from aneroid.operators.runs import number_runs
@@ -154,18 +154,23 @@ def wind_rose(raw: DataFrame) -> DataFrame:
 def low_visibility(observations: DataFrame, locations: DataFrame) -> DataFrame:
     """Per state and calendar month, the station-hours with fog, poor visibility and low cloud."""
     poor_visibility, low_cloud = F.col("vis") < POOR_VISIBILITY_BELOW, F.col("cig") < LOW_CLOUD_BELOW
+    conditions = {
+        "n_hours": F.lit(True),
+        "fog_hours": F.col("vis") < FOG_BELOW,
+        "poor_vis_hours": poor_visibility,
+        "low_cloud_hours": low_cloud,
+        "restricted_hours": poor_visibility | low_cloud,
+    }
     usable = identified(observations).where(is_plausible("vis") | is_plausible("cig"))
     return (
         per_hour(usable, vis=F.min(plausible("vis")), cig=F.min(plausible("cig")))
+        .groupBy("station", F.month(hour_start(F.col("hour"))).alias("obs_month"))
+        .agg(*[F.count_if(condition).alias(name) for name, condition in conditions.items()])
         .join(station_states(locations), "station")
-        .groupBy("state", F.month(hour_start(F.col("hour"))).alias("obs_month"))
-        .agg(
-            F.count("*").alias("n_hours"),
-            F.count_if(F.col("vis") < FOG_BELOW).alias("fog_hours"),
-            F.count_if(poor_visibility).alias("poor_vis_hours"),
-            F.count_if(low_cloud).alias("low_cloud_hours"),
-            share(poor_visibility | low_cloud).alias("restricted_share"),
-        )
+        .groupBy("state", "obs_month")
+        .agg(*[F.sum(name).alias(name) for name in conditions])
+        .withColumn("restricted_share", F.col("restricted_hours") / F.col("n_hours"))
+        .drop("restricted_hours")
     )
 
 

@@ -19,25 +19,27 @@ from aneroid.scratch import materialize
 
 NEIGHBOURS = 5
 
+# A station is established, and can serve as a neighbour, once it has pressures on this many days.
+ESTABLISHED_DAYS = 7
+
 # Beyond this distance two stations no longer share their weather.
 SAME_WEATHER_KM = 500
 
 
-def nearest_stations(
-    observations: DataFrame, locations: DataFrame, count: int = NEIGHBOURS, min_days: int = 7
-) -> DataFrame:
-    """For each reporting station with a position, the nearest others that have pressures on at least `min_days` days.
+def nearest_stations(observations: DataFrame, locations: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
+    """For each reporting station with a position, the nearest established others.
 
     The columns are `station`, `place`, `neighbour` and `distance_km`.
     """
     pressure_day = F.when(is_routine() & is_plausible("slp"), F.col("obs_date").cast("date"))
-    stations = materialize(
-        observations.groupBy("station")
-        .agg(F.count_distinct(pressure_day).alias("n_days"))
-        .join(station_positions(locations), "station")
-        .withColumnRenamed("station", "point")
-    )
-    return nearest(stations, stations.where(F.col("n_days") >= min_days), count).withColumnRenamed("point", "station")
+    stations = observations.groupBy("station").agg(F.count_distinct(pressure_day).alias("n_days"))
+    return _nearest_established(stations, locations, count)
+
+
+def sharing_weather(pressure_days: DataFrame, locations: DataFrame) -> DataFrame:
+    """`nearest_stations` within `SAME_WEATHER_KM`, from one row for each station and day that has a pressure."""
+    stations = pressure_days.groupBy("station").agg(F.count("*").alias("n_days"))
+    return _nearest_established(stations, locations, NEIGHBOURS).where(F.col("distance_km") <= SAME_WEATHER_KM)
 
 
 def pair_with_neighbours(days: DataFrame, curve: str, neighbours: DataFrame, on: Sequence[str] = ()) -> DataFrame:
@@ -52,13 +54,13 @@ def pair_with_neighbours(days: DataFrame, curve: str, neighbours: DataFrame, on:
 
 def pressure_outliers(observations: DataFrame, locations: DataFrame, min_deviation: float = 0.20) -> DataFrame:
     """Hourly pressures that lie far from the median of at least two neighbours within `SAME_WEATHER_KM`."""
-    neighbours = nearest_stations(observations, locations).where(F.col("distance_km") <= SAME_WEATHER_KM)
+    days = materialize(pressure_curves(observations))
     theirs = [F.get(F.get("theirs", i), "slot") for i in range(NEIGHBOURS)]
     n = F.col("n_neighbours")
     median = (F.get("descending", F.shiftright(n - 1, 1)) + F.get("descending", F.shiftright(n, 1))) / 2
     obs_hour = hour_start(F.col("day") * 24 + F.col("slot"))
     return (
-        pair_with_neighbours(materialize(pressure_curves(observations)), "slp", neighbours)
+        pair_with_neighbours(days, "slp", sharing_weather(days, locations))
         .groupBy("station", "day")
         .agg(F.first("slp").alias("own"), F.collect_list("theirs").alias("theirs"))
         .select("station", "day", "theirs", F.posexplode("own").alias("slot", "slp"))
@@ -124,3 +126,9 @@ def site_groups(locations: DataFrame, radius_km: float = 1.0) -> DataFrame:
     members = materialize(with_components(stations.select("station"), "station", links))
     sites = members.groupBy("component").agg(F.min("station").alias("site_id"), F.count("*").alias("site_size"))
     return join_lookup(members, sites, ["component"], spread_by="station").select("station", "site_id", "site_size")
+
+
+def _nearest_established(stations: DataFrame, locations: DataFrame, count: int) -> DataFrame:
+    points = materialize(stations.join(station_positions(locations), "station").withColumnRenamed("station", "point"))
+    established = points.where(F.col("n_days") >= ESTABLISHED_DAYS)
+    return nearest(points, established, count).withColumnRenamed("point", "station")

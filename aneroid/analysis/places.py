@@ -35,6 +35,14 @@ def station_positions(locations: DataFrame) -> DataFrame:
     return current_locations(locations, "lat", "lon").where(is_position(F.col("lat"), F.col("lon")))
 
 
+def with_place(series: DataFrame, places: DataFrame) -> DataFrame:
+    """Join a series that is partitioned by station already, as after a window, to a table of one row per station.
+
+    Only that table is shuffled, and nothing is broadcast.
+    """
+    return series.join(places.hint("merge"), "station")
+
+
 def zone_offsets(raw_zones: DataFrame) -> DataFrame:
     """One row per `tz_abbreviation` with its `utc_offset` in hours, the smallest if the list gives several."""
     zones = time_zones(clean_time_zones(raw_zones))

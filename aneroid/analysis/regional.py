@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aneroid.analysis.places import zone_offsets
+from aneroid.analysis.places import with_place, zone_offsets
 from aneroid.analysis.series import along_hours, hourly_changes, hourly_pressure, hourly_weather, pressure_change
 from aneroid.functions.clock import floor_div, hour_start
 from aneroid.functions.measures import MARKED_FALL
@@ -27,7 +27,7 @@ def largest_drops(observations: DataFrame, station_regions: DataFrame, places: i
         .agg(F.min(F.struct("change", "hour", "slp")).alias("fall"))
         .select("station", hour_start(F.col("fall.hour")).alias("obs_hour"), "fall.slp", "fall.change")
     )
-    entries = steepest_of_day.join(station_regions, "station").withColumn("obs_year", F.year("obs_hour"))
+    entries = with_place(steepest_of_day, station_regions).withColumn("obs_year", F.year("obs_hour"))
     return top_rows(entries, ["region", "obs_year"], ["change", "obs_hour", "station"], places).select(
         "region", "obs_year", "place", "station", "obs_hour", "slp", F.col("change").alias("change_24h")
     )
@@ -44,7 +44,7 @@ def station_ranking(observations: DataFrame, station_regions: DataFrame, min_cha
             F.avg(F.abs("change")).alias("mean_abs_change"),
         )
         .where(F.col("n_changes") >= min_changes)
-        .join(station_regions.select("station", "region"), "station")
+        .transform(with_place, station_regions.select("station", "region"))
     )
     # Each station runs in two contests. Its rank is 1 plus the stations at greater shares, a running total.
     contests = F.array(F.struct(F.col("region")), F.struct(F.lit(None).cast("string").alias("region")))
@@ -66,7 +66,7 @@ def change_percentiles(observations: DataFrame, station_regions: DataFrame) -> D
     """
     histogram = (
         hourly_changes(observations, 24)
-        .join(station_regions, "station")
+        .transform(with_place, station_regions)
         .groupBy("region", F.month(hour_start(F.col("hour"))).alias("obs_month"), "change")
         .count()
     )
@@ -90,7 +90,8 @@ def local_time_cycle(observations: DataFrame, station_regions: DataFrame, raw_zo
     day = Window.partitionBy("station", "local_day")
     return (
         hourly_pressure(observations)
-        .join(materialize(zoned), "station")
+        .repartition("station")
+        .transform(with_place, zoned)
         .withColumns({"local_day": floor_div(local, 24), "local_hour": F.pmod(local, F.lit(24)).cast("int")})
         .withColumns({"n_hours": F.count("*").over(day), "departure": F.col("slp") - F.avg("slp").over(day)})
         .where(F.col("n_hours") == 24)
@@ -120,7 +121,7 @@ def weather_after_change(observations: DataFrame, station_regions: DataFrame, ho
             F.max("wnd").over(aftermath).alias("peak_wind"),
         )
         .where(change.isNotNull() & (F.col("hours_after") > 0))
-        .join(station_regions, "station")
+        .transform(with_place, station_regions)
         .groupBy("region", tendency.alias("tendency"))
         .agg(
             F.count("*").alias("n_hours"),
@@ -134,7 +135,7 @@ def widespread_drops(observations: DataFrame, station_regions: DataFrame) -> Dat
     """The hours in which at least two stations, and at least half of a region's, fell markedly over six hours."""
     return (
         hourly_changes(observations, 6)
-        .join(station_regions, "station")
+        .transform(with_place, station_regions)
         .groupBy("region", hour_start(F.col("hour")).alias("obs_hour"))
         .agg(
             F.count("*").alias("n_stations"),

@@ -8,7 +8,7 @@ stays deepest the centre is on one leg of its track; legs are chained where one
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aneroid.analysis.places import station_positions
+from aneroid.analysis.places import station_positions, with_place
 from aneroid.analysis.series import along_hours, hourly_pressure, is_confirmed
 from aneroid.analysis.weather_maps import LOW_PRESSURE
 from aneroid.functions.clock import hour_start
@@ -101,7 +101,7 @@ def _centres(observations: DataFrame, locations: DataFrame) -> DataFrame:
         hourly_pressure(observations)
         .withColumn("confirmed", is_confirmed())
         .where((slp <= LOW_PRESSURE) & F.col("confirmed"))
-        .join(with_coordinates(station_positions(locations)), "station")
+        .transform(with_place, with_coordinates(station_positions(locations)))
         .groupBy("hour", cell(CENTRE_RADIUS_KM / 2))
         .agg(
             F.min(F.struct("slp", "station", "lat", "lon")).alias("deepest"),
@@ -144,7 +144,7 @@ def _pairs_in_hour(rows: DataFrame, others: DataFrame, radius_km: float) -> Data
     edge = 2 * radius_km
     placed = with_coordinates(others).select("hour", cell(edge).alias("area"), F.struct(*others.columns).alias("other"))
     reaching = with_coordinates(rows).withColumn("area", F.explode(cells_in_reach(edge, radius_km)))
-    return reaching.join(placed, ["hour", "area"]).where(_to_other_km() <= radius_km)
+    return reaching.join(placed.hint("merge"), ["hour", "area"]).where(_to_other_km() <= radius_km)
 
 
 def _to_other_km() -> Column:

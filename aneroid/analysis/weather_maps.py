@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aneroid.analysis.neighbours import SAME_WEATHER_KM, nearest_stations
+from aneroid.analysis.neighbours import sharing_weather
 from aneroid.analysis.places import station_positions
 from aneroid.analysis.series import daily_pressure, pressures
 from aneroid.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, distance_km
@@ -34,18 +34,18 @@ def low_pressure_systems(observations: DataFrame, locations: DataFrame) -> DataF
     A station's consecutive low days are first joined into one spell, which leaves a much smaller graph.
     """
     by_day = Window.partitionBy("station").orderBy("day")
-    low_days = (
+    days = materialize(
         pressures(observations)
-        .where(F.col("slp") <= LOW_PRESSURE)
         .groupBy("station", F.col("obs_date").cast("date").alias("day"))
         .agg(F.min("slp").alias("depth"))
     )
+    low_days = days.where(F.col("depth") <= LOW_PRESSURE)
     lows = materialize(
         number_runs(low_days, by_day, F.datediff("day", F.lag("day").over(by_day)) == 1).select(
             "station", "day", "depth", F.struct("station", "run").alias("spell")
         )
     )
-    neighbours = nearest_stations(observations, locations).where(F.col("distance_km") <= SAME_WEATHER_KM)
+    neighbours = sharing_weather(days, locations)
     lows_next_door = lows.select(F.col("station").alias("neighbour"), "day", F.col("spell").alias("next_door"))
     links = lows.join(neighbours, "station").join(lows_next_door, ["neighbour", "day"]).select("spell", "next_door")
     return (

@@ -34,13 +34,24 @@ def plans() -> None:
 
 
 @command
-def run(spark: SparkSession, plan: str, data_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
-    """Run a plan on a warehouse or a folder of Parquet tables, changing neither."""
+def run(
+    spark: SparkSession,
+    plan: str,
+    data_dir: str,
+    year: int | None = None,
+    month: int | None = None,
+    save_to: str | None = None,
+) -> DataFrame:
+    """Run a plan on a warehouse or a folder of Parquet tables, changing neither.
+
+    A plan that trains a model keeps it in the new folder given by --save-to.
+    """
     function = _choose(PLANS, plan)
-    period = {name: value for name, value in {"year": year, "month": month}.items() if value is not None}
-    if unknown := period.keys() - inspect.signature(function).parameters.keys():
+    options = {"year": year, "month": month, "save_to": save_to}
+    given = {name: value for name, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(function).parameters.keys():
         raise SystemExit(f"{plan} takes no {' or '.join(sorted(unknown))}")
-    return function(spark, data_dir, **period)
+    return function(spark, data_dir, **given)
 
 
 @command

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aneroid.analysis.neighbours import pair_with_neighbours
-from aneroid.analysis.places import station_positions
+from aneroid.analysis.places import station_positions, with_place
 from aneroid.analysis.series import day_curves, hourly_weather
 from aneroid.functions.clock import floor_div, hour_start, time_literal
 from aneroid.functions.measures import PLAUSIBLE
@@ -63,7 +63,7 @@ def _examples(observations: DataFrame, locations: DataFrame) -> DataFrame:
     hourly = hourly_weather(observations, n_reports=F.count("*"))
     days = materialize(
         day_curves(hourly.repartition("station"), ["slp", "n_reports"])
-        .join(station_positions(locations), "station")
+        .transform(with_place, station_positions(locations))
         .withColumn("roster", floor_div(F.col("day"), ROSTER_DAYS))
     )
     # Whole millionths add up exactly, so taking a station's own value out of the sum leaves no trace of it.

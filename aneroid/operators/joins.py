@@ -1,7 +1,7 @@
 """Joins of single reports or lines, of which one station, file or repeated key may hold any share.
 
-Joins of hourly or daily series need none of this, since the calendar bounds each station's rows. They carry no hint,
-so Spark broadcasts a side only below `spark.sql.autoBroadcastJoinThreshold`.
+Joins of hourly or daily series need none of this, since the calendar bounds each station's rows. None of them forces a
+broadcast, so Spark makes one only below `spark.sql.autoBroadcastJoinThreshold`.
 """
 
 from collections.abc import Sequence

@@ -26,13 +26,15 @@ def forecast_pressure_change(
     return forecasts.forecast_pressure_change(observations, year, _folder(spark, save_to)).predictions
 
 
-def estimate_missing_pressure(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+def estimate_missing_pressure(
+    spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, save_to: str | None = None
+) -> DataFrame:
     """Estimate each station's hourly pressure in the year from the other stations.
 
     The estimate can stand in for a silent barometer. Where there is an actual value, it shows the error.
     """
     inputs = Inputs(spark, data_dir)
-    return infill.estimate_pressure(inputs.observations, inputs.locations, year).predictions
+    return infill.estimate_pressure(inputs.observations, inputs.locations, year, save_to).predictions
 
 
 def cluster_station_climates(spark: SparkSession, data_dir: str) -> DataFrame:
