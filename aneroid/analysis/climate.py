@@ -133,7 +133,7 @@ def rain_events(observations: DataFrame, max_step: int = 6) -> DataFrame:
 def wind_rose(raw: DataFrame) -> DataFrame:
     """Each station's reports by compass sector and speed class. Only the raw layer holds the wind's direction."""
     winds = raw.where(
-        F.col("station").isNotNull() & is_wanted_type() & F.col("wnd").rlike(r"^[0-9]++,[^,]*+,[^,]*+,[0-9]++(?:,|\z)")
+        F.col("station").isNotNull() & is_wanted_type() & F.col("wnd").rlike(r"^[0-9]+,[^,]*,[^,]*,[0-9]+(?:,|\z)")
     ).select(
         "station",
         part(F.col("wnd"), METRIC["wind_deg"].part).try_cast("double").alias("direction"),

@@ -6,7 +6,7 @@ Spark's casts also accept `NaN`, `5d`, `1e3` and dates without a time, so a patt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r" *+[+-]?[0-9]++(?:\.[0-9]++)?+ *+"
+_DECIMAL = r" *[+-]?[0-9]+(?:\.[0-9]+)? *"
 _REPORT_TIME = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 _COMPACT_DATE = r"^(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\z"
 
@@ -25,7 +25,7 @@ def part(packed: Column, number: int) -> Column:
 
 def has_decimal_part(packed: Column, number: int) -> Column:
     """Whether that part exists and is a plain decimal; never null."""
-    return packed.isNotNull() & packed.rlike("^" + "[^,]*+," * (number - 1) + rf"{_DECIMAL}(?:,|\z)")
+    return packed.isNotNull() & packed.rlike("^" + "[^,]*," * (number - 1) + rf"{_DECIMAL}(?:,|\z)")
 
 
 def report_time(text: Column) -> Column:

@@ -43,11 +43,11 @@ def upsert_observations(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     row's `action`: inserted, updated or kept.
     """
     reports, rejects = cleaning.separate(materialize(cleaning.screen(raw, "landed_at")))
-    keys = materialize(reports.select(*REPORT_KEY).dropna(subset="station").distinct())
-    months = partitions_of(OBSERVATIONS, keys)
+    months = partitions_of(OBSERVATIONS, reports.dropna(subset="station"))
     with warehouse.change() as change:
         stored = change.read(OBSERVATIONS, months)
-        winners = versions.winners_against(reports, stored).drop("landed_at")
+        winners = materialize(versions.winners_against(reports, stored).drop("landed_at"))
+        keys = winners.where("action = 'updated'").select(*REPORT_KEY)
         kept = join_lookup(stored, keys, REPORT_KEY, "left_anti", null_safe=True).withColumn("action", F.lit("kept"))
         untouched = change.read_without(OBSERVATIONS, months).withColumn("action", F.lit("kept"))
         append_once(change, REJECTED_OBSERVATIONS, rejects)
