@@ -47,6 +47,11 @@ class Snapshot:
         """Whether the table was ever written or adopted."""
         return f"table/{table.name}" in self.entries
 
+    def require(self, *tables: Table) -> None:
+        """Fail unless the tables exist, for jobs that would otherwise replace good rows by none."""
+        if absent := [table.name for table in tables if not self.has(table)]:
+            raise FileNotFoundError(f"{self.root.path} has no table {' or '.join(absent)}")
+
     def stored(self, table: Table) -> Stored:
         """Where the table's rows are."""
         return Stored(**self.entries.get(f"table/{table.name}", {}))

@@ -70,6 +70,11 @@ def test_a_dimension_is_replaced_whole_with_its_text_unchanged(warehouse, databa
         assert rows_of(database.read("regions"), *REGIONS.columns) == rows
 
 
+def test_a_table_that_the_warehouse_lacks_is_not_published_as_empty(warehouse, database):
+    with pytest.raises(FileNotFoundError, match="no table regions"):
+        publish_table(warehouse.snapshot(), database, REGIONS)
+
+
 def test_the_connection_comes_from_the_settings_and_is_never_shown(spark, setting):
     assert Database.configured(spark) is None
     # The address and the password are made up for the test.

@@ -1,71 +1,143 @@
-"""The command line, from delivered files to an answer. The station and its reports are made up for the test."""
+"""The command line, from delivered files to an answer. The station and its reports are made up for the tests."""
 
 import pytest
 
 from aneroid import cli
+from aneroid.jobs.publish import read_year
 from aneroid.plans.catalog import PLANS
-from tests.support import HEADER, LISTED_STATION, csv_line, raw_report, rows_of, write_files
+from aneroid.sources.database import SETTINGS_PREFIX, Database
+from aneroid.warehouse import tables
+from tests.support import (
+    HEADER,
+    LISTED_STATION,
+    csv_line,
+    observation,
+    raw_report,
+    rows_of,
+    store,
+    write_files,
+    write_parquet,
+)
+
+STATION = "00000000001"
+REPORTS = [raw_report(f"2024-09-03T0{hour}:53:00", slp=f"{10150 - 10 * hour},1") for hour in range(4)]
+DELIVERED = {
+    f"downloads/2024/{STATION}.csv": [HEADER, *map(csv_line, REPORTS)],
+    "stations.csv": [",".join(f'"{text}"' for text in line) for line in (LISTED_STATION, LISTED_STATION.values())],
+    "regions.csv": ["AA,NORTH,COAST,T1"],
+    "zones.tsv": ["ABBREVIATION\tTIME_ZONE_NAME\tUTC_OFFSET", "T1\tFIRST TIME\tUTC - 6"],
+}
 
 
 @pytest.fixture
-def aneroid(spark, monkeypatch):
-    """A function that runs a command line in the tests' own session."""
+def aneroid(spark, monkeypatch, tmp_path, capsys):
+    """A function that runs a command line in the tests' session, and returns what it printed, without blanks.
+
+    An `@` stands for the test's folder, which holds the delivered files.
+    """
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
-    return lambda *words: cli.main([str(word) for word in words])
-
-
-def test_a_warehouse_is_built_audited_and_queried(spark, aneroid, tmp_path, capsys):
-    reports = [raw_report(f"2024-09-03T0{hour}:53:00", slp=f"{10150 - 10 * hour},1") for hour in range(4)]
-    delivered = {
-        "downloads/2024/00000000001.csv": [HEADER, *map(csv_line, reports)],
-        "stations.csv": [",".join(f'"{text}"' for text in line) for line in (LISTED_STATION, LISTED_STATION.values())],
-        "regions.csv": ["AA,NORTH,COAST,T1"],
-        "zones.tsv": ["ABBREVIATION\tTIME_ZONE_NAME\tUTC_OFFSET", "T1\tFIRST TIME\tUTC - 6"],
-    }
-    write_files(tmp_path, delivered)
-    warehouse, downloads, output = tmp_path / "warehouse", tmp_path / "downloads", tmp_path / "answer"
-
-    aneroid("ingest-year", warehouse, downloads, 2024)
-    aneroid("refresh-period", warehouse, "2024-09", "--strict")
-    aneroid("build-locations", warehouse, tmp_path / "stations.csv", "--keep-history")
-    aneroid("build-regions", warehouse, tmp_path / "regions.csv")
-    aneroid("build-time-zones", warehouse, tmp_path / "zones.tsv")
-    aneroid("build-impact", warehouse, "00000000001")
+    write_files(tmp_path, DELIVERED)
+
+    def run(line, *more):
+        cli.main([*[word.replace("@", f"{tmp_path}/") for word in line.split()], *more])
+        return capsys.readouterr().out.replace(" ", "").strip()
+
+    return run
+
+
+def test_a_warehouse_is_built_audited_and_queried(spark, aneroid, tmp_path):
+    assert f"|2024/{STATION}.csv|1|4|4|1|4|" in aneroid("count-records @downloads 2024")
+    aneroid("ingest-year @warehouse @downloads 2024")
+    assert "|2024|4|0|0|0|4|true|" in aneroid("validate-year @warehouse 2024")
+    assert f"|{STATION}|9|0|4|0|0|4|" in aneroid("preview-period @warehouse 2024-09")
+    aneroid("refresh-period @warehouse 2024-09 --strict")
+    aneroid("build-locations @warehouse @stations.csv --keep-history")
+    aneroid("build-regions @warehouse @regions.csv")
+    aneroid("build-time-zones @warehouse @zones.tsv")
+    aneroid(f"build-impact @warehouse {STATION}")
     question = """
         SELECT station_name, rdg_hour, slp_3hr_diff, utc_offset
         FROM obs_baro_impact JOIN regions USING (state) JOIN time_zones ON abbreviation = tz_abbreviation
         WHERE slp_3hr_diff < 0"""
-    aneroid("sql", warehouse, question, "--output", output)
-    assert rows_of(spark.read.parquet(str(output))) == [("ONE", 3, -0.09, -6)]
+    aneroid("sql --output @answer @warehouse", question)
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [("ONE", 3, -0.09, -6)]
+    assert "|match|" in aneroid("reconcile @warehouse @downloads")
+    assert f"|{STATION}|9|4|4|4|0|0|" in aneroid("run preview_year_refresh @warehouse --year 2024")
+
+
+def test_a_rebuilt_warehouse_yields_its_products(spark, aneroid, warehouse):
+    aneroid("rebuild @warehouse @downloads @stations.csv @regions.csv")
+    aneroid("build-network-impact @warehouse")
+    assert "|-0.09|" in aneroid(f"station-impact @warehouse {STATION} --network")
+    aneroid("update-changes @warehouse --since 2024")
+    assert warehouse.read(tables.PRESSURE_CHANGES).count() == 4
+    assert "|2024|9|4|1|4|" in aneroid("update-sketches @warehouse --period 2024-09")
+    assert aneroid("sample-readings @warehouse --size 2").count(STATION) == 2
+    for command in ("export-year", "process-year"):
+        assert spark.read.parquet(aneroid(f"{command} @warehouse 2024")).count() == 4
 
-    aneroid("reconcile", warehouse, downloads)
-    assert "|match |" in capsys.readouterr().out
-    aneroid("run", "preview_year_refresh", warehouse, "--year", 2024)
-    assert "|00000000001|9|4|4|4|0|0|" in capsys.readouterr().out.replace(" ", "")
+
+def test_an_adopted_table_is_mended_and_published(spark, aneroid, warehouse, tmp_path, setting):
+    write_parquet(tmp_path / "old.parquet", tables.OBSERVATIONS, [observation(i, "2023-01-01") for i in (1, 2)])
+    write_parquet(tmp_path / "late.parquet", tables.RAW_OBSERVATIONS, [raw_report("2024-01-01T00:00:00")])
+    aneroid("adopt @warehouse observations @old.parquet")
+    assert STATION in aneroid("find-missing @warehouse @downloads")
+    aneroid("load-missing @warehouse @downloads")
+    aneroid("upsert @warehouse @late.parquet")
+    aneroid("dedupe @warehouse")
+    assert "old.parquet" not in aneroid("compact @warehouse observations")
+    assert warehouse.read(tables.OBSERVATIONS).count() == 6
+
+    database = Database.for_trial(spark)
+    setting(f"{SETTINGS_PREFIX}url", database.url)
+    aneroid("adopt @warehouse raw_observations @late.parquet")
+    aneroid("publish-period @warehouse 2024-01")
+    aneroid("publish-table @warehouse superseded_observations")
+    assert (read_year(database, 2024).count(), database.read("superseded_observations").count()) == (5, 1)
+
+
+@pytest.mark.parametrize(
+    ("line", "result", "n_rows"),
+    [
+        ("watch-downloads @warehouse @downloads --load", tables.OBSERVATIONS, 4),
+        ("watch-reports @warehouse alerts @reports", tables.PRESSURE_ALERTS, 1),
+        ("watch-observations @warehouse regions @observations", tables.REGION_HOURS, 1),
+    ],
+    ids=["downloads", "reports", "observations"],
+)
+def test_watching_ends_once_it_has_caught_up(aneroid, warehouse, tmp_path, line, result, n_rows):
+    write_parquet(tmp_path / "reports" / "0.parquet", tables.RAW_OBSERVATIONS, REPORTS)
+    write_parquet(tmp_path / "observations" / "0.parquet", tables.OBSERVATIONS, [observation(1, "2024-09-01")])
+    store(warehouse, tables.LOCATIONS, [{"station": STATION, "state": "AA"}])
+    store(warehouse, tables.REGIONS, [(1, "AA", "NORTH")])
+    aneroid(line)
+    assert warehouse.read(result).count() == n_rows
 
 
-def test_every_plan_is_listed(aneroid, capsys):
-    aneroid("plans")
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(PLANS)
+def test_every_plan_is_listed(aneroid):
+    assert all(line.startswith(name) for line, name in zip(aneroid("plans").splitlines(), PLANS, strict=True))
 
 
 @pytest.mark.parametrize(
-    "words",
+    "line",
     [
-        ["refresh-period", "{warehouse}", "2024-13"],
-        ["refresh-period", "{warehouse}", "2024"],
-        ["ingest-year", "{warehouse}", "no_such_folder", "2024"],
-        ["ingest-year", "{warehouse}", "{empty}", "2024"],
-        ["--conf", "no_value", "plans"],
-        ["compact", "{warehouse}", "no_such_table"],
-        ["run", "no_such_plan", "{warehouse}"],
-        ["run", "wind_rose", "{warehouse}", "--year", "2024"],
-        ["publish-period", "{warehouse}", "2024"],
+        "refresh-period @warehouse 2024-13",
+        "refresh-period @warehouse 2024",
+        "ingest-year @warehouse @no_such_folder 2024",
+        "ingest-year @warehouse @downloads 1999",
+        "build-impact @warehouse",
+        "export-year @warehouse 2024",
+        "--conf no_value plans",
+        "compact @warehouse no_such_table",
+        "run no_such_plan @warehouse",
+        "run wind_rose @warehouse",
+        "run wind_rose @warehouse --year 2024",
+        "publish-period @warehouse 2024",
+        "watch-reports @warehouse no_such_job @downloads",
     ],
-    ids=" ".join,
 )
-def test_mistakes_end_with_a_message_instead_of_a_traceback(aneroid, tmp_path, words):
+def test_mistakes_end_with_a_message_and_change_nothing(aneroid, tmp_path, line):
     with pytest.raises(SystemExit) as ending:
-        aneroid(*[word.format(empty=tmp_path, warehouse=tmp_path / "warehouse") for word in words])
+        aneroid(line)
     assert ending.value.code
-    assert list(tmp_path.iterdir()) == []
+    assert not (tmp_path / "warehouse").exists()
