@@ -38,6 +38,10 @@ def sample_if_skewed(rows: DataFrame, key: Sequence[str], also: Sequence[str] =
 
 def slice_count(spark: SparkSession) -> int:
     """Into how many slices a large input is divided on this cluster."""
+    return min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, before small ones are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(_SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

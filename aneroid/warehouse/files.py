@@ -1,5 +1,6 @@
 """Writing rows into a new folder in a table's layout, and reading such folders."""
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aneroid.operators.skew import shuffle_partitions
 from aneroid.schemas import REJECTED, check_schema
 from aneroid.sources.delimited import read_delimited, write_delimited
 from aneroid.sources.filesystem import Folder
@@ -46,11 +48,14 @@ def read_folders(spark: SparkSession, table: Table, folders: list[str], schema:
     return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
-def write_rows(table: Table, rows: DataFrame, target: Folder, last_id: int) -> Written:
-    """Write into the new folder `target`, giving rows that lack the table's serial an id above `last_id`."""
+def write_rows(table: Table, rows: DataFrame, target: Folder, last_id: int, n_partitions: int) -> Written:
+    """Write into the new folder `target`, giving rows that lack the table's serial an id above `last_id`.
+
+    `n_partitions` is the number of partitions that the rows are meant to fill, or 0 if that is not known.
+    """
     check_schema(rows.schema, table.schema, f"rows for {table.name}")
     rows = rows.select(*table.columns, *[name for name in rows.columns if name not in table.columns])
-    arranged = _arrange(table, rows)
+    arranged = _arrange(table, rows, n_partitions)
     if table.serial:
         # Numbered in the writing tasks, after the last shuffle, so that a retried task cannot repeat an id.
         new_id = F.monotonically_increasing_id() + (last_id + 1)
@@ -68,14 +73,20 @@ def write_rows(table: Table, rows: DataFrame, target: Folder, last_id: int) -> W
     return Written(rows.sparkSession, table, rows.schema, {path: number for number, path in folders.items()}, rejects)
 
 
-def _arrange(table: Table, rows: DataFrame) -> DataFrame:
-    """Lay rows out for writing. Rebalancing gives files of even size, splitting a large partition over many tasks."""
+def _arrange(table: Table, rows: DataFrame, n_partitions: int) -> DataFrame:
+    """Lay rows out for writing.
+
+    Rows that fill only a few partitions are salted, so that even one month keeps all tasks busy. Rebalancing then
+    merges small pieces and splits any that are still too large, which gives files of even size.
+    """
     if not table.partitioning:
         return rows
     label, number = table.partitioning.label, table.partitioning.number()
     if REJECTED in rows.columns:
         number = F.when(F.col(REJECTED).isNull(), number).otherwise(_REJECTS_PARTITION)
     rows = rows.withColumn(label, number)
-    if table.partitioning.rebalance:
-        rows = rows.hint("rebalance", label)
+    if table.partitioning.salt:
+        pieces = math.ceil(2 * shuffle_partitions(rows.sparkSession) / n_partitions) if n_partitions else 1
+        salted = rows.withColumn("_salt", F.pmod(table.partitioning.salt(), F.lit(pieces)))
+        rows = salted.hint("rebalance", label, "_salt").drop("_salt")
     return rows.sortWithinPartitions(label, *table.order)

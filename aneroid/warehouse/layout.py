@@ -17,13 +17,15 @@ STATION_BUCKETS = 16
 class Partitioning:
     """How a table is divided into parts that can be read and replaced alone: by a whole number for each row.
 
-    Without `rebalance` rows are written by the tasks that hold them, which suits rows that are already grouped.
+    With a `salt`, a hash that is equal for rows that should share a file, rows are shuffled into files of even size.
+    Without one they are written by the tasks that hold them, which suits rows that are already grouped.
+
     `span` turns a lowest and a highest number into a wider test that a Parquet scan can apply to its statistics.
     """
 
     label: str
     number: Callable[[], Column]
-    rebalance: bool = True
+    salt: Callable[[], Column] | None = None
     span: Callable[[int, int], Column] | None = None
 
     def holds(self, numbers: Sequence[int]) -> Column:
@@ -55,7 +57,10 @@ class Table:
 
 
 def by_month_of(column: str) -> Partitioning:
-    """One partition per month, like 202409, and partition 0 for rows without a time."""
+    """One partition per month, like 202409, and partition 0 for rows without a time. Rows need a `station`."""
+
+    def station_week() -> Column:
+        return F.xxhash64("station", F.weekofyear(column))
 
     def span(lowest: int, highest: int) -> Column:
         if lowest <= 0 or highest > 999912:
@@ -63,16 +68,16 @@ def by_month_of(column: str) -> Partitioning:
         first, last = Period(*divmod(lowest, 100)), Period(*divmod(highest, 100))
         return (F.col(column) >= time_literal(first.start)) & (F.col(column) < time_literal(last.end))
 
-    return Partitioning("year_month", lambda: year_month(F.col(column)), span=span)
+    return Partitioning("year_month", lambda: year_month(F.col(column)), station_week, span)
 
 
 def by_year_of(column: str) -> Partitioning:
     """One partition per year of a time that is never null."""
-    return Partitioning("year", lambda: F.year(column))
+    return Partitioning("year", lambda: F.year(column), lambda: F.dayofyear(column))
 
 
-BY_FILE_YEAR = Partitioning("year", lambda: F.col("file_year"), rebalance=False)
+BY_FILE_YEAR = Partitioning("year", lambda: F.col("file_year"))
 
 # This is the hash by which Spark shuffles, so a task of a window per station holds few buckets and can write them
 # directly: just one if the number of shuffle partitions is a multiple of the number of buckets.
-BY_STATION = Partitioning("station_bucket", lambda: F.pmod(F.hash("station"), F.lit(STATION_BUCKETS)), rebalance=False)
+BY_STATION = Partitioning("station_bucket", lambda: F.pmod(F.hash("station"), F.lit(STATION_BUCKETS)))

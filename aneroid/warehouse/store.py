@@ -105,7 +105,7 @@ class Change(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None) -> Written:
         """Make `rows` the content of the table or of the given partitions, emptying those that get no row."""
-        written = self._write(table, rows)
+        written = self._write(table, rows, len(partitions or ()))
         if partitions is not None and (strays := sorted(set(written.folders.values()) - set(partitions))):
             raise ValueError(f"rows for {table.name} lie in partitions {strays}, which are not being replaced")
         self.clear(table, partitions)
@@ -151,9 +151,9 @@ class Change(Snapshot):
         added = {path.removeprefix(f"{self.root.path}/"): number for path, number in written.folders.items()}
         self._update(table, folders=self.stored(table).folders | added)
 
-    def _write(self, table: Table, rows: DataFrame) -> Written:
+    def _write(self, table: Table, rows: DataFrame, n_partitions: int = 0) -> Written:
         last_id = self._last_id(table)
-        written = write_rows(table, rows, self.root.child(f"{table.name}/{uuid.uuid4().hex}"), last_id)
+        written = write_rows(table, rows, self.root.child(f"{table.name}/{uuid.uuid4().hex}"), last_id, n_partitions)
         if table.serial:
             self._update(table, last_id=max(last_id, _highest(written.rows, table.serial)))
         return written

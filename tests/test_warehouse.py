@@ -107,6 +107,13 @@ def test_jobs_may_overlap_unless_they_change_the_same_table(spark, warehouse):
     assert rows_of(warehouse.read(WATCHED_STATIONS)) == [("quick",)]
 
 
+def test_a_single_month_of_a_single_station_is_written_by_several_tasks(spark, warehouse, as_for_large_data):
+    rows = [observation(day, f"2024-09-{day:02d}") for day in range(1, 31)]
+    with warehouse.change() as change:
+        written = change.replace(OBSERVATIONS, frame(spark, OBSERVATIONS, rows), [202409])
+    assert len(written.rows.inputFiles()) > 2
+
+
 def test_rows_of_another_shape_or_partition_are_refused(spark, warehouse):
     with pytest.raises(SchemaMismatch, match="station is int"), warehouse.change() as change:
         change.replace(WATCHED_STATIONS, frame(spark, "station int", [(1,)]))
