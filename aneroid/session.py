@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs on. The library itself gives the same results in any session."""
+"""The Spark session that the command line runs on. The library itself changes no setting of a session."""
 
 from pyspark.sql import SparkSession
 
@@ -7,6 +7,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # JDBC passes times through the zone of the JVM, whatever the session's is.
+    "spark.driver.defaultJavaOptions": "-Duser.timezone=UTC",
+    "spark.executor.defaultJavaOptions": "-Duser.timezone=UTC",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let every year, batch and pass of a job reuse the code that was compiled for the first.

@@ -27,6 +27,11 @@ class Database:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def __post_init__(self) -> None:
+        zone = self.spark._jvm.java.time.ZoneId.systemDefault().normalized().getId()
+        if zone != "Z":
+            raise RuntimeError(f"JDBC would shift times by Java's zone {zone}; run Spark with -Duser.timezone=UTC")
+
     @classmethod
     def configured(cls, spark: SparkSession) -> "Database | None":
         """The database of the session's `spark.aneroid.database.*` settings, or None if they name no `url`."""

@@ -75,6 +75,17 @@ def test_a_table_that_the_warehouse_lacks_is_not_published_as_empty(warehouse, d
         publish_table(warehouse.snapshot(), database, REGIONS)
 
 
+def test_a_process_in_another_time_zone_may_not_publish(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Chicago"))
+    try:
+        with pytest.raises(RuntimeError, match="user.timezone=UTC"):
+            Database.for_trial(spark)
+    finally:
+        zones.setDefault(before)
+
+
 def test_the_connection_comes_from_the_settings_and_is_never_shown(spark, setting):
     assert Database.configured(spark) is None
     # The address and the password are made up for the test.
