@@ -68,6 +68,23 @@ def storm_tracks(
     )
 
 
+def summarise_tracks(tracks: DataFrame) -> DataFrame:
+    """One row per track of `storm_tracks`: its times, how far and fast it went, and where and how deep it got."""
+    deepest = F.min(F.struct("slp", "obs_hour", "lat", "lon"))
+    return tracks.groupBy("track_id").agg(
+        F.min("obs_hour").alias("first_hour"),
+        F.max("obs_hour").alias("last_hour"),
+        F.max("path_km").alias("path_km"),
+        rounded(F.avg("speed_kmh"), 1).alias("mean_speed_kmh"),
+        F.max("deepening").alias("max_deepening"),
+        F.max("n_stations").alias("max_stations"),
+        deepest["slp"].alias("min_slp"),
+        deepest["obs_hour"].alias("deepest_hour"),
+        deepest["lat"].alias("deepest_lat"),
+        deepest["lon"].alias("deepest_lon"),
+    )
+
+
 def _with_motion(points: DataFrame, track: WindowSpec) -> DataFrame:
     """Smooth `lat` and `lon`, and add `speed_kmh`, `heading` and `deepening`, which are null for a lone point.
 

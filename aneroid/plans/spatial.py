@@ -75,3 +75,11 @@ def storm_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     return storms.storm_tracks(inputs.observations, inputs.locations)
+
+
+def storm_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per storm, with its duration, path length, speed, fastest deepening and deepest point.
+
+    This is the catalogue from which to pick the storms worth following in `storm_tracks`.
+    """
+    return storms.summarise_tracks(storm_tracks(spark, data_dir))

@@ -28,6 +28,18 @@ def test_each_file_is_read_by_its_own_header(warehouse, download):
     ]
 
 
+def test_a_byte_order_mark_and_windows_line_ends_do_no_harm(warehouse, download):
+    ingest_year(warehouse, download({"2024/a.csv": [f"\ufeff{HEADER}\r", f"{GOOD}\r"]}), 2024)
+    assert rows_of(warehouse.read(RAW_OBSERVATIONS), "station", "aa1") == [("00000000001", "01,0025,9,5")]
+
+
+def test_reading_a_few_files_opens_no_others(spark, tmp_path):
+    downloads = CsvFolder(spark, write_files(tmp_path, {"2024/wanted.csv": [HEADER], "2024/other.csv": [HEADER]}))
+    lines = downloads.lines_of_files(frame(spark, "file_path string", [("2024/wanted.csv",)]))
+    (tmp_path / "2024" / "other.csv").unlink()
+    assert rows_of(lines, "file_path") == [("2024/wanted.csv",)]
+
+
 def test_unusable_lines_and_files_are_quarantined_with_their_path(warehouse, download):
     files = {"2024/a.csv": [HEADER, GOOD, "", HEADER, GOOD[:-1], GOOD + ",x"], "2024/b.csv": ["<html>"]}
     ingest_year(warehouse, download(files), 2024)

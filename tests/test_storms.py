@@ -6,7 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from aneroid.analysis.storms import storm_tracks
+from aneroid.analysis.storms import storm_tracks, summarise_tracks
 from aneroid.plans import spatial
 from aneroid.warehouse.tables import LOCATIONS, OBSERVATIONS
 from tests.support import at, distance_km, frame, observation
@@ -56,6 +56,14 @@ def test_two_lows_give_two_tracks_with_their_path_speed_and_deepening(spark):
         assert track.heading.to_numpy() == pytest.approx(90, abs=3)
         assert track.deepening.mean() == pytest.approx(0.01, abs=0.002)
 
+    summaries = summarise_tracks(result).toArrow().to_pandas().set_index("track_id")
+    assert len(summaries) == len(tracks)
+    for track in tracks:
+        summary, deepest = summaries.loc[track.track_id.iloc[0]], track.loc[track.slp.idxmin()]
+        assert (summary.first_hour, summary.last_hour) == (START, START + timedelta(hours=HOURS - 1))
+        assert summary.path_km == pytest.approx(summary.mean_speed_kmh * (HOURS - 1), rel=0.02)
+        assert list(summary[["min_slp", "deepest_hour", "deepest_lon"]]) == list(deepest[["slp", "obs_hour", "lon"]])
+
 
 def test_a_barometer_that_reads_low_alone_is_no_storm(spark):
     readings = [observation(hour, START + timedelta(hours=hour), station="0", slp=29.0) for hour in range(HOURS)]
