@@ -15,6 +15,7 @@ from aneroid.jobs.refresh import replace_period
 from aneroid.periods import Period
 from aneroid.sources.downloads import Downloads
 from aneroid.warehouse import Warehouse
+from aneroid.warehouse.tables import OBSERVATIONS
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,10 @@ def backfill(warehouse: Warehouse, downloads: Downloads, run: str = "backfill")
                 change.record(f"{run}/{year}", {"rows": replace_period(change, Period(year)).rows.count()})
         loaded[year] = change.note(f"{run}/{year}")["rows"]
         log.info("%s: %d is loaded with %d observations", run, year, loaded[year])
+    if not loaded:
+        log.warning("%s: the downloads hold no year to load", run)
+        with warehouse.change() as change:
+            change.create(OBSERVATIONS)
     return loaded
 
 

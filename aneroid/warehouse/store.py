@@ -103,6 +103,10 @@ class Snapshot:
 class Change(Snapshot):
     """A change in the making. It reads its own writes; nobody else sees them before the commit."""
 
+    def create(self, table: Table) -> None:
+        """Make the table exist, empty unless it already does."""
+        self._update(table)
+
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None) -> Written:
         """Make `rows` the content of the table or of the given partitions, emptying those that get no row."""
         written = self._write(table, rows, len(partitions or ()))
