@@ -53,6 +53,11 @@ def with_running_totals(rows: DataFrame, key: str, order: Sequence[str], amounts
     return summed(opened, [key, "_passed"], ["_own", *order]).where("_own").drop("_passed", "_own")
 
 
+def with_overall_running_totals(rows: DataFrame, order: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
+    """As `with_running_totals`, but along one order of all rows."""
+    return with_running_totals(rows.withColumn("_all", F.lit(0)), "_all", order, amounts).drop("_all")
+
+
 def _in_overlapping_slices(rows: DataFrame, key: str, order: Sequence[str], overlap: int) -> DataFrame:
     """Add `_slice`, null for a key that stays whole, and copy at least `overlap` rows before each cut across it.
 

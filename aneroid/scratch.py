@@ -1,27 +1,30 @@
 """Working storage that outlives any executor, kept in the shared folder named by `spark.checkpoint.dir`."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aneroid.sources.filesystem import TemporaryFolder
+from aneroid.sources.filesystem import Folder, TemporaryFolder
+
+OUTPUT_FOLDER_SETTING = "spark.aneroid.outputDir"
 
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session on one machine that has none is given a temporary folder."""
+    """The session's checkpoint folder. Only a session on one machine that has none gets the temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="aneroid-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,6 +35,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for models and other files that a plan makes. It lasts if the session names a place for such."""
+    if parent := spark.conf.get(OUTPUT_FOLDER_SETTING, None):
+        return Folder(spark, parent).child(f"{purpose}-{uuid.uuid4().hex}").path
+    return scratch_folder(spark, purpose)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block at its end, so that a long-running job does not pile them up."""
@@ -40,12 +50,12 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and read them from there.
+def materialize(rows: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table, with these options of the Parquet writer, and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors. It also gives the optimizer the true size of
     the rows, by which it chooses between a broadcast and a shuffle.
     """
     path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path, mode="append")
+    rows.write.options(**options or {}).parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
