@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aneroid.operators.joins import join_lookup
 from aneroid.scratch import materialize
 
 
@@ -12,14 +13,16 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     `links` has two columns of nodes, in either direction. In each pass every node merges into whichever of itself
     and its neighbours has the lowest hash. The graph shrinks by a constant factor on average whatever its shape, so
     the passes are logarithmic in number even for one long chain. A node with very many links costs only a partial
-    aggregate per task.
+    aggregate per task, and its links are salted when they are joined.
     """
     a, b = F.col("a"), F.col("b")
     links = materialize(links.toDF("a", "b").where(a != b))
     merges = []
     while not links.isEmpty():
         merges.append(materialize(_merge_targets(links, salt=len(merges))))
-        moved = _follow(_follow(links, "a", merges[-1]), "b", merges[-1])
+        moved = links.withColumn("link", F.xxhash64(a, b))
+        for end in ("a", "b"):
+            moved = _follow(moved, end, merges[-1], spread_by="link")
         links = materialize(moved.where(a != b).select(F.least(a, b), F.greatest(a, b)).toDF("a", "b").distinct())
 
     rows = rows.withColumn("component", F.col(node))
@@ -27,8 +30,8 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
         return rows
     final = merges.pop()
     for earlier in reversed(merges):
-        final = _follow(earlier, "target", final)
-    return _follow(rows, "component", final)
+        final = materialize(_follow(earlier, "target", final, spread_by="node"))
+    return _follow(rows, "component", final, spread_by=node)
 
 
 def _merge_targets(links: DataFrame, salt: int) -> DataFrame:
@@ -41,7 +44,8 @@ def _merge_targets(links: DataFrame, salt: int) -> DataFrame:
     )
 
 
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merges: DataFrame, spread_by: str) -> DataFrame:
     """Replace the nodes in `column` by their targets, where they have one."""
     steps = merges.select(F.col("node").alias(column), F.col("target").alias("_target"))
-    return rows.join(steps, column, "left").withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
+    stepped = join_lookup(rows, steps, [column], "left", spread_by=spread_by)
+    return stepped.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
