@@ -6,10 +6,30 @@ The folder holds `documents`, `labels`, `benchmark` and `embeddings`, each as `<
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aneroid.llm import decontamination, mixing, token_counts, token_shards
+from aneroid.llm import (
+    decontamination,
+    jaccard,
+    language,
+    lm_scoring,
+    mixing,
+    neighbours,
+    substrings,
+    token_counts,
+    token_shards,
+    toxicity,
+)
+from aneroid.llm.sampling import in_fold
 from aneroid.llm.tokenizer import read_vocabulary
 from aneroid.scratch import output_folder
 
+# Models do not learn from one fold of the documents, on which their results can be judged.
+HELD_OUT_FOLD = 2
+CLASSIFIER_FOLDS = 4
+LANGUAGE_MODEL_FOLDS = 7
+
+QUERY_EVERY = 50
+NEIGHBOURS = 5
+
 MIX_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MIX_MAX_EPOCHS = 2
@@ -20,12 +40,47 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest language of each document, how sure that is, and whether it fits too badly to be believed."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(HELD_OUT_FOLD, CLASSIFIER_FOLDS)
+    verdicts = language.train(docs.where(~held_out)).identify(docs).withColumnRenamed("language", "lang_pred")
+    return verdicts.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether that is likely enough to drop it."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(HELD_OUT_FOLD, CLASSIFIER_FOLDS)
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents have each length in tokens, and how many tokens a context of that length would keep."""
     lengths = token_counts.encoded_lengths(read_table(spark, data_dir, "documents"), read_vocabulary())
     return token_counts.length_histogram(lengths)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to runs of 13 that an earlier one has, with a digest of what is left."""
+    cleaned = substrings.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and the number of documents that it resembles directly."""
+    return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of each document under a trigram model of the corpus, beside that under plain word counts."""
+    held_out = in_fold(HELD_OUT_FOLD, LANGUAGE_MODEL_FOLDS)
+    scores = lm_scoring.score_documents(read_table(spark, data_dir, "documents"), training=~held_out)
+    return scores.withColumns({"held_out": ~F.col("training"), "base_score": F.col("unigram_score")}).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds half or more of a benchmark item, in whatever order."""
     docs = read_table(spark, data_dir, "documents")
@@ -41,6 +96,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five nearest among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries, NEIGHBOURS)
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards, and list what the files hold for each."""
     return store_and_verify(read_table(spark, data_dir, "documents"))
