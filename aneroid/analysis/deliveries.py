@@ -9,6 +9,7 @@ from aneroid.functions.measures import ROUTINE, SYNOPTIC, is_wanted_type
 from aneroid.functions.paths import folder_of, is_inventoried, names_one_station, station_of, year_of
 from aneroid.operators.ordered import with_running_totals
 from aneroid.scratch import materialize
+from aneroid.sources.downloads import Downloads
 from aneroid.transforms import station_files
 
 LOAD_COUNTS = ("matching_lines", "typed_lines", "table_rows")
@@ -49,13 +50,10 @@ def header_audit(lines: DataFrame) -> DataFrame:
     return columns.join(counts, "file_path")
 
 
-def record_counts(lines: DataFrame) -> DataFrame:
-    """Per file, the lines that mention a wanted report type, with running and grand totals for the file's year."""
-    files = materialize(
-        lines.groupBy("file_path")
-        .agg(F.count_if(_mentions_wanted_type()).alias("matching_lines"))
-        .withColumn("folder", folder_of(F.col("file_path")))
-    )
+def record_counts(downloads: Downloads, year: int) -> DataFrame:
+    """Per file of the year, even an empty one, the lines that mention a wanted type, with running and grand totals."""
+    counts = downloads.lines(year).groupBy("file_path").agg(F.count_if(_mentions_wanted_type()).alias("matching_lines"))
+    files = materialize(downloads.with_empty_files(counts, year).withColumn("folder", folder_of(F.col("file_path"))))
     matching = F.col("matching_lines")
     totals = files.groupBy("folder").agg(F.count("*").alias("total_files"), F.sum(matching).alias("total_lines"))
     return (
@@ -66,21 +64,22 @@ def record_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_counts(lines: DataFrame, observations: DataFrame) -> DataFrame:
+def load_counts(downloads: Downloads, observations: DataFrame) -> DataFrame:
     """Per downloaded year and station, the records that its file holds against the rows that the table holds.
 
     `matching_lines` is the quick count, which remarks and broken lines inflate; `typed_lines` is the count by parsing.
     """
     path = F.col("file_path")
-    delivered = materialize(
-        station_files.parse_lines(lines.where(names_one_station(path)))
+    counts = (
+        station_files.parse_lines(downloads.lines().where(names_one_station(path)))
         .groupBy(path)
         .agg(
             F.count_if(_mentions_wanted_type()).alias("matching_lines"),
             F.count_if(F.col("is_record") & is_wanted_type()).alias("typed_lines"),
         )
-        .withColumns({"obs_year": year_of(path), "station": station_of(path)})
     )
+    files = downloads.with_empty_files(counts).where(names_one_station(path))
+    delivered = materialize(files.withColumns({"obs_year": year_of(path), "station": station_of(path)}))
     stored = (
         loaded_station_years(identified(observations))
         .select("obs_year", "station", F.col("n_rows").alias("table_rows"))

@@ -188,7 +188,7 @@ def sample_readings(warehouse: Warehouse, size: int = 50) -> DataFrame:
 @command
 def count_records(downloads: Downloads, year: int) -> DataFrame:
     """Count the FM-12 and FM-15 lines in each station file of a year."""
-    return deliveries.record_counts(downloads.lines(year)).orderBy("file_no")
+    return deliveries.record_counts(downloads, year).orderBy("file_no")
 
 
 @command

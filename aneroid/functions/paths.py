@@ -3,10 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+YEAR_FILE = r"[0-9]{4}/[^/]*\.csv"
+
 
 def is_year_file(path: Column) -> Column:
     """Whether the path is `YEAR/NAME.csv`, the files that are ingested."""
-    return path.rlike(r"^[0-9]{4}/[^/]*\.csv\z")
+    return path.rlike(rf"^{YEAR_FILE}\z")
 
 
 def names_one_station(path: Column) -> Column:

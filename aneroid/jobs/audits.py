@@ -27,7 +27,7 @@ def audit_missing_loads(warehouse: Warehouse, downloads: Downloads) -> DataFrame
 def reconcile_load_counts(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
     """Compare each station file's record count with the table's rows, and log each year's totals."""
     with warehouse.change() as change:
-        compared = deliveries.load_counts(downloads.lines(), change.read(OBSERVATIONS))
+        compared = deliveries.load_counts(downloads, change.read(OBSERVATIONS))
         counts = change.replace(LOAD_COUNTS, compared).rows
     for year in sorted(deliveries.yearly_load_totals(counts).collect()):
         log.info(

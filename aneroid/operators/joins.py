@@ -52,18 +52,12 @@ def with_key_in(rows: DataFrame, keys: DataFrame, *, spread_by: str = "id") -> D
     A short list becomes a filter, by which the scan skips whole files and pages. A longer one is joined.
     """
     (key,) = keys.columns
-    listed = short_list(keys)
-    if listed is None:
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) > MAX_LISTED_KEYS:
         return join_lookup(rows, keys, [key], "left_semi", spread_by=spread_by)
     return rows.where(F.col(key).isin(listed))
 
 
-def short_list(keys: DataFrame) -> list | None:
-    """All values of a single column if they are few enough for a filter, else None."""
-    first = keys.take(MAX_LISTED_KEYS + 1)
-    return [value for (value,) in first] if len(first) <= MAX_LISTED_KEYS else None
-
-
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a flat table against the limit. For repetitive text, its size on disk would say little."""
     limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

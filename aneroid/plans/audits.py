@@ -29,7 +29,7 @@ def audit_record_counts(spark: SparkSession, data_dir: str, year: int = CURRENT_
 
     Lines are matched as plain text, which makes the count independent of the parser that it checks.
     """
-    return deliveries.record_counts(Inputs(spark, data_dir).downloads.lines(year))
+    return deliveries.record_counts(Inputs(spark, data_dir).downloads, year)
 
 
 def loaded_station_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +61,4 @@ def reconcile_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered records against stored rows per year: the figures to sign off after a load."""
     inputs = Inputs(spark, data_dir)
-    return deliveries.yearly_load_totals(deliveries.load_counts(inputs.downloads.lines(), inputs.observations))
+    return deliveries.yearly_load_totals(deliveries.load_counts(inputs.downloads, inputs.observations))

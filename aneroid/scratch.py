@@ -5,8 +5,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from aneroid.sources.filesystem import Folder, TemporaryFolder
@@ -17,21 +19,21 @@ _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session on one machine that has none gets the temporary folder."""
+    """The session's checkpoint folder. Only a session on one machine that has none is given a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return Path(tempfile.gettempdir()).as_uri()
+    return _local_folder(context)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in shared storage. It lasts to the end of the `scratch_scope` or the application."""
     folder = TemporaryFolder(spark, shared_folder(spark), f"aneroid-{purpose}")
     if scope := _open_scope.get():
-        scope.callback(folder.remove)
+        scope.callback(folder.close)
     return folder.path
 
 
@@ -59,3 +61,8 @@ def materialize(rows: DataFrame, options: dict[str, str] | None = None) -> DataF
     path = scratch_folder(rows.sparkSession, "step")
     rows.write.options(**options or {}).parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _local_folder(context: SparkContext) -> str:
+    return TemporaryFolder(context, Path(tempfile.gettempdir()).as_uri(), "aneroid").path

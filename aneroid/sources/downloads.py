@@ -4,13 +4,19 @@ Both forms give lines as `file_path` (relative), `line_no` and `line_text`. A fi
 """
 
 import fnmatch
+import math
+import re
 from abc import ABC, abstractmethod
+from functools import reduce
+from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aneroid.functions.paths import is_year_file, year_of
-from aneroid.operators.joins import short_list, with_key_in
+from aneroid.functions.paths import YEAR_FILE, is_year_file, year_of
+from aneroid.operators.joins import join_lookup
+from aneroid.scratch import scratch_folder
 from aneroid.sources.filesystem import Folder
 from aneroid.sources.streams import file_stream, parquet_stream
 from aneroid.warehouse.tables import STATION_FILE_LINES
@@ -20,6 +26,11 @@ _YEAR_FOLDERS = "[0-9]" * 4
 # Listing folders is far cheaper than expanding a pattern into their files. Recursion turns off partition discovery.
 _CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 
+# No reader of Spark's opens a file whose name starts like this.
+_HIDDEN_STARTS = ("_", ".")
+
+_PATH_RANGES = 64
+
 
 class Downloads(ABC):
     """A download folder."""
@@ -40,9 +51,13 @@ class Downloads(ABC):
     def lines_of_batch(self, batch: DataFrame) -> DataFrame:
         """The lines in one batch of `watch`."""
 
+    @abstractmethod
     def lines_of_files(self, paths: DataFrame) -> DataFrame:
-        """The lines of the files with these distinct `file_path` values. Of a few files, no others are read."""
-        return with_key_in(self.lines(), paths, spread_by="line_no")
+        """The lines of the files with these distinct `file_path` values. Their list, like any listing, is collected."""
+
+    @abstractmethod
+    def with_empty_files(self, counts: DataFrame, year: int | None = None) -> DataFrame:
+        """Complete counts per `file_path` of `lines(year)` by a row of zeros for every other such file."""
 
     def years(self) -> list[int]:
         """The four-digit folders that directly hold a CSV file."""
@@ -54,7 +69,8 @@ class Downloads(ABC):
 class CsvFolder(Downloads):
     """Real files. They are read as text, so Spark splits a large file over many tasks.
 
-    Spark does not see empty files or names that start with a dot or an underscore.
+    Spark cannot open a file whose name starts with a dot or an underscore, so such a file is read from a copy in
+    scratch storage. Only `watch` passes over it, since that is how files are named while they are being written.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -64,43 +80,48 @@ class CsvFolder(Downloads):
             raise FileNotFoundError(f"there is no download folder {self._folder.path}")
 
     def paths(self) -> DataFrame:
-        files = self._spark.read.load(self._folder.path, "binaryFile", recursiveFileLookup=True)
-        return files.select(self._relative(F.col("path")).alias("file_path"))
+        return self._as_table(self._folder.files())
 
     def lines(self, year: int | None = None) -> DataFrame:
-        return self.lines_of_batch(self._text(year))
+        folders = self._year_folders(year)
+        return self._read(folders, [path for path in self._year_files(folders) if _is_hidden(path)])
 
     def lines_of_files(self, paths: DataFrame) -> DataFrame:
-        # A filter cannot reach the scan past the numbering of lines, so the files are chosen before it.
-        listed = short_list(paths)
-        if listed is None:
-            return super().lines_of_files(paths)
-        return self.lines_of_batch(self._text().where(F.col("file_path").isin(listed)))
+        wanted = _collected(paths)
+        return self._read([path for path in wanted if not _is_hidden(path)], list(filter(_is_hidden, wanted)))
+
+    def with_empty_files(self, counts: DataFrame, year: int | None = None) -> DataFrame:
+        return self._as_table(self._year_files(self._year_folders(year))).join(counts, "file_path", "left").fillna(0)
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         reader = file_stream(self._spark, files_per_batch)
-        return self._located(reader.text(f"{self._folder.path}/{_YEAR_FOLDERS}", **_CSV_FILES))
+        return _located(reader.text(self._folder.pattern("") + _YEAR_FOLDERS, **_CSV_FILES), self._folder)
 
     def lines_of_batch(self, batch: DataFrame) -> DataFrame:
-        # A split is read in order by one task, so its offset and a rising number order the lines without a shuffle.
-        line_no = F.struct("split_start", F.monotonically_increasing_id().alias("row"))
+        # A split is read in order by one task, so the header gets the lowest number if later splits count from higher.
+        line_no = F.monotonically_increasing_id() + F.when(F.col("split_start") > 0, 2**62).otherwise(0)
         return batch.select("file_path", line_no.alias("line_no"), "line_text")
 
-    def _text(self, year: int | None = None) -> DataFrame:
-        names = fnmatch.filter(self._folder.subfolders(), _YEAR_FOLDERS if year is None else f"{year:04d}")
-        return self._located(self._spark.read.text([f"{self._folder.path}/{name}" for name in names], **_CSV_FILES))
+    def _year_folders(self, year: int | None) -> list[str]:
+        return fnmatch.filter(self._folder.subfolders(), _YEAR_FOLDERS if year is None else f"{year:04d}")
 
-    def _located(self, text: DataFrame) -> DataFrame:
-        # The path comes percent-encoded, but with plus signs that stand for themselves.
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        return text.select(
-            self._relative(path).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line_text"),
-        ).where(is_year_file(F.col("file_path")))
+    def _year_files(self, folders: list[str]) -> list[str]:
+        paths = (f"{folder}/{name}" for folder in folders for name in self._folder.child(folder).files())
+        return [path for path in paths if re.fullmatch(YEAR_FILE, path)]
 
-    def _relative(self, path: Column) -> Column:
-        return F.substr(path, F.lit(len(self._folder.path.rstrip("/")) + 2))
+    def _as_table(self, paths: list[str]) -> DataFrame:
+        return self._spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+
+    def _read(self, visible: list[str], hidden: list[str]) -> DataFrame:
+        """The lines in the `visible` files or folders and in the `hidden` files."""
+        text = _located(self._spark.read.text(list(map(self._folder.pattern, visible)), **_CSV_FILES), self._folder)
+        if hidden:
+            copies = Folder(self._spark, scratch_folder(self._spark, "downloads"))
+            for path in hidden:
+                self._folder.copy_file(path, copies, path.replace("/", "/copy"))
+            copied = _located(self._spark.read.text(copies.path, **_CSV_FILES), copies)
+            text = text.union(copied.withColumn("file_path", F.replace("file_path", F.lit("/copy"), F.lit("/"))))
+        return self.lines_of_batch(text)
 
 
 class LineTable(Downloads):
@@ -117,6 +138,17 @@ class LineTable(Downloads):
         lines = self._read() if year is None else self._read().where(F.col("file_path").startswith(f"{year:04d}/"))
         return self.lines_of_batch(lines)
 
+    def lines_of_files(self, paths: DataFrame) -> DataFrame:
+        # However many paths there are, a few ranges cover them, by which the scan skips the rest of the table.
+        wanted = _collected(paths)
+        step = max(math.ceil(len(wanted) / _PATH_RANGES), 1)
+        runs = [wanted[start : start + step] for start in range(0, len(wanted), step)]
+        in_range = reduce(or_, [F.col("file_path").between(run[0], run[-1]) for run in runs], F.lit(False))
+        return join_lookup(self.lines().where(in_range), paths, ["file_path"], "left_semi", spread_by="line_no")
+
+    def with_empty_files(self, counts: DataFrame, year: int | None = None) -> DataFrame:
+        return counts
+
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         return parquet_stream(self._spark, self._path, STATION_FILE_LINES.schema, files_per_batch)
 
@@ -130,3 +162,22 @@ class LineTable(Downloads):
 def open_downloads(spark: SparkSession, path: str) -> Downloads:
     """A table of lines if the path ends in `.parquet`, else a folder of real files."""
     return LineTable(spark, path) if path.rstrip("/").endswith(".parquet") else CsvFolder(spark, path)
+
+
+def _collected(paths: DataFrame) -> list[str]:
+    return sorted(paths.toArrow()["file_path"].to_pylist())
+
+
+def _is_hidden(path: str) -> bool:
+    return path.rpartition("/")[2].startswith(_HIDDEN_STARTS)
+
+
+def _located(text: DataFrame, folder: Folder) -> DataFrame:
+    """The lines of year files with their path inside the folder, and with the place at which their split starts."""
+    # The path comes percent-encoded, but with plus signs that stand for themselves.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return text.select(
+        F.substr(path, F.lit(len(folder.path.rstrip("/")) + 2)).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    ).where(is_year_file(F.col("file_path")))

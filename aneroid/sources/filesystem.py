@@ -1,14 +1,16 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession | SparkContext, path: str) -> None:
         self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(str(path))
@@ -32,6 +34,10 @@ class Folder:
         """Whether a file or folder of that name exists here."""
         return self._files.exists(self._new_path(self._location, name))
 
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside, sorted."""
         if not self.exists():
@@ -39,6 +45,38 @@ class Folder:
         entries = self._files.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def files(self) -> list[str]:
+        """The relative paths of all files at any depth, sorted. Spark's own listing hides empty and hidden ones."""
+        java, found, unlisted = self._spark._jvm, [], [self._location] if self.exists() else []
+        to_paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        wrap = getattr(java, "scala.Predef").genericWrapArray
+        while unlisted:
+            # A folder's entries cross from the JVM as one text. Only those not shown to be files are asked about.
+            entries = self._files.listStatus(unlisted.pop())
+            paths, descriptions = (wrap(array).mkString("\0").split("\0") for array in (to_paths(entries), entries))
+            for number, (path, description) in enumerate(zip(filter(None, paths), descriptions)):
+                if f"{path}; isDirectory=false;" in description or not entries[number].isDirectory():
+                    found.append(path.removeprefix(self.path).lstrip("/"))
+                else:
+                    unlisted.append(entries[number].getPath())
+        return sorted(found)
+
+    def pattern(self, name: str) -> str:
+        """The full path of a file or folder here, escaped so that a reader does not take it for a wildcard pattern."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.path}/{name}")
+
+    def copy_file(self, name: str, target: "Folder", new_name: str) -> None:
+        """Copy a file from here into another folder."""
+        ends = self._files, self._new_path(f"{self.path}/{name}"), target._files
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(*ends, self._new_path(f"{target.path}/{new_name}"), False, self._files.getConf())
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this folder to one that does not exist yet."""
+        self._files.mkdirs(target._location.getParent())
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._new_path(self._location, name))
@@ -61,15 +99,26 @@ class Folder:
         return False
 
 
-class TemporaryFolder(Folder):
-    """A folder that is made here under a new name, and removed when the application ends at the latest."""
+class NewFolder(Folder):
+    """A folder under a name that is drawn here. Only this run can have put anything in it, so it may be removed."""
+
+    def __init__(self, spark: SparkSession | SparkContext, parent: str, prefix: str = "") -> None:
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
+
+    def remove(self, subfolder: str | None = None) -> None:
+        """Remove the folder, or one that lies directly inside it, with its content."""
+        self._files.delete(self._new_path(self._location, subfolder) if subfolder else self._location, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is made at once, and removed when the application ends at the latest."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession | SparkContext, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent, f"{prefix}-")
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
-    def remove(self) -> None:
-        """Remove the folder and its content now."""
-        self._files.delete(self._location, True)
+    def close(self) -> None:
+        """Remove the folder now."""
+        self.remove()
         self._files.cancelDeleteOnExit(self._location)

@@ -33,11 +33,13 @@ def test_a_byte_order_mark_and_windows_line_ends_do_no_harm(warehouse, download)
     assert rows_of(warehouse.read(RAW_OBSERVATIONS), "station", "aa1") == [("00000000001", "01,0025,9,5")]
 
 
-def test_reading_a_few_files_opens_no_others(spark, tmp_path):
-    downloads = CsvFolder(spark, write_files(tmp_path, {"2024/wanted.csv": [HEADER], "2024/other.csv": [HEADER]}))
-    lines = downloads.lines_of_files(frame(spark, "file_path string", [("2024/wanted.csv",)]))
+@pytest.mark.parametrize("count", [1, 1_001])
+def test_reading_some_files_opens_no_others(spark, tmp_path, count):
+    wanted = [f"2024/{number:04d}.csv" for number in range(count)]
+    downloads = CsvFolder(spark, write_files(tmp_path, dict.fromkeys([*wanted, "2024/other.csv"], [HEADER])))
+    lines = downloads.lines_of_files(frame(spark, "file_path string", zip(wanted)))
     (tmp_path / "2024" / "other.csv").unlink()
-    assert rows_of(lines, "file_path") == [("2024/wanted.csv",)]
+    assert rows_of(lines, "file_path") == list(zip(wanted))
 
 
 def test_unusable_lines_and_files_are_quarantined_with_their_path(warehouse, download):
@@ -57,7 +59,7 @@ def test_files_that_are_split_over_many_tasks_keep_their_header(warehouse, downl
     ingest_year(warehouse, downloads, 2024)
     assert_matches_sql(warehouse.read(RAW_OBSERVATIONS).select(*RAW_COLUMNS), "ingest_year", awkward_dir)
     assert_matches_sql(deliveries.header_audit(downloads.lines()), "file_header_audit", awkward_dir)
-    assert_matches_sql(deliveries.record_counts(downloads.lines(2024)), "audit_record_counts", awkward_dir)
+    assert_matches_sql(deliveries.record_counts(downloads, 2024), "audit_record_counts", awkward_dir)
     assert_matches_sql(deliveries.manifest(downloads.paths()), "file_manifest", awkward_dir)
 
 

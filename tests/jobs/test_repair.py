@@ -1,6 +1,7 @@
 """Mending the observations table. The malformed input is made up for the tests."""
 
-from aneroid.jobs.audits import audit_missing_loads
+from aneroid.analysis import deliveries
+from aneroid.jobs.audits import audit_missing_loads, reconcile_load_counts
 from aneroid.jobs.repair import dedupe_observations, load_missing_files, upsert_observations
 from aneroid.sources.downloads import CsvFolder
 from aneroid.warehouse.tables import (
@@ -59,3 +60,19 @@ def test_deduplication_moves_older_versions_aside_and_loses_none(warehouse):
     dedupe_observations(warehouse)
     assert rows_of(warehouse.read(SUPERSEDED_OBSERVATIONS), "id", "superseded_by") == [(1, 2)]
     assert rows_of(warehouse.read(OBSERVATIONS, [202409]), "id") == [(2,)]
+
+
+def test_empty_and_hidden_files_reach_every_audit_and_are_loaded(spark, warehouse, tmp_path):
+    files = {f"2024/{name}.csv": [HEADER, csv_line(raw_report(station=name))] for name in ("[a]*", "_x")}
+    files |= {"2024/EMPTY.csv": [], "2022/E.csv": [], "_notes/.old": ["note"]}
+    downloads = CsvFolder(spark, write_files(tmp_path / "downloads", files))
+    store(warehouse, OBSERVATIONS, [])
+
+    assert downloads.years() == [2022, 2024]
+    assert rows_of(deliveries.manifest(downloads.paths()), "file_path") == sorted(zip(files))
+    assert rows_of(audit_missing_loads(warehouse, downloads), "station") == [("E",), ("EMPTY",), ("[a]*",), ("_x",)]
+    counts = rows_of(deliveries.record_counts(downloads, 2024), "file_path", "matching_lines", "total_files")
+    assert counts == [("2024/EMPTY.csv", 0, 3), ("2024/[a]*.csv", 1, 3), ("2024/_x.csv", 1, 3)]
+    assert rows_of(load_missing_files(warehouse, downloads), "station") == [("[a]*",), ("_x",)]
+    reconciled = rows_of(reconcile_load_counts(warehouse, downloads), "station", "typed_lines", "table_rows")
+    assert reconciled == [("E", 0, 0), ("EMPTY", 0, 0), ("[a]*", 1, 1), ("_x", 1, 1)]
