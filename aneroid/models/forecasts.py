@@ -6,7 +6,7 @@ whose outcome reaches into the test year is not trained on.
 
 import math
 
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +14,19 @@ from aneroid.analysis.series import along_hours, hourly_weather, hours_away
 from aneroid.functions.clock import hour_start
 from aneroid.functions.measures import plausible
 from aneroid.functions.units import rounded
-from aneroid.models.training import RIDGE, Outcome, first_hour, fit, in_year, mean_errors, with_prediction
+from aneroid.models.training import RIDGE, Outcome, first_hour, fit, fit_robustly, in_year, mean_errors, with_prediction
 from aneroid.scratch import materialize
 
 RAIN_HORIZON_HOURS = 3
 PRESSURE_HORIZON_HOURS = 6
 STANDARD_PRESSURE = 29.92
 
-# The largest believable pressure change in inHg over so many hours. Beyond it lie spikes, which would skew a fit.
+# The largest believable pressure change in inHg over so many hours. As a feature, a spike counts as only this much.
 BELIEVABLE_CHANGE = {1: 0.06, 3: 0.15, 6: 0.30, 12: 0.50, 24: 0.80}
 
+# Errors of a pressure forecast beyond this many inHg count in proportion rather than squared.
+USUAL_ERROR = 0.05
+
 
 def hourly_conditions(observations: DataFrame) -> DataFrame:
     """One row per station and hour with routine reports: the weather from which `features` are computed."""
@@ -78,17 +81,16 @@ def predict_rain(observations: DataFrame, test_year: int, save_to: str | None =
 
 
 def forecast_pressure_change(observations: DataFrame, test_year: int, save_to: str | None = None) -> Outcome:
-    """The change of pressure over the next six hours, by linear regression.
+    """The change of pressure over the next six hours, by robust linear regression on all examples.
 
     The error is the mean absolute one, and the baseline predicts no change.
     """
     inputs = features()
     examples = _examples(observations, inputs, rounded(hours_away("slp", PRESSURE_HORIZON_HOURS) - F.col("slp")))
     label, prediction = F.col("label"), F.col("prediction")
-    is_believable = F.abs(label) <= BELIEVABLE_CHANGE[PRESSURE_HORIZON_HOURS]
-    training = examples.where((F.col("hour") + PRESSURE_HORIZON_HOURS < first_hour(test_year)) & is_believable)
+    training = examples.where(F.col("hour") + PRESSURE_HORIZON_HOURS < first_hour(test_year))
 
-    model = fit(LinearRegression(solver="normal", regParam=RIDGE), training, list(inputs), save_to)
+    model = fit_robustly(training, list(inputs), USUAL_ERROR, save_to)
     scored = with_prediction(model, examples.where(in_year(test_year)), untrained=0.0)
     title = f"absolute error of pressure change in {test_year}"
     errors = mean_errors(title, scored, F.abs(prediction - label), F.abs(label))

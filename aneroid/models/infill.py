@@ -18,6 +18,7 @@ from aneroid.scratch import materialize
 NEIGHBOURS = 8
 
 # Stations come and go, so neighbours are chosen anew among those that report in each span of this many days.
+# The spans are counted from the start of the test year, so that none lets that year choose neighbours for training.
 ROSTER_DAYS = 14
 
 # The neighbours are averaged with weights of distance to the minus each of these powers; the model blends the means.
@@ -37,7 +38,8 @@ def estimate_pressure(
     from it, plus the station's usual offset. Blend and offsets are learned from the earlier years. The error is the
     mean absolute one, and the baseline is the mean of the other stations alone.
     """
-    examples = _examples(observations.where(F.col("obs_date") < time_literal(Period(test_year).end)), locations)
+    so_far = observations.where(F.col("obs_date") < time_literal(Period(test_year).end))
+    examples = _examples(so_far, locations, first_test_day=first_hour(test_year) // 24)
     training = examples.where((F.col("hour") < first_hour(test_year)) & F.col("label").isNotNull())
     model = fit(LinearRegression(solver="normal", regParam=RIDGE), training, list(DISTANCE_POWERS), save_to)
 
@@ -58,13 +60,13 @@ def estimate_pressure(
     return Outcome(predictions, model, *errors)
 
 
-def _examples(observations: DataFrame, locations: DataFrame) -> DataFrame:
+def _examples(observations: DataFrame, locations: DataFrame, first_test_day: int) -> DataFrame:
     """Per station and hour: the `network` mean of the others, and as departures from it `label` and `near_<power>`."""
     hourly = hourly_weather(observations, n_reports=F.count("*"))
     days = materialize(
         day_curves(hourly.repartition("station"), ["slp", "n_reports"])
         .transform(with_place, station_positions(locations))
-        .withColumn("roster", floor_div(F.col("day"), ROSTER_DAYS))
+        .withColumn("roster", floor_div(F.col("day") - first_test_day, ROSTER_DAYS))
     )
     # Whole millionths add up exactly, so taking a station's own value out of the sum leaves no trace of it.
     own = F.rint(F.col("slp") * 1e6).cast("long")

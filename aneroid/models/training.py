@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ log = logging.getLogger(__name__)
 # Just enough shrinkage to keep a fit solvable when a feature is constant or repeats another.
 RIDGE = 1e-6
 
+_REWEIGHTINGS = 3
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -56,6 +59,23 @@ def fit(
     return model
 
 
+def fit_robustly(
+    examples: DataFrame, features: Sequence[str], usual_error: float, save_to: str | None
+) -> PipelineModel | None:
+    """A linear regression under Huber's loss, so that a spike pulls no harder than an error of `usual_error` does.
+
+    It is solved by reweighted least squares: a few passes over the examples, where a gradient method takes dozens.
+    """
+    regression, model = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight"), None
+    weight = usual_error / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(usual_error))
+    for passes_left in reversed(range(_REWEIGHTINGS)):
+        weighted = with_prediction(model, examples, untrained=0.0).select("label", *features, weight.alias("weight"))
+        model = fit(regression, weighted, features, None if passes_left else save_to)
+        if model is None:
+            break
+    return model
+
+
 def with_prediction(model: PipelineModel | None, rows: DataFrame, untrained: float) -> DataFrame:
     """Add `prediction`. Six decimals hide the last bits, which vary with the order in which tasks' sums arrive."""
     if model is None:

@@ -1,10 +1,13 @@
-"""The learned models. Those that predict train on the years before `year` and log their error on that year."""
+"""The learned models. Those that predict train on the years before `year` and log their error on that year.
+
+A model is saved in the folder `save_to`, or else in a new one under `spark.aneroid.outputDir`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aneroid.models import forecasts, infill, profiles
 from aneroid.plans.inputs import CURRENT_YEAR, Inputs
-from aneroid.scratch import scratch_folder
+from aneroid.scratch import output_folder
 
 
 def predict_rain(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, save_to: str | None = None) -> DataFrame:
@@ -62,4 +65,4 @@ def daily_pressure_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _folder(spark: SparkSession, chosen: str | None) -> str:
-    return chosen or f"{scratch_folder(spark, 'model')}/pipeline"
+    return chosen or f"{output_folder(spark, 'model')}/pipeline"

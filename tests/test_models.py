@@ -45,11 +45,11 @@ EXAMPLES = {
 NETWORK = [{"location_id": i, "station": f"S{i}", "lat": 40.0, "lon": -100.0 + i} for i in range(6)]
 
 
-def wavy_weather():
-    """Twelve days around New Year 2024 in which waves of pressure and rain cross `NETWORK`."""
+def wavy_weather(network=NETWORK):
+    """Twelve days around New Year 2024 in which waves of pressure and rain cross the network."""
     rows = []
     for hour in range(-144, 144):
-        for i, location in enumerate(NETWORK):
+        for i, location in enumerate(network):
             slp = round(29.9 + 0.3 * math.sin((hour - 3 * i) / 12), 2)
             time = at("2024-01-01 00:53") + timedelta(hours=hour)
             rows.append(observation(len(rows), time, station=location["station"], slp=slp, prp=0.1 * (slp < 29.7)))
@@ -102,6 +102,31 @@ def test_an_estimate_ignores_the_own_pressures_of_the_test_year(spark):
     assert estimates(wavy_weather()) == estimates(map(spoiled, wavy_weather())) != []
 
 
+def test_a_barometer_that_starts_in_the_test_year_changes_neither_the_model_nor_its_own_estimates(spark):
+    network = [{"location_id": i, "station": f"S{i}", "lat": 40.0, "lon": -100.0 + i} for i in range(14)]
+
+    def outcome(first_pressure, last_year=2024):
+        rows = [
+            row | {"slp": None} if row["station"] == "S6" and row["obs_date"].year < first_pressure else row
+            for row in wavy_weather(network)
+            if row["obs_date"].year <= last_year
+        ]
+        found = PREDICTORS["infill"](frame(spark, OBSERVATIONS, rows), frame(spark, LOCATIONS, network))
+        own = rows_of(found.predictions.where("station = 'S6'"), "obs_hour", "estimated_slp")
+        return found.model.stages[-1].coefficients.toArray(), own
+
+    coefficients, estimates = outcome(first_pressure=2024)
+    assert coefficients == pytest.approx(outcome(first_pressure=2024, last_year=2023)[0], abs=1e-7)
+    assert estimates == outcome(first_pressure=2025)[1] != []
+
+
+def test_the_forecast_trains_on_every_example_and_spikes_hardly_move_it(spark):
+    spiked = [row | {"slp": 33.0} if row["id"] % 97 == 0 and row["id"] < 600 else row for row in wavy_weather()]
+    outcome = PREDICTORS["change"](frame(spark, OBSERVATIONS, spiked), None)
+    assert outcome.model.stages[-1].summary.numInstances == len(NETWORK) * (144 - forecasts.PRESSURE_HORIZON_HOURS)
+    assert outcome.error < 0.2 * outcome.baseline_error
+
+
 def test_a_saved_model_can_be_loaded(spark, tmp_path):
     folder = str(tmp_path / "model")
     outcome = forecasts.forecast_pressure_change(frame(spark, OBSERVATIONS, wavy_weather()), 2024, folder)
