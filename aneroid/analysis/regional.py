@@ -8,6 +8,7 @@ from aneroid.analysis.series import along_hours, hourly_changes, hourly_pressure
 from aneroid.functions.clock import floor_div, hour_start
 from aneroid.functions.measures import MARKED_FALL
 from aneroid.functions.statistics import share
+from aneroid.operators.joins import join_lookup
 from aneroid.operators.ordered import with_running_totals
 from aneroid.operators.selection import top_rows
 from aneroid.scratch import materialize
@@ -53,7 +54,7 @@ def station_ranking(observations: DataFrame, station_regions: DataFrame, min_cha
     ranks = with_running_totals(shares, "contest", ["falling_order"], {"at_or_above": F.col("count")})
     rank, overall = (F.col("at_or_above") - F.col("count") + 1).cast("int"), F.col("contest.region").isNull()
     return (
-        entries.join(ranks, ["contest", "fall_share"])
+        join_lookup(entries, materialize(ranks), ["contest", "fall_share"], spread_by="station")
         .groupBy("station", "region", "n_changes", "fall_share", "mean_abs_change")
         .agg(F.max(F.when(~overall, rank)).alias("region_rank"), F.max(F.when(overall, rank)).alias("overall_rank"))
     )

@@ -71,9 +71,9 @@ def links_within(points: DataFrame, radius_km: float) -> DataFrame:
     cells = points.groupBy(cell(area_edge).alias("area"), F.col("own_cell").alias("near_cell")).agg(
         F.min("point").alias("first_point"), *_extent("other")
     )
+    reaching = points.withColumn("area", F.explode(cells_in_reach(area_edge, radius_km)))
     in_reach = materialize(
-        points.withColumn("area", F.explode(cells_in_reach(area_edge, radius_km)))
-        .join(cells, "area")
+        join_lookup(reaching, materialize(cells), ["area"], spread_by="point")
         .withColumns({f"own_{end}_{axis}": F.col(axis) for end in ("min", "max") for axis in AXES})
         .where((F.col("own_cell") <= F.col("near_cell")) & (_nearest_km() <= radius_km + _TIE_KM))
         .select("point", "lat", "lon", "near_cell", "first_point", (_farthest_km() < 0.99 * radius_km).alias("wholly"))

@@ -23,17 +23,20 @@ _SLICES_PER_PARTITION = 8
 def sample_if_skewed(rows: DataFrame, key: Sequence[str], also: Sequence[str] = ()) -> DataFrame | None:
     """None if no key is hot. Otherwise `key` and `also` of about `SAMPLES_PER_SLICE` rows for each slice.
 
-    This costs one scan of those columns. The sample never exceeds `2 * MAX_SLICES * SAMPLES_PER_SLICE` rows.
+    One scan of the key estimates the number of rows and the largest key. Only if that is hot does a second scan draw
+    the sample, whose size follows the number of slices and not the input: `MAX_SLICES * SAMPLES_PER_SLICE` at most.
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    drawn = materialize(rows.select(*key, *also).sample(min(1.0, SAMPLES_PER_SLICE / min_rows), seed=1))
-    total, largest = drawn.groupBy(*key).count().agg(F.sum("count"), F.max("count")).first()
+    fraction = min(1.0, SAMPLES_PER_SLICE / min_rows)
+    counts = rows.select(*key).sample(fraction, seed=1).groupBy(*key).count()
+    total, largest = counts.agg(F.sum("count"), F.max("count")).first()
     if not total:
         return None
-    wanted = slice_count(spark) * SAMPLES_PER_SLICE
-    kept = min(1.0, wanted / total)
-    return drawn.sample(kept, seed=2).limit(2 * wanted) if largest * kept >= 2 * SAMPLES_PER_SLICE else None
+    kept = min(1.0, slice_count(spark) * SAMPLES_PER_SLICE / total)
+    if largest * kept < 2 * SAMPLES_PER_SLICE:
+        return None
+    return materialize(rows.select(*key, *also).sample(fraction * kept, seed=2))
 
 
 def slice_count(spark: SparkSession) -> int:
