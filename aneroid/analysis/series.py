@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aneroid.functions.clock import floor_div, hour_number
+from aneroid.functions.clock import HOUR, floor_div, hour_number, micros
 from aneroid.functions.measures import MAX_HOURLY_JUMP, is_plausible, is_rain_in_bounds, is_routine, plausible
 from aneroid.functions.units import rounded
 from aneroid.operators.selection import with_highest_id
@@ -54,8 +54,12 @@ def per_hour(observations: DataFrame, **aggregates: Column) -> DataFrame:
 
 
 def latest_plausible(measure: str) -> Column:
-    """An aggregate for `per_hour`: the hour's latest plausible value of the measure, of the highest id if tied."""
-    return F.max_by(measure, F.when(is_plausible(measure), F.struct("obs_date", "id")))
+    """An aggregate for `per_hour`: the hour's latest plausible value of the measure, of the highest id if tied.
+
+    Time and id are joined into one decimal, since ordering by a struct would turn the hash aggregate into a sort.
+    """
+    into_hour = F.pmod(micros(F.col("obs_date")), F.lit(HOUR)).cast("decimal(10)")
+    return F.max_by(measure, F.when(is_plausible(measure), into_hour * F.expr(f"{2**64}BD") + F.col("id")))
 
 
 def hourly_pressure(observations: DataFrame) -> DataFrame:

@@ -18,17 +18,25 @@ from aneroid.scratch import materialize
 HEADER_NAMES = {column: "DATE" if column == "obs_date" else column.upper() for column in RAW_COLUMNS}
 
 
+def likely_headers(lines: DataFrame) -> DataFrame:
+    """One row per file, with its first line as `header` if that mentions the two columns that no file may lack.
+
+    Keeping each file's first line whatever it says would make Spark sort all text. Here all other lines of a file
+    fall into one group of a hash aggregate, and only the few groups that remain are sorted.
+    """
+    line = F.col("line_text")
+    is_likely = line.contains(HEADER_NAMES["station"]) & line.contains(HEADER_NAMES["obs_date"])
+    groups = lines.groupBy("file_path", F.when(is_likely, line).alias("header")).agg(F.min("line_no").alias("line_no"))
+    return groups.groupBy("file_path").agg(F.min_by("header", "line_no").alias("header"))
+
+
 def read_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its `header`, `n_columns`, and each raw column's index as `<column>_at`, -1 if absent."""
-    names = F.col("names")
-    return materialize(
-        lines.groupBy("file_path")
-        .agg(F.min_by("line_text", "line_no").alias("header"))
-        .withColumn("names", split_fields(F.col("header")))
-        .withColumns({f"{column}_at": index_of(names, name) for column, name in HEADER_NAMES.items()})
-        .withColumn("n_columns", field_count(names) + has_unclosed_quote(names).cast("int"))
-        .drop("names")
-    )
+    likely = materialize(likely_headers(lines))
+    unlikely = likely.where(F.col("header").isNull())
+    of_others = join_lookup(lines, unlikely, ["file_path"], "left_semi", spread_by="line_no")
+    others = of_others.groupBy("file_path").agg(F.min_by("line_text", "line_no").alias("header"))
+    return _with_column_places(likely.dropna().union(others))
 
 
 def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -56,7 +64,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     fields = F.col("fields")
     return (
-        split_lines(lines, read_headers(lines))
+        split_lines(lines, _with_column_places(likely_headers(lines).fillna("")))
         .withColumn("reason", F.expr("if(least(station_at, obs_date_at) < 0, 'header', fault)"))
         .withColumns(
             {"file_year": year_of(F.col("file_path")), "is_record": F.expr("NOT skipped AND reason IS NULL")}
@@ -77,5 +85,15 @@ def screen(lines: DataFrame, *also: str) -> DataFrame:
     )
 
 
+def _with_column_places(headers: DataFrame) -> DataFrame:
+    names = F.col("names")
+    return materialize(
+        headers.withColumn("names", split_fields(F.col("header")))
+        .withColumns({f"{column}_at": index_of(names, name) for column, name in HEADER_NAMES.items()})
+        .withColumn("n_columns", field_count(names) + has_unclosed_quote(names).cast("int"))
+        .drop("names")
+    )
+
+
 def _unless_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))

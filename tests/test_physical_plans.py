@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from aneroid.analysis import impact, tendency
+from aneroid.analysis import impact, series, tendency
 from aneroid.periods import Period
 from aneroid.plans.catalog import PLANS
 from aneroid.plans.inputs import Inputs
+from aneroid.transforms import station_files
 from aneroid.warehouse.tables import OBSERVATIONS
 from tests.awkward import BUSY
 from tests.support import largest_task_share, plan_of
@@ -60,6 +61,22 @@ def test_the_impact_table_takes_one_shuffle_one_window_and_a_narrow_filtered_sca
     assert pushed_filters(result).count(f"In(station, [{BUSY},EAST])") == 2
 
 
+def test_the_network_table_joins_its_places_before_its_only_window(inputs, as_for_large_data):
+    plan = plan_of(impact.network_baro_impact(inputs.observations, inputs.station_regions))
+    assert plan.count("Window [lag") == 1
+    assert "Join" not in plan.partition("Window [lag")[0]
+
+
+def test_hourly_series_are_aggregated_without_a_sort(inputs):
+    assert "Sort" not in plan_of(series.hourly_pressure(inputs.observations))
+    assert "Sort" not in plan_of(series.hourly_weather(inputs.observations))
+
+
+def test_headers_are_found_without_sorting_the_lines(inputs):
+    first_stage = plan_of(station_files.likely_headers(inputs.downloads.lines())).rpartition("Exchange ")[2]
+    assert "HashAggregate" in first_stage and "Sort" not in first_stage
+
+
 def test_a_period_of_an_adopted_table_is_pushed_into_the_scan(inputs):
     september = inputs.trial_warehouse(OBSERVATIONS).read(OBSERVATIONS, Period(2024, 9).months)
     assert "GreaterThanOrEqual(obs_date,2024-09-01T00:00), LessThan(obs_date,2024-10-01" in pushed_filters(september)
