@@ -1,8 +1,10 @@
 """Tracks of low-pressure centres, hour by hour.
 
-A centre is a station in a low whose pressure is the lowest within `CENTRE_RADIUS_KM`. Its position is the mean of
-the low stations around it, weighted by their depth, so it moves smoothly between stations. While the same station
-stays deepest the centre is on one leg of its track; legs are chained where one ends and another begins nearby.
+The low stations of each grid cell, half of `CENTRE_RADIUS_KM` wide, are represented by their deepest. A centre is a
+representative that is deeper than all others within `CENTRE_RADIUS_KM`. So the flank of a deeper low whose own centre
+is out of range does not hide it. Its position is the mean of the low stations in those cells, weighted by their depth,
+so it moves smoothly between stations. While the same station stays deepest the centre is on one leg of its track; legs
+are chained where one ends and another begins nearby.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec

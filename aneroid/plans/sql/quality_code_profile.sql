@@ -1,6 +1,6 @@
 -- uses: reports.landed, checked
 WITH graded AS (
-    SELECT file_year, unnest(['wnd', 'cig', 'vis', 'tmp', 'dew', 'slp', 'prp']) AS measure,
+    SELECT file_year, aa1, unnest(['wnd', 'cig', 'vis', 'tmp', 'dew', 'slp', 'prp']) AS measure,
         unnest([split_part(wnd, ',', 5), split_part(cig, ',', 2), split_part(vis, ',', 2), split_part(tmp, ',', 2),
             split_part(dew, ',', 2), split_part(slp, ',', 2), split_part(aa1, ',', 4)]) AS code,
         unnest([
@@ -15,6 +15,8 @@ WITH graded AS (
     WHERE wanted AND reason IS NULL)
 SELECT file_year, measure, count(*) AS n_values, count(*) FILTER (code IN ('1', '5')) AS n_good,
     count(*) FILTER (code IN ('2', '6')) AS n_suspect, count(*) FILTER (code IN ('3', '7')) AS n_wrong,
+    count(*) FILTER (code NOT IN ('1', '2', '3', '5', '6', '7')) AS n_ungraded,
     count(*) FILTER (code IN ('2', '3', '6', '7') AND plausible) AS n_doubtful_in_use
 FROM graded
+WHERE measure <> 'prp' OR aa1 LIKE '%,%'
 GROUP BY file_year, measure

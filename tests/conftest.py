@@ -38,6 +38,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder of sample table folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

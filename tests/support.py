@@ -216,6 +216,7 @@ def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str |
     connection = duck(data_dir)
     expected = connection.execute(sql.statement(name)).fetchall()
     found = _fetched(result)
+    assert expected, f"the tables give {name} no rows, so the comparison would show nothing"
     assert found.column_names == [column[0] for column in connection.description]
     assert_same_rows(rows_of(found), expected)
 
