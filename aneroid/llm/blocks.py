@@ -12,17 +12,20 @@ So a key is shuffled once per block however common it is, and is never sent back
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aneroid.llm.arrays import group, pack, run_starts, scramble, unpack
-from aneroid.llm.words import BATCH_BYTES, bounded_batches
+from aneroid.llm.words import bounded_batches, held_back
 from aneroid.scratch import materialize
 
+BLOCK_BYTES = 2 << 20
 FAN_IN = 16_384
 
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -50,7 +53,8 @@ class Blocks:
     earlier `totals` that is `given`, they also take the flat array of totals for the keys that this block tallied.
     """
 
-    def __init__(self, rows: DataFrame, block_bytes: int = BATCH_BYTES, fan_in: int = FAN_IN) -> None:
+    def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES, fan_in: int = FAN_IN) -> None:
+        @held_back
         def as_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded_batches(batches, block_bytes):
                 lists = [pa.ListArray.from_arrays([0, len(batch)], column) for column in batch.columns]
@@ -66,7 +70,7 @@ class Blocks:
     ) -> DataFrame:
         """Combine the values of each key over all blocks, each column by its function, such as `np.add`.
 
-        The result is stored. Its binary column `values` holds the totals as 64-bit numbers, once for each block.
+        The result is stored. Its column `values`, which `expanded` reads, holds the totals once for each block.
         """
         fan = math.ceil(self._count ** (1 / self._levels))
         level = _Level(tuple(combine), fan, receivers=fan**self._levels, stride=fan ** (self._levels - 1))
@@ -83,16 +87,15 @@ class Blocks:
     def _each(self, work: Callable[..., pa.Table], schema: str, given: Sequence[DataFrame]) -> DataFrame:
         count = len(given)
 
+        @held_back
         def alone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
                     yield from work(*_opened(batch, row)).to_batches()
 
         def with_totals(block: pa.Table, answers: pa.Table) -> pa.Table:
-            answers = answers.sort_by([("topic", "ascending"), ("receiver", "ascending")])
-            values, offsets = unpack(answers["values"], np.int64)
-            cuts = offsets[np.searchsorted(answers["topic"].to_numpy(), np.arange(1, count))]
-            return work(*_opened(block, 0), *np.split(values, cuts))
+            by_topic = (answers.filter(answers["topic"].to_numpy() == topic) for topic in range(count))
+            return work(*_opened(block, 0), *(expanded(rows.sort_by("receiver")["values"]) for rows in by_topic))
 
         if not given:
             return self._table.mapInArrow(alone, schema)
@@ -102,6 +105,11 @@ class Blocks:
         return self._table.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(with_totals, schema)
 
 
+def expanded(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The numbers in a column of compressed `values`, end to end."""
+    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, values.to_pylist())), "<i8")
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Inside the block, Spark removes the shuffle files of each query when it ends.
@@ -142,13 +150,13 @@ class _Level(NamedTuple):
         digits = owners // self.stride % self.fan
         offsets = np.append(np.flatnonzero(run_starts(digits)), len(digits))
         receivers = place + (digits[offsets[:-1]] - place // self.stride % self.fan) * self.stride
-        packed = {"keys": pack(tally.keys, offsets), "values": pack(tally.values.astype(np.int64), offsets)}
+        packed = {"keys": pack(tally.keys, offsets), "values": _compressed(tally.values, offsets)}
         return pa.table({"sender": np.full(len(receivers), sender), "receiver": receivers} | packed)
 
     def merge(self, questions: pa.Table) -> tuple[Tally, np.ndarray]:
         """The combined tally, and the place in it of each key that was asked about."""
         groups = group(unpack(questions["keys"], np.uint64)[0])
-        columns = unpack(questions["values"], np.int64)[0].reshape(-1, len(self.combine)).T
+        columns = expanded(questions["values"]).reshape(-1, len(self.combine)).T
         totals = np.column_stack([groups.reduce(*pair) for pair in zip(self.combine, columns)])
         return Tally(groups.keys, totals), groups.numbers()
 
@@ -163,7 +171,7 @@ def _answers(questions: DataFrame, level: _Level) -> DataFrame:
         return above.questions(receiver, receiver, level.merge(asked)[0])
 
     def pass_down(asked: pa.Table, answered: pa.Table) -> pa.Table:
-        totals = unpack(answered.sort_by("receiver")["values"], np.int64)[0].reshape(-1, len(level.combine))
+        totals = expanded(answered.sort_by("receiver")["values"]).reshape(-1, len(level.combine))
         return _reply(asked, totals[level.merge(asked)[1]])
 
     if level.stride == 1:
@@ -176,7 +184,13 @@ def _answers(questions: DataFrame, level: _Level) -> DataFrame:
 
 def _reply(asked: pa.Table, values: np.ndarray) -> pa.Table:
     _, offsets = unpack(asked["keys"], np.uint64)
-    return asked.select(["sender", "receiver"]).append_column("values", pack(values, offsets))
+    return asked.select(["sender", "receiver"]).append_column("values", _compressed(values, offsets))
+
+
+def _compressed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each segment as one binary value. Most counts are 0 or 1, so they shrink to a small part of the keys' size."""
+    compress, values = zstandard.ZstdCompressor(level=1).compress, np.ascontiguousarray(values, "<i8")
+    return pa.array([compress(values[start:end]) for start, end in pairwise(offsets.tolist())], pa.binary())
 
 
 def _opened(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[int, pa.RecordBatch]:

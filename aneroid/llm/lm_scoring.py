@@ -17,14 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.llm.arrays import Groups, group, owners, ranges, segment_sums, unpack
+from aneroid.llm.arrays import Groups, group, owners, ranges, segment_sums
 from aneroid.llm.automaton import BackoffAutomaton, Ngrams
-from aneroid.llm.blocks import Blocks, Tally
+from aneroid.llm.blocks import Blocks, Tally, expanded
 from aneroid.llm.words import HASH_BASE, blank_separated, id_and_text, window_hashes
 
 ORDER = 3
 
-_BLOCK_BYTES = 2 << 20
 _MAGNITUDES = 64
 _TRUSTS = np.linspace(0, 0.95, 191)
 
@@ -45,7 +44,7 @@ def score_documents(docs: DataFrame, training: Column, order: int = ORDER) -> Da
     training row, every token is the one unknown token and all scores are 0. To score one corpus by another, pass
     their union.
     """
-    blocks = Blocks(id_and_text(docs, training.eqNullSafe(True).alias("training")), _BLOCK_BYTES)
+    blocks = Blocks(id_and_text(docs, training.eqNullSafe(True).alias("training")))
     unigrams = blocks.totals(_count_unigrams, [np.add, np.add])
     counts = [unigrams, *(blocks.totals(partial(_count, length), [np.add]) for length in range(2, order + 1))]
     train_tokens, distinct_tokens = _vocabulary_size(unigrams)
@@ -98,7 +97,7 @@ def _vocabulary_size(unigrams: DataFrame) -> tuple[int, int]:
 
     def by_spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, spreads = unpack(batch["values"], np.int64)[0].reshape(-1, 2).T
+            counts, spreads = expanded(batch["values"]).reshape(-1, 2).T
             seen = pa.table({"spread": spreads[counts > 0], "n": counts[counts > 0]})
             yield from seen.group_by("spread").aggregate([("n", "sum"), ("n", "count")]).to_batches()
 

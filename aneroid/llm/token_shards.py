@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from aneroid.llm import wavelet
 from aneroid.llm.arrays import offsets_of, pack, unpack
 from aneroid.llm.tokenizer import Encoder
-from aneroid.llm.words import batch_slices, bounded_batches, id_and_text
+from aneroid.llm.words import batch_slices, bounded_batches, held_back, id_and_text
 from aneroid.operators.joins import join_lookup
 from aneroid.operators.ordered import with_overall_running_totals
 
@@ -123,6 +123,7 @@ def write_tokens(
     spark = docs.sparkSession
     texts = id_and_text(docs)
 
+    @held_back
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_shard_row, _in_shards(_encoded(batches, vocabulary, end_id), shard_tokens))
 

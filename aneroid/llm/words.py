@@ -4,7 +4,7 @@ Words and their sequences are compared by 64-bit hashes. Among n different ones,
 with probability n / 2**64.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,10 @@ BATCH_BYTES = 4 << 20
 # The odd multiplier of the Karp-Rabin hashes: 2**64 divided by the golden ratio.
 HASH_BASE = 0x9E3779B97F4A7C15
 
+Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+_HELD_BYTES = 128 << 20
+
 _NOT_BLANK = bytes(not bytes([byte]).isspace() for byte in range(256))
 _ALPHANUMERIC = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -49,6 +53,25 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES)
     return (batch[rows] for batch in batches for rows in batch_slices(batch["text"], limit))
 
 
+def held_back(task: Task) -> Task:
+    """A function for `mapInArrow` that hands over its results only when its input ends or `_HELD_BYTES` have gathered.
+
+    A worker that writes many megabytes while its unread input overfills the socket can stall for good on some kernels.
+    """
+
+    def patient(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for result in task(batches):
+            held.append(result)
+            size += result.nbytes
+            if size > _HELD_BYTES:
+                yield from held
+                held, size = [], 0
+        yield from held
+
+    return patient
+
+
 class Words(NamedTuple):
     """Word w is `data[starts[w]:ends[w]]`, and text t has the words from `offsets[t]` up to `offsets[t + 1]`."""
 
