@@ -17,7 +17,7 @@ from aneroid.streaming.alerts import is_timely
 from aneroid.streaming.runner import start_stream
 from aneroid.transforms.cleaning import raw_time
 from aneroid.warehouse import Change, Table, Warehouse
-from aneroid.warehouse.edits import read_during, upsert
+from aneroid.warehouse.edits import partitions_of, read_during, upsert
 from aneroid.warehouse.tables import (
     LATE_PERIODS,
     LATEST_CONDITIONS,
@@ -109,19 +109,30 @@ def station_sessions(observations: DataFrame, warehouse: Warehouse, every: str |
         pieces = per_hour(
             identified(batch), session_start=F.min("obs_date"), session_end=F.max("obs_date"), n_reports=F.count("*")
         ).drop("hour")
-        if change.has(STATION_SESSIONS):
-            pieces = materialize(pieces)
-            first_year = pieces.agg(F.min(F.year(F.col("session_start") - hours(SESSION_GAP_HOURS)))).first()[0]
-            if first_year is None:
-                return
-            in_reach = [year for year in change.partitions(STATION_SESSIONS) if year >= first_year]
-            pieces = pieces.unionByName(change.read(STATION_SESSIONS, in_reach))
-            change.clear(STATION_SESSIONS, in_reach)
-        change.append(STATION_SESSIONS, _merge_sessions(pieces))
+        if not change.has(STATION_SESSIONS):
+            change.append(STATION_SESSIONS, _merge_sessions(pieces))
+            return
+        pieces = materialize(_merge_sessions(pieces))
+        reached = materialize(_sessions_in_reach(change, pieces))
+        years = partitions_of(STATION_SESSIONS, reached)
+        kept = change.read(STATION_SESSIONS, years).join(reached, ["station", "session_start"], "left_anti")
+        change.clear(STATION_SESSIONS, years)
+        change.append(STATION_SESSIONS, kept.unionByName(_merge_sessions(pieces.unionByName(reached))))
 
     return start_stream(STATION_SESSIONS.name, observations, warehouse, apply, every)
 
 
+def _sessions_in_reach(change: Change, pieces: DataFrame) -> DataFrame:
+    """The stored sessions that a piece of their station overlaps or lies closer to than the session gap."""
+    gap = hours(SESSION_GAP_HOURS)
+    start, end = F.col("session_start"), F.col("session_end")
+    reaches = pieces.select(F.col("station").alias("of"), (start - gap).alias("after"), (end + gap).alias("before"))
+    first_year = reaches.agg(F.min(F.year("after"))).first()[0]
+    years = [year for year in change.partitions(STATION_SESSIONS) if first_year is not None and year >= first_year]
+    touches = (F.col("station") == F.col("of")) & (end > F.col("after")) & (start < F.col("before"))
+    return change.read(STATION_SESSIONS, years).join(reaches, touches, "left_semi")
+
+
 def _merge_sessions(pieces: DataFrame) -> DataFrame:
     """Join a station's pieces that overlap or lie closer than the session gap."""
     ordered = Window.partitionBy("station").orderBy("session_start", "session_end")

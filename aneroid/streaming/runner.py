@@ -6,11 +6,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aneroid.scratch import scratch_scope
 from aneroid.warehouse import Change, ConcurrentChange, Warehouse
+from aneroid.warehouse.edits import merge_small_folders
 
 log = logging.getLogger(__name__)
 
+MAX_FOLDERS_PER_PARTITION = 12
+
 _RETRIES_AFTER_CONFLICT = 3
 
 
@@ -26,14 +28,16 @@ def start_stream(
     The batch's number is committed together with its rows, so a batch that Spark replays after a stop changes
     nothing. A batch that collides with another job is applied again. The stream runs at an interval such as
     `every="1 minute"`, or by default takes what has arrived and ends. Its checkpoint lies in the warehouse under its
-    `name`.
+    `name`. The small folders that batches add are merged as it goes, so their list does not grow with the batches.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
-        with scratch_scope(), warehouse.change() as change:
+        with warehouse.change() as change:
             last = change.note(f"stream/{name}")
             if last is None or number > last:
                 apply(change, batch)
+                for table in change.appended_to.values():
+                    merge_small_folders(change, table, MAX_FOLDERS_PER_PARTITION)
                 change.record(f"stream/{name}", number)
             elif number == last:
                 # Stateful streams save their state only if the batch is computed.

@@ -1,5 +1,6 @@
 """Row-level edits of tables that read and rewrite only the parts concerned."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from aneroid.functions.clock import load_time
 from aneroid.operators.joins import join_null_safe
 from aneroid.scratch import materialize
+from aneroid.sources.filesystem import Folder
 from aneroid.warehouse.layout import Table
 from aneroid.warehouse.store import Change, Snapshot
 
@@ -18,7 +20,7 @@ def as_new_rows(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list[int] | None:
-    """The partitions that `rows` fall into, at most one per calendar month; None for an undivided table."""
+    """The partitions that `rows` fall into, which the calendar bounds; None for an undivided table."""
     if not table.partitioning:
         return None
     return sorted(number for (number,) in rows.select(table.partitioning.number()).distinct().collect())
@@ -52,4 +54,21 @@ def upsert(change: Change, table: Table, rows: DataFrame, key: Sequence[str]) ->
 def append_once(change: Change, table: Table, rows: DataFrame) -> None:
     """Append `rows` except as far as the table already holds them, so that running a job again adds nothing."""
     rows = rows.select(*table.columns)
-    change.append(table, rows.exceptAll(change.read(table)) if change.has(table) else rows)
+    change.append(table, rows.exceptAll(change.read(table, partitions_of(table, rows))) if change.has(table) else rows)
+
+
+def merge_small_folders(change: Change, table: Table, max_folders: int) -> None:
+    """Bring each partition that appends have spread over more than `max_folders` back below that.
+
+    The smallest folders are merged, along with any that is no larger than all smaller ones together. A large folder
+    is thus left alone until as much again has gathered beside it.
+    """
+    merged = set()
+    for partition, count in Counter(change.stored(table).folders.values()).items():
+        if count > max_folders:
+            by_size = sorted((Folder(change.spark, path).size(), path) for path in change.folders(table, [partition]))
+            sizes = [size for size, _ in by_size]
+            outweighed = [place for place, size in enumerate(sizes) if size <= sum(sizes[:place])]
+            merged.update(path for _, path in by_size[: max([count - max_folders, *outweighed]) + 1])
+    if merged:
+        change.merge_folders(table, merged)

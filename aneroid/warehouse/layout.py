@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from aneroid.functions.clock import time_literal, year_month
 from aneroid.periods import Period
 
-STATION_BUCKETS = 16
+MIN_STATION_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -76,8 +76,18 @@ def by_year_of(column: str) -> Partitioning:
     return Partitioning("year", lambda: F.year(column), lambda: F.dayofyear(column))
 
 
-BY_FILE_YEAR = Partitioning("year", lambda: F.col("file_year"))
+def by_day_of(column: str) -> Partitioning:
+    """One partition per day, like 20240903, of a time that is never null. Rows need a `station`."""
+    return Partitioning("day", lambda: year_month(F.col(column)) * 100 + F.day(column), lambda: F.xxhash64("station"))
+
 
-# This is the hash by which Spark shuffles, so a task of a window per station holds few buckets and can write them
-# directly: just one if the number of shuffle partitions is a multiple of the number of buckets.
-BY_STATION = Partitioning("station_bucket", lambda: F.pmod(F.hash("station"), F.lit(STATION_BUCKETS)))
+def by_station(buckets: int = MIN_STATION_BUCKETS) -> Partitioning:
+    """So many buckets of stations.
+
+    This is the hash by which Spark shuffles, so a task of a window per station holds few buckets and can write them
+    directly: just one if the number of shuffle partitions is a multiple of the number of buckets.
+    """
+    return Partitioning("station_bucket", lambda: F.pmod(F.hash("station"), F.lit(buckets)))
+
+
+BY_FILE_YEAR = Partitioning("year", lambda: F.col("file_year"))

@@ -2,10 +2,9 @@
 
 Overwriting Parquet in place deletes before it writes, so a stop would leave a year empty. Here Spark always writes
 into a new folder, and a change takes effect when one small file appears in `_commits` that lists the current folders
-of every table. Readers see all of a change or none of it, and nothing is ever deleted.
+of every table. Readers see all of a change or none of it, and no change deletes anything.
 """
 
-import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -15,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aneroid.schemas import check_schema
-from aneroid.sources.filesystem import Folder
+from aneroid.scratch import scratch_scope
+from aneroid.sources.filesystem import Folder, NewFolder
 from aneroid.warehouse.commits import Entries, commit, last_commit
 from aneroid.warehouse.files import Written, read_folders, write_rows
 from aneroid.warehouse.layout import Table
@@ -103,6 +103,11 @@ class Snapshot:
 class Change(Snapshot):
     """A change in the making. It reads its own writes; nobody else sees them before the commit."""
 
+    def __init__(self, spark: SparkSession, root: Folder, entries: Entries, made: dict[str, list[NewFolder]]) -> None:
+        super().__init__(spark, root, entries)
+        self._made = made
+        self.appended_to: dict[str, Table] = {}
+
     def create(self, table: Table) -> None:
         """Make the table exist, empty unless it already does."""
         self._update(table)
@@ -117,11 +122,19 @@ class Change(Snapshot):
         return written
 
     def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add `rows` to the table."""
-        written = self._write(table, rows)
+        """Add `rows` to the table. They may all fall into one partition, so they are spread as if they did."""
+        written = self._write(table, rows, n_partitions=1)
         self._add(table, written)
+        self.appended_to[table.name] = table
         return written
 
+    def merge_folders(self, table: Table, folders: Collection[str]) -> None:
+        """Rewrite some of the table's folders as one for each partition."""
+        written = self._write(table, read_folders(self.spark, table, list(folders), table.schema))
+        listed = self.stored(table).folders.items()
+        self._update(table, folders={name: number for name, number in listed if self.root.resolve(name) not in folders})
+        self._add(table, written)
+
     def clear(self, table: Table, partitions: Collection[int] | None = None) -> None:
         """Take all rows, or those of the given partitions, out of the table. Their files stay where they are."""
         if partitions is None:
@@ -156,8 +169,9 @@ class Change(Snapshot):
         self._update(table, folders=self.stored(table).folders | added)
 
     def _write(self, table: Table, rows: DataFrame, n_partitions: int = 0) -> Written:
-        last_id = self._last_id(table)
-        written = write_rows(table, rows, self.root.child(f"{table.name}/{uuid.uuid4().hex}"), last_id, n_partitions)
+        last_id, target = self._last_id(table), NewFolder(self.spark, f"{self.root.path}/{table.name}")
+        self._made.setdefault(table.name, []).append(target)
+        written = write_rows(table, rows, target, last_id, n_partitions)
         if table.serial:
             self._update(table, last_id=max(last_id, _highest(written.rows, table.serial)))
         return written
@@ -176,13 +190,14 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, path)
         self._commits = self.root.child("_commits")
+        self._made: dict[str, list[NewFolder]] = {}
 
     def exists(self) -> bool:
         """Whether anything was ever committed here."""
         return last_commit(self._commits)[0] > 0
 
     def snapshot(self) -> Snapshot:
-        """The current state. It stays readable whatever is committed later."""
+        """The current state. It stays readable whatever is committed later, unless that is then freed."""
         return Snapshot(self.spark, self.root, last_commit(self._commits)[1])
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
@@ -193,13 +208,30 @@ class Warehouse:
     def change(self) -> Iterator[Change]:
         """Commit everything written inside the `with` block at its end, or nothing if the block fails.
 
-        Jobs that change different tables can run side by side. If two change the same, the later one fails.
+        Jobs that change different tables can run side by side. If two change the same, the later one fails. What
+        is materialized inside the block is removed at its end.
         """
         before = self.snapshot().entries
-        change = Change(self.spark, self.root, dict(before))
-        yield change
+        change = Change(self.spark, self.root, dict(before), self._made)
+        with scratch_scope():
+            yield change
         commit(self._commits, before, change.entries)
 
+    def free(self, table: Table) -> None:
+        """Remove the folders that this very object wrote for the table and that hold none of its current rows.
+
+        Call it outside any change. Folders of other runs are never removed, since those may yet commit them.
+        """
+        current, made = set(self.snapshot().folders(table)), self._made.get(table.name, [])
+        for write in list(made):
+            parts = {write.resolve(name): name for name in write.subfolders()}
+            if current.isdisjoint([write.path, *parts]):
+                write.remove()
+                made.remove(write)
+            else:
+                for path in parts.keys() - current:
+                    write.remove(parts[path])
+
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders that were superseded or never committed. They may be removed while no job runs."""
         home, paths = self.root.child(table.name), []

@@ -17,7 +17,7 @@ from aneroid.schemas import (
     TIME,
     schema,
 )
-from aneroid.warehouse.layout import BY_FILE_YEAR, BY_STATION, Table, by_month_of, by_year_of
+from aneroid.warehouse.layout import BY_FILE_YEAR, Table, by_day_of, by_month_of, by_station, by_year_of
 
 _ALONG_STATION = ("station", "obs_date")
 _REPORT = (("station", TEXT), ("obs_date", TIME), (("source", "report_type"), TEXT), (MEASURES, DOUBLE))
@@ -100,16 +100,22 @@ BARO_IMPACT = Table(
         (("rdg_year", "rdg_month", "rdg_day", "rdg_hour"), INT),
         (PRESSURE_DIFFS, DOUBLE),
     ),
-    BY_STATION,
+    by_station(),
     _ALONG_STATION,
 )
-NETWORK_BARO_IMPACT = Table("network_baro_impact", BARO_IMPACT.schema, BY_STATION, _ALONG_STATION)
+NETWORK_BARO_IMPACT = Table("network_baro_impact", BARO_IMPACT.schema, by_station(), _ALONG_STATION)
 PRESSURE_CHANGES = Table(
     "pressure_changes",
     schema(("station", TEXT), ("obs_date", TIME), (("slp", *PRESSURE_DIFFS), DOUBLE)),
     by_month_of("obs_date"),
     _ALONG_STATION,
 )
+HOURLY_WEATHER = Table(
+    "hourly_weather",
+    schema(("station", TEXT), ("obs_hour", TIME), (("n_reports", "n_faulty"), LONG), (MEASURES, DOUBLE)),
+    by_month_of("obs_hour"),
+    ("station", "obs_hour"),
+)
 MISSING_LOADS = Table("missing_loads", schema((("file_path", "file_year", "station"), TEXT)), separator=",")
 LOAD_COUNTS = Table(
     "load_counts",
@@ -139,7 +145,7 @@ CHART_SAMPLE = Table(
 # Products of streaming jobs.
 
 NEWEST_OBSERVATIONS = Table(
-    "newest_observations", schema(*_REPORT, ("landed_at", TIME)), by_month_of("obs_date"), _ALONG_STATION
+    "newest_observations", schema(*_REPORT, ("landed_at", TIME)), by_day_of("obs_date"), _ALONG_STATION
 )
 STATION_HOUR_TOTALS = Table(
     "station_hour_totals",
@@ -214,8 +220,3 @@ def named(name: str) -> Table:
     if name not in BY_NAME:
         raise ValueError(f"there is no table {name}")
     return BY_NAME[name]
-
-
-def export_of(year: int) -> Table:
-    """A year's export: one folder of Parquet files, which has the columns even if the year has no rows."""
-    return Table(f"exports/{year:04d}", OBSERVATIONS.schema)

@@ -9,7 +9,7 @@ from aneroid.schemas import RAW_COLUMNS, REPORT_COLUMNS
 from aneroid.scratch import shared_folder
 from aneroid.sources.downloads import CsvFolder
 from aneroid.sources.streams import parquet_stream
-from aneroid.streaming import alerts, loading, monitors
+from aneroid.streaming import alerts, loading, monitors, runner
 from aneroid.streaming.runner import start_stream
 from aneroid.warehouse import tables
 from tests.awkward import awkward_files, awkward_tables
@@ -116,18 +116,43 @@ def test_a_batch_that_collides_with_another_job_is_applied_again(feed, warehouse
     assert rows_of(warehouse.read(CLEAN), "id") == [(1,), (2,)]
 
 
-def test_a_month_is_rewritten_only_for_a_version_that_wins(feed, warehouse):
+def test_only_the_day_of_a_version_that_wins_is_rewritten(feed, warehouse):
     def folders_after(*reports):
         feed(loading.keep_newest, RAW, reports)
         return set(warehouse.snapshot().folders(tables.NEWEST_OBSERVATIONS))
 
     first = folders_after(raw_report())
     older = raw_report(slp="10200", landed_at=at("2024-09-03 02:00"))
-    assert first < folders_after(raw_report(), older, raw_report("2024-09-04T00:00:00"))
-    assert first.isdisjoint(folders_after(raw_report(slp="10000", landed_at=at("2024-09-05"))))
+    second = folders_after(raw_report(), older, raw_report("2024-09-04T00:00:00"))
+    third = folders_after(raw_report(slp="10000", landed_at=at("2024-09-05")))
+    assert first < second and first.isdisjoint(third) and second - first < third
     assert rows_of(warehouse.read(tables.NEWEST_OBSERVATIONS), "slp") == [(29.53,), (29.98,)]
 
 
+def test_a_late_report_rewrites_only_the_year_of_a_session_that_it_reaches(feed, warehouse):
+    def folders_after(*reports):
+        feed(monitors.station_sessions, CLEAN, reports)
+        return set(warehouse.snapshot().folders(tables.STATION_SESSIONS))
+
+    first = folders_after(*[observation(year, f"{year}-06-01") for year in range(2021, 2025)])
+    assert first < folders_after(observation(1, "2021-06-01", station="new"))
+    (rewritten,) = first - folders_after(observation(2, "2022-06-01 01:00"))
+    assert rewritten.endswith("year=2022")
+
+
+def test_many_batches_leave_few_folders_and_a_large_one_alone(feed, warehouse, monkeypatch):
+    def job(rows, target):
+        return start_stream("copy", rows, target, lambda change, batch: change.append(CLEAN, batch))
+
+    monkeypatch.setattr(runner, "MAX_FOLDERS_PER_PARTITION", 3)
+    store(warehouse, CLEAN, [observation(-number, "2024-09-01", slp=number / 7) for number in range(1, 20_001)])
+    (large,) = warehouse.snapshot().folders(CLEAN)
+    for number in range(7):
+        feed(job, CLEAN, [observation(number, "2024-09-02")])
+        assert large in warehouse.snapshot().folders(CLEAN) and len(warehouse.snapshot().folders(CLEAN)) <= 3
+    assert rows_of(warehouse.read(CLEAN), "id") == list(zip(range(-20_000, 7)))
+
+
 def test_a_late_report_joins_two_sessions_across_a_year_end(feed, warehouse):
     feed(monitors.station_sessions, CLEAN, [observation(1, "2023-12-31 22:00"), observation(2, "2024-01-01 02:00")])
     assert warehouse.read(tables.STATION_SESSIONS).count() == 2
