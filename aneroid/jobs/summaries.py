@@ -5,14 +5,21 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.analysis import sketches
+from aneroid.analysis import hourly, sketches
 from aneroid.periods import Period
 from aneroid.warehouse import Warehouse
-from aneroid.warehouse.tables import CHART_SAMPLE, MONTH_SKETCHES, OBSERVATIONS
+from aneroid.warehouse.tables import CHART_SAMPLE, HOURLY_WEATHER, MONTH_SKETCHES, OBSERVATIONS
 
 log = logging.getLogger(__name__)
 
 
+def build_hourly_weather(warehouse: Warehouse) -> None:
+    """Replace `hourly_weather`, the clean table of all measures by station and hour."""
+    with warehouse.change() as change:
+        change.require(OBSERVATIONS)
+        change.replace(HOURLY_WEATHER, hourly.clean_hours(change.read(OBSERVATIONS)))
+
+
 def update_month_sketches(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """Store the distinct-count sketches of all months, or renew those of a refreshed period only.
 

@@ -3,7 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aneroid.analysis import climate
+from aneroid.jobs import summaries
 from aneroid.plans.inputs import Inputs
+from aneroid.warehouse.tables import HOURLY_WEATHER, OBSERVATIONS
+
+
+def build_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the clean table of weather by station and hour, and return it.
+
+    It is the table to start an analysis from: repeats, missing-value codes, spikes and stuck sensors are gone, and
+    nothing is filled in.
+    """
+    warehouse = Inputs(spark, data_dir).trial_warehouse(OBSERVATIONS)
+    summaries.build_hourly_weather(warehouse)
+    return warehouse.read(HOURLY_WEATHER)
 
 
 def daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:

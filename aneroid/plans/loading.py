@@ -1,14 +1,18 @@
 """Loading, refreshing and mending the observations table."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aneroid.jobs import backfill, ingest, publish, refresh, repair
+from aneroid.jobs import backfill, ingest, publish, refresh, repair, storage
 from aneroid.periods import Period
 from aneroid.plans.inputs import CURRENT_MONTH, CURRENT_YEAR, LAST_YEAR, Inputs
 from aneroid.schemas import RAW_COLUMNS, REPORT_COLUMNS
+from aneroid.scratch import materialize
 from aneroid.sources.database import Database
 from aneroid.transforms import cleaning
-from aneroid.warehouse.tables import OBSERVATIONS, RAW_OBSERVATIONS, REJECTED_OBSERVATIONS, export_of
+from aneroid.warehouse.tables import OBSERVATIONS, RAW_OBSERVATIONS, REJECTED_OBSERVATIONS
 
 
 def ingest_year(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
@@ -94,18 +98,16 @@ def process_current_year(spark: SparkSession, data_dir: str, year: int = CURRENT
     The export is read from the table, so it shows exactly what was loaded.
     """
     warehouse = Inputs(spark, data_dir).trial_warehouse(RAW_OBSERVATIONS, OBSERVATIONS)
-    refresh.process_year(warehouse, year)
-    return warehouse.read(export_of(year)).select(*REPORT_COLUMNS)
+    return spark.read.schema(OBSERVATIONS.schema).parquet(refresh.process_year(warehouse, year)).select(*REPORT_COLUMNS)
 
 
 def export_year(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
     """Export a year of the observations table as it stands, and return the export.
 
-    The export is a plain Parquet folder for tools that know nothing of the warehouse.
+    The export is a plain Parquet folder at a fixed path, for tools that know nothing of the warehouse.
     """
     warehouse = Inputs(spark, data_dir).trial_warehouse(OBSERVATIONS)
-    refresh.export_year(warehouse, year)
-    return warehouse.read(export_of(year))
+    return spark.read.schema(OBSERVATIONS.schema).parquet(refresh.export_year(warehouse, year))
 
 
 def backfill_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +148,32 @@ def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.dedupe_observations(Inputs(spark, data_dir).trial_warehouse(OBSERVATIONS)).drop("loaded_at")
 
 
+def free_replaced_data(
+    spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, month: int = CURRENT_MONTH
+) -> DataFrame:
+    """Reload a raw year, one of its months and the year before, free what that replaced, and count rows by period.
+
+    `n_before` and `n_after` are the rows that readers see. `n_stored` is counted in the files that remain, and shows
+    by equalling `n_after` that no replaced row takes up space.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.trial_warehouse()
+    with warehouse.change() as change:
+        for table in storage.RELOADED_TABLES:
+            change.replace(table, inputs.read(table))
+    before = materialize(storage.current_rows(warehouse))
+
+    with warehouse.change() as change:
+        change.replace(RAW_OBSERVATIONS, change.read(RAW_OBSERVATIONS, [year]), [year])
+    for period in (Period(year - 1), Period(year, month)):
+        refresh.refresh(warehouse, period)
+    storage.free_replaced(warehouse)
+
+    counts = {"n_before": before, "n_after": storage.current_rows(warehouse), "n_stored": storage.stored_rows(warehouse)}
+    stacked = reduce(DataFrame.union, [rows.withColumn("figure", F.lit(name)) for name, rows in counts.items()])
+    return stacked.groupBy(*before.drop("count").columns).pivot("figure", list(counts)).sum("count").fillna(0, [*counts])
+
+
 def publish_month_to_database(
     spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, month: int = CURRENT_MONTH
 ) -> DataFrame:

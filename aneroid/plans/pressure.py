@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aneroid.analysis import regional, tendency
+from aneroid.analysis import hourly, regional, tendency
 from aneroid.plans.inputs import Inputs
 
 
@@ -38,6 +38,14 @@ def pressure_troughs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tendency.troughs(Inputs(spark, data_dir).observations)
 
 
+def pressure_swing_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each station's large 24-hour pressure swings grow or shrink over the years.
+
+    Each calendar month is compared only with itself, so neither the seasons nor gaps in the record pass for a trend.
+    """
+    return hourly.swing_trends(Inputs(spark, data_dir).observations)
+
+
 def hourly_pressure_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pressure per station and hour, with short gaps bridged.
 

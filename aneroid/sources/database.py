@@ -15,6 +15,8 @@ SETTINGS_PREFIX = "spark.aneroid.database."
 # Unless configured otherwise, a large cluster opens no more connections at once than a database usually accepts.
 _WRITE_DEFAULTS = {"batchsize": "10000", "numPartitions": "32"}
 
+_INDEXABLE_LENGTH = 255
+
 # The embedded engine, Derby, stores only finite numbers. There these stand for the others, and are read back as them.
 _DERBY_STAND_INS = {math.inf: 1.7e308, -math.inf: -1.7e308, math.nan: 1.79e308}
 
@@ -62,22 +64,44 @@ class Database:
         """A whole-number aggregate over a table, computed by the database; 0 instead of null."""
         return int(self.read(f'(SELECT {aggregate} AS "figure" FROM {table}) figures').first()[0] or 0)
 
+    def read_in_parallel(self, table: str, key: str) -> DataFrame:
+        """A whole table, read by as many tasks as may write at once, each for a range of the whole-number `key`."""
+        lowest, highest = (self.value(f'{end}("{key}")', table) for end in ("MIN", "MAX"))
+        tasks = min(int({**_WRITE_DEFAULTS, **self.options}["numPartitions"]), self.spark.sparkContext.defaultParallelism)
+        step = (highest - lowest) // tasks + 1
+        starts = range(lowest, highest + 1, step)
+        return self.read(table, [f'"{key}" BETWEEN {start} AND {start + step - 1}' for start in starts])
+
+    def create(self, table: str, like: DataFrame, indexable: Sequence[str] = ()) -> None:
+        """Create an empty table. Its `indexable` text columns get a length, without which some databases index none."""
+        types = ", ".join(f"{name} VARCHAR({_INDEXABLE_LENGTH})" for name in indexable)
+        options = {**self.options, "createTableColumnTypes": types} if types else dict(self.options)
+        like.limit(0).write.jdbc(self.url, table, "error", options)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Create the table if absent and add rows from many tasks at once. A retried task may write its rows twice."""
         storable = rows.replace(_DERBY_STAND_INS, subset=self._finite_only(rows))
         storable.write.jdbc(self.url, table, "append", {**_WRITE_DEFAULTS, **self.options})
 
     def rename(self, table: str, new_name: str) -> None:
-        """Rename a table."""
+        """Rename a table. One that has the new name is dropped in the same transaction."""
         statement = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
-        self.transact(statement.format(table, new_name))
+        dropping = [f"DROP TABLE {new_name}"] if self.has_table(new_name) else []
+        self.transact(*dropping, statement.format(table, new_name))
 
     def has_table(self, table: str) -> bool:
         """Whether the connection's schema has a table of this unquoted name."""
-        with self._connection() as connection:
-            catalog = connection.getMetaData()
-            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
-            return catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None).next()
+        with self._catalog_entry(table) as (catalog, name):
+            return catalog.getTables(*name, None).next()
+
+    def has_index(self, table: str, column: str) -> bool:
+        """Whether an index of the table starts with this column."""
+        with self._catalog_entry(table) as (catalog, name):
+            parts = catalog.getIndexInfo(*name, False, True)
+            while parts.next():
+                if (parts.getString("COLUMN_NAME"), parts.getInt("ORDINAL_POSITION")) == (column, 1):
+                    return True
+            return False
 
     def transact(self, *statements: str) -> None:
         """Run the statements as one transaction."""
@@ -98,6 +122,14 @@ class Database:
     def _finite_only(self, rows: DataFrame) -> list[str]:
         return [name for name, kind in rows.dtypes if kind == "double" and self._is_derby]
 
+    @contextmanager
+    def _catalog_entry(self, table: str) -> Iterator[tuple[JavaObject, tuple[str, str, str]]]:
+        """The database's catalog, and the three parts of the name under which it lists the table."""
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            yield catalog, (connection.getCatalog(), connection.getSchema(), name)
+
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
         """A plain JDBC connection, for the statements that DataFrames cannot issue."""

@@ -2,10 +2,10 @@
 
 import pytest
 
-from aneroid.jobs.publish import publish, publish_table, read_year
+from aneroid.jobs.publish import publish, publish_table, read_table, read_year
 from aneroid.periods import Period
 from aneroid.sources.database import SETTINGS_PREFIX, Database
-from aneroid.warehouse.tables import OBSERVATIONS, RAW_OBSERVATIONS, REGIONS
+from aneroid.warehouse.tables import BARO_IMPACT, OBSERVATIONS, RAW_OBSERVATIONS, REGIONS
 from tests.support import at, observation, raw_report, rows_of, store
 
 SEPTEMBER = Period(2024, 9)
@@ -70,6 +70,15 @@ def test_a_dimension_is_replaced_whole_with_its_text_unchanged(warehouse, databa
         assert rows_of(database.read("regions"), *REGIONS.columns) == rows
 
 
+def test_the_impact_table_replaces_one_of_any_shape_and_is_indexed_even_when_empty(warehouse, database):
+    database.transact("CREATE TABLE obs_baro_impact (other INT)", "INSERT INTO obs_baro_impact VALUES (1)")
+    for rows in ([(1, "007 "), (1, "007 "), (2, None)], []):
+        store(warehouse, BARO_IMPACT, rows)
+        publish_table(warehouse.snapshot(), database, BARO_IMPACT)
+        assert rows_of(read_table(database, BARO_IMPACT), "id", "station") == rows
+        assert [database.has_index(BARO_IMPACT.name, name) for name in ("station", "row_no", "id")] == [True, True, False]
+
+
 def test_a_table_that_the_warehouse_lacks_is_not_published_as_empty(warehouse, database):
     with pytest.raises(FileNotFoundError, match="no table regions"):
         publish_table(warehouse.snapshot(), database, REGIONS)
