@@ -1,7 +1,8 @@
 """A second-order factorization machine (Rendle, ICDM 2010) over features that are present or absent.
 
 Each feature has a weight and a short vector of factors. Two features that occur together add the dot product of their
-factors, so a pair can count for much where neither of the two counts alone.
+factors, so a pair can count for much where neither of the two counts alone. Examples are given sparsely, as distinct
+pairs of an example's number and a feature that it has.
 """
 
 from typing import NamedTuple
@@ -11,86 +12,90 @@ import numpy as np
 from aneroid.llm.arrays import ranges
 
 _STEPS = 1_500
-_FIRST_FACTOR_SIZE = 0.05
 _BATCH_EXAMPLES = 256
-_LEARNING_RATE = 0.05
-_MOMENTUM, _SCALE_MEMORY = 0.9, 0.999
+_WEIGHT_RATE, _FACTOR_RATE = 0.08, 0.03
+_FIRST_FACTOR_SIZE = 0.02
 
 
 class FactorizationMachine(NamedTuple):
-    """A `bias`, and for each feature one of the `weights` and a row of `factors`."""
+    """A `bias`, and for each feature one of the `weights` and a column of `factors`."""
 
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
     def probabilities(self, examples: np.ndarray, features: np.ndarray, count: int) -> np.ndarray:
-        """The probability of label 1 for `count` examples, given as distinct pairs of an example and a feature.
+        """The probability of label 1 for each of `count` examples."""
+        return self.evaluate(examples, features, count)[0]
+
+    def evaluate(self, examples: np.ndarray, features: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities, and each example's summed factors.
 
         The sum over all pairs of features is half of the square of the summed factors less their summed squares, so
         the cost is linear in the number of features.
         """
-        alone = self.weights - (self.factors**2).sum(axis=1) / 2
-        logits = self.bias + np.bincount(examples, alone[features], count)
-        for factor in self.factors.T:
-            logits += np.bincount(examples, factor[features], count) ** 2 / 2
-        return _logistic(logits)
+        alone = self.weights - (self.factors**2).sum(axis=0) / 2
+        summed = _summed_by(examples, self.factors, features, count)
+        logits = self.bias + np.bincount(examples, alone[features], count) + (summed**2).sum(axis=0) / 2
+        return (1 + np.tanh(logits / 2)) / 2, summed
 
 
 def fit(
     features: np.ndarray,
     offsets: np.ndarray,
     labels: np.ndarray,
-    weights: np.ndarray,
+    importance: np.ndarray,
     *,
     feature_count: int,
     rank: int,
-    penalty: float,
+    weight_penalty: float = 0.5,
+    factor_penalty: float = 2.0,
 ) -> FactorizationMachine:
-    """Minimise the weighted log loss by Adam, on mini-batches drawn with a fixed seed.
+    """Minimise the log loss, weighted by `importance`, on mini-batches drawn with a fixed seed.
 
-    Example e has `features[offsets[e]:offsets[e + 1]]`. The size of each weight and the length of each row of factors
-    cost `penalty` against the summed loss, which silences the features that only happen to fit a few examples. The
-    factors join in halfway, so that they learn what the weights miss rather than compete with them.
+    Example e has `features[offsets[e]:offsets[e + 1]]`. The size of each weight and the length of each feature's
+    factors cost their penalty against the summed loss, which silences features that only happen to fit a few examples.
+    The factors join in halfway, so that they learn what the weights miss rather than compete with them.
     """
     rng = np.random.default_rng(0)
-    weights = (weights / weights.mean()).astype(np.float32)
-    # The last row is that of a feature which every example has: its weight is the bias, and its factors stay 0.
-    table, velocity, scale = np.zeros((3, feature_count + 1, 1 + rank), np.float32)
-    for step in range(1, _STEPS + 1):
+    count = min(_BATCH_EXAMPLES, len(labels))
+    stands_for = importance / importance.mean() * len(labels) / count
+    bias, weights, factors = _Adam(np.zeros(1)), _Adam(np.zeros(feature_count)), _Adam(np.zeros((0, feature_count)))
+    for step in range(_STEPS):
         if step == _STEPS // 2:
-            table[:-1, 1:] = rng.normal(0, _FIRST_FACTOR_SIZE, (feature_count, rank))
-            scale[:, 1:] = scale[:, :1]
-        chosen = rng.choice(len(labels), min(_BATCH_EXAMPLES, len(labels)), replace=False)
-        counts = offsets[chosen + 1] - offsets[chosen]
-        present = np.zeros((len(chosen), len(table)), np.float32)
-        present[np.repeat(np.arange(len(chosen)), counts), features[ranges(offsets[chosen], counts)]] = 1
-        present[:, -1] = 1
-
-        slope = _loss_slope(table, present, labels[chosen], weights[chosen]) + penalty / len(labels) * _size_slope(table)
-        slope[-1, 1:] = 0
-        velocity += (1 - _MOMENTUM) * (slope - velocity)
-        scale += (1 - _SCALE_MEMORY) * (slope**2 - scale)
-        rate = _LEARNING_RATE * (1 - step / _STEPS) * (1 - _SCALE_MEMORY**step) ** 0.5 / (1 - _MOMENTUM**step)
-        table -= rate * velocity / (np.sqrt(scale) + 1e-8)
-    return FactorizationMachine(float(table[-1, 0]), table[:-1, 0].astype(float), table[:-1, 1:].astype(float))
-
-
-def _logistic(logits: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(logits / 2)) / 2
-
-
-def _loss_slope(table: np.ndarray, present: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    factors = table[:, 1:]
-    sums = present @ np.column_stack([table[:, 0] - (factors**2).sum(axis=1) / 2, factors])
-    logits = sums[:, 0] + (sums[:, 1:] ** 2).sum(axis=1) / 2
-    errors = (weights * (_logistic(logits) - labels) / len(labels)).astype(np.float32)
-    sums[:, 0] = 1
-    slope = present.T @ (errors[:, None] * sums)
-    slope[:, 1:] -= slope[:, :1] * factors
-    return slope
-
-
-def _size_slope(table: np.ndarray) -> np.ndarray:
-    factors = table[:, 1:]
-    return np.column_stack([np.sign(table[:, 0]), factors / (np.linalg.norm(factors, axis=1, keepdims=True) + 1e-8)])
+            factors = _Adam(rng.normal(0, _FIRST_FACTOR_SIZE, (rank, feature_count)))
+        chosen = rng.choice(len(labels), count, replace=False)
+        lengths = offsets[chosen + 1] - offsets[chosen]
+        examples, held = np.repeat(np.arange(count), lengths), features[ranges(offsets[chosen], lengths)]
+
+        machine = FactorizationMachine(bias.values[0], weights.values, factors.values)
+        probabilities, summed = machine.evaluate(examples, held, count)
+        errors = stands_for[chosen] * (probabilities - labels[chosen])
+        weight_slope = np.bincount(held, errors[examples], feature_count)
+        factor_slope = _summed_by(held, errors * summed, examples, feature_count) - weight_slope * machine.factors
+        directions = machine.factors / (np.sqrt((machine.factors**2).sum(axis=0)) + 1e-12)
+
+        pace = 1 - step / _STEPS
+        bias.descend(errors.sum(), _WEIGHT_RATE * pace)
+        weights.descend(weight_slope + weight_penalty * np.sign(machine.weights), _WEIGHT_RATE * pace)
+        factors.descend(factor_slope + factor_penalty * directions, _FACTOR_RATE * pace)
+    return FactorizationMachine(bias.values[0], weights.values, factors.values)
+
+
+class _Adam:
+    """Parameters that follow their slopes by Adam (Kingma and Ba, 2015), with the usual decay rates."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self.values, self._mean, self._square, self._steps = values, 0.0, 0.0, 0
+
+    def descend(self, slope: np.ndarray, rate: float) -> None:
+        self._steps += 1
+        self._mean = 0.9 * self._mean + 0.1 * slope
+        self._square = 0.999 * self._square + 0.001 * slope**2
+        mean, square = self._mean / (1 - 0.9**self._steps), self._square / (1 - 0.999**self._steps)
+        self.values = self.values - rate * mean / (np.sqrt(square) + 1e-8)
+
+
+def _summed_by(groups: np.ndarray, rows: np.ndarray, columns: np.ndarray, count: int) -> np.ndarray:
+    """In each of the rows, the values in the given columns summed by the group that stands beside each column."""
+    return np.array([np.bincount(groups, row[columns], count) for row in rows]).reshape(len(rows), count)

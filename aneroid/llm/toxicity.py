@@ -27,9 +27,8 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 30_000
 MAX_TERMS = 2_048
 RANK = 8
-PENALTY = 1.0
 
-_STEM_BYTES = 4
+_STEM_BYTES = (3, 5)
 
 
 class ToxicityModel(NamedTuple):
@@ -62,7 +61,6 @@ def train(
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
     rank: int = RANK,
-    penalty: float = PENALTY,
 ) -> ToxicityModel:
     """Fit on the whole texts of at most `max_examples` documents that `labels` marks with `toxic` 0 or 1.
 
@@ -82,19 +80,24 @@ def train(
 
     table = examples.mapInArrow(featurize, "doc_id long, label boolean, weight double, features array<int>").toArrow()
     if not len(table):
-        return ToxicityModel(terms, FactorizationMachine(-np.inf, np.zeros(0), np.zeros((0, rank))))
+        return ToxicityModel(terms, FactorizationMachine(-np.inf, np.zeros(0), np.zeros((rank, 0))))
     table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
     lists = table["features"].combine_chunks()
     columns = lists.values.to_numpy(), lists.offsets.to_numpy(), table["label"].to_numpy(), table["weight"].to_numpy()
-    return ToxicityModel(terms, factorization.fit(*columns, feature_count=len(terms), rank=rank, penalty=penalty))
+    return ToxicityModel(terms, factorization.fit(*columns, feature_count=len(terms), rank=rank))
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every occurrence of a term: the number of its text, and its hash."""
     words = folded(texts)
-    rows, longer = words.text_numbers(), words.ends - words.starts > _STEM_BYTES
-    stems = ~hash_spans(words.data, words.starts[longer], words.starts[longer] + _STEM_BYTES)
-    return np.concatenate([rows, rows[longer]]), np.concatenate([words.hashes(), stems])
+    text_numbers = words.text_numbers()
+    rows, hashes = [text_numbers], [words.hashes()]
+    for length in _STEM_BYTES:
+        longer = np.flatnonzero(words.ends - words.starts > length)
+        rows.append(text_numbers[longer])
+        # The bits are flipped to keep a stem apart from the short word that is spelled like it.
+        hashes.append(~hash_spans(words.data, words.starts[longer], words.starts[longer] + length))
+    return np.concatenate(rows), np.concatenate(hashes)
 
 
 def _features(terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
