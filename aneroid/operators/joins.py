@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from aneroid.operators.skew import SAMPLES_PER_SLICE, sample_if_skewed
 from aneroid.scratch import materialize
@@ -61,7 +61,8 @@ def with_key_in(rows: DataFrame, keys: DataFrame, *, spread_by: str = "id") -> D
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a flat table against the limit. For repetitive text, its size on disk would say little."""
     limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    texts = [field.name for field in lookup.schema if isinstance(field.dataType, StringType)]
+    varying = [field.name for field in lookup.schema if isinstance(field.dataType, StringType | BinaryType)]
+    texts = [F.col(name).cast("string") for name in varying]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(lookup.columns)
     return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 

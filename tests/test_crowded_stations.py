@@ -8,7 +8,7 @@ from aneroid.operators import components, joins, proximity
 from aneroid.warehouse.tables import LOCATIONS, OBSERVATIONS
 from tests.support import frame, largest_task_share, observation
 
-STATIONS = range(900)
+STATIONS = range(3_000)
 
 
 @pytest.fixture
@@ -31,11 +31,11 @@ def join_shares(as_for_large_data, setting, monkeypatch):
 
 def test_a_shared_call_sign_and_a_shared_spot(spark, join_shares):
     def location(n):
-        lon = 50.0 if n % 3 == 1 else -170 + n / 10
+        lon = 170.0 if n % 3 == 1 else -170 + n / 10
         return {"location_id": n, "station": f"S{n}", "icao": "" if n % 3 else "HUB", "lat": 10.0, "lon": lon}
 
     sites = neighbours.site_groups(frame(spark, LOCATIONS, map(location, STATIONS)))
-    assert sites.where("site_size = 300").count() == 600
+    assert sites.where("site_size = 1000").count() == 2_000
     assert len(join_shares) >= 3 and max(join_shares) < 0.25
 
 
@@ -48,5 +48,5 @@ def test_a_shared_share_of_falls(spark, join_shares):
     ]
     observations = frame(spark, OBSERVATIONS, reports)
     places = observations.select("station", F.lit("NORTH").alias("region")).distinct()
-    assert regional.station_ranking(observations, places, min_changes=1).where("fall_share = 0").count() == 300
+    assert regional.station_ranking(observations, places, min_changes=1).where("fall_share = 0").count() == 1_000
     assert len(join_shares) == 1 and max(join_shares) < 0.2
