@@ -177,8 +177,8 @@ def _answers(questions: DataFrame, level: _Level) -> DataFrame:
     if level.stride == 1:
         return questions.groupBy("receiver").applyInArrow(answer, _ANSWER)
     above = level._replace(stride=level.stride // level.fan)
-    questions = store(questions)
-    from_above = store(_answers(questions.groupBy("receiver").applyInArrow(pass_up, _QUESTION), above))
+    # Both uses of the questions group them alike, so Spark computes and shuffles them once.
+    from_above = _answers(questions.groupBy("receiver").applyInArrow(pass_up, _QUESTION), above)
     return questions.groupBy("receiver").cogroup(from_above.groupBy("sender")).applyInArrow(pass_down, _ANSWER)
 
 

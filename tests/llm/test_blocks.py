@@ -17,8 +17,10 @@ from tests.support import rows_of
 def test_every_word_learns_its_count_and_first_document_through_one_level_or_three(spark, fan_in):
     rng = random.Random(0)
     texts = [invented_words(rng, rng.randint(0, 30), vocabulary=200) + ["hot"] * (number % 9) for number in range(120)]
+    tallied = spark.sparkContext.accumulator(0)
 
     def tally(docs):
+        tallied.add(len(docs))
         words = blank_separated(docs["text"])
         groups, ids = group(words.hashes()), docs["doc_id"].to_numpy()[words.text_numbers()]
         return Tally(groups.keys, np.column_stack([groups.sizes(), groups.reduce(np.minimum, ids)]))
@@ -33,3 +35,4 @@ def test_every_word_learns_its_count_and_first_document_through_one_level_or_thr
     counts = Counter(word for text in texts for word in text)
     firsts = {word: number for number, text in reversed(list(enumerate(texts))) for word in text}
     assert rows_of(found) == sorted((n, counts[word], firsts[word]) for n, text in enumerate(texts) for word in text)
+    assert tallied.value == len(texts)
