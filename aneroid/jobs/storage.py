@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ log = logging.getLogger(__name__)
 
 RELOADED_TABLES = (RAW_OBSERVATIONS, OBSERVATIONS)
 
+_PERIOD = ("table_name", "period_year", "period_month")
+
 
 def free_replaced(warehouse: Warehouse, tables: Sequence[Table] = RELOADED_TABLES) -> list[str]:
     """Remove what this run wrote to the tables and has replaced since. Returns the unused folders that remain.
@@ -45,8 +48,13 @@ def stored_rows(warehouse: Warehouse) -> DataFrame:
     return _by_period(*map(all_files, RELOADED_TABLES))
 
 
+def side_by_side(**counts: DataFrame) -> DataFrame:
+    """Several results of `current_rows` or `stored_rows` as one table, each under its name and 0 if absent."""
+    stacked = reduce(DataFrame.union, [rows.withColumn("figure", F.lit(name)) for name, rows in counts.items()])
+    return stacked.groupBy(*_PERIOD).pivot("figure", list(counts)).sum("count").fillna(0, list(counts))
+
+
 def _by_period(raw: DataFrame, observations: DataFrame) -> DataFrame:
     years = raw.select(F.lit(RAW_OBSERVATIONS.name), "file_year", F.lit(None).cast("int"))
     months = observations.select(F.lit(OBSERVATIONS.name), F.year("obs_date"), F.month("obs_date"))
-    period = ["table_name", "period_year", "period_month"]
-    return years.union(months).toDF(*period).groupBy(*period).count()
+    return years.union(months).toDF(*_PERIOD).groupBy(*_PERIOD).count()

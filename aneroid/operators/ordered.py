@@ -92,8 +92,8 @@ def _bounds(sample: DataFrame, key: str, order: Sequence[str], spacing: int, pla
 def _count_bounds_passed(rows: DataFrame, bounds: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add `_passed`, the number of the key's bounds at or before the row.
 
-    The limit on the sample allows four bounds per slice at the very most, whatever the size of the input, so they
-    are broadcast. The binary search is unrolled because a higher-order function would end code generation, and Spark
+    The sample gives about two bounds per slice, whatever the size of the input, so they are broadcast, and the search
+    has room for twice as many. It is unrolled because a higher-order function would end code generation, and Spark
     would then copy the array into every row.
     """
     rows = rows.join(F.broadcast(bounds), key, "left").withColumns({"_row": F.struct(*order), "_passed": F.lit(0)})

@@ -1,9 +1,6 @@
 """Loading, refreshing and mending the observations table."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aneroid.jobs import backfill, ingest, publish, refresh, repair, storage
 from aneroid.periods import Period
@@ -169,9 +166,8 @@ def free_replaced_data(
         refresh.refresh(warehouse, period)
     storage.free_replaced(warehouse)
 
-    counts = {"n_before": before, "n_after": storage.current_rows(warehouse), "n_stored": storage.stored_rows(warehouse)}
-    stacked = reduce(DataFrame.union, [rows.withColumn("figure", F.lit(name)) for name, rows in counts.items()])
-    return stacked.groupBy(*before.drop("count").columns).pivot("figure", list(counts)).sum("count").fillna(0, [*counts])
+    after, stored = storage.current_rows(warehouse), storage.stored_rows(warehouse)
+    return storage.side_by_side(n_before=before, n_after=after, n_stored=stored)
 
 
 def publish_month_to_database(

@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs on. The library itself changes no setting of a session."""
+"""The Spark session that the command line runs on. The library itself leaves a session's settings as they were."""
 
 from pyspark.sql import SparkSession
 

@@ -67,8 +67,8 @@ class Database:
     def read_in_parallel(self, table: str, key: str) -> DataFrame:
         """A whole table, read by as many tasks as may write at once, each for a range of the whole-number `key`."""
         lowest, highest = (self.value(f'{end}("{key}")', table) for end in ("MIN", "MAX"))
-        tasks = min(int({**_WRITE_DEFAULTS, **self.options}["numPartitions"]), self.spark.sparkContext.defaultParallelism)
-        step = (highest - lowest) // tasks + 1
+        connections = int({**_WRITE_DEFAULTS, **self.options}["numPartitions"])
+        step = (highest - lowest) // min(connections, self.spark.sparkContext.defaultParallelism) + 1
         starts = range(lowest, highest + 1, step)
         return self.read(table, [f'"{key}" BETWEEN {start} AND {start + step - 1}' for start in starts])
 

@@ -76,7 +76,8 @@ def test_the_impact_table_replaces_one_of_any_shape_and_is_indexed_even_when_emp
         store(warehouse, BARO_IMPACT, rows)
         publish_table(warehouse.snapshot(), database, BARO_IMPACT)
         assert rows_of(read_table(database, BARO_IMPACT), "id", "station") == rows
-        assert [database.has_index(BARO_IMPACT.name, name) for name in ("station", "row_no", "id")] == [True, True, False]
+        indexed = [name for name in ("station", "row_no", "id") if database.has_index(BARO_IMPACT.name, name)]
+        assert indexed == ["station", "row_no"]
 
 
 def test_a_table_that_the_warehouse_lacks_is_not_published_as_empty(warehouse, database):
