@@ -164,9 +164,9 @@ def _hash_rows(characters: np.ndarray) -> np.ndarray:
 
 def _ngram_counts(examples: DataFrame, order: int, max_ngrams: int) -> DataFrame:
     padded = F.concat(F.lit(" " * (order - 1)), "text")
-    grams = examples.select("label", F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{order}}}))."))).alias("gram"))
-    counts = grams.groupBy("label", "gram").agg(F.count("*").alias("n"))
-    return materialize(counts.orderBy(F.desc("n"), "label", "gram").limit(max_ngrams))
+    grams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{order}}}))."))
+    counts = examples.select("label", F.explode(grams).alias("gram")).groupBy("label", "gram")
+    return materialize(counts.agg(F.count("*").alias("n")).orderBy(F.desc("n"), "label", "gram").limit(max_ngrams))
 
 
 def _kneser_ney(longest: DataFrame, order: int) -> DataFrame:
@@ -176,7 +176,8 @@ def _kneser_ney(longest: DataFrame, order: int) -> DataFrame:
     the numbers of its n-grams that count 1 and 2, each raised by one so that it lies strictly between 0 and 1.
     """
     n, gram = F.col("n"), F.col("gram")
-    ends = longest.select("label", F.explode(F.array(*[F.right(gram, F.lit(k + 1)) for k in range(order)])).alias("gram"))
+    suffixes = F.array(*[F.right(gram, F.lit(length + 1)) for length in range(order)])
+    ends = longest.select("label", F.explode(suffixes).alias("gram"))
     continued = ends.where(F.length(gram) > 1).distinct().groupBy("label", F.substr(gram, F.lit(2)).alias("gram"))
     counts = longest.unionByName(continued.agg(F.count("*").alias("n"))).withColumn("length", F.length(gram))
 
@@ -194,8 +195,9 @@ def _as_model(estimates: pa.Table, order: int) -> CharacterModel:
     filled = pc.utf8_lpad(estimates["gram"], order, "\0")
     grams = _characters("".join(filled.to_pylist())).reshape(-1, order)
     ngrams, histories = group(_hash_rows(grams)), group(_hash_rows(grams[:, :-1]))
-    shares, backoffs = estimates["share"].to_numpy(), estimates["backoff"].to_numpy()
-    return CharacterModel(ngrams.keys, shares[ngrams.first_places()], histories.keys, backoffs[histories.first_places()])
+    shares = estimates["share"].to_numpy()[ngrams.first_places()]
+    backoffs = estimates["backoff"].to_numpy()[histories.first_places()]
+    return CharacterModel(ngrams.keys, shares, histories.keys, backoffs)
 
 
 def _posteriors(bits: np.ndarray, sharpness: float) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.llm import hnsw
-from aneroid.llm.arrays import offsets_of, ranges, run_starts, scramble
+from aneroid.llm.arrays import offsets_of, ranges, scramble
 from aneroid.llm.blocks import store
 
 SHARD_VECTORS = 8_192

@@ -118,3 +118,20 @@ def store_and_verify(docs: DataFrame) -> DataFrame:
     """Write token shards into a new output folder, and read back each document's place, length and checksum."""
     store = token_shards.write_tokens(docs, output_folder(docs.sparkSession, "tokens"), read_vocabulary())
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+PLANS = {
+    plan.__name__: plan
+    for plan in (
+        document_languages,
+        toxicity_scores,
+        token_length_histogram,
+        repeated_passages,
+        near_duplicates,
+        language_model_scores,
+        benchmark_contamination,
+        source_mix,
+        nearest_embeddings,
+        stored_token_ids,
+    )
+}

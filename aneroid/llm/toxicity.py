@@ -75,7 +75,8 @@ def train(
     def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             rows, features = _features(terms, batch["text"])
-            lists = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(batch) + 1)), features.astype(np.int32))
+            offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
+            lists = pa.ListArray.from_arrays(offsets, features.astype(np.int32))
             yield batch.select(["doc_id", "label", "weight"]).append_column("features", lists)
 
     table = examples.mapInArrow(featurize, "doc_id long, label boolean, weight double, features array<int>").toArrow()

@@ -31,7 +31,11 @@ def tiles_by_brute_force(pattern: list, text: list, min_length: int) -> list[tup
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.integers(1, 2), max_size=40), st.lists(st.sampled_from([1, 1, 2, 2, None]), max_size=60), st.integers(1, 5))
+@given(
+    st.lists(st.integers(1, 2), max_size=40),
+    st.lists(st.sampled_from([1, 1, 2, 2, None]), max_size=60),
+    st.integers(1, 5),
+)
 def test_running_karp_rabin_lays_the_same_tiles_as_brute_force(pattern, text, min_length):
     assert greedy_tiles(pattern, text, min_length) == tiles_by_brute_force(pattern, text, min_length)
 
@@ -47,7 +51,8 @@ def test_the_seed_join_misses_no_pair_in_one_pass_or_several(spark, bytes_per_pa
         for tiles in [tiles_by_brute_force(item, text, 4)]
         if (coverage := sum(tile[2] for tile in tiles) / len(item)) >= 0.5
     ]
-    docs, benchmark = corpus(spark, enumerate(map(" ".join, texts))), corpus(spark, enumerate(map(" ".join, items)), ITEMS)
+    docs = corpus(spark, enumerate(map(" ".join, texts)))
+    benchmark = corpus(spark, enumerate(map(" ".join, items)), ITEMS)
     found = rows_of(benchmark_overlaps(docs, benchmark, bytes_per_pass=bytes_per_pass))
     assert len(expected) > 30
     assert [(*row[:3], [tuple(tile.values()) for tile in row[3]]) for row in found] == expected
@@ -57,7 +62,7 @@ def test_reordered_items_are_caught_and_odd_rows_left_alone(spark):
     reordered = "THE BLUE RIVER runs past the mill - so “which river runs through the old town”"
     planted = [(20, reordered), (20, reordered), (None, "pad " * 50_000 + QUESTION), (22, QUESTION[:38])]
     docs = corpus(spark, [*enumerate(ODD_TEXTS), *planted, (23, "Which river runs through the city?")])
-    items = [(8, QUESTION), (7, QUESTION), (7, QUESTION), (1, None), (2, ""), (3, "one"), (None, "nothing like it at all")]
+    items = [(8, QUESTION), (7, QUESTION), (7, QUESTION), (1, None), (2, ""), (3, "one"), (None, "not like it at all")]
     overlaps = benchmark_overlaps(docs, corpus(spark, items, ITEMS))
 
     clean = [*range(len(ODD_TEXTS)), 23]

@@ -49,7 +49,8 @@ def cross_entropy_by_formula(taught: str, text: str, order: int) -> float:
 def identifier(spark) -> language.LanguageIdentifier:
     rng = random.Random(0)
     rows = [(number, prose(rng, SYLLABLES[name], 900), name) for number, name in enumerate([*SYLLABLES] * 80)]
-    return language.train(corpus(spark, [*rows, (900, None, "dd"), (901, "no label", None), (None, "no id", "ee")], DOCS))
+    odd = [(900, None, "dd"), (901, "no label", None), (None, "no id", "ee"), rows[0]]
+    return language.train(corpus(spark, rows + odd, DOCS))
 
 
 def test_cross_entropies_follow_the_formula(spark):

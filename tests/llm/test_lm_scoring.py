@@ -37,9 +37,10 @@ def by_formula(rows: list[tuple], order: int) -> list[tuple]:
     def score(text: tuple, length: int) -> float:
         return sum(math.log10(chance(text[max(end - length + 1, 0) : end + 1])) for end in range(1, len(text)))
 
+    known = [sum((token,) in counts for token in text) for text in texts]
     return [
-        (row[0], len(text) - 1, sum((token,) in counts for token in text), totals[()], score(text, 1), score(text, order))
-        for row, text in zip(rows, texts)
+        (row[0], len(text) - 1, n_known, totals[()], score(text, 1), score(text, order))
+        for row, text, n_known in zip(rows, texts, known)
     ]
 
 

@@ -33,11 +33,13 @@ def test_the_excess_of_full_sources_is_reshared_by_weight(spark, share, expected
 
 def test_thresholds_take_the_nearest_run_of_the_hash_order(spark, as_for_large_data):
     rng = random.Random(1)
-    sized = frame(spark, SIZED, [(n, rng.choice(["hot", "hot", "b", None]), rng.randint(1, 300)) for n in range(20_000)])
+    rows = [(number, rng.choice(["hot", "hot", "b", None]), rng.randint(1, 300)) for number in range(20_000)]
+    sized = frame(spark, SIZED, rows)
     docs = rows_of(sized.withColumn("draw", draw(0)), "draw", "doc_id", "source", "size")
     totals = dict(rows_of(mixing.source_sizes(sized)))
     rates = {"hot": 1.37, "b": 0.25, None: 2.0}
-    plan = mixing.plan_mix(sized, frame(spark, TARGETS, [(name, totals[name], totals[name] * rates[name]) for name in rates]))
+    targets = [(name, totals[name], totals[name] * rate) for name, rate in rates.items()]
+    plan = mixing.plan_mix(sized, frame(spark, TARGETS, targets))
 
     expected, missing = [], {name: totals[name] * (rate % 1) for name, rate in rates.items()}
     for _, doc_id, source, size in docs:

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from aneroid.llm import plans, sql
+from aneroid.llm.__main__ import main
 from aneroid.llm.tokenizer import read_vocabulary
 from aneroid.scratch import materialize
 from tests.llm.support import CLASHING_COLUMNS, ODD_TEXTS, invented_words, words_of
@@ -48,13 +49,15 @@ def test_a_plan_returns_what_its_sql_returns(spark, sample_dir, plan):
 
 def test_languages_of_held_out_documents(spark, sample_dir):
     truth = plans.read_table(spark, sample_dir, "documents")
-    judged = rows_of(plans.document_languages(spark, sample_dir).where("held_out").join(truth, "doc_id"), "lang_pred", "lang")
+    held_out = plans.document_languages(spark, sample_dir).where("held_out")
+    judged = rows_of(held_out.join(truth, "doc_id"), "lang_pred", "lang")
     assert sum(found == true for found, true in judged) >= 0.98 * len(judged) > 0
 
 
 def test_toxicity_of_held_out_documents(spark, samples):
     folder = str(samples / "sf0.1")
-    judged = plans.toxicity_scores(spark, folder).where("held_out").join(plans.read_table(spark, folder, "labels"), "doc_id")
+    labels = plans.read_table(spark, folder, "labels")
+    judged = plans.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     outcomes = Counter(rows_of(judged, "predicted", "toxic"))
     assert outcomes[1, 1] > 10 * outcomes[1, 0] and outcomes[1, 1] > 5 * outcomes[0, 1]
 
@@ -65,6 +68,13 @@ def test_the_language_model_beats_word_counts_on_held_out_documents(spark, sampl
     assert base < score < 0
 
 
+def test_the_command_line_writes_a_plans_result(sample_dir, spark, tmp_path):
+    main(["nearest_embeddings", sample_dir, str(tmp_path / "nearest")])
+    queries = rows_of(plans.read_table(spark, sample_dir, "embeddings").where("vec_id % 50 = 0"), "vec_id")
+    found = rows_of(pq.read_table(tmp_path / "nearest"), "query_id", "rank")
+    assert found == [(query, rank) for (query,) in queries for rank in range(1, 6)]
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     rng = random.Random(0)
     item, *texts = (invented_words(rng, 80, vocabulary=400) for _ in range(301))
@@ -76,7 +86,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     copies = [clean[0], (2_000, *clean[1][1:]), (2_001, clean[2][1] + " and more", "b")]
     leaks = [(3_000, " ".join([*item[40:], *invented_words(rng, 200, vocabulary=400), *item[:40]]), "a")]
     labels = [(row[0], 0) for row in clean[:200]] + [(row[0], 1) for row in toxic[:40]]
-    folder = write_tables(tmp_path, documents=clean + toxic + copies + leaks, labels=labels, benchmark=[(1, " ".join(item))])
+    documents = clean + toxic + copies + leaks
+    folder = write_tables(tmp_path, documents=documents, labels=labels, benchmark=[(1, " ".join(item))])
 
     docs, kept = plans.read_table(spark, folder, "documents"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -21,17 +21,17 @@ def test_every_row_gets_the_length_that_the_library_gives(spark):
 
 def test_suffix_sums_give_the_truncated_total_for_every_length(spark, as_for_large_data):
     lengths = [number * number % 1_009 for number in range(1_500)]
-    expected = [
-        (limit, lengths.count(limit), len(longer), sum(longer), sum(min(n, limit) for n in lengths), 1_500, sum(lengths))
-        for limit in sorted(set(lengths))
-        for longer in [[n for n in lengths if n >= limit]]
-    ]
+    expected = []
+    for limit in sorted(set(lengths)):
+        longer, truncated = [n for n in lengths if n >= limit], sum(min(n, limit) for n in lengths)
+        expected.append((limit, lengths.count(limit), len(longer), sum(longer), truncated, 1_500, sum(lengths)))
     assert rows_of(histogram_of(spark, lengths)) == expected
 
 
 def test_quantiles_and_limits_are_exact_at_ties_and_between_lengths(spark):
     histogram = histogram_of(spark, [None, 2, 2, 5, 5, 5, 7, 9, 9, 30])
-    assert rows_of(length_quantiles(histogram, [0, 0.3, 0.31, 0.7, 1])) == [(0, 0), (0.3, 2), (0.31, 5), (0.7, 7), (1, 30)]
+    quantiles = length_quantiles(histogram, [0, 0.3, 0.31, 0.7, 1])
+    assert rows_of(quantiles) == [(0, 0), (0.3, 2), (0.31, 5), (0.7, 7), (1, 30)]
     expected = [(0, 9, 74, 0), (5, 4, 35, 39), (6, 4, 31, 43), (99, 0, 0, 74)]
     assert rows_of(truncated_totals(histogram, [0, 5, 6, 6, 99])) == expected
 

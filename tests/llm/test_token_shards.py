@@ -47,7 +47,9 @@ def folder(spark, tmp_path_factory):
 
 def test_documents_come_back_from_the_files_in_id_order(spark, folder, encoded):
     starts = accumulate(map(len, encoded), initial=0)
-    expected = [(row[0], start, len(ids), np.array(ids, "<u4").tobytes()) for row, start, ids in zip(ROWS, starts, encoded)]
+    expected = [
+        (row[0], start, len(ids), np.array(ids, "<u4").tobytes()) for row, start, ids in zip(ROWS, starts, encoded)
+    ]
     assert rows_of(TokenStore(spark, str(folder)).documents()) == in_order(expected)
 
 

@@ -46,7 +46,8 @@ def test_grouping_tells_apart_hashes_that_differ_only_in_their_low_bits(values):
 
 def test_batches_are_bounded_but_never_cut_a_text():
     texts = pa.array(["aa", "bb", "c" * 9, "", "dddd", "e"])
-    assert [texts[rows].to_pylist() for rows in batch_slices(texts, 4)] == [["aa", "bb"], ["c" * 9], ["", "dddd"], ["e"]]
+    batches = [texts[rows].to_pylist() for rows in batch_slices(texts, 4)]
+    assert batches == [["aa", "bb"], ["c" * 9], ["", "dddd"], ["e"]]
 
 
 def test_packed_segments_come_back_from_any_slice():
