@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aneroid.llm.arrays import group, pack, run_starts, scramble, unpack
-from aneroid.llm.words import bounded_batches, held_back
+from aneroid.llm.documents import bounded_batches, held_back
 from aneroid.scratch import materialize
 
 BLOCK_BYTES = 2 << 20

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aneroid.llm.arrays import Groups, find, group, ranges, run_starts
+from aneroid.llm.documents import bounded_batches, id_and_text, without_id_in
 from aneroid.llm.tiling import greedy_tiles
-from aneroid.llm.words import bounded_batches, folded, id_and_text, window_hashes
+from aneroid.llm.words import folded, window_hashes
 from aneroid.operators.joins import join_lookup
 from aneroid.operators.ordered import with_overall_running_totals
 from aneroid.scratch import materialize
@@ -96,7 +97,7 @@ def contamination_report(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that overlap no item."""
-    return join_lookup(docs, overlaps.select("doc_id"), ["doc_id"], "left_anti", spread_by="doc_id", null_safe=True)
+    return without_id_in(docs, overlaps)
 
 
 def _index(items: pa.Table, seed_length: int) -> _SeedIndex:

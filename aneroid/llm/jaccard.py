@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from aneroid.llm.arrays import group, offsets_of, owners, pack, ranges, run_starts, unpack
 from aneroid.llm.blocks import Blocks, Tally, store
 from aneroid.llm.divide_skip import InvertedIndex
-from aneroid.llm.words import blank_separated, id_and_text, window_hashes
+from aneroid.llm.documents import id_and_text, with_id_in, without_id_in
+from aneroid.llm.words import blank_separated, window_hashes
 from aneroid.operators.components import with_components
 from aneroid.operators.joins import join_lookup
 from aneroid.operators.skew import shuffle_partitions
@@ -80,12 +81,10 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     is_first = F.bool_and(F.col("component_id") == F.col("doc_id")).alias("is_first")
     linked = groups.where("n_links > 0").groupBy("doc_id").agg(is_first, F.count("*").alias("n_rows"))
     surplus = materialize(linked.where("NOT is_first OR n_rows > 1"))
-    kept = join_lookup(docs, surplus.select("doc_id"), ["doc_id"], "left_anti", spread_by="text", null_safe=True)
-    repeated = surplus.where("is_first").select("doc_id")
+    kept, repeated = without_id_in(docs, surplus), surplus.where("is_first")
     if repeated.isEmpty():
         return kept
-    firsts = join_lookup(docs, repeated, ["doc_id"], "left_semi", spread_by="text", null_safe=True)
-    return kept.unionByName(firsts.dropDuplicates(["doc_id", "text"]))
+    return kept.unionByName(with_id_in(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 class _Slice(NamedTuple):

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.llm.arrays import find, group, offsets_of, owners, ranges, scramble
+from aneroid.llm.documents import batch_slices, id_and_text
 from aneroid.llm.sampling import draw, labelled_sample
-from aneroid.llm.words import HASH_BASE, batch_slices, id_and_text, window_hashes
+from aneroid.llm.words import HASH_BASE, window_hashes
 from aneroid.scratch import materialize
 
 UNDETERMINED = "und"

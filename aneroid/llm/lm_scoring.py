@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from aneroid.llm.arrays import Groups, group, owners, ranges, segment_sums
 from aneroid.llm.automaton import BackoffAutomaton, Ngrams
 from aneroid.llm.blocks import Blocks, Tally, expanded
-from aneroid.llm.words import HASH_BASE, blank_separated, id_and_text, window_hashes
+from aneroid.llm.documents import id_and_text
+from aneroid.llm.words import HASH_BASE, blank_separated, window_hashes
 
 ORDER = 3
 

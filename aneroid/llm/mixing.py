@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aneroid.llm.documents import id_and_text
 from aneroid.llm.sampling import DRAW_BITS, draw
-from aneroid.llm.words import WORD_PATTERN, id_and_text
+from aneroid.llm.words import WORD_PATTERN
 from aneroid.operators.joins import join_lookup, join_null_safe
 from aneroid.operators.ordered import with_overall_running_totals
 from aneroid.scratch import materialize

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.llm.words import id_and_text
+from aneroid.llm.documents import id_and_text
 from aneroid.operators.joins import join_lookup
 from aneroid.scratch import materialize
 

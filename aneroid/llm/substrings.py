@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 
 from aneroid.llm.arrays import Groups, covered, group, offsets_of, pack, ranges, segment_sums
 from aneroid.llm.blocks import Blocks, Tally
-from aneroid.llm.words import Words, blank_separated, id_and_text, window_hashes
+from aneroid.llm.documents import id_and_text
+from aneroid.llm.words import Words, blank_separated, window_hashes
 
 WINDOW_WORDS = 13
 

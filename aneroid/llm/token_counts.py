@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aneroid.llm.documents import bounded_batches, id_and_text
 from aneroid.llm.tokenizer import Encoder
-from aneroid.llm.words import bounded_batches, id_and_text
 from aneroid.operators.ordered import with_overall_running_totals
 from aneroid.scratch import materialize
 

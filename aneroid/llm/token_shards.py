@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from aneroid.llm import wavelet
 from aneroid.llm.arrays import offsets_of, pack, unpack
+from aneroid.llm.documents import batch_slices, bounded_batches, held_back, id_and_text
 from aneroid.llm.tokenizer import Encoder
-from aneroid.llm.words import batch_slices, bounded_batches, held_back, id_and_text
 from aneroid.operators.joins import join_lookup
 from aneroid.operators.ordered import with_overall_running_totals
 
@@ -50,7 +50,6 @@ class TokenStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self.manifest = spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
-        self._shards = _read_shards(spark, path)
 
     def documents(self) -> DataFrame:
         """Each document's `doc_id`, `start` in the stream, `n_tokens`, and `ids` as little-endian 32-bit numbers."""
@@ -61,10 +60,10 @@ class TokenStore:
             columns = {"doc_id": shard.doc_ids, "start": starts, "n_tokens": lengths, "ids": ids}
             return ({name: column[rows] for name, column in columns.items()} for rows in batch_slices(ids))
 
-        return self._each_shard(self.manifest, decode, "doc_id long, start long, n_tokens long, ids binary")
+        return self._each_shard(decode, "doc_id long, start long, n_tokens long, ids binary")
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
-        """`position`, `doc_id`, `offset` and `token` of those of the positions that lie in the stream."""
+        """`position`, `doc_id`, `offset` and `token` of each position in the stream. Only their files are opened."""
         wanted = np.array(sorted(set(positions)), np.int64)
 
         def access(shard: _Shard) -> Iterator[dict]:
@@ -74,7 +73,8 @@ class TokenStore:
 
         start, end = F.col("start"), F.col("start") + F.col("n_tokens")
         touched = self.manifest.where(F.exists(F.lit(wanted), lambda place: (start <= place) & (place < end)))
-        return self._each_shard(touched, access, "position long, doc_id long, offset long, token long")
+        files = [name for (name,) in touched.select("file").collect()]
+        return self._each_shard(access, "position long, doc_id long, offset long, token long", files)
 
     def count(self, tokens: Sequence[int]) -> DataFrame:
         """How often each `token` occurs, as `n_occurrences`. An empty store gives no rows."""
@@ -84,7 +84,7 @@ class TokenStore:
             counts = [shard.matrix.rank(token, shard.offsets[-1:])[0] for token in wanted]
             yield {"token": wanted, "n": np.array(counts, np.int64)}
 
-        by_shard = self._each_shard(self.manifest, rank, "token long, n long")
+        by_shard = self._each_shard(rank, "token long, n long")
         return by_shard.groupBy("token").agg(F.sum("n").alias("n_occurrences"))
 
     def occurrences(self, token: int) -> DataFrame:
@@ -96,9 +96,11 @@ class TokenStore:
                 numbers = np.arange(first, min(first + _OCCURRENCES_PER_BATCH, count))
                 yield shard.locate(shard.matrix.select(token, numbers))
 
-        return self._each_shard(self.manifest, select, "position long, doc_id long, offset long")
+        return self._each_shard(select, "position long, doc_id long, offset long")
 
-    def _each_shard(self, listed: DataFrame, work: Callable[[_Shard], Iterator[dict]], schema: str) -> DataFrame:
+    def _each_shard(
+        self, work: Callable[[_Shard], Iterator[dict]], schema: str, files: Sequence[str] | None = None
+    ) -> DataFrame:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_struct_array():
@@ -107,7 +109,8 @@ class TokenStore:
                     shard = _Shard(row["start"].as_py(), row["doc_ids"].values, offsets, matrix)
                     yield from map(pa.record_batch, work(shard))
 
-        placed = join_lookup(self._shards, listed.select("shard", "start"), ["shard"], spread_by="shard")
+        shards = _read_shards(self.manifest.sparkSession, self.path, files)
+        placed = join_lookup(shards, self.manifest.select("shard", "start"), ["shard"], spread_by="shard")
         return placed.mapInArrow(run, schema)
 
 
@@ -142,8 +145,9 @@ def write_tokens(
     return TokenStore(spark, path)
 
 
-def _read_shards(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(f"shard long, {_SHARD}").parquet(f"{path}/shards")
+def _read_shards(spark: SparkSession, path: str, files: Sequence[str] | None = None) -> DataFrame:
+    paths = [f"{path}/shards"] if files is None else [f"{path}/shards/{name}" for name in files]
+    return spark.read.schema(f"shard long, {_SHARD}").parquet(*paths)
 
 
 def _task_count(texts: DataFrame) -> int:

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from aneroid.llm import factorization
 from aneroid.llm.arrays import find, group, owners, run_starts
+from aneroid.llm.documents import batch_slices, bounded_batches, readable
 from aneroid.llm.factorization import FactorizationMachine
 from aneroid.llm.sampling import labelled_sample
-from aneroid.llm.words import batch_slices, bounded_batches, folded, hash_spans
+from aneroid.llm.words import folded, hash_spans
 
 THRESHOLD = 0.3
 
@@ -47,7 +48,7 @@ class ToxicityModel(NamedTuple):
                 scores[rows] = self.machine.probabilities(*_features(self.terms, texts[rows]), len(scores[rows]))
             return pa.array(scores)
 
-        return toxicity(F.coalesce(text.cast("string"), F.lit("")))
+        return toxicity(readable(text))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows of `docs`, with all their columns, that score below the threshold. Each is judged on its own."""

@@ -4,74 +4,24 @@ Words and their sequences are compared by 64-bit hashes. Among n different ones,
 with probability n / 2**64.
 """
 
-from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from aneroid.llm.arrays import offsets_of, owners, ranges, scramble, unpack
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-# A task works on about this much text at a time. Texts are never cut, so a longer one is worked on alone.
-BATCH_BYTES = 4 << 20
-
 # The odd multiplier of the Karp-Rabin hashes: 2**64 divided by the golden ratio.
 HASH_BASE = 0x9E3779B97F4A7C15
 
-Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-
-_HELD_BYTES = 128 << 20
-
 _NOT_BLANK = bytes(not bytes([byte]).isspace() for byte in range(256))
 _ALPHANUMERIC = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
-    """`doc_id` as a long and `text` with the empty text for null, followed by further columns."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
-
-
-def batch_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
-    """Cut texts without nulls into runs of at most `limit` bytes, or of one longer text."""
-    _, offsets = unpack(texts, np.uint8)
-    start = 0
-    while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
-        yield slice(start, stop)
-        start = stop
-
-
-def bounded_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose `text` is cut by `batch_slices`."""
-    return (batch[rows] for batch in batches for rows in batch_slices(batch["text"], limit))
-
-
-def held_back(task: Task) -> Task:
-    """A function for `mapInArrow` that hands over its results only when its input ends or `_HELD_BYTES` have gathered.
-
-    A worker that writes many megabytes while its unread input overfills the socket can stall for good on some kernels.
-    """
-
-    def patient(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for result in task(batches):
-            held.append(result)
-            size += result.nbytes
-            if size > _HELD_BYTES:
-                yield from held
-                held, size = [], 0
-        yield from held
-
-    return patient
-
-
 class Words(NamedTuple):
     """Word w is `data[starts[w]:ends[w]]`, and text t has the words from `offsets[t]` up to `offsets[t + 1]`."""
 

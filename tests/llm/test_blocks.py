@@ -1,14 +1,16 @@
-"""Totals over blocks against counting in one place."""
+"""Totals over blocks against counting in one place, with a task that dies and is retried."""
 
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from aneroid.llm.arrays import group
 from aneroid.llm.blocks import Blocks, Tally
-from aneroid.llm.words import blank_separated, id_and_text
+from aneroid.llm.documents import id_and_text
+from aneroid.llm.words import blank_separated
 from tests.llm.support import corpus, invented_words
 from tests.support import rows_of
 
@@ -20,6 +22,8 @@ def test_every_word_learns_its_count_and_first_document_through_one_level_or_thr
     tallied = spark.sparkContext.accumulator(0)
 
     def tally(docs):
+        if TaskContext.get().attemptNumber() == TaskContext.get().partitionId() == 0:
+            raise RuntimeError("the executor is lost")
         tallied.add(len(docs))
         words = blank_separated(docs["text"])
         groups, ids = group(words.hashes()), docs["doc_id"].to_numpy()[words.text_numbers()]

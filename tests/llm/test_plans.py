@@ -68,7 +68,8 @@ def test_the_language_model_beats_word_counts_on_held_out_documents(spark, sampl
     assert base < score < 0
 
 
-def test_the_command_line_writes_a_plans_result(sample_dir, spark, tmp_path):
+def test_the_command_line_writes_a_plans_result(sample_dir, spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("aneroid.llm.__main__.build_session", lambda _: spark)
     main(["nearest_embeddings", sample_dir, str(tmp_path / "nearest")])
     queries = rows_of(plans.read_table(spark, sample_dir, "embeddings").where("vec_id % 50 = 0"), "vec_id")
     found = rows_of(pq.read_table(tmp_path / "nearest"), "query_id", "rank")

@@ -19,6 +19,12 @@ def test_every_row_gets_the_length_that_the_library_gives(spark):
     assert rows_of(encoded_lengths(corpus(spark, rows), read_vocabulary())) == in_order(expected)
 
 
+def test_bytes_that_are_no_text_count_as_a_replacement_character(spark):
+    # The stray byte is made up for the test.
+    docs = corpus(spark, [(1, b"a \xff b"), (2, "a \ufffd b".encode())], "doc_id long, text binary")
+    assert rows_of(encoded_lengths(docs, read_vocabulary())) == [(1, 3), (2, 3)]
+
+
 def test_suffix_sums_give_the_truncated_total_for_every_length(spark, as_for_large_data):
     lengths = [number * number % 1_009 for number in range(1_500)]
     expected = []

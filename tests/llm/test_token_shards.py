@@ -65,6 +65,7 @@ def test_tokens_are_fetched_counted_and_located_in_the_files(spark, folder, enco
     stream = [(position, *place) for position, place in enumerate(in_docs)]
     last, ends = len(stream) - 1, [row[:3] for row in stream if row[3] == 0]
     assert rows_of(store.tokens_at([0, 900, last, last + 1, -1])) == [stream[0], stream[900], stream[last]]
+    assert rows_of(store.tokens_at([last + 1])) == []
     assert rows_of(store.occurrences(0)) == ends
     assert rows_of(store.count([0, 99_999])) == [(0, len(ends)), (99_999, 0)]
 

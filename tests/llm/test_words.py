@@ -8,7 +8,8 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from aneroid.llm.arrays import covered, group, pack, unpack
-from aneroid.llm.words import Words, batch_slices, blank_separated, folded
+from aneroid.llm.documents import batch_slices
+from aneroid.llm.words import Words, blank_separated, folded
 from tests.llm.support import ODD_TEXTS, words_of
 
 TEXTS = [text or "" for text in ODD_TEXTS]
