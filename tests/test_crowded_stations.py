@@ -20,7 +20,8 @@ def join_shares(as_for_large_data, setting, monkeypatch):
 
     def measured_join(*arguments, **options):
         joined = joins.join_lookup(*arguments, **options)
-        if arguments[0].count() >= len(STATIONS) / 4:
+        # The last passes over a graph join so few rows that no key reaches the size from which keys are split.
+        if arguments[0].count() >= len(STATIONS) / 2:
             shares.append(largest_task_share(joined.select()))
         return joined
 
