@@ -46,8 +46,8 @@ def model(spark) -> toxicity.ToxicityModel:
 
 def test_the_linear_time_form_equals_the_sum_over_pairs():
     rng, features = np.random.default_rng(0), [0, 2, 3, 5]
-    machine = FactorizationMachine(-1.0, rng.normal(size=6), rng.normal(0, 0.5, (6, 3)))
-    pairs = sum(machine.factors[a] @ machine.factors[b] for a, b in combinations(features, 2))
+    machine = FactorizationMachine(-1.0, rng.normal(size=6), rng.normal(0, 0.5, (3, 6)))
+    pairs = sum(machine.factors[:, a] @ machine.factors[:, b] for a, b in combinations(features, 2))
     logits = np.array([-1, -1 + machine.weights[features].sum() + pairs])
     assert machine.probabilities(np.ones(4, int), np.array(features), 2) == pytest.approx(1 / (1 + np.exp(-logits)))
 
