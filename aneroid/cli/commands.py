@@ -173,6 +173,12 @@ def update_changes(warehouse: Warehouse, since: Period | None = None) -> None:
         impact.build_pressure_changes(warehouse)
 
 
+@command
+def build_hourly(warehouse: Warehouse) -> None:
+    """Replace hourly_weather, the clean table of all measures by station and hour."""
+    summaries.build_hourly_weather(warehouse)
+
+
 @command
 def update_sketches(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """Renew the monthly distinct-count sketches, all of them or those of a reloaded period."""

@@ -71,6 +71,8 @@ def test_a_rebuilt_warehouse_yields_its_products(spark, aneroid, warehouse):
     assert "|-0.09|" in aneroid(f"station-impact @warehouse {STATION} --network")
     aneroid("update-changes @warehouse --since 2024")
     assert warehouse.read(tables.PRESSURE_CHANGES).count() == 4
+    aneroid("build-hourly @warehouse")
+    assert warehouse.read(tables.HOURLY_WEATHER).count() == 4
     assert "|2024|9|4|1|4|" in aneroid("update-sketches @warehouse --period 2024-09")
     assert aneroid("sample-readings @warehouse --size 2").count(STATION) == 2
     for command in ("export-year", "process-year"):
