@@ -1,10 +1,11 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
 The terms of a text are its words without case and punctuation, and their first few bytes, which carry what is learned
-about one form of a word over to the others. Only presence counts, so one insult is not thinned out by a long text.
+about one form of a word over to the others. Each counts for being present, so one insult is not thinned out by a long
+text, and separately for being repeated and for being dense, which tells abuse from a harmless use of the same word.
 Beside a weight per term the machine learns what pairs of terms mean together, such as an insult with a group's name.
 
-Terms keep all 64 bits of their hash. Folded into a table of fixed width, the harmless words of a large corpus would
+Terms keep 62 bits of their hash. Folded into a table of fixed width, the harmless words of a large corpus would
 share the weights of the insults.
 """
 
@@ -17,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aneroid.llm import factorization
-from aneroid.llm.arrays import find, group, owners, run_starts
+from aneroid.llm.arrays import find, group, scramble
 from aneroid.llm.documents import batch_slices, bounded_batches, readable
 from aneroid.llm.factorization import FactorizationMachine
 from aneroid.llm.sampling import labelled_sample
-from aneroid.llm.words import folded, hash_spans
+from aneroid.llm.words import Words, folded, hash_spans
 
 THRESHOLD = 0.3
 
@@ -29,7 +30,9 @@ MAX_EXAMPLES = 30_000
 MAX_TERMS = 2_048
 RANK = 8
 
-_STEM_BYTES = (3, 5)
+_STEM_BYTES = (3, 5, 7)
+_DENSE_ONE_IN = 200
+_BATCH_BYTES = 2 << 20
 
 
 class ToxicityModel(NamedTuple):
@@ -44,7 +47,7 @@ class ToxicityModel(NamedTuple):
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             scores = np.zeros(len(texts))
-            for rows in batch_slices(texts):
+            for rows in batch_slices(texts, _BATCH_BYTES):
                 scores[rows] = self.machine.probabilities(*_features(self.terms, texts[rows]), len(scores[rows]))
             return pa.array(scores)
 
@@ -89,9 +92,8 @@ def train(
     return ToxicityModel(terms, factorization.fit(*columns, feature_count=len(terms), rank=rank))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of a term: the number of its text, and its hash."""
-    words = folded(texts)
+def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every occurrence of a word or a stem: the number of its text, and its hash with the two lowest bits cleared."""
     text_numbers = words.text_numbers()
     rows, hashes = [text_numbers], [words.hashes()]
     for length in _STEM_BYTES:
@@ -99,25 +101,38 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         rows.append(text_numbers[longer])
         # The bits are flipped to keep a stem apart from the short word that is spelled like it.
         hashes.append(~hash_spans(words.data, words.starts[longer], words.starts[longer] + length))
-    return np.concatenate(rows), np.concatenate(hashes)
+    return np.concatenate(rows), np.concatenate(hashes) << 2
+
+
+def _terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and a term of it, whose two lowest bits say how the term occurs.
+
+    Words and stems that give none of the sorted `wanted` terms are skipped, which saves counting them.
+    """
+    words = folded(texts)
+    rows, hashes = _occurrences(words)
+    if wanted is not None:
+        matters = find(wanted >> 2 << 2, hashes) >= 0
+        rows, hashes = rows[matters], hashes[matters]
+    in_text = group(hashes + scramble(rows.view(np.uint64)))
+    rows, hashes, counts = rows[in_text.first_places()], hashes[in_text.first_places()], in_text.sizes()
+    kinds, which = np.nonzero([counts > 0, counts > 1, counts * _DENSE_ONE_IN >= words.counts()[rows]])
+    return rows[which], hashes[which] | kinds.astype(np.uint64)
 
 
 def _features(terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the place in `terms` of a term that it holds, ascending."""
-    rows, hashes = _terms(texts)
+    """The pairs of a text's number and the place in `terms` of a term that it holds, ascending."""
+    rows, hashes = _terms(texts, terms)
     places, width = find(terms, hashes), len(terms) + 1
-    pairs = np.sort(rows[places >= 0] * width + places[places >= 0])
-    return np.divmod(pairs[run_starts(pairs)], width)
+    return np.divmod(np.sort(rows[places >= 0] * width + places[places >= 0]), width)
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches):
+    for batch in bounded_batches(batches, _BATCH_BYTES):
         rows, hashes = _terms(batch["text"])
         terms = group(hashes)
-        numbers, rows = owners(terms.offsets), rows[terms.order]
-        once = run_starts(numbers) | run_starts(rows)
-        toxic = np.bincount(numbers[once & np.array(batch["label"])[rows]], minlength=len(terms.keys))
-        yield pa.record_batch({"term": terms.keys.view(np.int64), "docs": np.bincount(numbers[once]), "toxic": toxic})
+        toxic = terms.reduce(np.add, np.array(batch["label"], np.int64)[rows])
+        yield pa.record_batch({"term": terms.keys.view(np.int64), "docs": terms.sizes(), "toxic": toxic})
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
