@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aneroid.llm.arrays import Groups, group, owners, ranges, segment_sums
 from aneroid.llm.automaton import BackoffAutomaton, Ngrams
-from aneroid.llm.blocks import Blocks, Tally, expanded
+from aneroid.llm.blocks import Blocks, Tally, expanded, shuffles_freed
 from aneroid.llm.documents import id_and_text
 from aneroid.llm.words import HASH_BASE, blank_separated, window_hashes
 
@@ -52,7 +52,8 @@ def score_documents(docs: DataFrame, training: Column, order: int = ORDER) -> Da
     denominator = train_tokens + distinct_tokens + 1
 
     evidence = blocks.map(partial(_leave_one_out, denominator), "bin long, n long", given=counts)
-    trust = _fit_trust(evidence.groupBy("bin").agg(F.sum("n").alias("n")).toArrow(), order)
+    with shuffles_freed(docs.sparkSession):
+        trust = _fit_trust(evidence.groupBy("bin").agg(F.sum("n").alias("n")).toArrow(), order)
     scores = blocks.map(partial(_score, denominator, trust), _SCORES, given=counts)
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     return scores.withColumns({"perplexity": perplexity, "train_tokens": F.lit(train_tokens).cast("long")})
