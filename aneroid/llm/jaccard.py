@@ -4,12 +4,14 @@
    documents keep too few shingles to reach the threshold and are done.
 2. Documents of one size with the same shared shingles have the same links, and go on as one class. That covers exact
    copies, and copies of a template that differ only in words of their own.
-3. Similar sets share one of their rarest shingles. Each shingle belongs to a cell, named after the first block of
-   documents that holds it, and a class goes to the cells of its rarest shingles. For near copies these mostly coincide.
-4. Within a cell, each class is a T-occurrence query against the inverted lists of the larger ones. A crowded cell is
+3. Similar sets share one of their rarest shingles. Each shingle belongs to a cell, named after the first documents
+   that hold it, and a class goes to the cells of its rarest shingles. For near copies these mostly coincide.
+4. In a crowd of classes, those within half the allowed distance of its most typical one are a clique: Jaccard distance
+   is a metric, so they all link. Their links are counted instead of searched, which keeps such a crowd linear.
+5. Within a cell, each class is a T-occurrence query against the inverted lists of the larger ones. A crowded cell is
    cut into slices that meet in pairs, so no task holds more than two slices. A link counts in the cell of the pair's
    rarest common shingle only, hence once.
-5. Tasks return link counts and spanning stars rather than pairs, and connected components join the stars.
+6. Tasks return link counts and spanning stars rather than pairs, and connected components join the stars.
 """
 
 from collections.abc import Iterator
@@ -38,8 +40,9 @@ SLICE_CLASSES = 256
 
 # A class counts as one more towards the size of a slice for every so many shingles.
 _SHINGLES_PER_CLASS = 4096
+_SIGN_BIT = -(1 << 63)
 
-_PROFILE = "doc_id long, n_shingles long, shared binary, cells array<long>"
+_PROFILE = "doc_id long, n_shingles long, shared binary, cells array<long>, typicality double"
 _STAR = "node long, hub long, n long"
 
 
@@ -68,7 +71,7 @@ def near_duplicate_groups(
     fingerprint = F.concat_ws(":", "n_shingles", F.sha2("shared", 224))
     profiles = store(profiles.withColumn("class", F.when(F.length("shared") > 0, fingerprint)))
 
-    classes = store(_classes(profiles))
+    classes = _with_cliques(store(_classes(profiles)), join, slice_classes)
     stars = store(_tiles(classes, slice_classes).applyInArrow(lambda tile: join.link(tile), _STAR))
     return _per_document(profiles, _linked_classes(classes, stars, join))
 
@@ -108,15 +111,20 @@ class _Join(NamedTuple):
         return self.denominator * overlap >= self.numerator * (summed_sizes - overlap)
 
     def count_holders(self, docs: pa.RecordBatch) -> Tally:
-        """For each shingle, the number of documents that hold it, and the block's smallest id to name a cell by."""
-        keys, shingles, _ = self._postings(docs)
-        cell = pc.min(docs["doc_id"]).as_py() or 0
-        return Tally(keys, np.column_stack([np.bincount(shingles), np.full(len(keys), cell)]))
+        """For each shingle, the number of documents that hold it, and a cell of which the least proposed is taken.
+
+        A shingle that repeats within the block proposes its first holder, marked negative, so that a crowd gets cells
+        of its own. All others propose the block, which costs no space and gathers scattered pairs into one search.
+        """
+        keys, shingles, holders = self._postings(docs)
+        ids, frequencies = docs["doc_id"].fill_null(0).to_numpy(), np.bincount(shingles)
+        cells = np.where(frequencies > 1, ids[holders[run_starts(shingles)]] | _SIGN_BIT, ids[0] & ~_SIGN_BIT)
+        return Tally(keys, np.column_stack([frequencies, cells]))
 
     def profile(self, docs: pa.RecordBatch, totals: np.ndarray) -> dict:
         """Each document's `shared` shingles, rarest first, and the `cells` of those that any link must use one of.
 
-        Both are empty for a document that cannot have a link.
+        Both are empty for a document that cannot have a link. `typicality` is the mean log frequency of its shingles.
         """
         keys, shingles, holders = self._postings(docs)
         frequencies, cells = totals.reshape(-1, 2).T
@@ -126,6 +134,7 @@ class _Join(NamedTuple):
         least_overlaps = -(-self.numerator * sizes // self.denominator)
         may_link = (shared_counts >= np.maximum(least_overlaps, 1)) & np.array(docs["doc_id"].is_valid())
 
+        typicality = np.bincount(holders, np.log(frequencies)[shingles], len(docs)) / np.maximum(sizes, 1)
         kept = is_shared & may_link[holders]
         shingles = shingles[kept][np.lexsort((frequencies[shingles[kept]], holders[kept]))]
         offsets = offsets_of(shared_counts * may_link)
@@ -135,18 +144,32 @@ class _Join(NamedTuple):
             "n_shingles": sizes,
             "shared": pack(keys[shingles], offsets),
             "cells": pa.ListArray.from_arrays(offsets_of(rarest), cells[shingles[ranges(offsets[:-1], rarest)]]),
+            "typicality": typicality,
         }
 
+    def near_pivot(self, shared: pa.Array, sizes: pa.Array, pivots: pa.Array) -> pa.Array:
+        """Whether each class has a pivot and lies within half the allowed Jaccard distance of it."""
+        near = np.zeros(len(shared), bool)
+        for row in np.flatnonzero(pivots.is_valid()):
+            own, pivot = (np.frombuffer(column[row].as_py(), np.uint64) for column in (shared, pivots))
+            overlap = len(np.intersect1d(own, pivot, assume_unique=True))
+            union = sizes[row].as_py() + len(pivot) - overlap
+            near[row] = 2 * self.denominator * overlap >= (self.numerator + self.denominator) * union
+        return pa.array(near)
+
     def link(self, tile: pa.Table) -> pa.Table:
         """For each class with links that count here: the documents it links to, and one `hub` that it is joined to."""
         tile = tile.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
         nodes, members, slice_numbers = (tile[name].to_numpy() for name in ("node", "members", "slice"))
         cell, first, second = (tile[name][0].as_py() for name in ("cell", "first_slice", "second_slice"))
         slices = {number: _slice(tile, np.flatnonzero(slice_numbers == number)) for number in {first, second}}
+        cliques = pc.index_in(tile["clique"], tile["clique"], skip_nulls=True).fill_null(-1).to_numpy()
 
         counts, hubs = np.zeros(len(tile), np.int64), np.arange(len(tile))
         for asking, searched in sorted({(first, second), (second, first)}):
             for row, partners in self._partners(slices[asking], slices[searched], cell):
+                if cliques[row] >= 0:
+                    partners = partners[cliques[partners] != cliques[row]]
                 counts[row] += members[partners].sum()
                 counts[partners] += members[row]
                 joined = np.zeros(len(tile), bool)
@@ -194,21 +217,58 @@ def _slice(tile: pa.Table, rows: np.ndarray) -> _Slice:
 
 def _classes(profiles: DataFrame) -> DataFrame:
     """One row per class, with its smallest id as `node`. Each task passes on one row per class, however large it is."""
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "shared", "cells")]
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "shared", "cells", "typicality")]
     by_class = profiles.where(F.col("class").isNotNull()).groupBy("class")
     return by_class.agg(F.min("doc_id").alias("node"), F.count("*").alias("members"), *alike)
 
 
+def _with_cliques(classes: DataFrame, join: _Join, slice_classes: int) -> DataFrame:
+    """Add `clique`: null, or the crowded cell that is a class's main one and whose pivot it lies near."""
+
+    @F.arrow_udf("boolean")
+    def near_pivot(shared: pa.Array, sizes: pa.Array, pivots: pa.Array) -> pa.Array:
+        return join.near_pivot(shared, sizes, pivots)
+
+    homed = classes.withColumn("home", F.get(F.array_sort("cells"), F.shiftright(F.size("cells"), 1)))
+    crowds = homed.groupBy("home").agg(F.count("*").alias("n"), F.max_by("shared", "typicality").alias("pivot"))
+    pivots = store(crowds.where(F.col("n") > slice_classes).drop("n"))
+    if pivots.isEmpty():
+        return classes.withColumn("clique", F.lit(None).cast("long"))
+    clique = F.when(near_pivot("shared", "n_shingles", "pivot"), F.col("home")).alias("clique")
+    return store(join_lookup(homed, pivots, ["home"], "left", spread_by="node").select(*classes.columns, clique))
+
+
+def _slice_counts(placed: DataFrame, slice_classes: int) -> DataFrame:
+    """For each cell that is not one plain slice: its `main` clique, the `main_slices` it fills, and all `slices`."""
+    load, in_clique = F.col("load"), F.when(F.col("clique").isNotNull(), F.col("load"))
+    weight = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_CLASS)
+    main_load = F.coalesce(F.max(in_clique), F.lit(0))
+    main_slices, other_slices = (F.ceil(part / slice_classes) for part in (main_load, F.sum(load) - main_load))
+    return materialize(
+        placed.groupBy("cell", "clique")
+        .agg(F.sum(weight).alias("load"))
+        .groupBy("cell")
+        .agg(
+            F.max_by("clique", in_clique).alias("main"),
+            main_slices.alias("main_slices"),
+            (main_slices + other_slices).alias("slices"),
+        )
+        .where("slices > 1 OR main_slices > 0")
+    )
+
+
 def _tiles(classes: DataFrame, slice_classes: int) -> GroupedData:
-    """The classes of each cell, grouped by every pair of the cell's slices."""
+    """The classes of each cell, grouped by every pair of its slices except those within its main clique."""
     placed = classes.withColumn("cell", F.explode(F.array_distinct("cells")))
-    load = F.sum(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_CLASS))
-    crowded = materialize(placed.groupBy("cell").agg(F.ceil(load / slice_classes).alias("slices")).where("slices > 1"))
-    slices = F.coalesce("slices", F.lit(1))
-    copies = join_lookup(placed, crowded, ["cell"], "left", spread_by="node").select(
-        *placed.drop("class").columns,
-        F.pmod(F.xxhash64("class"), slices).alias("slice"),
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("other"),
+    sliced = join_lookup(placed, _slice_counts(placed, slice_classes), ["cell"], "left", spread_by="node")
+    main_slices, slices, spread = F.col("main_slices"), F.col("slices"), F.xxhash64("class")
+    in_main = F.col("clique") == F.col("main")
+    own = F.when(in_main, F.pmod(spread, main_slices)).otherwise(main_slices + F.pmod(spread, slices - main_slices))
+    first_other = F.when(in_main, main_slices).otherwise(0)
+    copies = sliced.fillna({"main_slices": 0, "slices": 1}).select(
+        *placed.drop("class", "typicality").columns,
+        own.alias("slice"),
+        F.explode(F.when(first_other < slices, F.sequence(first_other, slices - 1))).alias("other"),
     )
     pair = {"first_slice": F.least("slice", "other"), "second_slice": F.greatest("slice", "other")}
     tile = ["cell", *pair]
@@ -219,12 +279,18 @@ def _tiles(classes: DataFrame, slice_classes: int) -> GroupedData:
 def _linked_classes(classes: DataFrame, stars: DataFrame, join: _Join) -> DataFrame:
     """`component_id` and `n_links` of each class whose members have any link, be it only with each other."""
     outside = stars.groupBy("node").agg(F.sum("n").alias("outside"))
+    by_clique = classes.dropna(subset="clique").groupBy("clique")
+    cliques = materialize(by_clique.agg(F.min("node").alias("hub"), F.sum("members").alias("in_clique")))
     among_members = join.similar(F.length("shared") / 8, 2 * F.col("n_shingles"))
-    inside = F.when(among_members, F.col("members") - 1).otherwise(0).alias("inside")
-    counted = classes.select("class", "node", inside).join(outside, "node", "left")
-    n_links = (F.col("inside") + F.coalesce("outside", F.lit(0))).alias("n_links")
-    linked = counted.select("class", "node", n_links).where("n_links > 0")
-    linked = materialize(with_components(linked, "node", stars.select("node", "hub")))
+    inside = F.coalesce("in_clique", F.when(among_members, F.col("members")), F.lit(1)) - 1
+    counted = materialize(
+        join_lookup(classes, cliques, ["clique"], "left", spread_by="node")
+        .select("class", "node", "hub", inside.alias("inside"))
+        .join(outside, "node", "left")
+        .select("class", "node", "hub", (F.col("inside") + F.coalesce("outside", F.lit(0))).alias("n_links"))
+        .where("n_links > 0")
+    )
+    linked = materialize(with_components(counted, "node", stars.select("node", "hub").union(counted["node", "hub"])))
     smallest = materialize(linked.groupBy("component").agg(F.min("node").alias("component_id")))
     named = join_lookup(linked, smallest, ["component"], spread_by="node")
     return materialize(named.select("class", "component_id", "n_links"))

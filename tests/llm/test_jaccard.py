@@ -5,10 +5,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from aneroid.llm import jaccard
 from aneroid.llm.arrays import offsets_of, scramble
 from aneroid.llm.divide_skip import InvertedIndex, merge_skip
 from aneroid.llm.jaccard import drop_near_duplicates, near_duplicate_groups
@@ -69,6 +69,21 @@ def test_chains_crowds_and_templates_keep_every_link_when_cells_are_sliced(spark
     assert rows_of(near_duplicate_groups(corpus(spark, rows), slice_classes=16)) == by_brute_force(rows)
 
 
+def test_a_crowd_of_close_copies_is_counted_without_meeting_itself(spark, monkeypatch):
+    def counting_tiles(*arguments):
+        searched.extend(tiles(*arguments).count().collect())
+        return tiles(*arguments)
+
+    rng, tiles, searched = random.Random(7), jaccard._tiles, []
+    base = invented_words(rng, 300)
+    edits = [rng.sample(range(300), 7 if number % 200 == 99 else 2) for number in range(600)]
+    texts = [["x" if at in places else word for at, word in enumerate(base)] for places in edits]
+    rows = list(enumerate(map(" ".join, texts)))
+    monkeypatch.setattr(jaccard, "_tiles", counting_tiles)
+    assert rows_of(near_duplicate_groups(corpus(spark, rows), slice_classes=8)) == by_brute_force(rows)
+    assert sum(tile["count"] for tile in searched) < 5 * len(rows)
+
+
 def test_other_settings_on_sets_that_all_overlap(spark, as_for_large_data):
     rng = random.Random(6)
     rows = [(number, " ".join(invented_words(rng, rng.randint(1, 14), vocabulary=4))) for number in range(150)]
