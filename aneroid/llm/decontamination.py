@@ -6,6 +6,7 @@ and only the pairs whose bound reaches the threshold are tiled. No pair that rea
 
 A null or empty text, on either side, matches nothing; nor does an item of fewer than `min_match` words. Rows that
 share a `doc_id`, or lack one, share a verdict.
+Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
 """
 
 from collections.abc import Iterable, Iterator

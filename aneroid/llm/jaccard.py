@@ -14,21 +14,16 @@
 6. Tasks return link counts and spanning stars rather than pairs, and connected components join the stars.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from aneroid.llm.arrays import group, offsets_of, owners, pack, ranges, run_starts, unpack
-from aneroid.llm.blocks import Blocks, Tally, store
-from aneroid.llm.divide_skip import InvertedIndex
+from aneroid.llm.blocks import Blocks, store
 from aneroid.llm.documents import id_and_text, with_id_in, without_id_in
-from aneroid.llm.words import blank_separated, window_hashes
+from aneroid.llm.shingles import ShingleJoin
 from aneroid.operators.components import with_components
 from aneroid.operators.joins import join_lookup
 from aneroid.operators.skew import shuffle_partitions
@@ -40,7 +35,6 @@ SLICE_CLASSES = 256
 
 # A class counts as one more towards the size of a slice for every so many shingles.
 _SHINGLES_PER_CLASS = 4096
-_SIGN_BIT = -(1 << 63)
 
 _PROFILE = "doc_id long, n_shingles long, shared binary, cells array<long>, typicality double"
 _STAR = "node long, hub long, n long"
@@ -61,10 +55,11 @@ def near_duplicate_groups(
 
     A null or blank text has no shingles and no links. A row without an id has no links and no component. Repeated
     rows link with each other, and linked rows that share an id but not their text count as having the links of all.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    join = _Join(shingle_words, *Fraction(min_similarity).limit_denominator(10_000).as_integer_ratio())
+    join = ShingleJoin(shingle_words, *Fraction(min_similarity).limit_denominator(10_000).as_integer_ratio())
     blocks = Blocks(id_and_text(docs))
     holders = blocks.totals(join.count_holders, [np.add, np.minimum])
     profiles = blocks.map(join.profile, _PROFILE, given=[holders])
@@ -90,131 +85,6 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return kept.unionByName(with_id_in(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
-class _Slice(NamedTuple):
-    """Classes in ascending order of size. `rows` are their places in the tile, which is sorted the same way."""
-
-    rows: np.ndarray
-    sizes: np.ndarray
-    shingles: np.ndarray
-    offsets: np.ndarray
-    cells: pa.ChunkedArray
-
-
-class _Join(NamedTuple):
-    """The work inside tasks, for shingles of so many words and a similarity of `numerator / denominator`."""
-
-    shingle_words: int
-    numerator: int
-    denominator: int
-
-    def similar(self, overlap: np.ndarray | Column, summed_sizes: np.ndarray | Column) -> np.ndarray | Column:
-        return self.denominator * overlap >= self.numerator * (summed_sizes - overlap)
-
-    def count_holders(self, docs: pa.RecordBatch) -> Tally:
-        """For each shingle, the number of documents that hold it, and a cell of which the least proposed is taken.
-
-        A shingle that repeats within the block proposes its first holder, marked negative, so that a crowd gets cells
-        of its own. All others propose the block, which costs no space and gathers scattered pairs into one search.
-        """
-        keys, shingles, holders = self._postings(docs)
-        ids, frequencies = docs["doc_id"].fill_null(0).to_numpy(), np.bincount(shingles)
-        cells = np.where(frequencies > 1, ids[holders[run_starts(shingles)]] | _SIGN_BIT, ids[0] & ~_SIGN_BIT)
-        return Tally(keys, np.column_stack([frequencies, cells]))
-
-    def profile(self, docs: pa.RecordBatch, totals: np.ndarray) -> dict:
-        """Each document's `shared` shingles, rarest first, and the `cells` of those that any link must use one of.
-
-        Both are empty for a document that cannot have a link. `typicality` is the mean log frequency of its shingles.
-        """
-        keys, shingles, holders = self._postings(docs)
-        frequencies, cells = totals.reshape(-1, 2).T
-        is_shared = frequencies[shingles] > 1
-        sizes = np.bincount(holders, minlength=len(docs))
-        shared_counts = np.bincount(holders[is_shared], minlength=len(docs))
-        least_overlaps = -(-self.numerator * sizes // self.denominator)
-        may_link = (shared_counts >= np.maximum(least_overlaps, 1)) & np.array(docs["doc_id"].is_valid())
-
-        typicality = np.bincount(holders, np.log(frequencies)[shingles], len(docs)) / np.maximum(sizes, 1)
-        kept = is_shared & may_link[holders]
-        shingles = shingles[kept][np.lexsort((frequencies[shingles[kept]], holders[kept]))]
-        offsets = offsets_of(shared_counts * may_link)
-        rarest = (shared_counts - least_overlaps + 1) * may_link
-        return {
-            "doc_id": docs["doc_id"],
-            "n_shingles": sizes,
-            "shared": pack(keys[shingles], offsets),
-            "cells": pa.ListArray.from_arrays(offsets_of(rarest), cells[shingles[ranges(offsets[:-1], rarest)]]),
-            "typicality": typicality,
-        }
-
-    def near_pivot(self, shared: pa.Array, sizes: pa.Array, pivots: pa.Array) -> pa.Array:
-        """Whether each class has a pivot and lies within half the allowed Jaccard distance of it."""
-        near = np.zeros(len(shared), bool)
-        for row in np.flatnonzero(pivots.is_valid()):
-            own, pivot = (np.frombuffer(column[row].as_py(), np.uint64) for column in (shared, pivots))
-            overlap = len(np.intersect1d(own, pivot, assume_unique=True))
-            union = sizes[row].as_py() + len(pivot) - overlap
-            near[row] = 2 * self.denominator * overlap >= (self.numerator + self.denominator) * union
-        return pa.array(near)
-
-    def link(self, tile: pa.Table) -> pa.Table:
-        """For each class with links that count here: the documents it links to, and one `hub` that it is joined to."""
-        tile = tile.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
-        nodes, members, slice_numbers = (tile[name].to_numpy() for name in ("node", "members", "slice"))
-        cell, first, second = (tile[name][0].as_py() for name in ("cell", "first_slice", "second_slice"))
-        slices = {number: _slice(tile, np.flatnonzero(slice_numbers == number)) for number in {first, second}}
-        cliques = pc.index_in(tile["clique"], tile["clique"], skip_nulls=True).fill_null(-1).to_numpy()
-
-        counts, hubs = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for asking, searched in sorted({(first, second), (second, first)}):
-            for row, partners in self._partners(slices[asking], slices[searched], cell):
-                if cliques[row] >= 0:
-                    partners = partners[cliques[partners] != cliques[row]]
-                counts[row] += members[partners].sum()
-                counts[partners] += members[row]
-                joined = np.zeros(len(tile), bool)
-                joined[hubs[partners]] = True
-                hubs[joined[hubs]] = hubs[row]
-        return pa.table({"node": nodes, "hub": nodes[hubs], "n": counts}).filter(counts > 0)
-
-    def _partners(self, asking: _Slice, searched: _Slice, cell: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each asking row with the later, and so no smaller, rows whose link with it counts in this cell."""
-        index = InvertedIndex(searched.shingles, searched.offsets)
-        firsts = np.searchsorted(searched.rows, asking.rows, "right")
-        lasts = np.searchsorted(searched.sizes, asking.sizes * self.denominator // self.numerator, "right")
-        least_overlaps = -(-2 * self.numerator * asking.sizes // (self.numerator + self.denominator))
-        for number in np.flatnonzero((firsts < lasts) & (np.diff(asking.offsets) >= least_overlaps)):
-            query = asking.shingles[asking.offsets[number] : asking.offsets[number + 1]]
-            rarest = query[: len(query) - least_overlaps[number] + 1]
-            counts_here = asking.cells[number].values.to_numpy()[: len(rarest)] == cell
-            if not counts_here.any():
-                continue
-            found, overlaps = index.search(query, int(least_overlaps[number]), range(firsts[number], lasts[number]))
-            found = found[self.similar(overlaps, asking.sizes[number] + searched.sizes[found])]
-            if len(found):
-                yield asking.rows[number], searched.rows[found[counts_here[index.first_held(rarest, found)]]]
-
-    def _postings(self, docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct shingles, and each pair of a shingle's number and a document that holds it, in that order."""
-        words = blank_separated(pc.ascii_lower(docs["text"]))
-        hashes, starts = words.hashes(), words.window_starts(self.shingle_words)
-        shingles, holders = [window_hashes(hashes, self.shingle_words)[starts]], [words.text_numbers()[starts]]
-        for length in range(1, self.shingle_words):
-            short = np.flatnonzero(words.counts() == length)
-            whole_texts = hashes[ranges(words.offsets[short], words.counts()[short])]
-            shingles.append(window_hashes(whole_texts, length)[::length])
-            holders.append(short)
-        groups = group(np.concatenate(shingles))
-        numbers, holders = owners(groups.offsets), np.concatenate(holders)[groups.order]
-        distinct = run_starts(numbers) | run_starts(holders)
-        return groups.keys, numbers[distinct], holders[distinct]
-
-
-def _slice(tile: pa.Table, rows: np.ndarray) -> _Slice:
-    part = tile.take(rows)
-    return _Slice(rows, part["n_shingles"].to_numpy(), *unpack(part["shared"], np.uint64), part["cells"])
-
-
 def _classes(profiles: DataFrame) -> DataFrame:
     """One row per class, with its smallest id as `node`. Each task passes on one row per class, however large it is."""
     alike = [F.first(name).alias(name) for name in ("n_shingles", "shared", "cells", "typicality")]
@@ -222,7 +92,7 @@ def _classes(profiles: DataFrame) -> DataFrame:
     return by_class.agg(F.min("doc_id").alias("node"), F.count("*").alias("members"), *alike)
 
 
-def _with_cliques(classes: DataFrame, join: _Join, slice_classes: int) -> DataFrame:
+def _with_cliques(classes: DataFrame, join: ShingleJoin, slice_classes: int) -> DataFrame:
     """Add `clique`: null, or the crowded cell that is a class's main one and whose pivot it lies near."""
 
     @F.arrow_udf("boolean")
@@ -276,7 +146,7 @@ def _tiles(classes: DataFrame, slice_classes: int) -> GroupedData:
     return copies.withColumns(pair).repartition(shuffle_partitions(classes.sparkSession), *tile).groupBy(*tile)
 
 
-def _linked_classes(classes: DataFrame, stars: DataFrame, join: _Join) -> DataFrame:
+def _linked_classes(classes: DataFrame, stars: DataFrame, join: ShingleJoin) -> DataFrame:
     """`component_id` and `n_links` of each class whose members have any link, be it only with each other."""
     outside = stars.groupBy("node").agg(F.sum("n").alias("outside"))
     by_clique = classes.dropna(subset="clique").groupBy("clique")

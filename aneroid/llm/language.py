@@ -68,7 +68,8 @@ class LanguageIdentifier(NamedTuple):
 
         A rejected text fits even its best language worse than real texts of that language do. Ties go to the first
         language by name. A text that is null or has no letter, and any text if no language was learned, is
-        `UNDETERMINED` and rejected, with score 0 and no cross-entropy. Ids are only passed through.
+        `UNDETERMINED` and rejected, with score 0 and no cross-entropy. Ids, even repeated ones, only pass through.
+        Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
         """
 
         @F.arrow_udf("language string, score double, cross_entropy double, rejected boolean")

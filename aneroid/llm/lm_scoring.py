@@ -43,7 +43,7 @@ def score_documents(docs: DataFrame, training: Column, order: int = ORDER) -> Da
 
     A null or empty text is the end mark alone. Every row counts, whether it is repeated or lacks an id. Without any
     training row, every token is the one unknown token and all scores are 0. To score one corpus by another, pass
-    their union.
+    their union. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     blocks = Blocks(id_and_text(docs, training.eqNullSafe(True).alias("training")))
     unigrams = blocks.totals(_count_unigrams, [np.add, np.add])

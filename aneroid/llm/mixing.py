@@ -8,6 +8,7 @@ the same seed, a smaller target takes a subset of what a larger one takes.
 A null source is a source like any other, and a null or empty text has size 0. Rows that share a `doc_id`, or lack
 one, share a hash and are taken together. The mix takes whole documents, so a source misses its target by at most half
 the size of the document at its boundary.
+Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
 """
 
 from collections.abc import Sequence

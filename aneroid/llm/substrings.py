@@ -38,6 +38,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     A null text has no words. Repeats within a document stay, and rows that share an id remove nothing from each
     other. A row without an id comes after all others.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     period = max(period for period in _PERFECT_PERIODS if 2 * period <= window + 2)
     search = _Search(window, period, difference_cover(period))

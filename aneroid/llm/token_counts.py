@@ -17,7 +17,10 @@ from aneroid.scratch import materialize
 
 
 def encoded_lengths(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """`doc_id` and `n_tokens` for each row, repeated ones included. A null or empty text has no tokens."""
+    """`doc_id` and `n_tokens` for each row, repeated ones included. A null or empty text has no tokens.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+    """
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)

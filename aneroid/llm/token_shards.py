@@ -122,6 +122,7 @@ def write_tokens(
     A null or empty text is just the end id. Every row is written, so a repeated row is repeated in the stream; rows
     that share an id follow the order of their texts, and those without an id come last. A shard ends with the
     document that brings it to `shard_tokens`, so no document is split. An existing store is never overwritten.
+    Other columns are ignored, and an empty table gives a store without shards.
     """
     spark = docs.sparkSession
     texts = id_and_text(docs)

@@ -54,7 +54,10 @@ class ToxicityModel(NamedTuple):
         return toxicity(readable(text))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows of `docs`, with all their columns, that score below the threshold. Each is judged on its own."""
+        """The rows of `docs`, with all their columns, that score below the threshold.
+
+        Each is judged on its whole text alone, however long, so ids may repeat or be null. No rows give no rows.
+        """
         return docs.where(self.score(F.col("text")) < threshold)
 
 
