@@ -12,17 +12,19 @@ So a key is shuffled once per block however common it is, and is never sent back
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from aneroid.llm.arrays import group, pack, run_starts, scramble, unpack
+from aneroid.llm.arrays import group, offsets_of, pack, run_starts, unpack
 from aneroid.llm.documents import bounded_batches, held_back
+from aneroid.operators.skew import shuffle_partitions
 from aneroid.scratch import materialize
 
 BLOCK_BYTES = 2 << 20
@@ -35,8 +37,8 @@ _LARGE_ROW_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
 }
-_QUESTION = "sender long, receiver long, keys binary, values binary"
-_ANSWER = "sender long, receiver long, values binary"
+_QUESTION = "sender int, receiver int, keys binary, values binary"
+_ANSWER = "sender int, receiver int, values binary"
 
 
 class Tally(NamedTuple):
@@ -56,13 +58,18 @@ class Blocks:
     def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES, fan_in: int = FAN_IN) -> None:
         @held_back
         def as_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in bounded_batches(batches, block_bytes):
+            for number, batch in enumerate(bounded_batches(batches, block_bytes)):
                 lists = [pa.ListArray.from_arrays([0, len(batch)], column) for column in batch.columns]
-                yield pa.record_batch(lists, batch.column_names)
-
-        schema = ", ".join(f"{name} array<{kind}>" for name, kind in rows.dtypes)
-        self._table = store(rows.mapInArrow(as_lists, schema).withColumn("block", F.monotonically_increasing_id()))
-        self._count = max(self._table.count(), 1)
+                yield pa.record_batch([[number], *lists], ["block", *batch.column_names])
+
+        schema = ", ".join(["block long", *(f"{name} array<{kind}>" for name, kind in rows.dtypes)])
+        stored = store(rows.mapInArrow(as_lists, schema).withColumn("task", F.spark_partition_id()))
+        # Blocks are numbered without gaps, by a lookup that has one row for each task that wrote any.
+        tasks = stored.groupBy("task").count().toArrow()
+        firsts = offsets_of(tasks["count"].to_numpy())
+        lookup = rows.sparkSession.createDataFrame(pa.table({"task": tasks["task"], "first": firsts[:-1]}))
+        numbered = stored.join(F.broadcast(lookup), "task").withColumn("block", F.expr("int(first + block)"))
+        self._table, self._count = numbered.drop("task", "first"), max(int(firsts[-1]), 1)
         self._levels = max(math.ceil(math.log(self._count, fan_in)), 1)
 
     def totals(
@@ -76,7 +83,7 @@ class Blocks:
         level = _Level(tuple(combine), fan, receivers=fan**self._levels, stride=fan ** (self._levels - 1))
 
         def ask(block: int, rows: pa.RecordBatch, *earlier: np.ndarray) -> pa.Table:
-            return level.questions(block, level.place_of(block), tally(rows, *earlier))
+            return level.questions(block, tally(rows, *earlier))
 
         return store(_answers(self._each(ask, _QUESTION, given), level))
 
@@ -99,10 +106,10 @@ class Blocks:
 
         if not given:
             return self._table.mapInArrow(alone, schema)
-        answers, *more = [totals.withColumn("topic", F.lit(number)) for number, totals in enumerate(given)]
-        for further in more:
-            answers = answers.union(further)
-        return self._table.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(with_totals, schema)
+        topics = [totals.withColumn("topic", F.lit(number)) for number, totals in enumerate(given)]
+        answers = reduce(DataFrame.union, topics)
+        by_block = _in_turn(self._table, "block", self._count).cogroup(_in_turn(answers, "sender", self._count))
+        return by_block.applyInArrow(with_totals, schema)
 
 
 def expanded(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -133,7 +140,7 @@ def store(rows: DataFrame) -> DataFrame:
 class _Level(NamedTuple):
     """One level of merging. Receivers are numbered in base `fan`, and receiver r finally owns the r-th range of hashes.
 
-    A level moves each key to the receiver that differs from the sender's place only in the digit of value `stride`,
+    A level moves each key to the receiver whose number differs from the sender's only in the digit of value `stride`,
     where it has the digit of the key's final owner.
     """
 
@@ -142,16 +149,14 @@ class _Level(NamedTuple):
     receivers: int
     stride: int
 
-    def place_of(self, block: int) -> int:
-        return int(scramble(np.array([block], np.uint64))[0] % self.receivers)
-
-    def questions(self, sender: int, place: int, tally: Tally) -> pa.Table:
+    def questions(self, sender: int, tally: Tally) -> pa.Table:
         owners = ((tally.keys >> 32) * self.receivers >> 32).view(np.int64)
         digits = owners // self.stride % self.fan
         offsets = np.append(np.flatnonzero(run_starts(digits)), len(digits))
-        receivers = place + (digits[offsets[:-1]] - place // self.stride % self.fan) * self.stride
+        receivers = sender + (digits[offsets[:-1]] - sender // self.stride % self.fan) * self.stride
         packed = {"keys": pack(tally.keys, offsets), "values": _compressed(tally.values, offsets)}
-        return pa.table({"sender": np.full(len(receivers), sender), "receiver": receivers} | packed)
+        address = {"sender": np.full(len(receivers), sender, np.int32), "receiver": receivers.astype(np.int32)}
+        return pa.table(address | packed)
 
     def merge(self, questions: pa.Table) -> tuple[Tally, np.ndarray]:
         """The combined tally, and the place in it of each key that was asked about."""
@@ -167,19 +172,24 @@ def _answers(questions: DataFrame, level: _Level) -> DataFrame:
         return _reply(asked, merged.values[places])
 
     def pass_up(asked: pa.Table) -> pa.Table:
-        receiver = asked["receiver"][0].as_py()
-        return above.questions(receiver, receiver, level.merge(asked)[0])
+        return above.questions(asked["receiver"][0].as_py(), level.merge(asked)[0])
 
     def pass_down(asked: pa.Table, answered: pa.Table) -> pa.Table:
         totals = expanded(answered.sort_by("receiver")["values"]).reshape(-1, len(level.combine))
         return _reply(asked, totals[level.merge(asked)[1]])
 
+    by_receiver = _in_turn(questions, "receiver", level.receivers)
     if level.stride == 1:
-        return questions.groupBy("receiver").applyInArrow(answer, _ANSWER)
+        return by_receiver.applyInArrow(answer, _ANSWER)
     above = level._replace(stride=level.stride // level.fan)
     # Both uses of the questions group them alike, so Spark computes and shuffles them once.
-    from_above = _answers(questions.groupBy("receiver").applyInArrow(pass_up, _QUESTION), above)
-    return questions.groupBy("receiver").cogroup(from_above.groupBy("sender")).applyInArrow(pass_down, _ANSWER)
+    from_above = _answers(by_receiver.applyInArrow(pass_up, _QUESTION), above)
+    return by_receiver.cogroup(_in_turn(from_above, "sender", level.receivers)).applyInArrow(pass_down, _ANSWER)
+
+
+def _in_turn(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a number below `groups`, and deal the groups to the tasks in turn, which is more even than a hash."""
+    return rows.repartitionById(min(shuffle_partitions(rows.sparkSession), groups), number).groupBy(number)
 
 
 def _reply(asked: pa.Table, values: np.ndarray) -> pa.Table:
