@@ -19,13 +19,18 @@ from aneroid.session import build_session
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labelled documents finds toxic. Without labels, nothing is dropped."""
-    model = toxicity.train(plans.read_table(spark, sf_dir, "documents"), plans.read_table(spark, sf_dir, "labels"))
+    labelled, labels = (plans.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    with scratch_scope():
+        model = toxicity.train(labelled, labels)
     return model.drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates. Blank texts are in no group."""
-    return jaccard.drop_near_duplicates(docs, jaccard.near_duplicate_groups(docs))
+    path = scratch_folder(spark, "groups")
+    with scratch_scope():
+        groups = _written(jaccard.near_duplicate_groups(docs), path)
+    return jaccard.drop_near_duplicates(docs, groups)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
