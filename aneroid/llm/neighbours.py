@@ -2,7 +2,8 @@
 
 Vectors are dealt to shards by a hash of their id, so a crowd of similar ones spreads evenly. Equal vectors within a
 shard are one node. A vector takes no part if it is null, empty or zero, has a null or non-finite component, or lacks
-an id. Vectors are only compared with others of their own length.
+an id. Vectors are only compared with others of their own length. Other columns are ignored, and an empty table
+on either side gives no rows.
 """
 
 from collections.abc import Iterable, Iterator
