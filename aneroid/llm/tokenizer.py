@@ -2,6 +2,9 @@
 
 import json
 import os
+import string
+import unicodedata
+from array import array
 from itertools import chain
 from pathlib import Path
 
@@ -15,7 +18,7 @@ from aneroid.llm.words import hash_spans
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _REMEMBERED_PIECES = 1 << 21
-_PIECES_PER_TEXT = 64
+_PIECES_PER_TEXT = 16
 _TEXTS_PER_CALL = 64
 
 # First bytes of UTF-8 characters that cannot be white space; the excepted ones lead the blanks beyond ASCII.
@@ -33,9 +36,9 @@ def read_vocabulary(path: str | None = None) -> str:
 class Encoder:
     """Gives exactly the ids that the library gives for whole texts without added special tokens, but faster.
 
-    A byte-level tokenizer always starts a new token at a space that a visible character follows. Texts are cut into
-    pieces there, and the library sees a piece only if this encoder does not remember it. Any other kind of tokenizer
-    sees the whole texts. Truncation and padding are switched off.
+    A byte-level tokenizer always starts a new token at a space that a visible character follows, and at punctuation
+    that follows a letter. Texts are cut into pieces there, and the library sees a piece only if this encoder does not
+    remember it. Any other kind of tokenizer sees the whole texts. Truncation and padding are switched off.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -44,7 +47,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _byte_level_token_lengths(json.loads(vocabulary))
+        description = json.loads(vocabulary)
+        self._token_bytes = _byte_level_token_lengths(description)
+        self._is_mark, self._ends_letter = _free_marks(description), _letter_endings()
         self._known = np.empty(0, np.uint64)
         self._known_spans = np.empty((2, 0), np.int64)
         self._known_ids = np.empty(0, np.uint32)
@@ -66,14 +71,7 @@ class Encoder:
     def _encode_by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, the start and length of each piece in it, and the offsets of the texts among the pieces."""
         data, offsets = unpack(texts, np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut[spaces] = _SURELY_VISIBLE[data[spaces + 1]]
-        is_cut[offsets[offsets > 0] - 1] = False
-        joinable = is_cut.copy()
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts, joinable = self._cuts(data, offsets)
         pieces = group(hash_spans(data, cuts[:-1], cuts[1:]))
         places = find(self._known, pieces.keys)
         is_new = places < 0
@@ -91,6 +89,19 @@ class Encoder:
             self._known_ids = pool
         return pool, spans.take(pieces.numbers(), axis=1), np.searchsorted(cuts, offsets)
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The borders of the pieces, and for each byte whether a piece from there keeps its ids after any other."""
+        joinable = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == 0x20)
+        joinable[spaces] = _SURELY_VISIBLE[data[spaces + 1]]
+        joinable[offsets[offsets > 0] - 1] = False
+
+        is_cut = joinable.copy()
+        marks = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(self._is_mark), bool)) + 2
+        is_cut[marks] = self._ends_letter[data[marks - 2], data[marks - 1]]
+        is_cut[offsets] = True
+        return np.flatnonzero(is_cut), joinable
+
     def _encode_pieces(
         self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, joinable: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -104,8 +115,26 @@ class Encoder:
     def _ask_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         calls = (texts[start : start + _TEXTS_PER_CALL].to_pylist() for start in range(0, len(texts), _TEXTS_PER_CALL))
         encodings = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        ids = [np.array(encoding.ids, np.uint32) for encoding in chain.from_iterable(encodings)]
-        return np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of([len(of_text) for of_text in ids])
+        ids, offsets = array("I"), [0]
+        for encoding in chain.from_iterable(encodings):
+            ids.fromlist(encoding.ids)
+            offsets.append(len(ids))
+        return np.array(ids, np.uint32), np.array(offsets, np.int64)
+
+
+def _free_marks(description: dict) -> bytes:
+    """For each byte, whether it is punctuation that cannot be part of an added token."""
+    marks = set(string.punctuation).difference(*(token["content"] for token in description["added_tokens"]))
+    return bytes(chr(byte) in marks for byte in range(256))
+
+
+def _letter_endings() -> np.ndarray:
+    """For each two bytes of UTF-8, whether they surely end a letter, in old versions of Unicode as in new ones."""
+    endings = np.zeros((256, 256), bool)
+    for character in map(chr, range(0x800)):
+        if character.isalpha() and unicodedata.ucd_3_2_0.category(character).startswith("L"):
+            endings[..., *character.encode()] = True
+    return endings
 
 
 def _byte_level_token_lengths(description: dict) -> np.ndarray | None:
@@ -117,7 +146,7 @@ def _byte_level_token_lengths(description: dict) -> np.ndarray | None:
     spans_spaces = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
     if not splits_at_spaces or model.get("type") != "BPE" or alters_text or alters_tokens or spans_spaces:
         return None
-    if sum(len(token) == 1 for token in model["vocab"]) < 256:
+    if any(token["single_word"] for token in added) or sum(len(token) == 1 for token in model["vocab"]) < 256:
         return None
     sizes = {number: len(token) for token, number in model["vocab"].items()}
     sizes |= {token["id"]: len(token["content"].encode()) for token in added}

@@ -1,13 +1,14 @@
 """Encoding by remembered pieces against the library on whole texts."""
 
 import os
+import string
 from itertools import pairwise
 
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from aneroid.llm import tokenizer
 from aneroid.llm.tokenizer import Encoder, read_vocabulary
@@ -37,6 +38,19 @@ def test_pieces_give_the_ids_of_whole_texts(byte_level, texts):
     assert_encodes_like_the_library(*byte_level, texts)
 
 
+def test_punctuation_after_any_short_character_keeps_its_ids(byte_level):
+    texts = ["".join(f" {code:c}{mark}s{code:c}{mark}." for mark in string.punctuation) for code in range(0x900)]
+    assert_encodes_like_the_library(*byte_level, texts)
+
+
+@pytest.mark.parametrize("added", [AddedToken("[end.turn]"), AddedToken("turn", single_word=True)])
+def test_no_cut_changes_what_an_added_token_matches(added):
+    library = Tokenizer.from_str(read_vocabulary())
+    library.add_tokens([added])
+    texts = ["so[end.turn], then", "a turn_ and a turn, or a [end.turn"]
+    assert_encodes_like_the_library(Encoder(library.to_str()), library, texts)
+
+
 def test_a_full_memory_changes_no_ids(byte_level, monkeypatch):
     monkeypatch.setattr(tokenizer, "_REMEMBERED_PIECES", 2)
     encoder = Encoder(read_vocabulary())
