@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aneroid.llm.arrays import find, group, offsets_of, owners, ranges, scramble
@@ -33,6 +33,12 @@ _EXCERPT_LENGTHS = (8, 32, 128, 512)
 _EXCERPTS_PER_LENGTH = 8
 _SHARPNESSES = np.geomspace(0.01, 1, 41)
 
+_SAVED = (
+    "languages array<string>, models array<struct<ngrams binary, shares binary, histories binary, backoffs binary>>, "
+    "order long, alphabet_size long, sharpness double, limits array<array<double>>"
+)
+_SAVED_ARRAY_TYPES = ("<u8", "<f8", "<u8", "<f8")
+
 
 class CharacterModel(NamedTuple):
     """Sorted hashes of n-grams with their discounted `shares`, and of histories with the mass left for `backoffs`."""
@@ -79,6 +85,13 @@ class LanguageIdentifier(NamedTuple):
         judged = id_and_text(docs).select("doc_id", verdict(_letters_of(F.col("text"))).alias("verdict"))
         return judged.select("doc_id", "verdict.*")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the models and their calibration as a new Parquet table of one row, whose size `max_ngrams` bounds."""
+        models = [tuple(array.tobytes() for array in model) for model in self.models]
+        calibration = float(self.sharpness), [limits.tolist() for limits in self.limits]
+        row = list(self.languages), models, self.order, self.alphabet_size, *calibration
+        spark.createDataFrame([row], _SAVED).write.parquet(path)
+
     def bits(self, texts: pa.Array) -> np.ndarray:
         """The bits that each model needs for each of the prepared texts, with a row for each text."""
         bits = np.zeros((len(texts), len(self.models)))
@@ -119,6 +132,13 @@ class LanguageIdentifier(NamedTuple):
         return pa.StructArray.from_arrays(columns, ["language", "score", "cross_entropy", "rejected"])
 
 
+def load(spark: SparkSession, path: str) -> LanguageIdentifier:
+    """The identifier that `LanguageIdentifier.save` wrote."""
+    saved = LanguageIdentifier(*spark.read.schema(_SAVED).parquet(path).first())
+    models = [CharacterModel(*map(np.frombuffer, model, _SAVED_ARRAY_TYPES)) for model in saved.models]
+    return saved._replace(models=models, limits=np.array(saved.limits))
+
+
 def train(
     docs: DataFrame,
     *,

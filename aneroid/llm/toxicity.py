@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aneroid.llm import factorization
@@ -34,6 +34,8 @@ _STEM_BYTES = (3, 5, 7)
 _DENSE_ONE_IN = 200
 _BATCH_BYTES = 2 << 20
 
+_SAVED = "terms binary, bias double, weights binary, factors binary, rank long"
+
 
 class ToxicityModel(NamedTuple):
     """The sorted hashes of the `terms` that the `machine` has as its features."""
@@ -60,6 +62,20 @@ class ToxicityModel(NamedTuple):
         """
         return docs.where(self.score(F.col("text")) < threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table of one row, so that later crawls are judged exactly like this one."""
+        bias, weights, factors = self.machine
+        row = self.terms.tobytes(), float(bias), weights.tobytes(), factors.tobytes(), len(factors)
+        spark.createDataFrame([row], _SAVED).write.parquet(path)
+
+
+def load(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that `ToxicityModel.save` wrote."""
+    terms, bias, weights, factors, rank = spark.read.schema(_SAVED).parquet(path).first()
+    terms = np.frombuffer(terms, "<u8")
+    factors = np.frombuffer(factors, "<f8").reshape(rank, len(terms))
+    return ToxicityModel(terms, FactorizationMachine(bias, np.frombuffer(weights, "<f8"), factors))
+
 
 def train(
     docs: DataFrame,
