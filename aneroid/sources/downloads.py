@@ -4,7 +4,6 @@ Both forms give lines as `file_path` (relative), `line_no` and `line_text`. A fi
 """
 
 import fnmatch
-import math
 import re
 from abc import ABC, abstractmethod
 from functools import reduce
@@ -53,7 +52,7 @@ class Downloads(ABC):
 
     @abstractmethod
     def lines_of_files(self, paths: DataFrame) -> DataFrame:
-        """The lines of the files with these distinct `file_path` values. Their list, like any listing, is collected."""
+        """The lines of the files with these distinct `file_path` values."""
 
     @abstractmethod
     def with_empty_files(self, counts: DataFrame, year: int | None = None) -> DataFrame:
@@ -87,7 +86,8 @@ class CsvFolder(Downloads):
         return self._read(folders, [path for path in self._year_files(folders) if _is_hidden(path)])
 
     def lines_of_files(self, paths: DataFrame) -> DataFrame:
-        wanted = _collected(paths)
+        # Spark's reader takes the files to open as a list.
+        wanted = sorted(paths.toArrow()["file_path"].to_pylist())
         return self._read([path for path in wanted if not _is_hidden(path)], list(filter(_is_hidden, wanted)))
 
     def with_empty_files(self, counts: DataFrame, year: int | None = None) -> DataFrame:
@@ -140,10 +140,10 @@ class LineTable(Downloads):
 
     def lines_of_files(self, paths: DataFrame) -> DataFrame:
         # However many paths there are, a few ranges cover them, by which the scan skips the rest of the table.
-        wanted = _collected(paths)
-        step = max(math.ceil(len(wanted) / _PATH_RANGES), 1)
-        runs = [wanted[start : start + step] for start in range(0, len(wanted), step)]
-        in_range = reduce(or_, [F.col("file_path").between(run[0], run[-1]) for run in runs], F.lit(False))
+        path = F.col("file_path")
+        runs = paths.repartitionByRange(_PATH_RANGES, path).withColumn("run", F.spark_partition_id())
+        bounds = runs.groupBy("run").agg(F.min(path), F.max(path)).collect()
+        in_range = reduce(or_, [path.between(first, last) for _, first, last in bounds], F.lit(False))
         return join_lookup(self.lines().where(in_range), paths, ["file_path"], "left_semi", spread_by="line_no")
 
     def with_empty_files(self, counts: DataFrame, year: int | None = None) -> DataFrame:
@@ -164,10 +164,6 @@ def open_downloads(spark: SparkSession, path: str) -> Downloads:
     return LineTable(spark, path) if path.rstrip("/").endswith(".parquet") else CsvFolder(spark, path)
 
 
-def _collected(paths: DataFrame) -> list[str]:
-    return sorted(paths.toArrow()["file_path"].to_pylist())
-
-
 def _is_hidden(path: str) -> bool:
     return path.rpartition("/")[2].startswith(_HIDDEN_STARTS)
 

@@ -1,9 +1,11 @@
 """Mending the observations table. The malformed input is made up for the tests."""
 
+import pytest
+
 from aneroid.analysis import deliveries
 from aneroid.jobs.audits import audit_missing_loads, reconcile_load_counts
 from aneroid.jobs.repair import dedupe_observations, load_missing_files, upsert_observations
-from aneroid.sources.downloads import CsvFolder
+from aneroid.sources.downloads import CsvFolder, LineTable
 from aneroid.warehouse.tables import (
     OBSERVATIONS,
     RAW_OBSERVATIONS,
@@ -11,7 +13,7 @@ from aneroid.warehouse.tables import (
     REJECTED_OBSERVATIONS,
     SUPERSEDED_OBSERVATIONS,
 )
-from tests.support import HEADER, at, csv_line, frame, observation, raw_report, rows_of, store, write_files
+from tests.support import HEADER, at, csv_line, frame, observation, plan_of, raw_report, rows_of, store, write_files
 
 
 def test_only_unloaded_files_are_loaded_and_only_once(spark, warehouse, tmp_path, stopped_before_commit):
@@ -33,6 +35,16 @@ def test_only_unloaded_files_are_loaded_and_only_once(spark, warehouse, tmp_path
     assert rows_of(warehouse.read(REJECTED_OBSERVATIONS), "reason") == [("other_station",), ("other_year",)]
 
 
+@pytest.mark.parametrize("n_wanted", [0, 3, 1_500])
+def test_any_number_of_wanted_files_is_pushed_into_the_scan_of_a_line_table(spark, tmp_path, setting, n_wanted):
+    setting("spark.sql.maxMetadataStringLength", 100_000)
+    path, name = str(tmp_path / "lines.parquet"), "format_string('2024/%04d.csv', id) AS file_path"
+    spark.range(3_000).selectExpr(name, "id AS line_no", "'text' AS line_text").write.parquet(path)
+    lines = LineTable(spark, path).lines_of_files(spark.range(0, 2 * n_wanted, 2).selectExpr(name))
+    assert rows_of(lines, "line_no") == list(zip(range(0, 2 * n_wanted, 2)))
+    assert ("GreaterThanOrEqual(file_path,2024/0000.csv)" in plan_of(lines)) == (n_wanted > 0)
+
+
 def test_a_merge_rewrites_only_its_months_and_can_be_repeated(spark, warehouse):
     stored = [observation(1, "2024-08-01"), observation(2, "2024-09-01")]
     stored += [observation(number, "2024-09-03 01:53", source=None) for number in (3, 4)]
