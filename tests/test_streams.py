@@ -1,12 +1,9 @@
 """Streams end in the state that one pass over all input gives, whatever the batches, their order and the restarts."""
 
-from pathlib import Path
-
 import pytest
 
 from aneroid.plans.inputs import Inputs
 from aneroid.schemas import RAW_COLUMNS, REPORT_COLUMNS
-from aneroid.scratch import shared_folder
 from aneroid.sources.downloads import CsvFolder
 from aneroid.sources.streams import parquet_stream
 from aneroid.streaming import alerts, loading, monitors, runner
@@ -66,13 +63,16 @@ def test_region_hours_count_a_station_once_over_all_batches(spark, feed_roughly,
     assert_matches_sql(warehouse.read(tables.REGION_HOURS), "stream_region_hourly", awkward_dir)
 
 
-def test_reports_and_rejects_are_stored_once_and_no_scratch_is_left(spark, feed_roughly, warehouse, awkward_dir):
-    scratch = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(scratch.iterdir())
+def test_reports_and_rejects_are_stored_once_and_no_scratch_is_left(
+    feed_roughly, warehouse, awkward_dir, tmp_path, monkeypatch
+):
+    # Other applications may be writing to the session's own checkpoint folder.
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr("aneroid.scratch.shared_folder", lambda _: str(scratch))
     feed_roughly(loading.append_distinct, RAW)
     assert_matches_sql(warehouse.read(CLEAN).select(*REPORT_COLUMNS), "stream_clean_observations", awkward_dir)
     assert_matches_sql(warehouse.read(tables.REJECTED_OBSERVATIONS), "rejected_observations", awkward_dir)
-    assert set(scratch.iterdir()) == before
+    assert list(scratch.iterdir()) == []
 
 
 def test_station_files_are_taken_once_as_they_appear(spark, warehouse, tmp_path, awkward_dir, stopped_before_commit):
