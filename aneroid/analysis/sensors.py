@@ -7,10 +7,13 @@ from aneroid.analysis.series import identified, pressures, routine
 from aneroid.functions.clock import HOUR, MINUTE, micros, time_at
 from aneroid.functions.measures import is_plausible, is_routine, is_synoptic, is_wanted_type
 from aneroid.functions.units import rounded
+from aneroid.operators.grouping import merge_repeats
 from aneroid.operators.runs import number_runs
-from aneroid.operators.selection import with_highest_id
+from aneroid.operators.selection import of_highest_id, with_highest_id
 from aneroid.operators.timeline import in_blocks
 
+_BLOCK = ("station", "block")
+
 
 def pressure_spikes(observations: DataFrame, jump: float = 0.30, reach: int = 3 * HOUR) -> DataFrame:
     """Pressures at least `jump` above, or below, both the reading before and the one after, each within `reach`."""
@@ -39,15 +42,15 @@ def stuck_sensors(observations: DataFrame, min_length: int = 8 * HOUR, max_step:
     the calendar, go on to be joined across blocks.
     """
     measures = ["tmp", "slp"]
-    instants = (
-        routine(observations)
-        .groupBy("station", micros(F.col("obs_date")).alias("at"))
-        .agg(*[F.max_by(name, F.when(is_plausible(name), F.col("id"))).alias(name) for name in measures])
-    )
+    reports, last_plausible = in_blocks(_timed(routine(observations))), {}
+    for name in measures:
+        reports = reports.withColumn(f"{name}_id", F.when(is_plausible(name), F.col("id")))
+        last_plausible |= of_highest_id(f"{name}_id", [name])
+    # Unlike `unpivot`, `inline` keeps the partitioning, so the windows run in the tasks that merged the repeats.
+    by_measure = [F.struct(F.lit(name).alias("measure"), F.col(name).alias("stuck_value")) for name in measures]
     values = (
-        in_blocks(instants)
-        .repartition("block", "station")
-        .unpivot(["block", "station", "at"], measures, "measure", "stuck_value")
+        merge_repeats(reports, [*_BLOCK, "at"], last_plausible, together=_BLOCK)
+        .select(*_BLOCK, "at", F.inline(F.array(*by_measure)))
         .dropna(subset="stuck_value")
         .selectExpr("*", "at AS first_at", "at AS last_at", "1 AS n_readings")
     )
@@ -102,6 +105,10 @@ def synoptic_agreement(observations: DataFrame, reach: int = 30 * MINUTE, tolera
     )
 
 
+def _timed(observations: DataFrame) -> DataFrame:
+    return observations.withColumn("at", micros(F.col("obs_date")))
+
+
 def _join_equal_neighbours(
     pieces: DataFrame, key: list[str], max_step: int, only_after: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from aneroid.operators.skew import SAMPLES_PER_SLICE, sample_if_skewed
+from aneroid.operators.skew import hot_keys, sample_if_skewed
 from aneroid.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.aneroid.broadcastBytes"
@@ -82,8 +82,7 @@ def join_salted(
     `sample` comes from `sample_if_skewed`, so at most `MAX_SLICES` keys are hot and broadcast. The salt is a hash of
     `spread_by` rather than a random number, so a retried task deals its rows the same way.
     """
-    slices = sample.groupBy(*key).agg(F.floor(F.count("*") / SAMPLES_PER_SLICE).alias("_slices"))
-    hot = slices.where("_slices >= 2").select(*key, (F.col("_slices") * _SALTS_PER_SLICE).alias("_salts"))
+    hot = hot_keys(sample, key).select(*key, (F.col("_slices") * _SALTS_PER_SLICE).alias("_salts"))
     hot = F.broadcast(materialize(hot))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = join_null_safe(rows, hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 def with_highest_id(rows: DataFrame, key: Sequence[str], id_column: str, columns: Sequence[str]) -> DataFrame:
     """Per key, `id_column` and `columns` of the row with the highest id. Ids must be unique and not null."""
-    chosen = [F.max_by(name, id_column).alias(name) for name in columns]
-    return rows.groupBy(*key).agg(F.max(id_column).alias(id_column), *chosen)
+    chosen = of_highest_id(id_column, columns)
+    return rows.groupBy(*key).agg(*[aggregate.alias(name) for name, aggregate in chosen.items()])
+
+
+def of_highest_id(id_column: str, columns: Sequence[str]) -> dict[str, Column]:
+    """By name, the aggregates that take `id_column` and `columns` from the row with the highest id that is not null."""
+    return {id_column: F.max(id_column)} | {name: F.max_by(name, id_column) for name in columns}
 
 
 def greatest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:

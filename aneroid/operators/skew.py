@@ -1,9 +1,10 @@
-"""Finding keys that hold too many rows for one task.
+"""Finding keys that hold too many rows for one task, and the number of tasks that all rows need.
 
 The rows are thought of as so many equal slices, a few for each shuffle partition. A key is hot if it fills two of
 them. Samples only decide how work is divided: no result depends on which rows are drawn.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from aneroid.scratch import materialize
 MIN_SLICE_ROWS_SETTING = "spark.aneroid.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
 
+TASK_ROWS_SETTING = "spark.aneroid.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
 SAMPLES_PER_SLICE = 256
 MAX_SLICES = 16_384
 
@@ -26,17 +30,33 @@ def sample_if_skewed(rows: DataFrame, key: Sequence[str], also: Sequence[str] =
     One scan of the key estimates the number of rows and the largest key. Only if that is hot does a second scan draw
     the sample, whose size follows the number of slices and not the input: `MAX_SLICES * SAMPLES_PER_SLICE` at most.
     """
+    return count_and_sample(rows, key, also)[1]
+
+
+def count_and_sample(rows: DataFrame, key: Sequence[str], also: Sequence[str] = ()) -> tuple[int, DataFrame | None]:
+    """The estimated number of rows and the result of `sample_if_skewed`, from the same scans."""
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     fraction = min(1.0, SAMPLES_PER_SLICE / min_rows)
     counts = rows.select(*key).sample(fraction, seed=1).groupBy(*key).count()
     total, largest = counts.agg(F.sum("count"), F.max("count")).first()
     if not total:
-        return None
-    kept = min(1.0, slice_count(spark) * SAMPLES_PER_SLICE / total)
+        return 0, None
+    n_rows, kept = round(total / fraction), min(1.0, slice_count(spark) * SAMPLES_PER_SLICE / total)
     if largest * kept < 2 * SAMPLES_PER_SLICE:
-        return None
-    return materialize(rows.select(*key, *also).sample(fraction * kept, seed=2))
+        return n_rows, None
+    return n_rows, materialize(rows.select(*key, *also).sample(fraction * kept, seed=2))
+
+
+def hot_keys(sample: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The hot keys in a sample from `sample_if_skewed`, each with the number of `_slices` that it fills."""
+    return sample.groupBy(*key).agg(F.floor(F.count("*") / SAMPLES_PER_SLICE).alias("_slices")).where("_slices >= 2")
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Over how many tasks so many rows are dealt for each to get a bounded number, with one for every core at least."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(math.ceil(n_rows / task_rows), spark.sparkContext.defaultParallelism)
 
 
 def slice_count(spark: SparkSession) -> int:
