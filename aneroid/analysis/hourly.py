@@ -9,6 +9,7 @@ from aneroid.functions.clock import HOUR, hour_number, hour_start, micros
 from aneroid.functions.measures import is_plausible, is_routine, is_wanted_type, plausible
 from aneroid.functions.units import rounded
 from aneroid.operators.joins import join_lookup
+from aneroid.operators.skew import task_count
 from aneroid.schemas import MEASURES
 from aneroid.scratch import materialize
 
@@ -25,8 +26,10 @@ def clean_hours(observations: DataFrame) -> DataFrame:
     """
     reports = materialize(last_loaded(observations.where(is_wanted_type()), MEASURES))
     spikes = materialize(pressure_spikes(observations).select("id", F.lit(True).alias("is_spike")))
-    flagged = join_lookup(reports, spikes, ["id"], "left").withColumn("hour", hour_number(F.col("obs_date")))
-    flagged = join_lookup(flagged, _stuck_runs_by_hour(observations), ["station", "hour"], "left")
+    tasks = task_count(reports.sparkSession, reports.count())
+    flagged = join_lookup(reports, spikes, ["id"], "left", tasks=tasks)
+    flagged = flagged.withColumn("hour", hour_number(F.col("obs_date")))
+    flagged = join_lookup(flagged, _stuck_runs_by_hour(observations), ["station", "hour"], "left", tasks=tasks)
 
     suspect = {"tmp": _in_stuck_run("tmp"), "slp": _in_stuck_run("slp") | F.col("is_spike")}
     faulty = {measure: (flag & is_plausible(measure)).eqNullSafe(True) for measure, flag in suspect.items()}
@@ -34,7 +37,9 @@ def clean_hours(observations: DataFrame) -> DataFrame:
     precedence = F.pmod(micros(F.col("obs_date")), F.lit(HOUR)) + F.when(is_routine(), HOUR).otherwise(0)
     values = {measure: F.max_by(value, F.when(value.isNotNull(), precedence)) for measure, value in sound.items()}
     values["prp"] = F.max(F.when(is_routine(), sound["prp"]))
-    return flagged.groupBy("station", hour_start(F.col("hour")).alias("obs_hour")).agg(
+    # Most hours have a single report, so aggregating before the shuffle would only fill the scanning tasks' memory.
+    by_hour = flagged.withColumn("obs_hour", hour_start(F.col("hour"))).repartition(tasks, "station", "obs_hour")
+    return by_hour.groupBy("station", "obs_hour").agg(
         F.count("*").alias("n_reports"),
         sum(map(F.count_if, faulty.values())).alias("n_faulty"),
         *[value.alias(measure) for measure, value in values.items()],

@@ -17,12 +17,12 @@ _BLOCK = ("station", "block")
 
 def pressure_spikes(observations: DataFrame, jump: float = 0.30, reach: int = 3 * HOUR) -> DataFrame:
     """Pressures at least `jump` above, or below, both the reading before and the one after, each within `reach`."""
-    instants = with_highest_id(pressures(observations), ["station", "obs_date"], "id", ["slp"])
-    ordered = Window.partitionBy("station", "block").orderBy("at")
+    reports = in_blocks(_timed(pressures(observations)), reach, reach)
+    ordered = Window.partitionBy(*_BLOCK).orderBy("at")
     at, slp = F.col("at"), F.col("slp")
     jumps = [rounded(slp - F.col(neighbour)) for neighbour in ("previous_slp", "next_slp")]
     return (
-        in_blocks(instants.withColumn("at", micros(F.col("obs_date"))), reach, reach)
+        with_highest_id(reports, [*_BLOCK, "at_home", "at", "obs_date"], "id", ["slp"], together=_BLOCK)
         .withColumns(
             {
                 "previous_slp": F.lag(slp).over(ordered),

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aneroid.functions.clock import HOUR, floor_div, hour_number, micros
+from aneroid.functions.clock import HOUR, day_number, floor_div, hour_number, micros
 from aneroid.functions.measures import MAX_HOURLY_JUMP, is_plausible, is_rain_in_bounds, is_routine, plausible
 from aneroid.functions.units import rounded
 from aneroid.operators.selection import with_highest_id
@@ -44,7 +44,8 @@ def readings(observations: DataFrame) -> DataFrame:
 
 def last_loaded(observations: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row per station, time and report type: the `id` and the named measures of the version loaded last."""
-    return with_highest_id(identified(observations), ["station", "obs_date", "report_type"], "id", measures)
+    reports, day = identified(observations).withColumn("_day", day_number(F.col("obs_date"))), ["station", "_day"]
+    return with_highest_id(reports, [*day, "obs_date", "report_type"], "id", measures, together=day).drop("_day")
 
 
 def per_hour(observations: DataFrame, **aggregates: Column) -> DataFrame:

@@ -32,18 +32,20 @@ def join_lookup(
     *,
     spread_by: str = "id",
     null_safe: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows` with a flat `lookup` that has few rows per key.
 
-    The lookup is measured and broadcast if it fits. Beyond that both sides are shuffled, with hot keys salted by the
-    column `spread_by`. Since the lookup is read twice, materialize it first if it is costly to compute.
+    The lookup is measured and broadcast if it fits. Beyond that both sides are shuffled, to so many `tasks` if given,
+    with hot keys salted by the column `spread_by`. Since the lookup is read twice, materialize it first if it is
+    costly to compute.
     """
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), key, how, null_safe)
     sample = sample_if_skewed(rows, key)
     if sample is None:
-        return _join(rows, lookup.hint("merge"), key, how, null_safe)
-    return join_salted(rows, lookup, key, sample, how, spread_by=spread_by, null_safe=null_safe)
+        return _join(rows, lookup.hint("merge"), key, how, null_safe, tasks)
+    return join_salted(rows, lookup, key, sample, how, spread_by=spread_by, null_safe=null_safe, tasks=tasks)
 
 
 def with_key_in(rows: DataFrame, keys: DataFrame, *, spread_by: str = "id") -> DataFrame:
@@ -76,6 +78,7 @@ def join_salted(
     *,
     spread_by: str = "id",
     null_safe: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """A shuffle join that deals each hot key's rows over many salts, and copies its lookup rows to each.
 
@@ -87,7 +90,7 @@ def join_salted(
     salts = F.coalesce("_salts", F.lit(1))
     dealt = join_null_safe(rows, hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = join_null_safe(lookup, hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = _join(dealt.drop("_salts"), copied.drop("_salts").hint("merge"), [*key, "_salt"], how, null_safe)
+    joined = _join(dealt.drop("_salts"), copied.drop("_salts").hint("merge"), [*key, "_salt"], how, null_safe, tasks)
     return joined.drop("_salt")
 
 
@@ -98,5 +101,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+def _join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, null_safe: bool, tasks: int | None = None
+) -> DataFrame:
+    if tasks:
+        left, right = left.repartition(tasks, *key), right.repartition(tasks, *key)
     return join_null_safe(left, right, key, how) if null_safe else left.join(right, list(key), how)

@@ -5,10 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aneroid.operators.grouping import merge_repeats
 
-def with_highest_id(rows: DataFrame, key: Sequence[str], id_column: str, columns: Sequence[str]) -> DataFrame:
-    """Per key, `id_column` and `columns` of the row with the highest id. Ids must be unique and not null."""
+
+def with_highest_id(
+    rows: DataFrame, key: Sequence[str], id_column: str, columns: Sequence[str], *, together: Sequence[str] = ()
+) -> DataFrame:
+    """Per key, `id_column` and `columns` of the row with the highest id. Ids must be unique and not null.
+
+    For a large table, name the part of the key that `merge_repeats` should keep `together` in tasks of bounded size.
+    """
     chosen = of_highest_id(id_column, columns)
+    if together:
+        return merge_repeats(rows, key, chosen, together)
     return rows.groupBy(*key).agg(*[aggregate.alias(name) for name, aggregate in chosen.items()])
 
 

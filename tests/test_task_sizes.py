@@ -5,10 +5,10 @@ from datetime import timedelta
 
 import pytest
 
-from aneroid.analysis import sensors
+from aneroid.analysis import hourly, sensors, series
 from aneroid.plans.catalog import PLANS
 from aneroid.warehouse.tables import OBSERVATIONS
-from tests.support import assert_matches_sql, at, frame, observation, plan_of
+from tests.support import assert_matches_sql, at, frame, largest_task_share, observation, plan_of
 
 TASK_ROWS = 100
 
@@ -27,8 +27,8 @@ def n_reports(request):
 
 @pytest.fixture
 def reports(spark, n_reports):
-    """Six hourly reports for each station, whose pressures zigzag."""
-    times = [at("2024-01-01") + timedelta(hours=hour) for hour in range(6)]
+    """Six reports for each station, two hours apart, whose pressures zigzag while the thermometer is stuck."""
+    times = [at("2024-01-01") + timedelta(hours=hour) for hour in range(0, 12, 2)]
     rows = [observation(n, times[n % 6], station=f"S{n // 6}", slp=29.0 + n % 2) for n in range(n_reports)]
     return frame(spark, OBSERVATIONS, rows)
 
@@ -43,6 +43,20 @@ def test_stuck_runs_are_found_in_tasks_of_bounded_size(reports, n_reports):
     assert_windows_follow_a_sized_shuffle(sensors.stuck_sensors(reports), n_reports)
 
 
-@pytest.mark.parametrize("name", ["stuck_sensors"])
+def test_spikes_are_found_in_tasks_of_bounded_size(reports, n_reports):
+    assert_windows_follow_a_sized_shuffle(sensors.pressure_spikes(reports), n_reports)
+
+
+def test_last_versions_are_chosen_in_tasks_of_bounded_size(reports, n_reports):
+    assert largest_task_share(series.last_loaded(reports, ["slp"])) * n_reports <= 2.5 * TASK_ROWS
+
+
+def test_clean_hours_are_joined_and_aggregated_in_tasks_of_bounded_size(reports, n_reports, as_for_large_data):
+    hours = hourly.clean_hours(reports)
+    assert largest_task_share(hours) * n_reports <= 2.5 * TASK_ROWS
+    assert plan_of(hours).count("SortMergeJoin") == 2 and "ENSURE_REQUIREMENTS" not in plan_of(hours)
+
+
+@pytest.mark.parametrize("name", ["stuck_sensors", "build_hourly_weather"])
 def test_the_size_of_tasks_changes_no_result(spark, awkward_dir, as_for_large_data, name):
     assert_matches_sql(PLANS[name](spark, awkward_dir), name, awkward_dir)
