@@ -71,14 +71,13 @@ def stuck_sensors(observations: DataFrame, min_length: int = 8 * HOUR, max_step:
 
 def synoptic_agreement(observations: DataFrame, reach: int = 30 * MINUTE, tolerance: float = 0.03) -> DataFrame:
     """Per station, how far synoptic pressures lie from the routine pressure nearest in time, within `reach`."""
-    at, synoptic = F.col("at"), F.when(is_synoptic(), F.col("slp"))
-    instants = (
-        identified(observations)
-        .where(is_wanted_type() & is_plausible("slp"))
-        .groupBy("station", micros(F.col("obs_date")).alias("at"), synoptic.alias("synoptic"))
-        .agg(F.count("*").alias("copies"), F.max_by("slp", F.when(is_routine(), F.col("id"))).alias("routine"))
+    at, slp = F.col("at"), F.col("slp")
+    reports = _timed(identified(observations).where(is_wanted_type() & is_plausible("slp"))).withColumns(
+        {"synoptic": F.when(is_synoptic(), slp), "routine": F.when(is_routine(), slp), "copies": F.lit(1).cast("long")}
     )
-    block = Window.partitionBy("station", "block")
+    instant, merge = [*_BLOCK, "at_home", "at", "synoptic"], of_highest_id("id", ["routine"])
+    instants = merge_repeats(in_blocks(reports, reach, reach), instant, merge | {"copies": F.sum("copies")}, _BLOCK)
+    block = Window.partitionBy(*_BLOCK)
     candidate = F.when(F.col("routine").isNotNull(), F.struct("at", "routine"))
     sides = {
         "before": F.last(candidate, ignorenulls=True).over(block.orderBy(at)),
@@ -90,8 +89,7 @@ def synoptic_agreement(observations: DataFrame, reach: int = 30 * MINUTE, tolera
     copies, difference = F.col("copies"), F.col("difference")
     n_matched = F.sum(F.when(difference.isNotNull(), copies).otherwise(0))
     return (
-        in_blocks(instants, reach, reach)
-        .withColumns(sides)
+        instants.withColumns(sides)
         .where(F.col("at_home") & F.col("synoptic").isNotNull())
         .withColumn("difference", F.abs(rounded(F.col("synoptic") - match["report"]["routine"])))
         .groupBy("station")

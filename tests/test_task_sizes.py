@@ -47,6 +47,10 @@ def test_spikes_are_found_in_tasks_of_bounded_size(reports, n_reports):
     assert_windows_follow_a_sized_shuffle(sensors.pressure_spikes(reports), n_reports)
 
 
+def test_synoptic_reports_are_matched_in_tasks_of_bounded_size(reports, n_reports):
+    assert_windows_follow_a_sized_shuffle(sensors.synoptic_agreement(reports), n_reports)
+
+
 def test_last_versions_are_chosen_in_tasks_of_bounded_size(reports, n_reports):
     assert largest_task_share(series.last_loaded(reports, ["slp"])) * n_reports <= 2.5 * TASK_ROWS
 
@@ -57,6 +61,6 @@ def test_clean_hours_are_joined_and_aggregated_in_tasks_of_bounded_size(reports,
     assert plan_of(hours).count("SortMergeJoin") == 2 and "ENSURE_REQUIREMENTS" not in plan_of(hours)
 
 
-@pytest.mark.parametrize("name", ["stuck_sensors", "build_hourly_weather"])
+@pytest.mark.parametrize("name", ["stuck_sensors", "build_hourly_weather", "synoptic_hourly_agreement"])
 def test_the_size_of_tasks_changes_no_result(spark, awkward_dir, as_for_large_data, name):
     assert_matches_sql(PLANS[name](spark, awkward_dir), name, awkward_dir)
