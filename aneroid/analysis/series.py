@@ -44,8 +44,8 @@ def readings(observations: DataFrame) -> DataFrame:
 
 def last_loaded(observations: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row per station, time and report type: the `id` and the named measures of the version loaded last."""
-    reports, day = identified(observations).withColumn("_day", day_number(F.col("obs_date"))), ["station", "_day"]
-    return with_highest_id(reports, [*day, "obs_date", "report_type"], "id", measures, together=day).drop("_day")
+    reports = identified(observations).withColumn("day", day_number(F.col("obs_date")))
+    return with_highest_id(reports, ["station", "obs_date", "report_type"], "id", measures, together=["station", "day"])
 
 
 def per_hour(observations: DataFrame, **aggregates: Column) -> DataFrame:

@@ -10,27 +10,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aneroid.operators.joins import join_null_safe
-from aneroid.operators.skew import count_and_sample, hot_keys, task_count
+from aneroid.operators.skew import count_and_sample, hot_keys, task_count, task_rows
 from aneroid.scratch import materialize
 
 
 def merge_repeats(rows: DataFrame, key: Sequence[str], merge: dict[str, Column], together: Sequence[str]) -> DataFrame:
     """One row per `key`, in which each column named in `merge` is replaced by its aggregate.
 
-    Rows that agree in `together`, a part of the key, end up in one task, so windows and groups within it need no
-    further shuffle. Where it is hot they are also merged before the shuffle, lest a flood of copies fill that task.
-    The aggregates must therefore give the same result when they are applied to rows that are partly merged.
+    `together` names columns that the key holds or determines. Rows that agree in them end up in one task, so windows
+    and groups within them need no further shuffle. Where they are hot, rows are also merged before the shuffle, lest a
+    flood of copies fill that task. The aggregates must therefore give the same result on rows that are partly merged.
+    An input that would fit into one task is simply grouped.
 
     The input is read more than once and must be deterministic.
     """
 
-    def merged(part: DataFrame) -> DataFrame:
-        return part.groupBy(*key).agg(*[aggregate.alias(name) for name, aggregate in merge.items()])
+    def merged(part: DataFrame, by: Sequence[str]) -> DataFrame:
+        return part.groupBy(*by).agg(*[aggregate.alias(name) for name, aggregate in merge.items()])
 
-    rows = rows.select(*key, *merge)
+    spark, placed_key = rows.sparkSession, list(dict.fromkeys([*together, *key]))
+    rows = rows.select(*placed_key, *merge)
     n_rows, sample = count_and_sample(rows, together)
+    if n_rows <= task_rows(spark):
+        return merged(rows, key)
     if sample is not None:
         hot = F.broadcast(materialize(hot_keys(sample, together).select(*together)))
         floods, others = (join_null_safe(rows, hot, together, how) for how in ("left_semi", "left_anti"))
-        rows = others.unionByName(merged(floods))
-    return merged(rows.repartition(task_count(rows.sparkSession, n_rows), *together))
+        rows = others.unionByName(merged(floods, placed_key))
+    return merged(rows.repartition(task_count(spark, n_rows), *together), placed_key).select(*key, *merge)

@@ -13,7 +13,7 @@ def with_highest_id(
 ) -> DataFrame:
     """Per key, `id_column` and `columns` of the row with the highest id. Ids must be unique and not null.
 
-    For a large table, name the part of the key that `merge_repeats` should keep `together` in tasks of bounded size.
+    For a large table, name the columns that `merge_repeats` should keep `together` in tasks of bounded size.
     """
     chosen = of_highest_id(id_column, columns)
     if together:

@@ -55,8 +55,12 @@ def hot_keys(sample: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Over how many tasks so many rows are dealt for each to get a bounded number, with one for every core at least."""
-    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    return max(math.ceil(n_rows / task_rows), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(n_rows / task_rows(spark)), spark.sparkContext.defaultParallelism)
+
+
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows one task should hold in memory."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
 def slice_count(spark: SparkSession) -> int:

@@ -16,3 +16,10 @@ def test_repeats_are_merged_and_only_floods_before_the_shuffle(spark, as_for_lar
     found = merge_repeats(given, ["key", "time"], {"copies": F.sum("copies")}, together=["key"])
     assert ("Aggregate" in plan_of(found).partition("REPARTITION_BY_NUM")[2]) == bool(n_copies)
     assert rows_of(found) == in_order((*key, copies) for key, copies in Counter(keys).items())
+
+
+def test_an_input_that_fits_into_one_task_is_simply_grouped(spark):
+    given = frame(spark, "time int, day int, copies long", [(25, 1, 1), (25, 1, 1), (26, 1, 1)])
+    found = merge_repeats(given, ["time"], {"copies": F.sum("copies")}, together=["day"])
+    assert "REPARTITION_BY_NUM" not in plan_of(found)
+    assert rows_of(found) == [(25, 2), (26, 1)]

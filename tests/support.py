@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aneroid.operators.joins import BROADCAST_BYTES_SETTING
-from aneroid.operators.skew import MIN_SLICE_ROWS_SETTING
+from aneroid.operators.skew import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING
 from aneroid.plans import sql
 from aneroid.schemas import RAW_COLUMNS
 from aneroid.warehouse import Table, Warehouse, tables
@@ -45,6 +45,7 @@ AS_FOR_LARGE_DATA = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     BROADCAST_BYTES_SETTING: "0",
     MIN_SLICE_ROWS_SETTING: "64",
+    TASK_ROWS_SETTING: "500",
 }
 
 

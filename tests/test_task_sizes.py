@@ -14,9 +14,8 @@ TASK_ROWS = 100
 
 
 @pytest.fixture(autouse=True)
-def small_tasks(setting):
+def small_tasks(as_for_large_data, setting):
     setting("spark.aneroid.taskRows", TASK_ROWS)
-    setting("spark.aneroid.minSliceRows", 64)
     setting("spark.sql.shuffle.partitions", 2)
 
 
@@ -55,12 +54,12 @@ def test_last_versions_are_chosen_in_tasks_of_bounded_size(reports, n_reports):
     assert largest_task_share(series.last_loaded(reports, ["slp"])) * n_reports <= 2.5 * TASK_ROWS
 
 
-def test_clean_hours_are_joined_and_aggregated_in_tasks_of_bounded_size(reports, n_reports, as_for_large_data):
+def test_clean_hours_are_joined_and_aggregated_in_tasks_of_bounded_size(reports, n_reports):
     hours = hourly.clean_hours(reports)
     assert largest_task_share(hours) * n_reports <= 2.5 * TASK_ROWS
     assert plan_of(hours).count("SortMergeJoin") == 2 and "ENSURE_REQUIREMENTS" not in plan_of(hours)
 
 
 @pytest.mark.parametrize("name", ["stuck_sensors", "build_hourly_weather", "synoptic_hourly_agreement"])
-def test_the_size_of_tasks_changes_no_result(spark, awkward_dir, as_for_large_data, name):
+def test_the_size_of_tasks_changes_no_result(spark, awkward_dir, name):
     assert_matches_sql(PLANS[name](spark, awkward_dir), name, awkward_dir)
