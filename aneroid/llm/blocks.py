@@ -7,6 +7,8 @@ row per range. Each range combines the tallies of all blocks, and answers each r
 
 So a key is shuffled once per block however common it is, and is never sent back. No group receives more than
 `FAN_IN` rows on average: with more blocks than that, the tallies are merged in further levels, like a tree aggregate.
+
+Blocks and their totals are stored in the same buckets, so a pass that reads them together shuffles neither.
 """
 
 import math
@@ -30,6 +32,10 @@ from aneroid.scratch import materialize
 BLOCK_BYTES = 2 << 20
 FAN_IN = 16_384
 
+# A hash fills buckets unevenly, so there are more of them than shuffle partitions to keep the fullest small.
+_BUCKETS_PER_PARTITION = 2
+
+_MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LARGE_ROW_OPTIONS = {
     "compression": "zstd",
@@ -37,8 +43,8 @@ _LARGE_ROW_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
 }
-_QUESTION = "sender int, receiver int, keys binary, values binary"
-_ANSWER = "sender int, receiver int, values binary"
+_QUESTION = "sender long, receiver int, keys binary, values binary"
+_ANSWER = "sender long, receiver int, values binary"
 
 
 class Tally(NamedTuple):
@@ -62,8 +68,10 @@ class Blocks:
                 lists = [pa.ListArray.from_arrays([0, len(batch)], column) for column in batch.columns]
                 yield pa.record_batch([[number], *lists], ["block", *batch.column_names])
 
+        self._buckets = _bucket_count(rows.sparkSession)
         schema = ", ".join(["block long", *(f"{name} array<{kind}>" for name, kind in rows.dtypes)])
-        stored = store(rows.mapInArrow(as_lists, schema).withColumn("task", F.spark_partition_id()))
+        origin = {"task": F.spark_partition_id(), "address": F.monotonically_increasing_id()}
+        stored = store(rows.mapInArrow(as_lists, schema).withColumns(origin), (self._buckets, "address"))
         # Blocks are numbered without gaps, by a lookup that has one row for each task that wrote any.
         tasks = stored.groupBy("task").count().toArrow()
         firsts = offsets_of(tasks["count"].to_numpy())
@@ -82,14 +90,15 @@ class Blocks:
         fan = math.ceil(self._count ** (1 / self._levels))
         level = _Level(tuple(combine), fan, receivers=fan**self._levels, stride=fan ** (self._levels - 1))
 
-        def ask(block: int, rows: pa.RecordBatch, *earlier: np.ndarray) -> pa.Table:
-            return level.questions(block, tally(rows, *earlier))
+        def ask(block: int, address: int, rows: pa.RecordBatch, *earlier: np.ndarray) -> pa.Table:
+            return level.questions(block, address, tally(rows, *earlier))
 
-        return store(_answers(self._each(ask, _QUESTION, given), level))
+        answers = _answers(self._each(ask, _QUESTION, given), level)
+        return store(answers.repartition(self._buckets, "sender"), (self._buckets, "sender"))
 
     def map(self, work: Callable[..., dict], schema: str, given: Sequence[DataFrame]) -> DataFrame:
         """The columns that `work` returns for each block."""
-        return self._each(lambda _, *arguments: pa.table(work(*arguments)), schema, given)
+        return self._each(lambda _block, _address, *arguments: pa.table(work(*arguments)), schema, given)
 
     def _each(self, work: Callable[..., pa.Table], schema: str, given: Sequence[DataFrame]) -> DataFrame:
         count = len(given)
@@ -106,10 +115,10 @@ class Blocks:
 
         if not given:
             return self._table.mapInArrow(alone, schema)
-        topics = [totals.withColumn("topic", F.lit(number)) for number, totals in enumerate(given)]
+        addressed = (totals.withColumnRenamed("sender", "address") for totals in given)
+        topics = [totals.withColumn("topic", F.lit(number)) for number, totals in enumerate(addressed)]
         answers = reduce(DataFrame.union, topics)
-        by_block = _in_turn(self._table, "block", self._count).cogroup(_in_turn(answers, "sender", self._count))
-        return by_block.applyInArrow(with_totals, schema)
+        return self._table.groupBy("address").cogroup(answers.groupBy("address")).applyInArrow(with_totals, schema)
 
 
 def expanded(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -131,10 +140,10 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES_SETTING, before)
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Materialize large rows compactly, and free the shuffle files behind them."""
+def store(rows: DataFrame, buckets: tuple[int, str] | None = None) -> DataFrame:
+    """Materialize large rows compactly, in `buckets` if given, and free the shuffle files behind them."""
     with shuffles_freed(rows.sparkSession):
-        return materialize(rows, _LARGE_ROW_OPTIONS)
+        return materialize(rows, _LARGE_ROW_OPTIONS, buckets)
 
 
 class _Level(NamedTuple):
@@ -149,13 +158,14 @@ class _Level(NamedTuple):
     receivers: int
     stride: int
 
-    def questions(self, sender: int, tally: Tally) -> pa.Table:
+    def questions(self, sender: int, reply_to: int, tally: Tally) -> pa.Table:
+        """One row for each receiver. The number `sender` decides the route, and the answers go to `reply_to`."""
         owners = ((tally.keys >> 32) * self.receivers >> 32).view(np.int64)
         digits = owners // self.stride % self.fan
         offsets = np.append(np.flatnonzero(run_starts(digits)), len(digits))
         receivers = sender + (digits[offsets[:-1]] - sender // self.stride % self.fan) * self.stride
         packed = {"keys": pack(tally.keys, offsets), "values": _compressed(tally.values, offsets)}
-        address = {"sender": np.full(len(receivers), sender, np.int32), "receiver": receivers.astype(np.int32)}
+        address = {"sender": np.full(len(receivers), reply_to, np.int64), "receiver": receivers.astype(np.int32)}
         return pa.table(address | packed)
 
     def merge(self, questions: pa.Table) -> tuple[Tally, np.ndarray]:
@@ -172,7 +182,8 @@ def _answers(questions: DataFrame, level: _Level) -> DataFrame:
         return _reply(asked, merged.values[places])
 
     def pass_up(asked: pa.Table) -> pa.Table:
-        return above.questions(asked["receiver"][0].as_py(), level.merge(asked)[0])
+        receiver = asked["receiver"][0].as_py()
+        return above.questions(receiver, receiver, level.merge(asked)[0])
 
     def pass_down(asked: pa.Table, answered: pa.Table) -> pa.Table:
         totals = expanded(answered.sort_by("receiver")["values"]).reshape(-1, len(level.combine))
@@ -184,9 +195,14 @@ def _answers(questions: DataFrame, level: _Level) -> DataFrame:
     above = level._replace(stride=level.stride // level.fan)
     # Both uses of the questions group them alike, so Spark computes and shuffles them once.
     from_above = _answers(by_receiver.applyInArrow(pass_up, _QUESTION), above)
+    from_above = from_above.withColumn("sender", F.col("sender").cast("int"))
     return by_receiver.cogroup(_in_turn(from_above, "sender", level.receivers)).applyInArrow(pass_down, _ANSWER)
 
 
+def _bucket_count(spark: SparkSession) -> int:
+    return min(_BUCKETS_PER_PARTITION * shuffle_partitions(spark), int(spark.conf.get(_MAX_BUCKETS_SETTING)))
+
+
 def _in_turn(rows: DataFrame, number: str, groups: int) -> GroupedData:
     """Group by a number below `groups`, and deal the groups to the tasks in turn, which is more even than a hash."""
     return rows.repartitionById(min(shuffle_partitions(rows.sparkSession), groups), number).groupBy(number)
@@ -203,6 +219,6 @@ def _compressed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.array([compress(values[start:end]) for start, end in pairwise(offsets.tolist())], pa.binary())
 
 
-def _opened(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[int, pa.RecordBatch]:
-    columns = {name: blocks[name][row].values for name in blocks.column_names if name != "block"}
-    return blocks["block"][row].as_py(), pa.record_batch(columns)
+def _opened(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[int, int, pa.RecordBatch]:
+    columns = {name: blocks[name][row].values for name in blocks.column_names if name not in ("block", "address")}
+    return blocks["block"][row].as_py(), blocks["address"][row].as_py(), pa.record_batch(columns)

@@ -52,15 +52,29 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, options: dict[str, str] | None = None, buckets: tuple[int, str] | None = None
+) -> DataFrame:
     """Compute `rows` once into a scratch table, with these options of the Parquet writer, and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors. It also gives the optimizer the true size of
     the rows, by which it chooses between a broadcast and a shuffle.
+
+    `buckets` is a number of buckets and the column to bucket by. Tables with as many buckets are joined or grouped
+    together by those columns without a shuffle.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.options(**options or {}).parquet(path, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark, writer = rows.sparkSession, rows.write.options(**options or {})
+    path = scratch_folder(spark, "step")
+    if not buckets:
+        writer.parquet(path, mode="append")
+        return spark.read.schema(rows.schema).parquet(path)
+    # Spark learns of buckets only from its catalog. Once the table is opened its entry can go; the files stay.
+    name = f"aneroid_step_{uuid.uuid4().hex}"
+    writer.bucketBy(*buckets).saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 @cache

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aneroid.llm import lm_scoring
 from aneroid.llm.lm_scoring import score_documents
 from tests.llm.support import ODD_TEXTS, corpus, invented_words, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 TRUST = np.random.default_rng(0).uniform(0, 0.9, (4, 64))
 COLUMNS = ("doc_id", "n_tokens", "n_known", "train_tokens", "unigram_score", "score")
@@ -54,6 +54,14 @@ def test_one_traversal_gives_the_interpolated_probability_of_each_text(spark, mo
     assert_same_rows(rows_of(scores, *COLUMNS), by_formula(rows, order))
 
 
+def test_texts_meet_their_counts_without_a_shuffle_even_if_null_or_repeated(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_fit_trust", lambda *_: TRUST)
+    rows = [(1, "a b c"), (2, None), (3, ""), (4, "b c d"), (5, "a b c d"), (None, "c d"), (None, None)] * 2
+    scores = score_documents(corpus(spark, rows), F.col("doc_id") % 5 != 0)
+    assert "Exchange" not in plan_of(scores).replace("BroadcastExchange", "")
+    assert_same_rows(rows_of(scores, *COLUMNS), by_formula(rows, lm_scoring.ORDER))
+
+
 def test_fitted_trust_beats_word_counts_on_unseen_text_and_notices_shuffled_words(spark):
     rng = random.Random(0)
     phrases = [invented_words(rng, 4, vocabulary=60) for _ in range(40)]

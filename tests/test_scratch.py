@@ -36,6 +36,15 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert rows_of(rows) == [(0,), (1,), (2,)]
 
 
+def test_bucketed_rows_are_joined_without_a_shuffle_and_leave_no_catalog_entry(spark, as_for_large_data):
+    listed = spark.catalog.listTables()
+    left, right, empty = (materialize(spark.range(size), buckets=(4, "id")) for size in (9, 3, 0))
+    assert spark.catalog.listTables() == listed
+    assert "Exchange" not in plan_of(left.join(right, "id"))
+    assert rows_of(left.join(right, "id")) == [(0,), (1,), (2,)]
+    assert rows_of(left.join(empty, "id")) == []
+
+
 def test_a_scope_removes_the_folders_made_inside_it_and_no_others(spark):
     before = scratch_folder(spark, "test")
     with scratch_scope():
