Sum up hours and days in place in daily_station_summary

Symptom: daily_station_summary wrote and read 210 MB of shuffle for 0.03 GB of observations (3.0 M rows).
Evidence: Reports were dealt out by station and day (82 MB), but the day column was then dropped, so Spark shuffled them again by hour (79 MB) and once more by day (49 MB).
Fix: Reports that were dealt out keep their day and are grouped where they lie, in tasks with half as many rows to make room for that. Only finished days are shuffled again. An input that fits into one task keeps its plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 373 -> 338 s, shuffle 2.44 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 1461 -> 976 s, shuffle 16.73 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 369 -> 327 s, shuffle 2.20 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -33,8 +33,12 @@ def daily_summary(observations: DataFrame) -> DataFrame:
 
     Routine reports repeat the past hour's precipitation, so each hour contributes only its greatest value.
     """
+    reports = last_loaded(observations, ["tmp", "slp", "wnd", "prp"], regroup=True)
+    # Reports that were dealt out by day are summed up where they lie, so only finished days are shuffled again.
+    dealt_by = ["day"] if "day" in reports.columns else []
     hourly = per_hour(
-        last_loaded(observations, ["tmp", "slp", "wnd", "prp"]),
+        reports,
+        *dealt_by,
         reports=F.count("*"),
         tmp_low=F.min(plausible("tmp")),
         tmp_high=F.max(plausible("tmp")),

@@ -42,15 +42,20 @@ def readings(observations: DataFrame) -> DataFrame:
     return identified(observations).where(is_reading())
 
 
-def last_loaded(observations: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """One row per station, time and report type: the `id` and the named measures of the version loaded last."""
+def last_loaded(observations: DataFrame, measures: Sequence[str], *, regroup: bool = False) -> DataFrame:
+    """One row per station, time and report type: the `id` and the named measures of the version loaded last.
+
+    A table too large for one task is dealt out by station and `day`. With `regroup` it then keeps that column, and
+    groups that name both need no further shuffle.
+    """
     reports = identified(observations).withColumn("day", day_number(F.col("obs_date")))
-    return with_highest_id(reports, ["station", "obs_date", "report_type"], "id", measures, together=["station", "day"])
+    key = ["station", "obs_date", "report_type"]
+    return with_highest_id(reports, key, "id", measures, together=["station", "day"], regroup=regroup)
 
 
-def per_hour(observations: DataFrame, **aggregates: Column) -> DataFrame:
-    """The named aggregates per `station` and `hour`, the clock hour counted from 1970."""
-    groups = observations.groupBy("station", hour_number(F.col("obs_date")).alias("hour"))
+def per_hour(observations: DataFrame, *also_by: str, **aggregates: Column) -> DataFrame:
+    """The named aggregates per `station` and `hour`, the clock hour counted from 1970, and any columns `also_by`."""
+    groups = observations.groupBy("station", *also_by, hour_number(F.col("obs_date")).alias("hour"))
     return groups.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
 
 

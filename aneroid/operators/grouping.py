@@ -14,7 +14,9 @@ from aneroid.operators.skew import count_and_sample, hot_keys, task_count, task_
 from aneroid.scratch import materialize
 
 
-def merge_repeats(rows: DataFrame, key: Sequence[str], merge: dict[str, Column], together: Sequence[str]) -> DataFrame:
+def merge_repeats(
+    rows: DataFrame, key: Sequence[str], merge: dict[str, Column], together: Sequence[str], regroup: bool = False
+) -> DataFrame:
     """One row per `key`, in which each column named in `merge` is replaced by its aggregate.
 
     `together` names columns that the key holds or determines. Rows that agree in them end up in one task, so windows
@@ -22,6 +24,9 @@ def merge_repeats(rows: DataFrame, key: Sequence[str], merge: dict[str, Column],
     flood of copies fill that task. The aggregates must therefore give the same result on rows that are partly merged.
     An input that would fit into one task is simply grouped.
 
+    With `regroup`, rows that were dealt to tasks keep the `together` columns, for the caller to group by. Tasks then
+    get half as many rows, since that grouping holds them a second time.
+
     The input is read more than once and must be deterministic.
     """
 
@@ -37,4 +42,5 @@ def merge_repeats(rows: DataFrame, key: Sequence[str], merge: dict[str, Column],
         hot = F.broadcast(materialize(hot_keys(sample, together).select(*together)))
         floods, others = (join_null_safe(rows, hot, together, how) for how in ("left_semi", "left_anti"))
         rows = others.unionByName(merged(floods, placed_key))
-    return merged(rows.repartition(task_count(spark, n_rows), *together), placed_key).select(*key, *merge)
+    placed = merged(rows.repartition(task_count(spark, 2 * n_rows if regroup else n_rows), *together), placed_key)
+    return placed if regroup else placed.select(*key, *merge)

@@ -9,15 +9,22 @@ from aneroid.operators.grouping import merge_repeats
 
 
 def with_highest_id(
-    rows: DataFrame, key: Sequence[str], id_column: str, columns: Sequence[str], *, together: Sequence[str] = ()
+    rows: DataFrame,
+    key: Sequence[str],
+    id_column: str,
+    columns: Sequence[str],
+    *,
+    together: Sequence[str] = (),
+    regroup: bool = False,
 ) -> DataFrame:
     """Per key, `id_column` and `columns` of the row with the highest id. Ids must be unique and not null.
 
-    For a large table, name the columns that `merge_repeats` should keep `together` in tasks of bounded size.
+    For a large table, name the columns that `merge_repeats` should keep `together` in tasks of bounded size, and say
+    whether you will `regroup` the rows there.
     """
     chosen = of_highest_id(id_column, columns)
     if together:
-        return merge_repeats(rows, key, chosen, together)
+        return merge_repeats(rows, key, chosen, together, regroup)
     return rows.groupBy(*key).agg(*[aggregate.alias(name) for name, aggregate in chosen.items()])
 
 

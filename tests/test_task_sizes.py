@@ -1,14 +1,14 @@
 """More reports make more tasks rather than larger ones, whatever the session's number of shuffle partitions."""
 
 import re
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
-from aneroid.analysis import hourly, sensors, series
+from aneroid.analysis import climate, hourly, sensors, series
 from aneroid.plans.catalog import PLANS
 from aneroid.warehouse.tables import OBSERVATIONS
-from tests.support import assert_matches_sql, at, frame, largest_task_share, observation, plan_of
+from tests.support import assert_matches_sql, at, frame, largest_task_share, observation, plan_of, rows_of
 
 TASK_ROWS = 100
 
@@ -54,12 +54,37 @@ def test_last_versions_are_chosen_in_tasks_of_bounded_size(reports, n_reports):
     assert largest_task_share(series.last_loaded(reports, ["slp"])) * n_reports <= 2.5 * TASK_ROWS
 
 
+def test_days_are_summed_up_where_their_reports_are_merged_in_tasks_of_half_the_size(reports, n_reports):
+    *_, second_stage, scan_stage = stages = plan_of(climate.daily_summary(reports)).split("Exchange ")
+    assert len(stages) == 3 and "partial_sum(reports" in second_stage
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", scan_stage)[1]) >= 2 * n_reports / TASK_ROWS
+
+
+def test_days_skip_rows_without_a_key_and_count_copies_of_a_row_once(spark):
+    rows = [
+        observation(1, "1969-12-31 23:10", prp=0.5),
+        observation(2, "1969-12-31 23:10", prp=0.25),
+        observation(3, "1969-12-31 23:10", report_type=None, prp=4.0),
+        observation(4, "1970-01-01 00:00", prp=None, slp=None),
+        observation(5, "1970-01-01 00:00", station=None),
+        observation(6, None),
+    ]
+    days = climate.daily_summary(frame(spark, OBSERVATIONS, rows * TASK_ROWS))
+    assert rows_of(days, "obs_day", "n_reports", "prp_total", "slp_mean") == [
+        (date(1969, 12, 31), 2, 0.25, 30.0),
+        (date(1970, 1, 1), 1, None, None),
+    ]
+    assert rows_of(climate.daily_summary(frame(spark, OBSERVATIONS, []))) == []
+
+
 def test_clean_hours_are_joined_and_aggregated_in_tasks_of_bounded_size(reports, n_reports):
     hours = hourly.clean_hours(reports)
     assert largest_task_share(hours) * n_reports <= 2.5 * TASK_ROWS
     assert plan_of(hours).count("SortMergeJoin") == 2 and "ENSURE_REQUIREMENTS" not in plan_of(hours)
 
 
-@pytest.mark.parametrize("name", ["stuck_sensors", "build_hourly_weather", "synoptic_hourly_agreement"])
+@pytest.mark.parametrize(
+    "name", ["stuck_sensors", "build_hourly_weather", "synoptic_hourly_agreement", "daily_station_summary"]
+)
 def test_the_size_of_tasks_changes_no_result(spark, awkward_dir, name):
     assert_matches_sql(PLANS[name](spark, awkward_dir), name, awkward_dir)
