Sum up large batches where they are filed in stream_region_hourly

Symptom: stream_region_hourly wrote and read 139 MB of shuffle for 0.03 GB of observations (3.0 M rows).
Evidence: To count distinct stations, the 1.9 M station-hours just written were shuffled again in full (43 MB) and then by region and hour (22 MB), although one batch has each station-hour only once.
Fix: A batch too large for one task files its totals by region and day, and if its months hold no earlier totals, the tasks that read those files count the rows. Small batches and batches that return to a stored month keep the distinct count. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 436 -> 370 s, shuffle 1.35 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.43 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 1508 -> 1134 s, shuffle 8.53 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.48 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 378 -> 327 s, shuffle 1.17 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -4,6 +4,8 @@ State that is bounded, one row per station or month, lives in Spark's state stor
 in warehouse tables, of which a batch reads only the partitions that it can affect.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,12 +14,14 @@ from aneroid.analysis.series import identified, per_hour, readings
 from aneroid.functions.clock import hour_start, hours, year_month
 from aneroid.functions.measures import is_plausible, is_wanted_type
 from aneroid.operators.runs import number_runs
+from aneroid.operators.skew import task_rows
 from aneroid.scratch import materialize
 from aneroid.streaming.alerts import is_timely
 from aneroid.streaming.runner import start_stream
 from aneroid.transforms.cleaning import raw_time
 from aneroid.warehouse import Change, Table, Warehouse
 from aneroid.warehouse.edits import partitions_of, read_during, upsert
+from aneroid.warehouse.layout import by_month_in_region_days
 from aneroid.warehouse.tables import (
     LATE_PERIODS,
     LATEST_CONDITIONS,
@@ -75,23 +79,31 @@ def region_hours(
 
     Distinct stations cannot be added up across batches. So each batch appends its totals per station and hour, and
     the region-hours that it touches are computed again from all such totals.
+
+    A batch too large for one task files its totals by region and day. In months that no earlier batch has reached, a
+    station has one row per hour, as `station_regions` lists it once. Those rows are then counted by the task that
+    reads their file, instead of being shuffled to find the distinct stations.
     """
     key = ["region", "obs_hour"]
     regions = materialize(station_regions.select("station", "region"))
+    in_region_days = replace(STATION_HOUR_TOTALS, partitioning=by_month_in_region_days("obs_hour"))
 
     def apply(change: Change, batch: DataFrame) -> None:
         hourly = per_hour(
             readings(batch), n_readings=F.count("*"), min_slp=F.min("slp"), max_slp=F.max("slp"), sum_slp=F.sum("slp")
         )
         placed = hourly.join(regions, "station").withColumn("obs_hour", hour_start(F.col("hour")))
-        has_history = change.has(STATION_HOUR_TOTALS)
-        totals = change.append(STATION_HOUR_TOTALS, placed.select(*STATION_HOUR_TOTALS.columns)).rows
+        is_large = bool(batch.select(F.lit(1)).offset(task_rows(change.spark)).take(1))
+        table = in_region_days if is_large else STATION_HOUR_TOTALS
+        stored_months = set(change.partitions(table))
+        written = change.append(table, placed.select(*table.columns))
+        totals, has_history = written.rows, not stored_months.isdisjoint(written.folders.values())
         if has_history:
             touched = totals.select(*key).distinct()
             totals = read_during(change, STATION_HOUR_TOTALS, totals, "obs_hour").join(touched, key, "left_semi")
         figures = totals.groupBy(*key).agg(
             F.sum("n_readings").alias("n_readings"),
-            F.count_distinct("station").alias("n_stations"),
+            (F.count("*") if is_large and not has_history else F.count_distinct("station")).alias("n_stations"),
             F.min("min_slp").alias("min_slp"),
             F.max("max_slp").alias("max_slp"),
             (F.sum("sum_slp") / F.sum("n_readings")).alias("mean_slp"),

@@ -1,7 +1,7 @@
 """How a table is declared, and the ways in which tables are divided on disk."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,6 +71,11 @@ def by_month_of(column: str) -> Partitioning:
     return Partitioning("year_month", lambda: year_month(F.col(column)), station_week, span)
 
 
+def by_month_in_region_days(column: str) -> Partitioning:
+    """The partitions of `by_month_of`, in whose files each day of a `region` is kept together."""
+    return replace(by_month_of(column), salt=lambda: F.xxhash64("region", F.day(column)))
+
+
 def by_year_of(column: str) -> Partitioning:
     """One partition per year of a time that is never null."""
     return Partitioning("year", lambda: F.year(column), lambda: F.dayofyear(column))

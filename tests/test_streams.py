@@ -1,7 +1,9 @@
 """Streams end in the state that one pass over all input gives, whatever the batches, their order and the restarts."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from aneroid.operators.skew import TASK_ROWS_SETTING
 from aneroid.plans.inputs import Inputs
 from aneroid.schemas import RAW_COLUMNS, REPORT_COLUMNS
 from aneroid.sources.downloads import CsvFolder
@@ -9,8 +11,20 @@ from aneroid.sources.streams import parquet_stream
 from aneroid.streaming import alerts, loading, monitors, runner
 from aneroid.streaming.runner import start_stream
 from aneroid.warehouse import tables
+from aneroid.warehouse.edits import upsert
 from tests.awkward import awkward_files, awkward_tables
-from tests.support import assert_matches_sql, at, observation, raw_report, rows_of, store, write_files, write_parquet
+from tests.support import (
+    assert_matches_sql,
+    at,
+    frame,
+    observation,
+    plan_of,
+    raw_report,
+    rows_of,
+    store,
+    write_files,
+    write_parquet,
+)
 
 RAW, CLEAN = tables.RAW_OBSERVATIONS, tables.OBSERVATIONS
 
@@ -63,6 +77,34 @@ def test_region_hours_count_a_station_once_over_all_batches(spark, feed_roughly,
     assert_matches_sql(warehouse.read(tables.REGION_HOURS), "stream_region_hourly", awkward_dir)
 
 
+def test_a_backlog_gives_its_region_hours_without_shuffling_the_stored_station_hours(
+    spark, feed, warehouse, awkward_dir, as_for_large_data, setting, monkeypatch
+):
+    def upsert_and_keep_plan(change, table, figures, key):
+        plans.append(plan_of(figures))
+        upsert(change, table, figures, key)
+
+    plans, places = [], Inputs(spark, awkward_dir).station_regions
+    monkeypatch.setattr(monitors, "upsert", upsert_and_keep_plan)
+    setting(TASK_ROWS_SETTING, 1)
+    feed(lambda rows, target: monitors.region_hours(rows, places, target), CLEAN, awkward_tables()[CLEAN.name])
+    assert [plan.count("Exchange ") for plan in plans] == [1]
+    assert_matches_sql(warehouse.read(tables.REGION_HOURS), "stream_region_hourly", awkward_dir)
+    filed = warehouse.read(tables.STATION_HOUR_TOTALS).select("region", "obs_hour", F.input_file_name()).distinct()
+    assert filed.count() == warehouse.read(tables.REGION_HOURS).count()
+
+
+def test_a_large_batch_that_returns_to_a_stored_hour_counts_its_station_once(spark, feed, warehouse, setting):
+    setting(TASK_ROWS_SETTING, 1)
+    places = frame(spark, "station string, region string", [("00000000001", "EAST")])
+    may, june, july = ([observation(1, f"2024-{month:02}-01 0{hour}:10") for hour in (0, 1, 1)] for month in (5, 6, 7))
+    keyless = [observation(2, None), observation(3, "2024-05-01 00:10", station=None)]
+    for batch in (keyless, may, june + keyless, may + july):
+        feed(lambda rows, target: monitors.region_hours(rows, places, target), CLEAN, batch)
+    figures = rows_of(warehouse.read(tables.REGION_HOURS), "obs_hour", "n_readings", "n_stations")
+    assert [row[1:] for row in figures] == [(2, 1), (4, 1), (1, 1), (2, 1), (1, 1), (2, 1)]
+
+
 def test_reports_and_rejects_are_stored_once_and_no_scratch_is_left(
     feed_roughly, warehouse, awkward_dir, tmp_path, monkeypatch
 ):
