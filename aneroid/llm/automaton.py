@@ -67,7 +67,10 @@ class BackoffAutomaton:
         """Read one token in each of the states. Returns the next states and the log10 probabilities."""
         states, weights, waiting = states.copy(), np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            arcs = find(self._labels, states[waiting] * self._tokens + tokens[waiting])
+            labels = states[waiting] * self._tokens + tokens[waiting]
+            # In ascending order, each search takes much the same path as the last, which the CPU still has cached.
+            order = np.argsort(labels)
+            waiting, arcs = waiting[order], find(self._labels, labels[order])
             moved, taken, waiting = waiting[arcs >= 0], arcs[arcs >= 0], waiting[arcs < 0]
             weights[moved] += self._weights[taken]
             states[moved] = self._targets[taken]

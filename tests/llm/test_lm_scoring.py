@@ -3,12 +3,13 @@
 import math
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aneroid.llm import lm_scoring
+from aneroid.llm import automaton, lm_scoring
 from aneroid.llm.lm_scoring import score_documents
 from tests.llm.support import ODD_TEXTS, corpus, invented_words, words_of
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -62,6 +63,15 @@ def test_texts_meet_their_counts_without_a_shuffle_even_if_null_or_repeated(spar
     assert_same_rows(rows_of(scores, *COLUMNS), by_formula(rows, lm_scoring.ORDER))
 
 
+def test_arcs_are_searched_in_ascending_order_and_their_weights_return_to_their_lanes(monkeypatch):
+    monkeypatch.setattr(automaton, "find", Mock(wraps=automaton.find))
+    counts, tokens, roots = np.array([3, 0, 1, 5]), np.array([3, 1, 0, 3]), np.full(4, automaton.ROOT)
+    model = automaton.BackoffAutomaton([automaton.Ngrams(np.arange(4), roots, roots, counts, np.zeros(4))], 13)
+    _, weights = model.step(roots, tokens)
+    assert automaton.find.call_args.args[1].tolist() == [0, 1, 3, 3]
+    assert weights == pytest.approx(np.log10((counts[tokens] + 1) / 13))
+
+
 def test_fitted_trust_beats_word_counts_on_unseen_text_and_notices_shuffled_words(spark):
     rng = random.Random(0)
     phrases = [invented_words(rng, 4, vocabulary=60) for _ in range(40)]
